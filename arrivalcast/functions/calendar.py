@@ -17,6 +17,16 @@ def all_hours() -> Column:
     return F.sequence(F.lit(HOURS[0]), F.lit(HOURS[-1]))
 
 
+def per_hour(sql: str) -> Column:
+    """The array of an SQL expression for each ``{hour}``, built in one call to the JVM rather than hundreds."""
+    return F.expr(f"array({', '.join(sql.format(hour=hour) for hour in HOURS)})")
+
+
+def hour_bit(hour: Column) -> Column:
+    """The bit that stands for ``hour`` in a set of hours."""
+    return F.call_function("shiftleft", F.lit(1), hour)
+
+
 def is_hour(hour: Column) -> Column:
     return hour.between(HOURS[0], HOURS[-1])
 

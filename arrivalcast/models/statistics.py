@@ -5,16 +5,15 @@ columns and `SUMMARY_SCHEMA`; those that feed a solver add a flat array of doubl
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, repeat
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.operators.counts import each_hour
+from arrivalcast.functions.calendar import per_hour
+from arrivalcast.operators.counts import each_hour, occupied_hour_bits
 from arrivalcast.operators.horizon import span_aggregates
 from arrivalcast.operators.partitioning import spread
-from arrivalcast.settings import BY_HOSPITAL, HOURS
+from arrivalcast.settings import BY_HOSPITAL
 from arrivalcast.solvers.basis import INTERVALS, SIZE
 from arrivalcast.solvers.series import READY
 
@@ -43,7 +42,7 @@ def fit_readiness(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataF
 
 def occupied_days(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
     """Statistics of the occupancy model: for each hour, the number of days on which anyone arrived."""
-    occupied = F.array(*(F.count_if(F.col("hourly")[place] > 0) for place in range(len(HOURS))))
+    occupied = per_hour("count_if(element_at(hourly, {hour}) > 0)")
     return summarize(spread(days, series), series, statistics=occupied.cast("array<double>"))
 
 
@@ -61,19 +60,19 @@ def power_sums(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFram
     day = F.datediff("date", "first_cell_date")
     span = F.greatest(F.datediff("last_cell_date", "first_cell_date"), F.lit(1))
     interval = F.floor(day * INTERVALS / span)
-    placed = described.withColumns({"interval": interval, "j": day - F.ceil(interval * span / INTERVALS)})
+    placed = described.withColumns({"piece": interval, "j": day - F.ceil(interval * span / INTERVALS)})
 
-    n = F.col("n").cast("double")
-    powers = list(accumulate(repeat(F.col("j").cast("double"), 6), mul, initial=F.lit(1.0)))
-    sums = (F.sum(term) for term in (*powers, *(n * power for power in powers[:4]), n * n))
+    powers = ["1D" + " * j" * power for power in range(7)]
+    sums = (F.expr(f"sum({term})") for term in (*powers, *(f"{power} * n" for power in powers[:4]), "1D * n * n"))
     per_interval = (
         each_hour(placed)
         # A series without cells keeps its empty hours, so that it still gets a row with its status.
         .where((F.col("n") > 0) | (F.col("cells") == 0))
-        .groupBy(*series, *summary, "hour", "interval")
-        .agg(F.array("hour", "interval", *sums).alias("sums"))
+        .groupBy(*series, *summary, "hour", "piece")
+        .agg(F.array("hour", "piece", *sums).alias("sums"))
     )
-    return _with_status(per_interval.groupBy(*series, *summary).agg(F.flatten(F.collect_list("sums")).alias("statistics")))
+    statistics = F.flatten(F.collect_list("sums")).alias("statistics")
+    return _with_status(per_interval.groupBy(*series, *summary).agg(statistics))
 
 
 def day_matrix(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
@@ -87,12 +86,11 @@ def day_matrix(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFram
 
 
 def _summary_aggregates() -> dict[str, Column]:
-    occupied_bits = F.aggregate("hourly", F.lit(0), lambda bits, n: bits * 2 + (n > 0).cast("int"))
     return span_aggregates() | {
         "dates": F.count(F.when(F.col("total_n") > 0, True)),
         "cells": F.sum(F.size(F.array_remove("hourly", 0))),
         "arrivals": F.sum("total_n"),
-        "hour_bits": F.bit_or(occupied_bits),
+        "hour_bits": F.bit_or(occupied_hour_bits()),
     }
 
 

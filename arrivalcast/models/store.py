@@ -48,4 +48,5 @@ def next_day_mean(days: DataFrame, models: DataFrame, recent_days: int = 28) ->
     The figure is comparable with the mean count of those cells, which makes it a quick check on a refit.
     """
     recent = days.join(models, "hospital").where(F.datediff("last_cell_date", "date") < recent_days)
-    return cells(recent).groupBy("hospital").agg(F.avg(at_hour("hour_mean") + F.col("daily_slope")).alias("next_day_mean"))
+    next_day = at_hour("hour_mean") + F.col("daily_slope")
+    return cells(recent).groupBy("hospital").agg(F.avg(next_day).alias("next_day_mean"))

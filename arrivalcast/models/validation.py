@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.models.fitting import fit_volume
+from arrivalcast.models.fitting import fit_volume, fitted
 from arrivalcast.models.scoring import at_hour, score_cells
 from arrivalcast.operators.counts import only_active
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HORIZON_DAYS, HOURS, StaffingPolicy
@@ -89,3 +89,45 @@ def fit_diagnostics(
         F.concat_ws(",", *(F.when(raised, name) for name, raised in (serious | minor).items())).alias("warnings"),
         F.greatest(*serious.values()).alias("hold_back"),
     )
+
+
+def weekday_residuals(days: DataFrame, models: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How far each hospital's cells lie from its volume model on each ``weekday``, from 1 (Monday) to 7.
+
+    The model has no weekday term, so it plans the same staff for every day of the week. ``staff_shortfall`` is
+    how many people an average hour then lacks, or has to spare if it is negative.
+    """
+    residual = F.col("n") - F.col("pred_mean")
+    return (
+        score_cells(days, models)
+        .groupBy("hospital", (F.weekday("date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("n").alias("actual"),
+            F.sum("pred_mean").alias("predicted"),
+            (F.avg(residual) / policy.hourly_rate).alias("staff_shortfall"),
+            F.avg((residual > policy.z * F.col("pred_sd")).cast("int")).alias("share_over_band"),
+        )
+    )
+
+
+def compare_models(first: DataFrame, second: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """For each hospital fitted in both tables, the largest difference between their forecasts over the hours.
+
+    Means are straight lines in the date, so the first and last forecast day bound all the days between.
+    """
+
+    def largest_gap(per_hour: str, offset: Column | int = 0) -> Column:
+        gaps = F.zip_with(f"first.{per_hour}", f"second.{per_hour}", lambda one, other: F.abs(one - other + offset))
+        return F.array_max(gaps)
+
+    slope_gap = F.col("first.daily_slope") - F.col("second.daily_slope")
+    both = fitted(first).alias("first").join(fitted(second).alias("second"), "hospital")
+    return both.select(
+        "hospital",
+        "first.cells",
+        largest_gap("hour_mean", slope_gap).alias("first_day_mean_gap"),
+        largest_gap("hour_mean", slope_gap * horizon).alias("last_day_mean_gap"),
+        largest_gap("hour_sd").alias("sd_gap"),
+        largest_gap("hour_probability").alias("probability_gap"),
+    )

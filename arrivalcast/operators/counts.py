@@ -10,15 +10,19 @@ and per-series groups of the later steps safe under any skew.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from arrivalcast.functions.calendar import day_offsets, is_hour
+from arrivalcast.functions.calendar import day_offsets, is_hour, per_hour
 from arrivalcast.operators.partitioning import join_lookup
 from arrivalcast.settings import BY_HOSPITAL, HOURS
 
-_INPUT_TYPES = {"hospital": (StringType, "a string"), "date": (DateType, "a date"), "hour": (IntegralType, "an integer")}
+_INPUT_TYPES = {
+    "hospital": (StringType, "a string"),
+    "date": (DateType, "a date"),
+    "hour": (IntegralType, "an integer"),
+}
 
 
 def check_events(events: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> None:
@@ -49,10 +53,9 @@ def daily_counts(events: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> Data
     null date. ``events`` may be a stream.
     """
     timed = events.dropna(subset=list(series)).withColumn("hour", F.when(F.col("date").isNotNull(), F.col("hour")))
-    hour = F.col("hour")
     return timed.groupBy(*series, "date").agg(
-        F.array(*(F.count_if(hour == each) for each in HOURS)).alias("hourly"),
-        F.count_if(is_hour(hour)).alias("total_n"),
+        per_hour("count_if(hour = {hour})").alias("hourly"),
+        F.count_if(is_hour(F.col("hour"))).alias("total_n"),
         F.count("*").alias("row_count"),
     )
 
@@ -62,6 +65,11 @@ def only_active(days: DataFrame) -> DataFrame:
     return days.where(F.col("total_n") > 0)
 
 
+def occupied_hour_bits() -> Column:
+    """The hours of a daily count that have a cell, as a set of `arrivalcast.functions.calendar.hour_bit`."""
+    return F.expr(" | ".join(f"if(element_at(hourly, {hour}) > 0, {1 << hour}, 0)" for hour in HOURS))
+
+
 def each_hour(days: DataFrame) -> DataFrame:
     """Unfold daily counts into 24 rows of ``hour`` and ``n``, empty hours included."""
     unfolded = days.select("*", F.posexplode("hourly").alias("hour", "n")).drop("hourly")

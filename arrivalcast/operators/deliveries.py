@@ -33,6 +33,13 @@ def extracts(files: DataFrame, admit_types: Mapping[str, str] | None = None) ->
     return tag_deliveries(files.where(is_extract(F.col("file_path"))), "file_path", admit_types or {})
 
 
+def with_row_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's ``row_count``: its lines that are not blank, if it has a header."""
+    counts = _rows(lines).groupBy("file_id").count()
+    row_count = F.zeroifnull(F.when(F.col("header_line").isNotNull(), F.col("count")))
+    return files.join(counts, "file_id", "left").withColumn("row_count", row_count).drop("count")
+
+
 def file_manifest(files: DataFrame, admit_types: Mapping[str, str]) -> DataFrame:
     """The extracts, numbered in path order. Only their names are sorted, never their rows."""
     ordinal = F.row_number().over(Window.orderBy("file_path"))
@@ -59,7 +66,7 @@ def feed_gate(files: DataFrame, lines: DataFrame, first_day: date, last_day: dat
         *(F.greatest(received, F.lit(first_day)), F.lit(1), F.lit(False), F.col("row_count")),
         *(F.col("delivery_date"), F.lit(0), received <= F.col("delivery_date"), F.lit(0).cast("bigint")),
     )
-    events = _with_row_counts(extracts(files), lines).select(effects.alias("as_of", "files", "fresh", "row_count"))
+    events = with_row_counts(extracts(files), lines).select(effects.alias("as_of", "files", "fresh", "row_count"))
     every_day = files.sparkSession.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day))).toDF("as_of")
     per_day = (
         events.where(F.col("as_of").between(first_day, last_day))
@@ -84,7 +91,7 @@ def feed_freshness(
     """Each configured or delivering feed's volume, last delivery, and missed days in the recent past."""
     age = F.datediff(F.lit(as_of), "delivery_date")
     delivered = (
-        _with_row_counts(extracts(files), lines)
+        with_row_counts(extracts(files), lines)
         .groupBy("feed_group")
         .agg(
             F.count("*").alias("files"),
@@ -173,9 +180,3 @@ def _with_header(files: DataFrame, admit_types: Mapping[str, str] | None = None)
 
 def _lower_case_header() -> Column:
     return header_names(F.lower("header_line"))
-
-
-def _with_row_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counts = _rows(lines).groupBy("file_id").count()
-    row_count = F.zeroifnull(F.when(F.col("header_line").isNotNull(), F.col("count")))
-    return files.join(counts, "file_id", "left").withColumn("row_count", row_count)

@@ -29,10 +29,15 @@ def date_spans(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFram
     return spans.where(F.col("start_date").isNotNull())
 
 
-def forecast_date(horizon: int = HORIZON_DAYS) -> Column:
-    """The last date to forecast. A horizon starts after the series' own last cell, however long ago that is."""
+def check_horizon(horizon: int) -> None:
+    """Raise unless ``horizon`` lies ahead. Spark would otherwise count the dates backwards."""
     if horizon < 1:
         raise ValueError(f"the horizon must be at least one day, got {horizon}")
+
+
+def forecast_date(horizon: int = HORIZON_DAYS) -> Column:
+    """The last date to forecast. A horizon starts after the series' own last cell, however long ago that is."""
+    check_horizon(horizon)
     return F.date_add("last_cell_date", horizon)
 
 

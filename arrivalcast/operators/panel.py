@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.calendar import day_offsets, shift_of, year_and_week
-from arrivalcast.operators.counts import cells, each_hour, only_active
+from arrivalcast.operators.counts import cells, each_hour, occupied_hour_bits, only_active
 from arrivalcast.operators.horizon import date_spans
 from arrivalcast.operators.partitioning import spread
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HOURS, StaffingPolicy
@@ -62,7 +62,7 @@ def complete_days(days: DataFrame) -> DataFrame:
     read three times, so pass it materialised.
     """
     active = only_active(days).select("hospital", "date", "hourly", "total_n")
-    dates = active.select("date").distinct().agg(F.collect_list("date")).scalar()
+    dates = active.agg(F.collect_set("date")).scalar()
     hospitals = spread(date_spans(days).where(F.col("last_cell_date").isNotNull()), BY_HOSPITAL)
     grid = hospitals.select("hospital", "start_date", F.explode(dates).alias("date"))
     zeros = F.array_repeat(F.lit(0).cast("bigint"), len(HOURS))
@@ -73,8 +73,8 @@ def complete_days(days: DataFrame) -> DataFrame:
 
 def complete_hours(days: DataFrame) -> DataFrame:
     """`complete_days` by the hour, leaving out the hours of day that are empty at every hospital."""
-    hours = cells(days).select("hour").distinct().agg(F.collect_list("hour")).scalar()
-    return each_hour(complete_days(days)).where(F.array_contains(hours, F.col("hour")))
+    seen_anywhere = days.agg(F.bit_or(occupied_hour_bits())).scalar()
+    return each_hour(complete_days(days)).where(F.bit_get(seen_anywhere, "hour") == 1)
 
 
 def trim_before_start(panel: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.bands import round_half_even, staff_needed
-from arrivalcast.functions.calendar import CLOCK_SHIFT_STARTS, clock_shift, shift_of
+from arrivalcast.functions.calendar import CLOCK_SHIFT_STARTS, clock_shift, hour_bit, shift_of
 from arrivalcast.operators.staffing import shift_summands
 from arrivalcast.settings import DEFAULT_POLICY, StaffingPolicy
 
@@ -16,11 +16,6 @@ BY_RUN = ("run_date", "hospital")
 _RANKING_DECIMALS = 6
 
 
-def hour_bit(hour: Column) -> Column:
-    """The bit that stands for ``hour`` in a set of hours."""
-    return F.call_function("shiftleft", F.lit(1), hour)
-
-
 @dataclass(frozen=True)
 class StoredForecasts:
     """Two tables joined by ``forecast_id``. Both grow, so the choice of join is left to Spark's size checks.

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrivalcast.models.fitting import fit_models, unfitted
 from arrivalcast.models.scoring import score_horizon
 from arrivalcast.operators.counts import check_events, daily_counts, select_sites
+from arrivalcast.operators.horizon import check_horizon
 from arrivalcast.operators.panel import observed_counts
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HORIZON_DAYS, StaffingPolicy
 from arrivalcast.storage.scratch import materialize, scratch_folder, write_table
@@ -16,20 +18,42 @@ from arrivalcast.storage.scratch import materialize, scratch_folder, write_table
 log = logging.getLogger(__name__)
 
 
-class Forecast(NamedTuple):
-    """The tables of one model call. Using them scans no arrivals and fits no model again.
+@dataclass(frozen=True)
+class Forecast:
+    """The result of one model call. Using its tables scans no arrivals and fits no model again.
 
     Attributes:
-        predictions: one row per fitted series and future hour.
-        observed: one row per cell, for every series.
+        days: the daily counts; see `arrivalcast.operators.counts.daily_counts`.
         models: one row per series; see `arrivalcast.models.fitting`.
-        skipped: the series that could not be fitted, each with the ``status`` that says why.
     """
 
-    predictions: DataFrame
-    observed: DataFrame
+    days: DataFrame
     models: DataFrame
-    skipped: DataFrame
+    series: Sequence[str]
+    horizon: int
+    policy: StaffingPolicy
+
+    @property
+    def predictions(self) -> DataFrame:
+        """One row per fitted series and future hour."""
+        return score_horizon(self.models, self.series, self.horizon, self.policy)
+
+    @property
+    def observed(self) -> DataFrame:
+        """One row per cell, for every series."""
+        return observed_counts(self.days, self.series)
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The series that could not be fitted, each with the ``status`` that says why."""
+        return unfitted(self.models).select(*self.series, "status", "cells", "dates", "hours")
+
+    def timeline(self) -> DataFrame:
+        """Past and future in one table, with ``kind`` either ``observed`` or ``forecast``."""
+        hour = (*self.series, "date", "hour")
+        past = self.observed.select(F.lit("observed").alias("kind"), *hour, "n")
+        future = self.predictions.select(F.lit("forecast").alias("kind"), *hour, "pred_mean", "pred_sd", "probs_log")
+        return past.unionByName(future, allowMissingColumns=True)
 
 
 def forecast_sites(
@@ -50,14 +74,10 @@ def forecast_sites(
         model_path: a new folder in which to keep the model table.
     """
     check_events(events, series)
+    check_horizon(horizon)
     days = materialize(daily_counts(events, series))
     models = save_models(fit_models(days, series, smooth), model_path)
-    return Forecast(
-        predictions=score_horizon(models, series, horizon, policy),
-        observed=observed_counts(days, series),
-        models=models,
-        skipped=unfitted(models).select(*series, "status", "cells", "dates", "hours"),
-    )
+    return Forecast(days, models, series, horizon, policy)
 
 
 def forecast_site(hospital: str, events: DataFrame, **options) -> Forecast:

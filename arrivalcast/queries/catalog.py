@@ -7,9 +7,9 @@ from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
-from arrivalcast.queries import daily, deliveries, forecasts, history, planning, registrations, streams
+from arrivalcast.queries import daily, deliveries, forecasts, history, planning, registrations, steps, streams
 
-_MODULES = (daily, deliveries, registrations, history, forecasts, planning, streams)
+_MODULES = (daily, deliveries, registrations, history, forecasts, planning, streams, steps)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,7 @@
 
 from arrivalcast.queries.inputs_sql import EXTRACTS, cleaned, counted
 
-READ_EXTRACTS = f"WITH {EXTRACTS} SELECT * EXCLUDE (received_at) FROM raw"
+READ_EXTRACTS = f"WITH {EXTRACTS} SELECT * EXCLUDE (line_id, received_at) FROM raw"
 
 HISTORY_SNAPSHOT = f"""
 WITH {EXTRACTS}

@@ -14,12 +14,11 @@ from arrivalcast.operators import staffing
 from arrivalcast.operators.counts import daily_counts
 from arrivalcast.operators.horizon import horizon_days, with_hours
 from arrivalcast.plans import forecast
-from arrivalcast.queries.inputs import AS_OF, arrival_days, clean_events
+from arrivalcast.queries.inputs import AS_OF, MAIN_HOSPITAL, arrival_days, clean_events
 from arrivalcast.settings import DEFAULT_POLICY
 from arrivalcast.sources.warehouse import Warehouse
 from arrivalcast.storage.scratch import materialize, scratch_folder
 
-MAIN_HOSPITAL = "Aldermarsk Central"
 BACKTEST_ORIGINS = (date(2017, 12, 4), date(2018, 1, 8), date(2018, 2, 12))
 FIXED_SMOOTHING = 0.001
 SMOOTHING_EXPONENTS = range(-6, 2)
@@ -40,11 +39,7 @@ def thin_plate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_one_site(spark: SparkSession, data_dir: str, hospital: str = MAIN_HOSPITAL) -> DataFrame:
     """One hospital's ``observed`` counts and its ``forecast``, told apart by ``kind``."""
-    result = forecast.forecast_site(hospital, Warehouse(spark, data_dir).arrivals())
-    hour = ("hospital", "date", "hour")
-    observed = result.observed.select(F.lit("observed").alias("kind"), *hour, "n")
-    predicted = result.predictions.select(F.lit("forecast").alias("kind"), *hour, "pred_mean", "pred_sd", "probs_log")
-    return observed.unionByName(predicted, allowMissingColumns=True)
+    return forecast.forecast_site(hospital, Warehouse(spark, data_dir).arrivals()).timeline()
 
 
 def forecast_by_admit_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +77,18 @@ def fit_diagnostics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return validation.fit_diagnostics(fitting.fit_models(arrival_days(spark, data_dir)), as_of)
 
 
+def weekday_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff that each hospital lacks or has to spare on each weekday, which the volume model does not see."""
+    days = materialize(arrival_days(spark, data_dir))
+    return validation.weekday_residuals(days, fitting.fit_volume(days))
+
+
+def smooth_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hospital's forecast moves between cubic and thin-plate smooths, to judge a switch."""
+    days = materialize(arrival_days(spark, data_dir))
+    return validation.compare_models(fitting.fit_models(days), fitting.fit_models(days, smooth="thin_plate"))
+
+
 def score_saved_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 28) -> DataFrame:
     """Store the fitted models as a table, then score the planning period of ``days`` from that table alone."""
     stored = forecast.save_models(fitting.fit_models(arrival_days(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The inputs and the default day that the named queries share."""
+"""The inputs and the defaults that the named queries share."""
 
 from datetime import date
 
@@ -12,6 +12,8 @@ from arrivalcast.sources.warehouse import Warehouse
 
 # The "today" of a query that is given no other.
 AS_OF = date(2018, 3, 5)
+# The hospital of a single-site query that is given no other.
+MAIN_HOSPITAL = "Aldermarsk Central"
 
 
 def clean_events(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

@@ -21,7 +21,8 @@ def feed_group(name: str) -> str:
 
 def delivery_date(name: str) -> str:
     runs = rf"regexp_extract({name}, '\d+_\d+_\d+')"
-    return rf"CASE WHEN regexp_full_match({runs}, '\d{{4}}_\d\d?_\d\d?') THEN try_strptime({runs}, '%Y_%m_%d')::DATE END"
+    well_formed = rf"regexp_full_match({runs}, '\d{{4}}_\d\d?_\d\d?')"
+    return f"CASE WHEN {well_formed} THEN try_strptime({runs}, '%Y_%m_%d')::DATE END"
 
 
 def cleaned(source: str) -> str:
@@ -77,7 +78,7 @@ extract_rows AS (
     FROM extracts JOIN inbound_lines USING (file_id)
     WHERE header_line IS NOT NULL AND trim(line_text, ' ') <> ''),
 raw AS (
-    SELECT source_file, admit_type, received_at,
+    SELECT line_id, source_file, admit_type, received_at,
         fields[list_position(lower_header, 'encounter_id')] AS encounter_id,
         fields[list_position(lower_header, 'patient_id')] AS patient_id,
         fields[list_position(lower_header, 'patient_registration_time')] AS patient_registration_time,
@@ -101,7 +102,8 @@ FORECASTS = f"""
 stored AS (
     SELECT run_date, hospital, last_date, start_date + diffdate AS date, forecast_hour AS hour,
         {shift("forecast_hour")} AS shift, pred_mean, pred_sd, probs_log,
-        greatest(pred_mean - {Z} * pred_sd, 0) AS q_lower, pred_mean + {Z} * pred_sd AS q_upper
+        greatest(pred_mean - {Z} * pred_sd, 0) AS q_lower, pred_mean + {Z} * pred_sd AS q_upper,
+        probs_log * pred_mean AS mixed_n, probs_log * q_upper AS upper_mixed, probs_log * q_lower AS lower_mixed
     FROM forecast_hours JOIN forecast_runs USING (forecast_id)),
 pooled AS (
     SELECT run_date, hospital, date, shift, sum(pred_mean) AS estimate, sqrt(sum(pred_sd * pred_sd)) AS sd,

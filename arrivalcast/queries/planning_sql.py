@@ -113,7 +113,7 @@ FROM scored GROUP BY ALL"""
 MODEL_OUTPUT_REPORT = f"""
 WITH {FORECASTS}
 SELECT run_date, hour, hospital, date, pred_mean, pred_sd, probs_log, q_lower, q_upper, shift,
-    probs_log * pred_mean AS mixed_n, probs_log * q_upper AS upper_mixed, probs_log * q_lower AS lower_mixed
+    mixed_n, upper_mixed, lower_mixed
 FROM stored WHERE date > last_date"""
 
 OUTPUT_HISTORY = f"""

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder. ``path`` is fully qualified."""
+
     name: str
     path: str
     is_folder: bool
@@ -30,10 +32,15 @@ class FileSystem:
 
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name and including empty files. A missing folder is empty."""
-        if not self.exists(folder):
+        location = self._path(folder)
+        if not self._fs.exists(location):
             return []
-        found = ((status.getPath().getName(), status) for status in self._fs.listStatus(self._path(folder)))
-        return sorted(Entry(name, f"{folder}/{name}", status.isDirectory()) for name, status in found)
+        found = ((status.getPath().toString(), status.isDirectory()) for status in self._fs.listStatus(location))
+        return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
+
+    def uri(self, path: str) -> str:
+        """A fully qualified path as Spark spells it in ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
 
     def modified_on(self, path: str) -> date:
         """The day of the last change, in the session's time zone."""

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arrivalcast.storage.files import FileSystem
-from arrivalcast.storage.scratch import materialize
+from arrivalcast.storage.scratch import cached
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -76,12 +76,11 @@ class KeyedTable:
         Args:
             only_if_greater: a version column. A row then replaces only a stored row of a lower version.
         """
-        changes = materialize(changes.select(*self.schema.names))
-        stored = self.read_around(changes)
-        candidates = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
         preference = [F.desc(only_if_greater), F.asc("is_new")] if only_if_greater else [F.desc("is_new")]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference))
-        self._replace_partitions(candidates.withColumn("place", place).where(F.col("place") == 1))
+        with cached(changes.select(*self.schema.names, F.lit(True).alias("is_new"))) as new:
+            candidates = self.read_around(new).withColumn("is_new", F.lit(False)).union(new)
+            self._replace_partitions(candidates.withColumn("place", place).where(F.col("place") == 1))
 
     def _read_partitions(self, wanted: Callable[[int], bool]) -> DataFrame:
         prefix = f"{self._partition}="
@@ -95,7 +94,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        partitioned = rows.select(*self.schema.names, self._partition_value.alias(self._partition))
+        partitioned = rows.to(self.schema).withColumn(self._partition, self._partition_value)
         # Rebalancing gathers each partition into few files and splits those that are too large for one task.
         writer = partitioned.hint("rebalance", self._partition).write.partitionBy(self._partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -132,13 +131,13 @@ class RunningTotals(KeyedTable):
         if applied and batch < applied[-1]:
             raise ValueError(f"batches must come in rising order, but {batch} follows {applied[-1]}")
 
-        totals = materialize(totals.withColumn("last_batch", F.lit(batch).cast("bigint")))
-        both = self.read_around(totals).alias("stored").join(totals.alias("new"), self.keys, "full")
+        is_pending = F.col("stored.last_batch") < F.col("new.last_batch")
         values = []
         for name, combine in {**self._combine, "last_batch": F.greatest}.items():
             stored, new = F.col(f"stored.{name}"), F.col(f"new.{name}")
-            combined = F.when(F.col("stored.last_batch") < F.col("new.last_batch"), combine(stored, new))
-            values.append(F.coalesce(combined, stored, new).cast(self.schema[name].dataType).alias(name))
-        self._replace_partitions(both.select(*self.keys, *values))
+            values.append(F.coalesce(F.when(is_pending, combine(stored, new)), stored, new).alias(name))
+        with cached(totals.withColumn("last_batch", F.lit(batch))) as changes:
+            both = self.read_around(changes).alias("stored").join(changes.alias("new"), self.keys, "full")
+            self._replace_partitions(both.select(*self.keys, *values))
         self._files.touch(f"{self.path}/_applied/{batch}")
         return True

@@ -6,6 +6,7 @@ which is what makes a repeated batch harmless.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.functions.bands import bounds, non_negative
 from arrivalcast.operators.cleaning import clean_registrations
-from arrivalcast.operators.counts import hourly_counts
+from arrivalcast.operators.counts import cells, daily_counts, hourly_counts
 from arrivalcast.operators.runs import in_force
 from arrivalcast.plans.incremental import CELL_KEYS, CELL_SCHEMA
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow, StaffingPolicy
-from arrivalcast.storage.scratch import materialize
+from arrivalcast.storage.scratch import cached, materialize
 from arrivalcast.storage.tables import KeyedTable, by_month
 from arrivalcast.streaming.runner import start_query
 
@@ -58,13 +59,18 @@ class SurgeAlerts:
         self._table = KeyedTable(spark, f"{folder}/alerts", schema, CELL_KEYS, by_month())
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
-        writer = hourly_counts(arrivals).writeStream.outputMode("update").foreachBatch(self.store_batch)
+        # Dates before the first forecast can never alert, and one entry per day keeps the state 24 times smaller.
+        forecast_dates = F.col("date") >= F.lit(self._limits.agg(F.min("date")).first()[0] or date.max)
+        counts = daily_counts(arrivals.where(forecast_dates)).select("hospital", "date", "hourly")
+        writer = counts.writeStream.outputMode("update").foreachBatch(self.store_batch)
         return start_query(arrivals.sparkSession, writer, self._folder, **trigger)
 
-    def store_batch(self, changed_cells: DataFrame, batch: int) -> None:
-        # A join may stop reading early, and state is committed only for a batch that was read to its end.
-        judged = materialize(changed_cells).join(self._limits, list(CELL_KEYS))
-        self._table.upsert(judged.where(F.col("n") > F.col("upper_bound")))
+    def store_batch(self, changed_days: DataFrame, batch: int) -> None:
+        with cached(changed_days):
+            # State is committed only for a batch that is read to its end, and a join may stop reading early.
+            changed_days.count()
+            judged = cells(changed_days).join(self._limits, list(CELL_KEYS))
+            self._table.upsert(judged.where(F.col("n") > F.col("upper_bound")))
 
     def read(self) -> DataFrame:
         return self._table.read()

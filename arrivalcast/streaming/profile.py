@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.operators.counts import daily_counts, each_hour, only_active
 from arrivalcast.settings import BY_HOSPITAL
-from arrivalcast.storage.scratch import materialize
+from arrivalcast.storage.scratch import cached
 from arrivalcast.storage.tables import RunningTotals, by_bucket, by_month
 from arrivalcast.streaming.runner import start_query
 
 _DAY_KEYS = ["hospital", "date"]
+_DAY_SCHEMA = "hospital string, date date, hourly array<bigint>"
 _PROFILE_SUMS = {"active_days": "bigint", "occupied_days": "bigint", "sum_n": "bigint", "sum_squares": "decimal(38,0)"}
 
 
@@ -26,9 +27,7 @@ class HourProfile:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._days = RunningTotals(
-            spark, f"{folder}/days", "hospital string, date date, hourly array<bigint>", {"hourly": _add_hours}, by_month()
-        )
+        self._days = RunningTotals(spark, f"{folder}/days", _DAY_SCHEMA, {"hourly": _add_hours}, by_month())
         sums = ", ".join(f"{name} {kind}" for name, kind in _PROFILE_SUMS.items())
         self._profile = RunningTotals(
             spark,
@@ -43,22 +42,10 @@ class HourProfile:
         return start_query(arrivals.sparkSession, writer, self._folder, **trigger)
 
     def store_batch(self, arrivals: DataFrame, batch: int) -> None:
-        added = materialize(only_active(daily_counts(arrivals)).select(*_DAY_KEYS, "hourly"))
-        stored = self._days.read_around(added).withColumnRenamed("hourly", "before")
-        after = F.coalesce(_add_hours(F.col("before"), F.col("hourly")), F.col("hourly"))
-        versions = added.join(stored, _DAY_KEYS, "left").select(
-            "hospital", F.stack(F.lit(2), F.lit(1), after, F.lit(-1), F.col("before")).alias("sign", "hourly")
-        )
-        sign, n = F.col("sign"), F.col("n")
-        changes = each_hour(versions).groupBy("hospital", "hour").agg(
-            F.sum(sign).alias("active_days"),
-            F.sum(sign * (n > 0).cast("int")).alias("occupied_days"),
-            F.sum(sign * n).alias("sum_n"),
-            F.sum((sign * n * n).cast("decimal(20,0)")).alias("sum_squares"),
-        )
-        # The profile goes first: its changes are right only while the days are still as they were.
-        self._profile.add(batch, changes)
-        self._days.add(batch, added)
+        with cached(only_active(daily_counts(arrivals)).select(*_DAY_KEYS, "hourly")) as added:
+            # The profile goes first: its changes are right only while the days are still as they were.
+            self._profile.add(batch, _profile_changes(self._days.read_around(added), added))
+            self._days.add(batch, added)
 
     def read(self) -> DataFrame:
         """One row per hospital and hour with cells. Mean and population deviation leave out empty hours."""
@@ -75,5 +62,24 @@ class HourProfile:
         )
 
 
+def _profile_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """What the changed days contribute to the profile now, less what they contributed before."""
+    both = added.join(stored.withColumnRenamed("hourly", "before"), _DAY_KEYS, "left")
+    before, addition = F.col("before"), F.col("hourly")
+    after = F.coalesce(_add_hours(before, addition), addition)
+    versions = both.select("hospital", F.stack(F.lit(2), F.lit(1), after, F.lit(-1), before).alias("sign", "hourly"))
+    sign, n = F.col("sign"), F.col("n")
+    return (
+        each_hour(versions)
+        .groupBy("hospital", "hour")
+        .agg(
+            F.sum(sign).alias("active_days"),
+            F.sum(sign * (n > 0).cast("int")).alias("occupied_days"),
+            F.sum(sign * n).alias("sum_n"),
+            F.sum((sign * n * n).cast("decimal(20,0)")).alias("sum_squares"),
+        )
+    )
+
+
 def _add_hours(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda first, second: first + second)

@@ -3,19 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from arrivalcast.storage.files import FileSystem
+from arrivalcast.operators.partitioning import shuffle_width
+from arrivalcast.storage.files import Entry, FileSystem
 from arrivalcast.storage.scratch import scratch_folder
 
-# With changelog checkpoints a batch uploads only the keys it changed, not the whole state.
+# A batch uploads only the keys it changed, and skips the extra read per write that counting keys takes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, folder: str, **trigger) -> StreamingQuery:
@@ -34,19 +36,11 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, folder: str, **tr
 
 
 def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
-    """Stream every row of ``table`` through a job, stopping and resuming it before the last batch.
-
-    Rows are dealt to the batches by hash, the least favourable order: each batch holds rows of every age. This
-    loads history into a new job, and shows that its result depends on neither order nor restarts.
-    """
+    """Stream every row of ``table``, in stored order, through a job that is stopped and resumed on the way."""
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    files = FileSystem(spark, folder)
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), batches))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    deliveries = [entry for entry in files.children(f"{folder}/waiting") if entry.is_folder]
-
     inbox = scratch_folder(spark, "inbox")
+    files = FileSystem(spark, inbox)
+    deliveries = _pack_deliveries(table, files, batches)
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
     for stint in (deliveries[:-1], deliveries[-1:]):
         query = start(stream)
@@ -56,3 +50,15 @@ def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], batch
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _pack_deliveries(table: DataFrame, files: FileSystem, batches: int) -> list[Entry]:
+    """Cut ``table`` into folders of consecutive rows. Moving a folder delivers all its files in one batch."""
+    folder = scratch_folder(table.sparkSession, "replay")
+    rows_per_batch = max(table.count() // batches, 1)
+    rows_per_file = min(rows_per_batch, max(rows_per_batch // shuffle_width(table.sparkSession), _MIN_ROWS_PER_FILE))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/parts")
+    parts = [entry for entry in files.children(f"{folder}/parts") if entry.name.endswith(".parquet")]
+    for place, part in enumerate(parts):
+        files.move(part.path, f"{folder}/deliveries/{place * batches // len(parts):05}/{part.name}")
+    return files.children(f"{folder}/deliveries")

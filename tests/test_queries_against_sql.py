@@ -16,5 +16,18 @@ def assert_matches_sql(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+def test_on_the_sample_tables(spark, data_root, name):
+    assert_matches_sql(spark, name, str(data_root / "sf0.001"))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in WITH_SQL:
+        assert_matches_sql(spark, name, empty_dir)
+    else:
+        assert named_queries()[name](spark, empty_dir).collect() == []
