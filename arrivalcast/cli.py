@@ -49,7 +49,9 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("arrivalcast").getOrCreate()
+    # Recording the Python call site of every column expression takes longer than building the plans does.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName("arrivalcast").getOrCreate()
 
 
 def _job(options: argparse.Namespace) -> DailyJob:

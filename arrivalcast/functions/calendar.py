@@ -53,7 +53,8 @@ def year_and_week(day: Column) -> list[Column]:
 
 
 def year_month(day: Column) -> Column:
-    return F.date_format(day, "yyyy-MM")
+    """``yyyy-MM``, without the detour through a zoned timestamp that ``date_format`` takes."""
+    return F.substring_index(day.cast("string"), "-", 2)
 
 
 def calendar_fields(day: Column) -> dict[str, Column]:

@@ -10,15 +10,15 @@ from arrivalcast.operators.counts import cells
 from arrivalcast.settings import BY_HOSPITAL
 from arrivalcast.solvers.series import READY
 from arrivalcast.storage.scratch import materialize
-from arrivalcast.storage.tables import KeyedTable, by_bucket
+from arrivalcast.storage.tables import BUCKETS, KeyedTable, by_bucket
 
 
 class ModelStore(KeyedTable):
     """One model row per hospital, with a ``fingerprint`` of the cells it was fitted on."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         schema = f"hospital string, {SUMMARY_SCHEMA}, {MODEL_SCHEMA}, fingerprint bigint"
-        super().__init__(spark, path, schema, BY_HOSPITAL, by_bucket(BY_HOSPITAL))
+        super().__init__(spark, path, schema, BY_HOSPITAL, by_bucket(BY_HOSPITAL, buckets))
 
     def refresh(self, days: DataFrame) -> DataFrame:
         """Bring the models in line with the materialised daily counts ``days``.

@@ -48,18 +48,18 @@ def monthly_shift_volumes(
     events: DataFrame, admit_types: Mapping[str, str], policy: StaffingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rows per hospital, month, admission type and clock shift, and how many the reports put in another shift."""
+    moved = F.col("shift") != shift_of(F.col("hour"), policy.shift_starts)
+    # Counting by file first means that its name is parsed per group rather than per row.
+    per_file = (
+        events.where(F.col("hour").isNotNull())
+        .groupBy("hospital", F.trunc("date", "month").alias("month_start"), "shift", "source_file")
+        .agg(F.count("*").alias("rows"), F.count_if(moved).alias("moved"))
+    )
     admission = F.coalesce(admit_type(feed_group(F.col("source_file")), admit_types), F.lit("unknown"))
-    month = F.trunc("date", "month").alias("month_start")
-    per_hour = events.groupBy("hospital", month, admission.alias("admit_type"), "hour").agg(F.count("hour").alias("n"))
-    worked = clock_shift(F.col("hour") - 1)
-    reported = shift_of(F.col("hour"), policy.shift_starts)
     return (
-        per_hour.where(F.col("n") > 0)
-        .groupBy("hospital", year_month(F.col("month_start")).alias("yearmonth"), "admit_type", worked.alias("shift"))
-        .agg(
-            F.sum("n").alias("row_count"),
-            F.sum(F.when(worked != reported, F.col("n")).otherwise(0)).alias("moved_rows"),
-        )
+        per_file.withColumns({"yearmonth": year_month(F.col("month_start")), "admit_type": admission})
+        .groupBy("hospital", "yearmonth", "admit_type", "shift")
+        .agg(F.sum("rows").alias("row_count"), F.sum("moved").alias("moved_rows"))
     )
 
 

@@ -22,8 +22,9 @@ REGISTRATION_TIME = "patient_registration_time"
 def parse_registrations(registrations: DataFrame, sites: Sequence[str]) -> DataFrame:
     """Add ``hospital``, ``date`` and ``hour``, each null where it cannot be read. No row is dropped."""
     text = F.col(REGISTRATION_TIME)
-    costly = {"hospital": first_site(F.col(LOCATION), sites), "date": registration_date(text)}
-    return with_columns_once(registrations, costly).withColumn("hour", hour_index(text))
+    hospital = first_site(F.col(LOCATION), sites)
+    parsed = {"hospital": hospital, "date": registration_date(text), "hour": hour_index(text)}
+    return with_columns_once(registrations, parsed)
 
 
 def drop_incomplete(events: DataFrame) -> DataFrame:

@@ -52,11 +52,13 @@ def daily_counts(events: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> Data
     Rows without a valid hour count only in ``row_count``, and so do rows without a date, which gather under a
     null date. ``events`` may be a stream.
     """
-    timed = events.dropna(subset=list(series)).withColumn("hour", F.when(F.col("date").isNotNull(), F.col("hour")))
-    return timed.groupBy(*series, "date").agg(
-        per_hour("count_if(hour = {hour})").alias("hourly"),
-        F.count_if(is_hour(F.col("hour"))).alias("total_n"),
-        F.count("*").alias("row_count"),
+    # In this form the 24 counters cost hardly more than one; ``count_if`` would first project 24 columns.
+    hourly = per_hour("if(date IS NULL, 0, count(if(hour = {hour}, 1, NULL)))")
+    is_usable = F.col("date").isNotNull() & is_hour(F.col("hour"))
+    return (
+        events.dropna(subset=list(series))
+        .groupBy(*series, "date")
+        .agg(hourly.alias("hourly"), F.count_if(is_usable).alias("total_n"), F.count("*").alias("row_count"))
     )
 
 

@@ -20,14 +20,20 @@ GATE_OPEN = "ok"
 
 
 def tag_deliveries(
-    rows: DataFrame, path_column: str, admit_types: Mapping[str, str], extension: str = EXTENSION
+    files: DataFrame, path_column: str, admit_types: Mapping[str, str], extension: str = EXTENSION
 ) -> DataFrame:
-    """Add the ``feed_group``, ``delivery_date`` and ``admit_type`` that each row's file name stands for."""
+    """Add the ``feed_group``, ``delivery_date`` and ``admit_type`` that each file's name stands for."""
     name = base_name(F.col(path_column))
-    tagged = rows.withColumns({"feed_group": feed_group(name, extension), "delivery_date": delivery_date(name)})
+    tagged = files.withColumns({"feed_group": feed_group(name, extension), "delivery_date": delivery_date(name)})
     return tagged.withColumn("admit_type", admit_type(F.col("feed_group"), admit_types))
 
 
+def tag_rows(rows: DataFrame, admit_types: Mapping[str, str]) -> DataFrame:
+    """`tag_deliveries` for raw rows by their ``source_file``, reading each distinct name only once."""
+    files = tag_deliveries(rows.select("source_file").distinct(), "source_file", admit_types)
+    return join_lookup(rows, files, "source_file").select(*rows.columns, *files.columns[1:])
+
+
 def extracts(files: DataFrame, admit_types: Mapping[str, str] | None = None) -> DataFrame:
     """The files that are extracts, tagged as by `tag_deliveries`."""
     return tag_deliveries(files.where(is_extract(F.col("file_path"))), "file_path", admit_types or {})

@@ -13,7 +13,6 @@ from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HOURS, StaffingPol
 from arrivalcast.storage.scratch import materialize
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-_QUANTILE_ACCURACY = 1000
 
 
 def indexed_days(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
@@ -115,12 +114,12 @@ def silent_day_runs(days: DataFrame) -> DataFrame:
 def hourly_quantiles(days: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY) -> DataFrame:
     """The 10%, 50% and 90% cell counts per hospital and shift, and per shift overall under a null hospital.
 
-    They come from mergeable sketches that are off by at most a thousandth of the cells in rank.
+    Counts take few distinct values, so a histogram is smaller and faster than a quantile sketch, and it is exact.
     """
     shifts = cells(days).withColumn("shift", shift_of(F.col("hour"), policy.shift_starts))
-    groups = shifts.groupingSets([["hospital", "shift"], ["shift"]], "hospital", "shift").agg(
-        F.count("*").alias("cells"),
-        F.percentile_approx("n", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    quantiles = (F.col("quantiles")[place].alias(name) for place, name in enumerate(_QUANTILES))
-    return groups.select("hospital", "shift", "cells", *quantiles)
+    histogram = shifts.groupingSets([["hospital", "shift", "n"], ["shift", "n"]], "hospital", "shift", "n").count()
+    group = Window.partitionBy("hospital", "shift")
+    share_up_to = F.sum("count").over(group.orderBy("n")) / F.sum("count").over(group)
+    quantiles = (F.min(F.when(F.col("share") >= share, F.col("n"))).alias(name) for name, share in _QUANTILES.items())
+    ranked = histogram.withColumn("share", share_up_to)
+    return ranked.groupBy("hospital", "shift").agg(F.sum("count").alias("cells"), *quantiles)

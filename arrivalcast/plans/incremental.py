@@ -61,4 +61,4 @@ class CurrentForecastTable:
 
     def offer(self, hours: DataFrame) -> None:
         """Take in the hours of one or more runs. A replayed or older run overwrites nothing."""
-        self._table.upsert(hours, only_if_greater="run_date")
+        self._table.upsert(hours, version=F.unix_date("run_date"))

@@ -1,4 +1,4 @@
-"""What the queries of `arrivalcast.queries.history` return, apart from estimates."""
+"""What the queries of `arrivalcast.queries.history` return."""
 
 from arrivalcast.queries.inputs_sql import CELLS, EACH_HOUR, shift, week
 
@@ -67,3 +67,9 @@ silent AS (
 SELECT hospital, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS days,
     min(date) > max(last_cell_date) AS is_open
 FROM silent JOIN spans USING (hospital) GROUP BY hospital, run"""
+
+APPROX_HOURLY_BAND = f"""
+WITH {CELLS}
+SELECT hospital, shift, count(*) AS cells, list(n ORDER BY n)[(cells + 9) // 10] AS p10,
+    list(n ORDER BY n)[(cells + 1) // 2] AS p50, list(n ORDER BY n)[(9 * cells + 9) // 10] AS p90
+FROM (SELECT *, {shift("hour")} AS shift FROM cells) GROUP BY shift, ROLLUP (hospital)"""

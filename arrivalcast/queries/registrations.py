@@ -20,7 +20,7 @@ def tag_admit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registration with the feed, delivery date and admission type of the file that carried it."""
     tables = Warehouse(spark, data_dir)
     rows = tables.table("registrations").select("encounter_id", "source_file")
-    return deliveries.tag_deliveries(rows, "source_file", tables.admit_types())
+    return deliveries.tag_rows(rows, tables.admit_types())
 
 
 def clean_registrations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -104,12 +104,11 @@ def incremental_count_merge(spark: SparkSession, data_dir: str, as_of: date = AS
     """
     tables = Warehouse(spark, data_dir)
     counts = HourlyCountTable(spark, f"{scratch_folder(spark, 'counts')}/table", tables.sites())
-    bulk_load = as_of - timedelta(days=days)
-    batch = F.greatest(F.col("received_at").cast("date"), F.lit(bulk_load))
-    registrations = tables.table("registrations")
-    batches = sorted({bulk_load, *(row[0] for row in registrations.select(batch).distinct().collect())})
-    for day in [*batches, batches[-1]]:
-        received = F.col("received_at").cast("date")
-        delivery = registrations.where(received <= day if day == bulk_load else received == day)
-        counts.merge(day, delivery, HistoryWindow(as_of))
+    registrations, received = tables.table("registrations"), F.col("received_at").cast("date")
+    loaded_on = as_of - timedelta(days=days)
+    # One row per day with a delivery.
+    later_days = sorted(registrations.where(received > loaded_on).select(received).distinct().collect())
+    batches = [(loaded_on, received <= loaded_on), *((day, received == day) for (day,) in later_days)]
+    for day, in_batch in [*batches, batches[-1]]:
+        counts.merge(day, registrations.where(in_batch), HistoryWindow(as_of))
     return counts.read()

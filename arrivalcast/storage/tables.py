@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from arrivalcast.storage.files import FileSystem
 from arrivalcast.storage.scratch import cached
 
+BUCKETS = 8
+
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A short listing as a DataFrame. Passing it as Arrow keeps it in the plan, with no job to load it."""
@@ -23,12 +25,11 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns ``schema`` of a Parquet table that may not have been written yet."""
-    columns = StructType.fromDDL(schema)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table that may not have been written yet."""
     if not FileSystem(spark, path).exists(path):
-        return local_table(spark, [], columns)
-    return spark.read.schema(columns).parquet(path).select(*columns.names)
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def by_month(date_column: str = "date") -> tuple[str, Column]:
@@ -36,7 +37,7 @@ def by_month(date_column: str = "date") -> tuple[str, Column]:
     return "month", F.year(date_column) * 100 + F.month(date_column)
 
 
-def by_bucket(columns: Sequence[str], buckets: int = 16) -> tuple[str, Column]:
+def by_bucket(columns: Sequence[str], buckets: int = BUCKETS) -> tuple[str, Column]:
     """Partitioning for tables with a few rows per series. A table must always keep its number of buckets."""
     return "bucket", F.pmod(F.hash(*columns), buckets)
 
@@ -62,38 +63,52 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; none before the first write. Read again after each change."""
-        return self._read_partitions(lambda value: True)
+        return self._read(self._partition_folders().values())
 
     def read_around(self, changes: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``changes`` fall into."""
         # One value per month or bucket, however many rows there are.
         touched = {row[0] for row in changes.select(self._partition_value).distinct().collect()}
-        return self._read_partitions(lambda value: value in touched)
+        return self._read(folder for value, folder in self._partition_folders().items() if value in touched)
 
-    def upsert(self, changes: DataFrame, only_if_greater: str | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: Column | None = None) -> None:
         """Insert new keys and replace existing ones. Repeating an upsert changes nothing.
 
         Args:
-            only_if_greater: a version column. A row then replaces only a stored row of a lower version.
+            version: an integer expression. A row then replaces only one of a lower version, and ``changes``
+                may hold several versions of a key.
         """
-        preference = [F.desc(only_if_greater), F.asc("is_new")] if only_if_greater else [F.desc("is_new")]
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*preference))
-        with cached(changes.select(*self.schema.names, F.lit(True).alias("is_new"))) as new:
-            candidates = self.read_around(new).withColumn("is_new", F.lit(False)).union(new)
-            self._replace_partitions(candidates.withColumn("place", place).where(F.col("place") == 1))
 
-    def _read_partitions(self, wanted: Callable[[int], bool]) -> DataFrame:
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, self.keys, "left_anti").unionByName(new)
+
+        def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # Half a version's head start lets the stored row win a tie.
+            ranked = stored.withColumn("rank", version + 0.5).unionByName(new.withColumn("rank", version))
+            values = (F.max_by(name, "rank").alias(name) for name in self.schema.names if name not in self.keys)
+            return ranked.groupBy(*self.keys).agg(*values)
+
+        self._merge(changes.select(*self.schema.names), replace if version is None else keep_newest)
+
+    def _merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``resolve(their stored rows, changes)``."""
+        if not self._partition_folders():
+            self._write(resolve(self._read([]), changes))
+            return
+        with cached(changes):
+            self._write(resolve(self.read_around(changes), changes))
+
+    def _partition_folders(self) -> dict[int, str]:
         prefix = f"{self._partition}="
-        folders = [
-            entry.path
-            for entry in self._files.children(self.path)
-            if entry.name.startswith(prefix) and wanted(int(entry.name.removeprefix(prefix)))
-        ]
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
+        entries = self._files.children(self.path)
+        return {int(entry.name.removeprefix(prefix)): entry.path for entry in entries if entry.name.startswith(prefix)}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if paths := list(folders):
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return local_table(self.spark, [], self.schema)
+
+    def _write(self, rows: DataFrame) -> None:
         partitioned = rows.to(self.schema).withColumn(self._partition, self._partition_value)
         # Rebalancing gathers each partition into few files and splits those that are too large for one task.
         writer = partitioned.hint("rebalance", self._partition).write.partitionBy(self._partition)
@@ -118,7 +133,11 @@ class RunningTotals(KeyedTable):
         """``combine`` says how a stored and a new value merge. All other columns of ``schema`` are keys."""
         keys = [name for name in StructType.fromDDL(schema).names if name not in combine]
         super().__init__(spark, path, f"{schema}, last_batch bigint", keys, partitioning)
-        self._combine = combine
+        is_pending = F.col("stored.last_batch") < F.col("new.last_batch")
+        self._merged_values = []
+        for name, rule in {**combine, "last_batch": F.greatest}.items():
+            stored, new = F.col(f"stored.{name}"), F.col(f"new.{name}")
+            self._merged_values.append(F.coalesce(F.when(is_pending, rule(stored, new)), stored, new).alias(name))
 
     def applied_batches(self) -> list[int]:
         return sorted(int(entry.name) for entry in self._files.children(f"{self.path}/_applied"))
@@ -130,14 +149,9 @@ class RunningTotals(KeyedTable):
             return False
         if applied and batch < applied[-1]:
             raise ValueError(f"batches must come in rising order, but {batch} follows {applied[-1]}")
-
-        is_pending = F.col("stored.last_batch") < F.col("new.last_batch")
-        values = []
-        for name, combine in {**self._combine, "last_batch": F.greatest}.items():
-            stored, new = F.col(f"stored.{name}"), F.col(f"new.{name}")
-            values.append(F.coalesce(F.when(is_pending, combine(stored, new)), stored, new).alias(name))
-        with cached(totals.withColumn("last_batch", F.lit(batch))) as changes:
-            both = self.read_around(changes).alias("stored").join(changes.alias("new"), self.keys, "full")
-            self._replace_partitions(both.select(*self.keys, *values))
+        self._merge(totals.withColumn("last_batch", F.lit(batch)), self._accumulate)
         self._files.touch(f"{self.path}/_applied/{batch}")
         return True
+
+    def _accumulate(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.alias("stored").join(new.alias("new"), self.keys, "full").select(*self.keys, *self._merged_values)

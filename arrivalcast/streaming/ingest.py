@@ -57,10 +57,10 @@ class ExtractIngest:
         clean.write.mode("overwrite").parquet(f"{self._folder}/clean/batch={batch}")
 
     def raw(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/raw", _RAW_SCHEMA)
+        return read_or_empty(self._spark, f"{self._folder}/raw", f"{_RAW_SCHEMA}, batch bigint")
 
     def clean(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/clean", _CLEAN_SCHEMA)
+        return read_or_empty(self._spark, f"{self._folder}/clean", f"{_CLEAN_SCHEMA}, batch bigint")
 
     def summary(self) -> DataFrame:
         """For each file with rows: how many are stored raw and clean, and the dates that the clean ones span."""

@@ -23,12 +23,12 @@ def plan(spark, awkward_dir, capsys):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("name", ["clean_registrations", "tag_admit_type", "serial_to_timestamp"])
+@pytest.mark.parametrize("name", ["clean_registrations", "serial_to_timestamp"])
 def test_row_by_row_steps_need_no_shuffle_join_or_python(plan, name):
     assert not re.search("Exchange|Join|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["day_index", "union_extracts", "read_extracts"])
+@pytest.mark.parametrize("name", ["day_index", "tag_admit_type", "union_extracts", "read_extracts"])
 def test_raw_rows_are_not_shuffled_to_meet_a_lookup(plan, name):
     assert not re.search(r"\bExchange", plan(name))
 
