@@ -1,6 +1,7 @@
 """The command line. Long lists of options can be kept in a file, one per line, and passed as ``@file``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -34,7 +35,10 @@ def _backfill(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    result = named_queries()[options.name](_session(), options.data)
+    query = named_queries()[options.name]
+    if options.as_of and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} does not depend on a day, so it takes no --as-of")
+    result = query(_session(), options.data, **({"as_of": options.as_of} if options.as_of else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -114,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the tables")
+    query.add_argument("--as-of", help="the day to take as today", **day)
     query.add_argument("--output", help="new folder for the whole result as Parquet; otherwise a preview is shown")
     query.set_defaults(command=_query)
 
