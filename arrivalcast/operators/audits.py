@@ -86,9 +86,9 @@ def repeated_registrations(registrations: DataFrame) -> DataFrame:
     Few rows are repeats, so the ids that occur twice are found first, from that one narrow column. Only their
     rows go through the wide shuffles that the distinct counts need.
     """
-    repeated_ids = registrations.groupBy("encounter_id").count().where(F.col("count") > 1).drop("count")
+    repeated_ids = registrations.groupBy("encounter_id").count().where(F.col("count") > 1)
     return (
-        join_lookup(registrations, repeated_ids, "encounter_id")
+        join_lookup(registrations, repeated_ids, "encounter_id", row_counts="count")
         .groupBy("encounter_id", REGISTRATION_TIME, LOCATION)
         .agg(
             F.count("*").alias("copies"),

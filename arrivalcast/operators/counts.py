@@ -89,5 +89,6 @@ def day_index(events: DataFrame) -> DataFrame:
     The start dates are looked up. A window over the raw rows would send a whole hospital to one task.
     """
     dated = events.where(F.col("hospital").isNotNull() & F.col("date").isNotNull())
-    starts = dated.groupBy("hospital").agg(F.min("date").alias("start_date"))
-    return join_lookup(dated, starts, "hospital").withColumns(day_offsets(F.col("date"), F.col("start_date")))
+    starts = dated.groupBy("hospital").agg(F.min("date").alias("start_date"), F.count("*").alias("count"))
+    started = join_lookup(dated, starts, "hospital", row_counts="count")
+    return started.withColumns(day_offsets(F.col("date"), F.col("start_date")))

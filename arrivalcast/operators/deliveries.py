@@ -30,8 +30,9 @@ def tag_deliveries(
 
 def tag_rows(rows: DataFrame, admit_types: Mapping[str, str]) -> DataFrame:
     """`tag_deliveries` for raw rows by their ``source_file``, reading each distinct name only once."""
-    files = tag_deliveries(rows.select("source_file").distinct(), "source_file", admit_types)
-    return join_lookup(rows, files, "source_file").select(*rows.columns, *files.columns[1:])
+    files = tag_deliveries(rows.groupBy("source_file").count(), "source_file", admit_types)
+    tagged = join_lookup(rows, files, "source_file", row_counts="count")
+    return tagged.select(*rows.columns, "feed_group", "delivery_date", "admit_type")
 
 
 def extracts(files: DataFrame, admit_types: Mapping[str, str] | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from arrivalcast.storage.scratch import materialize
 
-# Lookup rows are a name and a few values, so this many stay within some tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 32
+_COMMON_KEYS = 10_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -34,18 +35,30 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.drop(*columns).select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_counts: str | None = None, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Inner join of a large table, in which one key may be very common, with one lookup row per key.
 
-    A lookup of at most ``limit`` rows is broadcast. Of a larger one, only the rows of the ``limit`` most common
-    keys are. Every other key then holds under ``1 / limit`` of the rows, so those can be shuffled without skew.
+    The lookup is measured, and broadcast if it is within ``max_bytes``. Of a larger one, only the rows of the
+    most common keys are. Every other key is then rare enough to be shuffled without skew.
+
+    Args:
+        row_counts: a column of ``lookup`` that already counts the rows of each key. It is not passed on.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= limit:
-        return rows.join(F.broadcast(lookup), key)
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    total_bytes, widest_row = lookup.agg(F.zeroifnull(F.sum(row_bytes)), F.max(row_bytes)).first()
+    values = lookup.drop(row_counts) if row_counts else lookup
+    if total_bytes <= max_bytes:
+        return rows.join(F.broadcast(values), key)
     if rows.isStreaming:
-        return rows.join(lookup, key)
-    common = F.broadcast(materialize(rows.groupBy(key).count().orderBy(F.desc("count")).limit(limit).select(key)))
-    common_rows = rows.join(F.broadcast(lookup.join(common, key, "left_semi")), key)
-    other_rows = rows.join(common, key, "left_anti").join(lookup.hint("merge"), key)
+        return rows.join(values, key)
+
+    counted = lookup.withColumnRenamed(row_counts, "count") if row_counts else rows.groupBy(key).count()
+    most_common = counted.orderBy(F.desc("count")).limit(min(_COMMON_KEYS, max_bytes // widest_row)).select(key)
+    common = F.broadcast(materialize(most_common))
+    common_rows = rows.join(F.broadcast(values.join(common, key, "left_semi")), key)
+    other_rows = rows.join(common, key, "left_anti").join(values.hint("merge"), key)
     return common_rows.unionByName(other_rows)

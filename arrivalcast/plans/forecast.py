@@ -17,6 +17,8 @@ from arrivalcast.storage.scratch import materialize, scratch_folder, write_table
 
 log = logging.getLogger(__name__)
 
+_LOGGED_SERIES = 10
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -76,7 +78,7 @@ def forecast_sites(
     check_events(events, series)
     check_horizon(horizon)
     days = materialize(daily_counts(events, series))
-    models = save_models(fit_models(days, series, smooth), model_path)
+    models = save_models(fit_models(days, series, smooth), model_path, series)
     return Forecast(days, models, series, horizon, policy)
 
 
@@ -86,9 +88,10 @@ def forecast_site(hospital: str, events: DataFrame, **options) -> Forecast:
     return forecast_sites(select_sites(events, [hospital]), **options)
 
 
-def save_models(models: DataFrame, path: str | None = None) -> DataFrame:
+def save_models(models: DataFrame, path: str | None = None, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
     """Run a pending fit and keep its table, which records the unfitted series too, by default in scratch space."""
     path = path or f"{scratch_folder(models.sparkSession, 'fit')}/models"
     stored = write_table(models, path)
-    log.info("Stored the model and fit status of every series in %s", path)
+    if examples := unfitted(stored).select(*series, "status").orderBy(*series).take(_LOGGED_SERIES):
+        log.warning("Some series were not fitted, such as %s. All are recorded in %s", list(map(tuple, examples)), path)
     return stored

@@ -24,10 +24,10 @@ def triage_registrations(registrations: DataFrame, sites: Sequence[str], window:
     Raises if the two tables together do not have exactly as many rows as the input.
     """
     outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    judged = with_reject_reason(registrations, sites, window).withColumn("outcome", outcome)
-    judged.write.partitionBy("outcome").parquet(path)
+    sorted_out = with_reject_reason(registrations, sites, window).withColumn("outcome", outcome)
+    sorted_out.write.partitionBy("outcome").parquet(path)
 
-    stored = registrations.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = registrations.sparkSession.read.schema(sorted_out.schema).parquet(path)
     counts = dict(stored.groupBy("outcome").count().collect())
     if sum(counts.values()) != (expected := registrations.count()):
         raise RuntimeError(f"{expected} registrations went in, but {counts} were stored in {path}")

@@ -84,7 +84,7 @@ def weekday_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each hospital's forecast moves between cubic and thin-plate smooths, to judge a switch."""
+    """How far each hospital's forecast moves between cubic and thin-plate smooths, to weigh a switch."""
     days = materialize(arrival_days(spark, data_dir))
     return validation.compare_models(fitting.fit_models(days), fitting.fit_models(days, smooth="thin_plate"))
 

@@ -80,7 +80,7 @@ def classify_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registrations that have a hospital and a time, before that time is judged."""
+    """The registrations that have a hospital and a time, whether or not that time can be read."""
     return cleaning.drop_incomplete(_parsed(spark, data_dir)).select("encounter_id", "hospital", REGISTRATION_TIME)
 
 

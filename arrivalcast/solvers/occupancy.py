@@ -14,6 +14,8 @@ from arrivalcast.solvers.basis import WIGGLY
 
 # Weight of the squared log odds in the objective. It keeps always and never occupied hours finite.
 RIDGE = 0.001
+# For matching software that has no such term. The difference shows only next to never occupied hours.
+FAINT_RIDGE = 1e-6
 
 _MAX_STEPS = 100
 _MAX_HALVINGS = 30
@@ -36,10 +38,15 @@ class OccupancyFits(NamedTuple):
 
 
 def fit_levels(
-    occupied: np.ndarray, days: int, smooth: np.ndarray, smoothing: np.ndarray, start: np.ndarray | None = None
+    occupied: np.ndarray,
+    days: int,
+    smooth: np.ndarray,
+    smoothing: np.ndarray,
+    ridge: float = RIDGE,
+    start: np.ndarray | float = 0.0,
 ) -> OccupancyFits:
     """Minimise deviance + smoothing x curvature + ridge for each level in ``smoothing``, by Newton's method."""
-    penalties = smoothing[:, None, None] * np.diag(WIGGLY) + RIDGE * smooth.T @ smooth
+    penalties = smoothing[:, None, None] * np.diag(WIGGLY) + ridge * smooth.T @ smooth
 
     def deviance(at: np.ndarray) -> np.ndarray:
         log_odds = at @ smooth.T
@@ -48,12 +55,14 @@ def fit_levels(
     def objective(at: np.ndarray) -> np.ndarray:
         return deviance(at) + (at[:, None, :] @ penalties @ at[:, :, None]).ravel()
 
-    coefficients = np.zeros((len(smoothing), len(WIGGLY))) + (0 if start is None else start)
+    coefficients = np.zeros((len(smoothing), len(WIGGLY))) + start
     value = objective(coefficients)
     for _ in range(_MAX_STEPS):
-        probability = np.exp(-np.logaddexp(0, -coefficients @ smooth.T))
-        information = (smooth.T * (days * probability * (1 - probability))[:, None, :]) @ smooth
-        gradient = ((days * probability - occupied) @ smooth)[:, :, None] + penalties @ coefficients[:, :, None]
+        log_odds = coefficients @ smooth.T
+        probability, complement = np.exp(-np.logaddexp(0, [-log_odds, log_odds]))
+        information = (smooth.T * (days * probability * complement)[:, None, :]) @ smooth
+        excess = (days - occupied) * probability - occupied * complement
+        gradient = (excess @ smooth)[:, :, None] + penalties @ coefficients[:, :, None]
         step = np.linalg.solve(information + penalties, gradient)[:, :, 0]
         converged = np.abs(step @ smooth.T).max(axis=1) < 1e-9
         if converged.all():
@@ -72,10 +81,10 @@ def fit_levels(
     return OccupancyFits(smoothing, coefficients, probability, misfit, edf, ubre, converged)
 
 
-def fit(occupied: np.ndarray, days: int, smooth: np.ndarray) -> OccupancyFits:
+def fit(occupied: np.ndarray, days: int, smooth: np.ndarray, ridge: float = RIDGE) -> OccupancyFits:
     """The single fit of least risk: search the powers of ten, then twice more finely around the best."""
-    best = fit_levels(occupied, days, smooth, 10.0 ** np.arange(-9, 5)).least_risk()
+    best = fit_levels(occupied, days, smooth, 10.0 ** np.arange(-9, 5), ridge).least_risk()
     for spacing in (1 / 4, 1 / 16):
         nearby = best.smoothing * 10.0 ** (spacing * np.arange(-3, 4))
-        best = fit_levels(occupied, days, smooth, nearby, best.coefficients).least_risk()
+        best = fit_levels(occupied, days, smooth, nearby, ridge, best.coefficients).least_risk()
     return best

@@ -42,7 +42,7 @@ def cubic_volume(statistics: np.ndarray, span: int, dates: int) -> dict:
 
 
 def cubic_occupancy(statistics: np.ndarray, span: int, dates: int) -> dict:
-    return _learned_occupancy(statistics, dates, cubic_smooth(_HOURS, _HOURS))
+    return _learned_occupancy(statistics, dates, cubic_smooth, occupancy.RIDGE)
 
 
 def cubic_models(statistics: np.ndarray, span: int, dates: int) -> dict:
@@ -56,7 +56,7 @@ def thin_plate_models(statistics: np.ndarray, span: int, dates: int) -> dict:
     trend_smooth = thin_plate_smooth(np.append(days, days[-1] + 1), days)
     hourly = moments.from_counts(counts, trend_smooth[:-1])
     model, _ = _learned_volume(hourly, thin_plate_smooth(_HOURS, hourly.hours), trend_smooth[-2:])
-    return model | _learned_occupancy(model["hour_cells"], dates, thin_plate_smooth(_HOURS, _HOURS))
+    return model | _learned_occupancy(model["hour_cells"], dates, thin_plate_smooth, occupancy.FAINT_RIDGE)
 
 
 def reweighted_volume(statistics: np.ndarray, span: int, dates: int, smoothing: float, passes: int) -> dict:
@@ -92,8 +92,8 @@ def _learned_volume(
     return model, fit.coefficients[volume.TREND]
 
 
-def _learned_occupancy(occupied: np.ndarray, dates: int, smooth: np.ndarray) -> dict:
-    fit = occupancy.fit(occupied, dates, smooth)
+def _learned_occupancy(occupied: np.ndarray, dates: int, smooth: Callable, ridge: float) -> dict:
+    fit = occupancy.fit(occupied, dates, smooth(_HOURS, _HOURS), ridge)
     return {
         "hour_cells": occupied.astype(np.int64),
         "hour_probability": fit.probability,

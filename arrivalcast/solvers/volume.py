@@ -62,8 +62,13 @@ class Likelihood:
         self._design = np.zeros((len(self.cells), SIZE, MEAN.stop))
         self._design[:, 0, CURVE] = hour_smooth
         self._design[:, 1:, TREND] = np.eye(SIZE - 1)
-        self._normal = (self._design.mT @ moments.gram[:, :-1, :-1] @ self._design).reshape(len(self.cells), -1)
-        self._gram = moments.gram
+        self._gram = moments.gram.copy()
+        straight = self._design[:, :, ~_PENALISED.any(axis=0)[MEAN]]
+        if np.linalg.cond((straight.mT @ self._gram[:, :-1, :-1] @ straight).sum(axis=0)) > 1e12:
+            # The hour rises in step with the date, so either slope can stand in for the other. Charging for
+            # the trend's slope settles that without changing the fit.
+            self._gram[:, 1, 1] += self.cells
+        self._normal = (self._design.mT @ self._gram[:, :-1, :-1] @ self._design).reshape(len(self.cells), -1)
         self._count = np.zeros((len(self.cells), SIZE + 1))
         self._count[:, 0], self._count[:, -1] = moments.level, 1
 

@@ -69,8 +69,8 @@ class SurgeAlerts:
         with cached(changed_days):
             # State is committed only for a batch that is read to its end, and a join may stop reading early.
             changed_days.count()
-            judged = cells(changed_days).join(self._limits, list(CELL_KEYS))
-            self._table.upsert(judged.where(F.col("n") > F.col("upper_bound")))
+            bounded = cells(changed_days).join(self._limits, list(CELL_KEYS))
+            self._table.upsert(bounded.where(F.col("n") > F.col("upper_bound")))
 
     def read(self) -> DataFrame:
         return self._table.read()

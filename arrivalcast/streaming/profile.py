@@ -76,7 +76,7 @@ def _profile_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
             F.sum(sign).alias("active_days"),
             F.sum(sign * (n > 0).cast("int")).alias("occupied_days"),
             F.sum(sign * n).alias("sum_n"),
-            F.sum((sign * n * n).cast("decimal(20,0)")).alias("sum_squares"),
+            F.sum((sign * n).cast("decimal(18,0)") * n).alias("sum_squares"),
         )
     )
 

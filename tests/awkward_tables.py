@@ -38,6 +38,7 @@ _ODD_LINES = [
     *('2| "03/01/2018 02:00:00" | "North | ""B"" side" ', "3|03/01/2018 03:00:00|North|more|and more|||"),
     *("4|03/01/2018 04:00:00|North\\|x", "5 | 01/02/2018 | St. Ode", "6|03/04/2018|Mere", "7|03/02/2018 05:00:00|Mere"),
     *('8|03/01/2018 06:00:00|"' + 'North|""' * 5_000 + '"', "9|03/01/2018 06:00:00|北 North 😀", '""""|"a"""|"""b"'),
+    "10|03/01/2018 07:00:00|North" + "|x" * 21_000,
 ]
 
 
@@ -128,6 +129,7 @@ def _arrivals(random: np.random.Generator) -> list[tuple]:
         *spell("Leap year", date(2016, 12, 25), 10, 12),
         *(("Constant", date(2018, 2, 1) + timedelta(at), hour, None) for at in range(10) for hour in range(1, 25)),
         *(("Days only", day, hour, None) for day in (date(2017, 12, 1), date(2018, 2, 1)) for hour in (None, 0, 25)),
+        *(("Diagonal", date(2018, 2, hour), hour, None) for hour in range(1, 13) for _ in range(1 + hour % 2)),
         ("One cell", date(2018, 3, 1), 5, "direct"),
         ("No hours", date(2018, 3, 1), 100, "direct"),
         ("No dates", None, 5, "direct"),

@@ -91,11 +91,13 @@ def test_hours_are_clamped_but_shifts_are_not(spark, values, mixed, hourly_staff
     assert staffing.by_shift(shifts, policy=StaffingPolicy(rate=16)).first().staff_needed_mean == 2 * shift_staff[0]
 
 
-def test_a_lookup_too_large_to_broadcast_keeps_every_row_and_spreads_the_hot_key(spark):
+@pytest.mark.parametrize("row_counts", [None, "count"])
+def test_a_lookup_too_large_to_broadcast_keeps_every_row_and_spreads_the_hot_key(spark, row_counts):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 400)
     rows = spark.range(0, 6_000, numPartitions=8).withColumn("key", key)
-    lookup = spark.range(300).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    joined = join_lookup(rows, lookup, "key", limit=10)
+    lookup = spark.range(300).select(F.col("id").alias("key"), F.hex("id").alias("value"))
+    offered = lookup.join(rows.groupBy("key").count(), "key") if row_counts else lookup
+    joined = join_lookup(rows, offered, "key", row_counts, max_bytes=1_000)
     assert_same_rows(joined, rows_of(rows.join(lookup, "key")))
     placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == 7}) == 8

@@ -96,6 +96,17 @@ def test_counts_in_the_billions_lose_no_accuracy():
     np.testing.assert_allclose(large.coefficients[volume.SPREAD], small.coefficients[volume.SPREAD], atol=1e-3)
 
 
+@pytest.mark.parametrize("smooth", SMOOTHS)
+def test_an_hour_that_rises_with_the_date_still_has_one_fit(smooth):
+    fit = volume.fit(likelihood_of(np.diag(HOURS).astype(float), smooth))
+    np.testing.assert_allclose(fit.coefficients[volume.TREND], 0, atol=1e-6)
+    np.testing.assert_allclose(smooth(HOURS, HOURS) @ fit.coefficients[volume.CURVE], HOURS, atol=1e-6)
+
+
+def test_a_faint_ridge_converges_when_every_hour_is_occupied():
+    assert occupancy.fit(np.full(24, 400), 400, basis.thin_plate_smooth(HOURS, HOURS), occupancy.FAINT_RIDGE).converged
+
+
 def test_learned_occupancy_has_the_least_risk_of_a_fine_grid():
     occupied = np.random.default_rng(6).binomial(300, 1 / (1 + np.exp(-2 * np.sin(HOURS / 4))))
     smooth = basis.cubic_smooth(HOURS, HOURS)
