@@ -16,6 +16,7 @@ from arrivalcast.plans.daily import DailyJob, RunResult
 from arrivalcast.queries.catalog import named_queries
 from arrivalcast.settings import DEFAULT_POLICY, HISTORY_START, HORIZON_DAYS, StaffingPolicy
 from arrivalcast.sources.inbound import InboundFolder
+from arrivalcast.sources.landing import land_inbound
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -34,6 +35,13 @@ def _backfill(options: argparse.Namespace) -> int:
     return _summarize(_job(options).backfill(_session(), options.first, options.last))
 
 
+def _land(options: argparse.Namespace) -> int:
+    files, lines = land_inbound(_session(), InboundFolder(options.inbound))
+    files.write.parquet(f"{options.data}/inbound_files.parquet")
+    lines.write.parquet(f"{options.data}/inbound_lines.parquet")
+    return 0
+
+
 def _query(options: argparse.Namespace) -> int:
     query = named_queries()[options.name]
     if options.as_of and "as_of" not in inspect.signature(query).parameters:
@@ -115,6 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", required=True, **day)
     backfill.set_defaults(command=_backfill)
 
+    land = commands.add_parser("land", help="store a folder of extracts as tables, for the delivery queries")
+    land.add_argument("--inbound", required=True, help="folder of pipe-delimited .dat extracts")
+    land.add_argument("--data", required=True, help="folder for the two new tables")
+    land.set_defaults(command=_land)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the tables")

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.calendar import clock_shift, shift_of, year_month
+from arrivalcast.functions.calendar import shift_of, year_month
 from arrivalcast.functions.filenames import admit_type, feed_group
-from arrivalcast.operators.cleaning import LOCATION, REGISTRATION_TIME
 from arrivalcast.operators.partitioning import join_lookup
+from arrivalcast.schemas import LOCATION, REGISTRATION_TIME
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow, StaffingPolicy
 
 # 2**14 hashes per sketch: exact up to that many values, and a standard error of 0.8% beyond.

@@ -13,11 +13,9 @@ from arrivalcast.functions.calendar import calendar_fields, clock_shift
 from arrivalcast.functions.sites import first_site
 from arrivalcast.functions.timestamps import hour_index, registration_date, time_of_day
 from arrivalcast.operators.partitioning import with_columns_once
+from arrivalcast.schemas import LOCATION, REGISTRATION_TIME
 from arrivalcast.settings import HistoryWindow
 
-LOCATION = "loc_name"
-REGISTRATION_TIME = "patient_registration_time"
-
 
 def parse_registrations(registrations: DataFrame, sites: Sequence[str]) -> DataFrame:
     """Add ``hospital``, ``date`` and ``hour``, each null where it cannot be read. No row is dropped."""

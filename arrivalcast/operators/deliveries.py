@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arrivalcast.functions.delimited import field_value, header_names, is_row, split_fields
 from arrivalcast.functions.filenames import EXTENSION, admit_type, base_name, delivery_date, feed_group, is_extract
 from arrivalcast.operators.partitioning import join_lookup, with_columns_once
-from arrivalcast.sources.inbound import EXTRACT_COLUMNS, REQUIRED_COLUMNS
+from arrivalcast.schemas import EXTRACT_COLUMNS, REQUIRED_COLUMNS
 
 GATE_OPEN = "ok"
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.sites import first_site, matching_sites
-from arrivalcast.operators.cleaning import LOCATION
 from arrivalcast.operators.partitioning import with_columns_once
+from arrivalcast.schemas import LOCATION
 
 
 def classify_locations(registrations: DataFrame, sites: Sequence[str]) -> DataFrame:

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcast.operators.cleaning import clean_registrations
+from arrivalcast.schemas import CELL_KEYS, CELL_SCHEMA
 from arrivalcast.settings import HistoryWindow
 from arrivalcast.storage.tables import KeyedTable, RunningTotals, by_month
 
-CELL_KEYS = ("hospital", "date", "hour")
-CELL_SCHEMA = "hospital string, date date, hour int"
-
 
 class HourlyCountTable:
     """Arrivals per hospital, date and hour, with the first and last time that a row for the cell was received."""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from arrivalcast.functions import timestamps
 from arrivalcast.operators import audits, deliveries, locations
-from arrivalcast.operators.cleaning import LOCATION, REGISTRATION_TIME
 from arrivalcast.plans.incremental import HourlyCountTable
 from arrivalcast.plans.quarantine import triage_registrations
 from arrivalcast.queries.inputs import AS_OF, clean_events
+from arrivalcast.schemas import LOCATION, REGISTRATION_TIME
 from arrivalcast.settings import HistoryWindow
 from arrivalcast.sources.warehouse import Warehouse
 from arrivalcast.storage.scratch import scratch_folder

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from arrivalcast.functions import calendar, timestamps
 from arrivalcast.models import fitting, scoring
 from arrivalcast.operators import cleaning, counts, deliveries, horizon, panel, staffing
-from arrivalcast.operators.cleaning import LOCATION, REGISTRATION_TIME
 from arrivalcast.operators.runs import BY_RUN
 from arrivalcast.plans.forecast import forecast_sites
 from arrivalcast.plans.reports import ReportSet
 from arrivalcast.queries.inputs import AS_OF, MAIN_HOSPITAL, arrival_days, inbound_tables, stored_forecasts
+from arrivalcast.schemas import LOCATION, REGISTRATION_TIME
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow
 from arrivalcast.sources.warehouse import Warehouse
 from arrivalcast.storage import reports

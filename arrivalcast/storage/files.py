@@ -1,7 +1,8 @@
 """File operations on any file system that Spark can reach."""
 
+import re
 from contextlib import closing
-from datetime import date
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+def escape_glob(path: str) -> str:
+    """Spark's readers take every path as a pattern. This makes one match only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Paths are plain strings."""
 
@@ -42,10 +48,10 @@ class FileSystem:
         """A fully qualified path as Spark spells it in ``_metadata.file_path``."""
         return self._path(path).toUri().toString()
 
-    def modified_on(self, path: str) -> date:
-        """The day of the last change, in the session's time zone."""
+    def modified_at(self, path: str) -> datetime:
+        """The wall-clock time of the last change, in the session's time zone."""
         moment = self._instant.ofEpochMilli(self._fs.getFileStatus(self._path(path)).getModificationTime())
-        return date.fromisoformat(moment.atZone(self._zone).toLocalDate().toString())
+        return datetime.fromisoformat(moment.atZone(self._zone).toLocalDateTime().toString())
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file without any byte order mark; empty for an empty file."""

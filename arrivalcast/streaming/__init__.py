@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current between daily runs.
 
-Each job is a class that owns a folder. ``start(stream)`` starts it or resumes it from its checkpoint, and it
-can be stopped at any moment without losing a row or counting one twice. Rows may be months late and must still
-count, so no job sets a watermark; state lives in RocksDB, off the heap.
+Each job is a class that owns a folder. ``start(stream)`` starts it or resumes it from its checkpoint. A batch
+that is repeated after a stop changes nothing, so no row is lost or counted twice. Rows may be months late and
+must still count, so no job sets a watermark; state lives in RocksDB, off the heap.
 
 Further arguments of ``start`` are those of ``DataStreamWriter.trigger``. A job that is to run on past one day
 takes the open-ended window ``HistoryWindow(date.max)``.

@@ -16,7 +16,7 @@ from arrivalcast.functions.bands import bounds, non_negative
 from arrivalcast.operators.cleaning import clean_registrations
 from arrivalcast.operators.counts import cells, daily_counts, hourly_counts
 from arrivalcast.operators.runs import in_force
-from arrivalcast.plans.incremental import CELL_KEYS, CELL_SCHEMA
+from arrivalcast.schemas import CELL_KEYS, CELL_SCHEMA
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow, StaffingPolicy
 from arrivalcast.storage.scratch import cached, materialize
 from arrivalcast.storage.tables import KeyedTable, by_month

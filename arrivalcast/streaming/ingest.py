@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from arrivalcast.operators.cleaning import clean_registrations
 from arrivalcast.operators.deliveries import parse_lines
+from arrivalcast.schemas import RAW_SCHEMA
 from arrivalcast.settings import HistoryWindow
-from arrivalcast.sources.inbound import RAW_SCHEMA
 from arrivalcast.storage.tables import read_or_empty
 from arrivalcast.streaming.runner import start_query
 

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from arrivalcast import DailyJob, InboundFolder, cli
-from arrivalcast.queries import daily
+from arrivalcast.operators.deliveries import parse_lines
+from arrivalcast.queries import daily, deliveries
 from arrivalcast.queries.inputs import inbound_tables
-from arrivalcast.sources.inbound import RAW_COLUMNS
+from arrivalcast.schemas import RAW_COLUMNS
 from arrivalcast.sources.landing import restore_inbound
 from arrivalcast.storage.snapshot import read_snapshot
 from tests.awkward_tables import FEEDS
@@ -94,6 +95,23 @@ def test_an_extract_restored_in_many_parts_reads_like_one_file(spark, awkward_di
     assert_same_rows(rows, rows_of(daily.read_extracts(spark, awkward_dir)))
 
 
+def test_a_landed_folder_keeps_its_text_and_can_be_validated(spark, job, tmp_path):
+    lines = ['t1|"a|""b"""', " t2 | l2 |surplus", HEADER, '"t3"', "#\\|NA"]
+    deliver(job, "ed [1]_2019_03_04.dat", [HEADER, *lines, ""])
+    deliver(job, "empty.dat", [], received=TUESDAY)
+    data_dir = str(tmp_path / "tables")
+    assert cli.main(["land", "--inbound", job.inbound.path, "--data", data_dir]) == 0
+
+    files, landed = inbound_tables(spark, data_dir)
+    noons = [datetime(2019, 3, day, 12) for day in (4, 5)]
+    assert_same_rows(files, [(0, "ed [1]_2019_03_04.dat", HEADER, noons[0]), (1, "empty.dat", None, noons[1])])
+    assert [row.line_text for row in landed.orderBy("line_id").collect()] == lines
+    from_files = job.inbound.read(spark, job.inbound.extracts(spark), {})
+    assert_same_rows(parse_lines(files, landed, {}).drop("line_id"), rows_of(from_files))
+    faults = deliveries.extract_line_validation(spark, data_dir).select("reason", "found_fields")
+    assert_same_rows(faults, [("too_many_fields", 3), ("too_few_fields", 1)])
+
+
 @pytest.mark.parametrize(
     ("files", "status"),
     [

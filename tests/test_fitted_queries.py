@@ -192,7 +192,7 @@ def test_only_hospitals_with_new_rows_are_refitted(result, sample_dir):
     actual = result("refit_changed_sites").set_index("hospital").sort_index()
     assert actual[["action", "cells", "total_n"]].to_dict() == expected[["action", "cells", "total_n"]].to_dict()
     assert actual.next_day_mean.isna().equals(actual.action == "too_small")
-    large = expected.cells >= 1000
+    large = (expected.cells >= 1000) & (expected.action != "too_small")
     np.testing.assert_allclose(actual.next_day_mean[large], expected.recent_mean[large], rtol=0.15)
 
 
