@@ -1,6 +1,7 @@
 """Starting streaming jobs, and replaying a stored table through one."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,22 +18,24 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 _MIN_ROWS_PER_FILE = 50_000
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, folder: str, **trigger) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``folder``, on RocksDB unless the session names its own store."""
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     if trigger:
         writer = writer.trigger(**trigger)
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        # The query copies the settings as it starts, so the session can have its own back at once.
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _SETTINGS_LOCK:
+        unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        try:
+            for name, value in unset.items():
+                spark.conf.set(name, value)
+            # The query copies the settings as it starts, so the session can have its own back at once.
+            return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:

@@ -1,33 +1,50 @@
-"""Every query that has SQL must return exactly what that SQL does."""
+"""Every query that has SQL must return exactly what that SQL does, and the others must cope with odd input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 import pytest
 
 from arrivalcast.queries.catalog import named_queries, sql_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
-WITH_SQL = {name: query for name, query in named_queries().items() if sql_of(query)}
+QUERIES = named_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    actual = WITH_SQL[name](spark, data_dir)
-    expected = run_sql(sql_of(WITH_SQL[name]), data_dir)
-    assert actual.columns == [column[0] for column in expected.description]
-    assert_same_rows(actual, expected.fetchall())
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, str(data_root / "sf0.001"))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The columns and rows for each selected test. The queries are small, so several run side by side."""
 
+    def run(name: str, tables: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark, folders[tables])
+        return result.columns, rows_of(result)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
-        assert named_queries()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_result_equals_the_sql(results, folders, name, tables):
+    columns, rows = results[name, tables].result()
+    expected = run_sql(sql_of(QUERIES[name]), folders[tables])
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+    assert rows or tables != "awkward"
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_fitted_values_are_finite_and_no_input_gives_no_rows(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert bool(rows) == (tables == "awkward")
+    assert np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()

@@ -1,8 +1,12 @@
 """The numerical core, without Spark."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from arrivalcast.solvers import basis, moments, occupancy, series, volume
 from tests import brute_force
@@ -139,3 +143,14 @@ def test_one_failing_series_does_not_stop_the_others():
     output = pa.schema({"status": pa.string(), "inverse": pa.float64()})
     (result,) = series.solve_batches([pa.RecordBatch.from_pylist(rows)], invert, output)
     assert result.to_pydict() == {"status": ["fit_failed", "too_few_dates", "fitted"], "inverse": [None, None, 0.25]}
+
+
+def test_a_solver_runs_where_the_library_cannot_be_imported():
+    statistics = np.column_stack([np.arange(90), noisy_counts()]).ravel()
+    script = (
+        "import pickle, sys; sys.modules['arrivalcast'] = None; "
+        "solver, statistics = pickle.load(sys.stdin.buffer); print(solver(statistics, 89, 90)['daily_slope'])"
+    )
+    task = cloudpickle.dumps((series.thin_plate_models, statistics))
+    slope = subprocess.run([sys.executable, "-c", script], input=task, capture_output=True, check=True).stdout
+    assert float(slope) == pytest.approx(series.thin_plate_models(statistics, 89, 90)["daily_slope"])
