@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that are kept up to date by rewriting only the partitions a change touches.
+"""Partitioned Parquet tables that are kept up to date by writing only the partitions a change touches.
 
 Spark's dynamic partition overwrite stages the new files and swaps them in when the job commits, so a lost
 executor or a failed job leaves the table as it was. Each table expects one writer at a time.
@@ -155,3 +155,21 @@ class RunningTotals(KeyedTable):
 
     def _accumulate(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.alias("stored").join(new.alias("new"), self.keys, "full").select(*self.keys, *self._merged_values)
+
+
+class BatchLog:
+    """A table that only grows. Each batch has its own folder, so one that is repeated takes its own place."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+
+    def read(self) -> DataFrame:
+        return read_or_empty(self._spark, self._path, self._schema).select(*self._schema.names)
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one batch, and return them as stored."""
+        folder = f"{self._path}/batch={batch}"
+        rows.to(self._schema).write.mode("overwrite").parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.operators.cleaning import clean_registrations
 from arrivalcast.settings import HistoryWindow
-from arrivalcast.storage.tables import read_or_empty
+from arrivalcast.storage.tables import BatchLog
 from arrivalcast.streaming.runner import start_query
 
 _KEYS = ("hospital", "date", "encounter_id")
@@ -26,19 +26,35 @@ class DistinctEncounters:
         self._folder = folder
         self._sites = sites
         self._window = window
+        self._table = BatchLog(spark, f"{folder}/encounters", _SCHEMA)
 
     def start(self, registrations: DataFrame, **trigger) -> StreamingQuery:
         rows = clean_registrations(registrations, self._sites, self._window).select(*_KEYS)
         has_id = F.col("encounter_id").isNotNull()
-        encounters = rows.where(has_id).dropDuplicates().union(rows.where(~has_id))
-        writer = encounters.writeStream.format("parquet").option("path", f"{self._folder}/encounters")
+        encounters = _first_sightings(rows.where(has_id)).union(rows.where(~has_id))
+        writer = encounters.writeStream.outputMode("update").foreachBatch(self.store_batch)
         return start_query(self._spark, writer, self._folder, **trigger)
 
+    def store_batch(self, encounters: DataFrame, batch: int) -> None:
+        self._table.write(batch, encounters)
+
     def read(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/encounters", _SCHEMA)
+        return self._table.read()
 
     def daily_totals(self) -> DataFrame:
         """The stored encounters per hospital and date, and how many of them have no id."""
         unidentified = F.count_if(F.col("encounter_id").isNull())
         per_day = self.read().groupBy("hospital", "date")
         return per_day.agg(F.count("*").alias("encounters"), unidentified.alias("unidentified"))
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    Streaming ``dropDuplicates`` shuffles every copy, so a row that is sent millions of times swamps one task. An
+    aggregate merges copies before the shuffle. A row is new while it has been seen at only one batch time, and
+    Spark gives a repeated batch its original time.
+    """
+    stamped = rows.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*rows.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")

@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from arrivalcast.operators.cleaning import clean_registrations
 from arrivalcast.operators.deliveries import parse_lines
 from arrivalcast.schemas import RAW_SCHEMA
 from arrivalcast.settings import HistoryWindow
-from arrivalcast.storage.tables import read_or_empty
+from arrivalcast.storage.tables import BatchLog
 from arrivalcast.streaming.runner import start_query
 
 _RAW_SCHEMA = f"line_id bigint, {RAW_SCHEMA}"
@@ -22,10 +21,7 @@ _CLEAN_SCHEMA = (
 
 
 class ExtractIngest:
-    """Appends each extract line to a ``raw`` table and, if it is usable, to a ``clean`` table.
-
-    Every batch writes its own folder of both tables, so a batch that is repeated after a stop replaces itself.
-    """
+    """Appends each extract line to a ``raw`` table and, if it is usable, to a ``clean`` table, exactly once."""
 
     def __init__(
         self,
@@ -43,29 +39,22 @@ class ExtractIngest:
         self._sites = sites
         self._admit_types = admit_types
         self._window = window
+        self.raw = BatchLog(spark, f"{folder}/raw", _RAW_SCHEMA)
+        self.clean = BatchLog(spark, f"{folder}/clean", _CLEAN_SCHEMA)
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         rows = parse_lines(self._files, lines, self._admit_types)
         return start_query(self._spark, rows.writeStream.foreachBatch(self.store_batch), self._folder, **trigger)
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        raw_path = f"{self._folder}/raw/batch={batch}"
-        rows.write.mode("overwrite").parquet(raw_path)
-        # Cleaning reads the columns back, so the lines are split only once.
-        raw = self._spark.read.schema(_RAW_SCHEMA).parquet(raw_path)
-        clean = clean_registrations(raw, self._sites, self._window).select(*StructType.fromDDL(_CLEAN_SCHEMA).names)
-        clean.write.mode("overwrite").parquet(f"{self._folder}/clean/batch={batch}")
-
-    def raw(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/raw", f"{_RAW_SCHEMA}, batch bigint")
-
-    def clean(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._folder}/clean", f"{_CLEAN_SCHEMA}, batch bigint")
+        # Cleaning reads the stored columns back, so the lines are split only once.
+        raw = self.raw.write(batch, rows)
+        self.clean.write(batch, clean_registrations(raw, self._sites, self._window))
 
     def summary(self) -> DataFrame:
         """For each file with rows: how many are stored raw and clean, and the dates that the clean ones span."""
-        raw = self.raw().groupBy("source_file", "admit_type").agg(F.count("*").alias("raw_rows"))
-        clean = self.clean().groupBy("source_file").agg(
+        raw = self.raw.read().groupBy("source_file", "admit_type").agg(F.count("*").alias("raw_rows"))
+        clean = self.clean.read().groupBy("source_file").agg(
             F.count("*").alias("clean_rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date")
         )
         return raw.join(clean, "source_file", "left").fillna(0, "clean_rows")

@@ -88,7 +88,7 @@ def test_files_are_aligned_by_their_own_headers(spark, job):
 
 
 def test_an_extract_restored_in_many_parts_reads_like_one_file(spark, awkward_dir, tmp_path):
-    inbound = restore_inbound(*inbound_tables(spark, awkward_dir), str(tmp_path / "in"), lines_per_part=10)
+    inbound = restore_inbound(*inbound_tables(spark, awkward_dir), str(tmp_path / "in"), min_part_lines=10)
     extracts = inbound.extracts(spark)
     assert max(len(extract.uris) for extract in extracts) == 8
     rows = inbound.read(spark, extracts, dict(FEEDS)).select(*RAW_COLUMNS)
