@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.calendar import per_hour
-from arrivalcast.operators.counts import each_hour, occupied_hour_bits
+from arrivalcast.operators.counts import each_hour
 from arrivalcast.operators.horizon import span_aggregates
 from arrivalcast.operators.partitioning import spread
 from arrivalcast.settings import BY_HOSPITAL
@@ -88,9 +88,9 @@ def day_matrix(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFram
 def _summary_aggregates() -> dict[str, Column]:
     return span_aggregates() | {
         "dates": F.count(F.when(F.col("total_n") > 0, True)),
-        "cells": F.sum(F.size(F.array_remove("hourly", 0))),
+        "cells": F.sum(F.bit_count("occupied_bits")),
         "arrivals": F.sum("total_n"),
-        "hour_bits": F.bit_or(occupied_hour_bits()),
+        "hour_bits": F.bit_or("occupied_bits"),
     }
 
 

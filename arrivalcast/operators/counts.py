@@ -10,11 +10,11 @@ and per-series groups of the later steps safe under any skew.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from arrivalcast.functions.calendar import day_offsets, is_hour, per_hour
+from arrivalcast.functions.calendar import day_offsets, hour_bit, is_hour, per_hour
 from arrivalcast.operators.partitioning import join_lookup
 from arrivalcast.settings import BY_HOSPITAL, HOURS
 
@@ -47,18 +47,20 @@ def hourly_counts(events: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> Dat
 
 
 def daily_counts(events: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
-    """One row per series and date: ``hourly`` (24 counts), their sum ``total_n``, and ``row_count``.
+    """One row per series and date. ``events`` may be a stream.
 
-    Rows without a valid hour count only in ``row_count``, and so do rows without a date, which gather under a
-    null date. ``events`` may be a stream.
+    ``hourly`` holds the 24 counts, ``total_n`` their sum, and ``occupied_bits`` the set of hours with a cell. Rows
+    without a valid hour count only in ``row_count``, and so do rows without a date, which gather under a null date.
     """
     # In this form the 24 counters cost hardly more than one; ``count_if`` would first project 24 columns.
     hourly = per_hour("if(date IS NULL, 0, count(if(hour = {hour}, 1, NULL)))")
-    is_usable = F.col("date").isNotNull() & is_hour(F.col("hour"))
-    return (
-        events.dropna(subset=list(series))
-        .groupBy(*series, "date")
-        .agg(hourly.alias("hourly"), F.count_if(is_usable).alias("total_n"), F.count("*").alias("row_count"))
+    usable_hour = F.when(F.col("date").isNotNull() & is_hour(F.col("hour")), F.col("hour").cast("int"))
+    per_day = events.dropna(subset=list(series)).groupBy(*series, "date")
+    return per_day.agg(
+        hourly.alias("hourly"),
+        F.count(usable_hour).alias("total_n"),
+        F.zeroifnull(F.bit_or(hour_bit(usable_hour))).alias("occupied_bits"),
+        F.count("*").alias("row_count"),
     )
 
 
@@ -67,11 +69,6 @@ def only_active(days: DataFrame) -> DataFrame:
     return days.where(F.col("total_n") > 0)
 
 
-def occupied_hour_bits() -> Column:
-    """The hours of a daily count that have a cell, as a set of `arrivalcast.functions.calendar.hour_bit`."""
-    return F.expr(" | ".join(f"if(element_at(hourly, {hour}) > 0, {1 << hour}, 0)" for hour in HOURS))
-
-
 def each_hour(days: DataFrame) -> DataFrame:
     """Unfold daily counts into 24 rows of ``hour`` and ``n``, empty hours included."""
     unfolded = days.select("*", F.posexplode("hourly").alias("hour", "n")).drop("hourly")

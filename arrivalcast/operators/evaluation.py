@@ -7,11 +7,11 @@ joined and each forecast row meets at most one row.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.calendar import week_number
+from arrivalcast.functions.calendar import all_hours, week_number
 from arrivalcast.operators.counts import only_active
 from arrivalcast.operators.runs import in_force
 from arrivalcast.operators.staffing import future_only, shift_bounds
-from arrivalcast.settings import DEFAULT_POLICY, HOURS, StaffingPolicy
+from arrivalcast.settings import DEFAULT_POLICY, StaffingPolicy
 
 
 def forecast_accuracy(hours: DataFrame, days: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -59,7 +59,11 @@ def staffing_shortfall(shifts: DataFrame, days: DataFrame, policy: StaffingPolic
     # Keeping the unplanned days in the join gives each hospital's last cell date without counting twice.
     both = in_force(shifts, "shift").join(only_active(days), ["hospital", "date"], "full")
     last_cell_date = F.max(F.when(F.col("hourly").isNotNull(), F.col("date"))).over(Window.partitionBy("hospital"))
-    arrived = F.expr(" + ".join(f"bit_get(hour_bits, {hour}) * element_at(hourly, {hour})" for hour in HOURS))
+    arrived = F.aggregate(
+        all_hours(),
+        F.lit(0).cast("bigint"),
+        lambda total, hour: total + F.bit_get("hour_bits", hour) * F.element_at("hourly", hour),
+    )
     return (
         both.withColumns({"actual": F.zeroifnull(arrived), "last_cell_date": last_cell_date})
         .where(F.col("run_date").isNotNull() & (F.col("date") <= F.col("last_cell_date")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.calendar import day_offsets, shift_of, year_and_week
-from arrivalcast.operators.counts import cells, each_hour, occupied_hour_bits, only_active
+from arrivalcast.operators.counts import cells, each_hour, only_active
 from arrivalcast.operators.horizon import date_spans
 from arrivalcast.operators.partitioning import spread
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HOURS, StaffingPolicy
@@ -32,7 +32,7 @@ def active_days(days: DataFrame) -> DataFrame:
         "hospital",
         "date",
         "diffdate",
-        F.size(F.array_remove("hourly", 0)).alias("occupied_hours"),
+        F.bit_count("occupied_bits").alias("occupied_hours"),
         "total_n",
         F.array_position("hourly", F.array_max("hourly")).cast("int").alias("peak_hour"),
     )
@@ -72,7 +72,7 @@ def complete_days(days: DataFrame) -> DataFrame:
 
 def complete_hours(days: DataFrame) -> DataFrame:
     """`complete_days` by the hour, leaving out the hours of day that are empty at every hospital."""
-    seen_anywhere = days.agg(F.bit_or(occupied_hour_bits())).scalar()
+    seen_anywhere = days.agg(F.bit_or("occupied_bits")).scalar()
     return each_hour(complete_days(days)).where(F.bit_get(seen_anywhere, "hour") == 1)
 
 

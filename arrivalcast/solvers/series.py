@@ -82,9 +82,10 @@ def _learned_volume(
     hourly: moments.HourMoments, hour_smooth: np.ndarray, trend_end: np.ndarray
 ) -> tuple[dict, np.ndarray]:
     """The model's columns, and the coefficients of its trend."""
-    fit = volume.fit(volume.Likelihood(hourly, hour_smooth[hourly.hours - 1]))
+    likelihood = volume.Likelihood(hourly, hour_smooth[hourly.hours - 1])
+    fit = volume.fit(likelihood)
     model = _mean_curves(fit.coefficients, hour_smooth, trend_end) | {
-        "hour_sd": volume.hourly_sd(hour_smooth @ fit.coefficients[volume.SPREAD], hourly.hours),
+        "hour_sd": volume.hourly_sd(likelihood, fit.coefficients, hour_smooth),
         "hour_cells": _by_hour(hourly.hours, hourly.cells, 0).astype(np.int64),
         "hour_average": _by_hour(hourly.hours, hourly.average, np.average(hourly.average, weights=hourly.cells)),
         "volume_fit": (fit.converged, fit.steps, fit.smoothing, fit.edf),

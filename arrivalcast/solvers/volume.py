@@ -20,11 +20,14 @@ SD_FLOOR = 0.01
 TREND, CURVE, SPREAD = slice(0, SIZE - 1), slice(SIZE - 1, 2 * SIZE - 1), slice(2 * SIZE - 1, 3 * SIZE - 1)
 MEAN = slice(TREND.start, CURVE.stop)
 _PENALISED = np.kron(np.eye(3), WIGGLY)[:, 1:]
+_RANK = WIGGLY.sum()
 
 # A faint pull on the log spread gives hours with a constant count a finite optimum.
 _SPREAD_RIDGE = 1e-4
-_MAX_UNSEEN_SD_RATIO = 3.0
-_MAX_SPREAD_STEP = 2.0
+_MAX_SD_RATIO = 3.0
+
+# Limits of the two searches. Spread and smoothing move on the natural log scale.
+_MAX_SPREAD_STEP = 4.0
 _MAX_SMOOTHING_STEP = 4.0
 _SMOOTHING_RANGE = 16.0
 _MAX_STEPS = 100
@@ -41,16 +44,6 @@ class VolumeFit(NamedTuple):
     converged: bool
 
 
-def hourly_sd(log_spread: np.ndarray, seen_hours: np.ndarray) -> np.ndarray:
-    """The deviation of each of the 24 hours.
-
-    Hours without cells are extrapolated on the log scale, which can run away by many orders of magnitude and
-    would swamp the band of their whole shift. They are held to three times the widest observed hour.
-    """
-    ceiling = log_spread[seen_hours - 1].max() + np.log(_MAX_UNSEEN_SD_RATIO)
-    return SD_FLOOR + np.exp(np.minimum(log_spread, ceiling))
-
-
 class Likelihood:
     """Minus the log likelihood of a series as a function of its coefficients."""
 
@@ -68,26 +61,30 @@ class Likelihood:
             # The hour rises in step with the date, so either slope can stand in for the other. Charging for
             # the trend's slope settles that without changing the fit.
             self._gram[:, 1, 1] += self.cells
-        self._normal = (self._design.mT @ self._gram[:, :-1, :-1] @ self._design).reshape(len(self.cells), -1)
+        self._normal = self._design.mT @ self._gram[:, :-1, :-1] @ self._design
         self._count = np.zeros((len(self.cells), SIZE + 1))
         self._count[:, 0], self._count[:, -1] = moments.level, 1
 
     def residuals(self, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per hour: the residual sum of squares, and the residuals' product with each column of the mean."""
-        weights = self._count.astype(mean.dtype)
+        weights = self._count.copy()
         weights[:, :-1] -= self._design @ mean
         products = (weights[:, None, :] @ self._gram)[:, 0]
-        return (products * weights).sum(axis=1), (products[:, None, :-1] @ self._design)[:, 0]
+        return np.vecdot(products, weights), (products[:, None, :-1] @ self._design)[:, 0]
+
+    def residual_sd(self, mean: np.ndarray) -> np.ndarray:
+        """Per hour: the floor plus the root mean square residual."""
+        return SD_FLOOR + np.sqrt(np.maximum(self.residuals(mean)[0], 0) / self.cells)
 
     def normal_matrix(self, precision: np.ndarray) -> np.ndarray:
-        return (precision @ self._normal).reshape(MEAN.stop, MEAN.stop)
+        return (precision @ self._normal.reshape(len(precision), -1)).reshape(MEAN.stop, MEAN.stop)
 
     def least_squares(self, sd: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The penalised mean for given hourly deviations, and the deviations that its residuals suggest."""
         precision = sd**-2
         right_side = precision @ self.residuals(np.zeros(MEAN.stop))[1]
         mean = np.linalg.solve(self.normal_matrix(precision) + np.diag(penalty), right_side)
-        return mean, SD_FLOOR + np.sqrt(np.maximum(self.residuals(mean)[0], 0) / self.cells)
+        return mean, self.residual_sd(mean)
 
     def derivatives(self, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Value, gradient and Hessian."""
@@ -101,13 +98,28 @@ class Likelihood:
         slope = share * (self.cells - misfit)
         gradient = np.concatenate([-precision @ products, (slope + _SPREAD_RIDGE * log_spread) @ self.hour_smooth])
         bend = (1 - share) * slope + 2 * share * share * misfit + _SPREAD_RIDGE
-        hessian = np.empty((SPREAD.stop, SPREAD.stop), dtype=gradient.dtype)
+        hessian = np.empty((SPREAD.stop, SPREAD.stop))
         hessian[MEAN, MEAN] = self.normal_matrix(precision)
         hessian[MEAN, SPREAD] = (products.T * (2 * precision * share)) @ self.hour_smooth
         hessian[SPREAD, MEAN] = hessian[MEAN, SPREAD].T
         hessian[SPREAD, SPREAD] = (self.hour_smooth.T * bend) @ self.hour_smooth
         return value, gradient, hessian
 
+    def trace_gradient(self, coefficients: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The gradient of ``trace(weights @ Hessian)``, for a fixed symmetric matrix ``weights``."""
+        squares, products = self.residuals(coefficients[MEAN])
+        sd = SD_FLOOR + np.exp(self.hour_smooth @ coefficients[SPREAD])
+        precision, share = 1 / (sd * sd), 1 - SD_FLOOR / sd
+        # Per hour, what the weights make of the Hessian's mean, mixed and spread blocks.
+        on_mean = self._normal.reshape(len(sd), -1) @ weights[MEAN, MEAN].ravel()
+        on_both = self.hour_smooth @ weights[SPREAD, MEAN]
+        on_spread = np.vecdot(self.hour_smooth @ weights[SPREAD, SPREAD], self.hour_smooth)
+
+        by_mean = 4 * (self._normal @ on_both[:, :, None])[:, :, 0] + (on_spread * (6 * share - 2))[:, None] * products
+        bend_rate = (1 - share) * (1 - 2 * share) * self.cells - (1 - 9 * share + 12 * share**2) * squares * precision
+        by_spread = precision * ((4 - 12 * share) * np.vecdot(products, on_both) - 2 * on_mean) + bend_rate * on_spread
+        return np.concatenate([-(precision * share) @ by_mean, (share * by_spread) @ self.hour_smooth])
+
 
 class Mode(NamedTuple):
     """The best coefficients at one choice of smoothing, with minus that choice's log restricted likelihood."""
@@ -155,6 +167,16 @@ def fit(likelihood: Likelihood, tolerance: float = 1e-3) -> VolumeFit:
     return VolumeFit(mode.coefficients, smoothing, edf, steps, mode.converged and not unsettled.any())
 
 
+def hourly_sd(likelihood: Likelihood, coefficients: np.ndarray, hour_smooth: np.ndarray) -> np.ndarray:
+    """The fitted deviation for each row of ``hour_smooth``.
+
+    In hours with few or no cells the curve, which is on the log scale, can overshoot by orders of magnitude and
+    would swamp the band of a whole shift. It is held to three times the widest residual deviation of any hour.
+    """
+    ceiling = _MAX_SD_RATIO * likelihood.residual_sd(coefficients[MEAN]).max()
+    return SD_FLOOR + np.exp(np.minimum(hour_smooth @ coefficients[SPREAD], np.log(ceiling)))
+
+
 def find_mode(likelihood: Likelihood, log_smoothing: np.ndarray, coefficients: np.ndarray) -> Mode:
     """Maximise the penalised likelihood by damped Newton steps from ``coefficients``."""
     penalty = np.exp(log_smoothing) @ _PENALISED
@@ -177,7 +199,7 @@ def find_mode(likelihood: Likelihood, log_smoothing: np.ndarray, coefficients: n
                 break
         else:
             break
-    criterion = value + (log_determinant - _PENALISED.sum(axis=1) @ log_smoothing) / 2
+    criterion = value + (log_determinant - _RANK * log_smoothing.sum()) / 2
     return Mode(log_smoothing, coefficients, definite, criterion, bool(gain < 1e-6))
 
 
@@ -198,10 +220,9 @@ def _smoothing_derivatives(likelihood: Likelihood, mode: Mode) -> tuple[np.ndarr
     penalties = np.exp(mode.log_smoothing)[:, None] * _PENALISED
     pulls = penalties * mode.coefficients
     drift = -pulls @ covariance
-    # A tiny imaginary step gives the Hessian's rate of change along each drift without cancellation error.
-    changes = [likelihood.derivatives(mode.coefficients + 1e-20j * way)[2].imag * 1e20 for way in drift]
     direct = (pulls @ mode.coefficients + penalties @ np.diag(covariance)) / 2
-    slope = direct + ((changes * covariance).sum(axis=(1, 2)) - _PENALISED.sum(axis=1)) / 2
+    # The coefficients drift with the smoothing, and that changes the Hessian in the criterion too.
+    slope = direct + (drift @ likelihood.trace_gradient(mode.coefficients, covariance) - _RANK) / 2
     return slope, np.diag(direct) + drift @ pulls.T - penalties @ covariance**2 @ penalties.T / 2
 
 

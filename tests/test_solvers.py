@@ -63,14 +63,19 @@ def test_the_likelihood_from_moments_equals_the_sum_over_cells():
     assert likelihood_of(counts).derivatives(at)[0] == pytest.approx(expected, rel=1e-6)
 
 
-def test_gradient_and_hessian_agree_with_finite_differences():
+def test_all_derivatives_agree_with_finite_differences():
     likelihood = likelihood_of(noisy_counts())
     at = np.random.default_rng(4).normal(size=29)
     _, gradient, hessian = likelihood.derivatives(at)
+    weights = np.cov(np.random.default_rng(5).normal(size=(29, 40)))
+    trace_gradient = likelihood.trace_gradient(at, weights)
     for place, step in enumerate(1e-5 * np.eye(29)):
         above, below = likelihood.derivatives(at + step), likelihood.derivatives(at - step)
         assert (above[0] - below[0]) / 2e-5 == pytest.approx(gradient[place], rel=1e-5, abs=1e-4)
         np.testing.assert_allclose((above[1] - below[1]) / 2e-5, hessian[place], rtol=1e-5, atol=1e-4)
+        # The trace is about a million, so its difference needs a wider step to rise above rounding.
+        change = likelihood.derivatives(at + 100 * step)[2] - likelihood.derivatives(at - 100 * step)[2]
+        assert np.trace(weights @ change) / 2e-3 == pytest.approx(trace_gradient[place], rel=1e-5)
 
 
 @pytest.mark.parametrize("smooth", SMOOTHS)
@@ -107,6 +112,14 @@ def test_an_hour_that_rises_with_the_date_still_has_one_fit(smooth):
     np.testing.assert_allclose(smooth(HOURS, HOURS) @ fit.coefficients[volume.CURVE], HOURS, atol=1e-6)
 
 
+def test_sparse_hours_get_no_runaway_deviation():
+    rate = 0.2 * np.exp(-(((HOURS - 13) / 4) ** 2))
+    for seed in range(30):
+        counts = np.random.default_rng(seed).poisson(rate, (200, 24))
+        rows = np.column_stack([np.arange(200), counts])[counts.any(axis=1)].astype(float)
+        assert series.thin_plate_models(rows.ravel(), 199, len(rows))["hour_sd"].max() < 2 * counts.max()
+
+
 def test_a_faint_ridge_converges_when_every_hour_is_occupied():
     assert occupancy.fit(np.full(24, 400), 400, basis.thin_plate_smooth(HOURS, HOURS), occupancy.FAINT_RIDGE).converged
 
