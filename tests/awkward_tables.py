@@ -32,7 +32,7 @@ ODD_LOCATIONS = [
 ODD_HOSPITALS = ["", "NA", "north", "North ", ' Lake, "Old"\\', "two\r\nlines", "#Hôpital 😀"]
 
 _PLAIN_HEADER = "Encounter_ID|Patient_Registration_Time|LOC_NAME"
-_ODD_HEADER = "LOC_NAME|loc_name|a.`b`||source_file|Desk_Note"
+_ODD_HEADER = "LOC_NAME|loc_name|a.`b`||source_file|Desk_Note|_metadata|Date"
 _ODD_LINES = [
     *("", "   ", "||", _PLAIN_HEADER, "TRAILER 12", "#1|03/01/2018 01:00:00|North", "NA|NA|NA", '"NA"|""|" "'),
     *('2| "03/01/2018 02:00:00" | "North | ""B"" side" ', "3|03/01/2018 03:00:00|North|more|and more|||"),
