@@ -40,7 +40,7 @@ def repeated_fingerprints(
         for chunk in chunks(batches):
             firsts, pairs = _resolve(entries_of(chunk))
             if len(firsts):
-                yield _packed(firsts, pairs, hash_ranges)
+                yield _packed(firsts, _merged(pairs), hash_ranges)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in _pairs_of_range(batches, len(place)):
@@ -58,9 +58,15 @@ def _resolve(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     entries[repeated] = _sorted_rows(entries[repeated])
 
     firsts = entries[first]
-    pairs = _sorted_rows(np.hstack([entries[~first, 1:], firsts[np.cumsum(first)[~first] - 1, 1:]]))
+    partners = firsts[np.cumsum(first)[~first] - 1]
+    return firsts, np.column_stack([entries[~first, 1:], partners[:, 1:], np.ones(len(partners), np.int64)])
+
+
+def _merged(pairs: np.ndarray) -> np.ndarray:
+    """Equal pairs as one. That pays in a chunk of text; in a large corpus, a hash range hardly sees a pair twice."""
+    pairs = _sorted_rows(pairs[:, :-1])
     starts = np.flatnonzero(_starts_run(pairs))
-    return firsts, np.column_stack([pairs[starts], np.diff(starts, append=len(pairs))])
+    return np.column_stack([pairs[starts], np.diff(starts, append=len(pairs))])
 
 
 def _packed(firsts: np.ndarray, pairs: np.ndarray, hash_ranges: int) -> pa.RecordBatch:
