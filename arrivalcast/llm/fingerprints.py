@@ -29,12 +29,13 @@ def repeated_fingerprints(
         place: names for the columns of a place. Places are ordered by them.
 
     Returns:
-        The later place, the earlier one as ``first_*``, and the ``occurrences`` that the row stands for. The same
-        two places may have several rows.
+        The later place and the earlier one, as ``first_*``. The same two places may have many rows. Summed over all
+        rows, ``shared`` for the one and ``first_shared`` for the other count each fingerprint that a place has in
+        common with another place at least once, and seldom more often.
     """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     hash_ranges = max(2 * shuffle_width(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_RANGE)
-    names = [*place, *(f"first_{name}" for name in place), "occurrences"]
+    names = [*place, *(f"first_{name}" for name in place), "shared", "first_shared"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -58,15 +59,18 @@ def _resolve(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     entries[repeated] = _sorted_rows(entries[repeated])
 
     firsts = entries[first]
-    partners = firsts[np.cumsum(first)[~first] - 1]
-    return firsts, np.column_stack([entries[~first, 1:], partners[:, 1:], np.ones(len(partners), np.int64)])
+    later = np.flatnonzero(~first)
+    places, previous, partners = entries[later, 1:], entries[later - 1, 1:], firsts[np.cumsum(first)[later] - 1, 1:]
+    is_new_place = (places != previous).any(axis=1)
+    is_second_place = is_new_place & (previous == partners).all(axis=1)
+    return firsts, np.column_stack([places, partners, is_new_place, is_second_place])
 
 
 def _merged(pairs: np.ndarray) -> np.ndarray:
     """Equal pairs as one. That pays in a chunk of text; in a large corpus, a hash range hardly sees a pair twice."""
-    pairs = _sorted_rows(pairs[:, :-1])
-    starts = np.flatnonzero(_starts_run(pairs))
-    return np.column_stack([pairs[starts], np.diff(starts, append=len(pairs))])
+    pairs = _sorted_rows(pairs)
+    starts = np.flatnonzero(_starts_run(pairs[:, :-2]))
+    return np.hstack([pairs[starts, :-2], np.add.reduceat(pairs[:, -2:], starts)])
 
 
 def _packed(firsts: np.ndarray, pairs: np.ndarray, hash_ranges: int) -> pa.RecordBatch:
@@ -86,7 +90,7 @@ def _pairs_of_range(batches: Iterator[pa.RecordBatch], place_width: int) -> Iter
     """Entries are resolved whenever they have doubled, so memory follows only the distinct fingerprints."""
     held = [np.empty((0, 1 + place_width), np.int64)]
     for batch in batches:
-        yield _unpacked(batch["pairs"], 2 * place_width + 1)
+        yield _unpacked(batch["pairs"], 2 * place_width + 2)
         held.append(_unpacked(batch["entries"], 1 + place_width))
         if sum(map(len, held)) > 2 * len(held[0]):
             firsts, pairs = _resolve(np.concatenate(held))

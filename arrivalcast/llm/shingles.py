@@ -80,6 +80,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> ShingleSets:
                 {
                     "row": chunk["row"],
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+                    "owner": _owners(sets),
                     "size": [len(shingles) for shingles in sets],
                     "screened": [np.count_nonzero(_is_screened(shingles, similarity)) for shingles in sets],
                 }
@@ -91,9 +92,9 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> ShingleSets:
             yield chunk.drop_columns("text").append_column("shingles", sets)
 
     row_type = texts.schema["row"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"row {row_type}, digest binary, size long, screened long")
+    described = texts.mapInArrow(describe, f"row {row_type}, digest binary, owner long, size long, screened long")
     members = as_table(described, "members")
-    grouped = members.where("size > 0").groupBy("digest", "size", "screened")
+    grouped = members.where("size > 0").groupBy("digest", "owner", "size", "screened")
     classes = grouped.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     classes = as_table(classes.withColumn("set_id", F.monotonically_increasing_id()), "classes")
 
@@ -104,28 +105,32 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> ShingleSets:
 
 
 def _screen(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes that are left after ruling out those with too many shingles that no other document has.
+    """The classes that are left after ruling out those with too many shingles that no other class has.
 
     Only a fixed part of the hash space is looked up, and a shared shingle may be counted more than once. Both make
-    the count of a document's own shingles too low, never too high, so no link is lost.
+    the count of a class's own shingles too low, never too high, so no link is lost.
     """
 
     def entries(chunk: pa.RecordBatch) -> np.ndarray:
         sets = similarity.sets(chunk["text"])
         shingles = np.concatenate(sets)
-        owners = np.repeat(chunk["owner"].to_numpy(), [len(held) for held in sets])
+        owners = np.repeat(_owners(sets), [len(held) for held in sets])
         screened = _is_screened(shingles, similarity)
         return np.column_stack([shingles[screened], owners[screened]])
 
-    texts = docs.select(F.zeroifnull(doc_id()).alias("owner"), whole_text().alias("text"))
-    repeats = repeated_fingerprints(texts, entries, ["owner"])
-    both_sides = repeats.select(F.explode(F.array("owner", "first_owner")).alias("owner"), "occurrences")
-    shared = both_sides.groupBy("owner").agg(F.sum("occurrences").alias("shared"))
-    counted = classes.withColumn("owner", F.zeroifnull("row.doc_id")).join(shared, "owner", "left")
+    repeats = repeated_fingerprints(docs.select(whole_text().alias("text")), entries, ["owner"])
+    both_sides = repeats.selectExpr("stack(2, owner, shared, first_owner, first_shared) as (owner, shared)")
+    shared = both_sides.where("shared > 0").groupBy("owner").agg(F.sum("shared").alias("shared"))
+    counted = classes.join(shared, "owner", "left")
     suspects = counted.where(F.col("screened") - F.zeroifnull("shared") <= most_unshared(similarity))
     return suspects.select("row", "set_id", "copies", "size")
 
 
+def _owners(sets: list[np.ndarray]) -> np.ndarray:
+    """A short name for each set, so that copies of a text do not count as sharing their shingles."""
+    return np.array([xxhash.xxh3_64_intdigest(shingles.tobytes()) for shingles in sets], np.uint64).view(np.int64)
+
+
 def _is_screened(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     """A fifth more of the hash space than the share of own shingles that rules a document out."""
     return (shingles & 1023) * 100 < 1024 * (120 - similarity.percent)

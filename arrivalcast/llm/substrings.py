@@ -52,7 +52,7 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS, block_words: in
             yield _parse_blocks(chunk, window, block_words)
 
     repeats = repeated_fingerprints(texts, windows, ["doc_id", "block"])
-    pairs = as_table(repeats.drop("occurrences").distinct(), "block-pairs")
+    pairs = as_table(repeats.drop("shared", "first_shared").distinct(), "block-pairs")
     blocks = as_table(_blocks(texts, pairs, window, block_words), "blocks")
     references = blocks.select("doc_id", "block", "words").toDF("first_doc_id", "first_block", "first_words")
     work = pairs.join(references, ["first_doc_id", "first_block"]).join(blocks, ["doc_id", "block"])
