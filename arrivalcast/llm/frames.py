@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from arrivalcast.storage.scratch import scratch_folder, write_table
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing needs the shuffles behind a written table. A job then takes the local disk of its largest step only.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of each batch of text exist outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now into a Parquet table in the shared folder, where it outlives any executor.
-
-    Nothing needs the shuffles behind a written table, so Spark is asked to release them at once. A job of many
-    steps then takes the local disk of its largest step rather than that of all of them.
-    """
+    """Compute ``rows`` now into a Parquet table in the shared folder, where it outlives any executor."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         return write_table(rows, f"{scratch_folder(spark, purpose)}/table")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

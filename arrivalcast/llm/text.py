@@ -45,6 +45,8 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers are reused, and would otherwise keep the most that any task has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
