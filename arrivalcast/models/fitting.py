@@ -8,13 +8,15 @@ in which case the model's columns are null. The ``hour_*`` arrays have one entry
 * ``hour_sd``: the fitted deviation;
 * ``hour_probability``: the fitted chance of any arrival.
 
-``trend`` holds the polynomial pieces of the trend before the last cell date, relative to that date.
+The trend before the last cell date is kept relative to that date: a cubic one as polynomial pieces in ``trend``, and
+a thin-plate one, which has a knot at every date, as ``trend_by_day`` from the day before the first cell.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +28,7 @@ from arrivalcast.solvers import series as solvers
 _CELLS = "hour_cells array<bigint>"
 _CURVES = "hour_mean array<double>, hour_sd array<double>, daily_slope double, trend array<array<double>>"
 _VOLUME = (
-    f"{_CURVES}, hour_average array<double>, "
+    f"{_CURVES}, trend_by_day array<double>, hour_average array<double>, "
     "volume_fit struct<converged boolean, steps int, smoothing array<double>, edf array<double>>"
 )
 _OCCUPANCY = "hour_probability array<double>, occupancy_fit struct<converged boolean, smoothing double, edf double>"
@@ -34,10 +36,21 @@ _LEVELS = "levels array<struct<hour_probability array<double>, deviance double,
 
 MODEL_SCHEMA = f"{_CELLS}, {_VOLUME}, {_OCCUPANCY}"
 
-# For each kind of smooth, the statistics that it needs and the solver that reads them.
+
+class Smooth(NamedTuple):
+    """A kind of spline: the statistics that its volume model needs, and its solvers."""
+
+    statistics: Callable[[DataFrame, Sequence[str]], DataFrame]
+    volume: solvers.Solver
+    occupancy: solvers.Solver
+    both: solvers.Solver
+
+
 SMOOTHS = {
-    "cubic": (power_sums, solvers.cubic_models),
-    "thin_plate": (day_matrix, solvers.thin_plate_models),
+    "cubic": Smooth(power_sums, solvers.cubic_volume, solvers.cubic_occupancy, solvers.cubic_models),
+    "thin_plate": Smooth(
+        day_matrix, solvers.thin_plate_volume, solvers.thin_plate_occupancy, solvers.thin_plate_models
+    ),
 }
 
 
@@ -47,22 +60,21 @@ def fit_models(days: DataFrame, series: Sequence[str] = BY_HOSPITAL, smooth: str
     Args:
         days: the result of `arrivalcast.operators.counts.daily_counts`.
         smooth: ``cubic`` regression splines, or the ``thin_plate`` splines that single-machine GAM software
-            uses by default. Thin-plate models have no ``trend``, so they score only dates from the last cell on.
+            uses by default.
     """
-    if smooth not in SMOOTHS:
-        raise ValueError(f"smooth must be one of {list(SMOOTHS)}, got {smooth!r}")
-    statistics, solver = SMOOTHS[smooth]
-    return solve_each(statistics(days, series), solver, MODEL_SCHEMA)
+    kind = _smooth(smooth)
+    return solve_each(kind.statistics(days, series), kind.both, MODEL_SCHEMA)
 
 
-def fit_volume(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
+def fit_volume(days: DataFrame, series: Sequence[str] = BY_HOSPITAL, smooth: str = "cubic") -> DataFrame:
     """Fit only the mean and spread of the hourly count, given at least one arrival."""
-    return solve_each(power_sums(days, series), solvers.cubic_volume, f"{_CELLS}, {_VOLUME}")
+    kind = _smooth(smooth)
+    return solve_each(kind.statistics(days, series), kind.volume, f"{_CELLS}, {_VOLUME}")
 
 
-def fit_occupancy(days: DataFrame, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
+def fit_occupancy(days: DataFrame, series: Sequence[str] = BY_HOSPITAL, smooth: str = "cubic") -> DataFrame:
     """Fit only the chance of at least one arrival."""
-    return solve_each(occupied_days(days, series), solvers.cubic_occupancy, f"{_CELLS}, {_OCCUPANCY}")
+    return solve_each(occupied_days(days, series), _smooth(smooth).occupancy, f"{_CELLS}, {_OCCUPANCY}")
 
 
 def fit_volume_at(days: DataFrame, smoothing: float, passes: int = 5) -> DataFrame:
@@ -93,7 +105,18 @@ def unfitted(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") != solvers.FITTED)
 
 
+def converged() -> Column:
+    """Whether both searches of a row of `fit_models` settled before their step limits; null if it has no fit."""
+    return F.col("volume_fit.converged") & F.col("occupancy_fit.converged")
+
+
 def solve_each(statistics: DataFrame, solver: solvers.Solver, added_columns: str) -> DataFrame:
     """Replace the ``statistics`` of every ready series by the columns that ``solver`` derives from them."""
     schema = StructType([*statistics.drop("statistics").schema, *StructType.fromDDL(added_columns)])
     return statistics.mapInArrow(partial(solvers.solve_batches, solver=solver, output=to_arrow_schema(schema)), schema)
+
+
+def _smooth(name: str) -> Smooth:
+    if name not in SMOOTHS:
+        raise ValueError(f"smooth must be one of {list(SMOOTHS)}, got {name!r}")
+    return SMOOTHS[name]

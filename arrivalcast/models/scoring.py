@@ -31,7 +31,11 @@ def at_hour(per_hour: str) -> Column:
 def score_volume(grid: DataFrame) -> DataFrame:
     """Add ``days_ahead``, ``pred_mean`` and ``pred_sd`` to model rows that have a ``date`` and an ``hour``."""
     days_ahead = F.datediff("date", "last_cell_date")
-    in_history = spline_value(F.col("trend"), F.datediff("date", "first_cell_date") / F.col("span"))
+    day, by_day = F.datediff("date", "first_cell_date"), F.col("trend_by_day")
+    tabulated = F.get(by_day, F.greatest(day, F.lit(0)) + 1) + F.least(day, F.lit(0)) * (by_day[1] - by_day[0])
+    in_history = spline_value(F.col("trend"), day / F.col("span"))
+    if "trend_by_day" in grid.columns:
+        in_history = F.coalesce(in_history, tabulated)
     trend = F.when(days_ahead >= 0, days_ahead * F.col("daily_slope")).otherwise(in_history)
     return grid.withColumns(
         {"days_ahead": days_ahead, "pred_mean": at_hour("hour_mean") + trend, "pred_sd": at_hour("hour_sd")}

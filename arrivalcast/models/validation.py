@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.models.fitting import fit_volume, fitted
+from arrivalcast.models.fitting import converged, fit_volume, fitted
 from arrivalcast.models.scoring import at_hour, score_cells
 from arrivalcast.operators.counts import only_active
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HORIZON_DAYS, HOURS, StaffingPolicy
@@ -20,7 +20,11 @@ _STALE_AFTER_DAYS = 7
 
 
 def rolling_backtest(
-    days: DataFrame, origins: Sequence[date], test_days: int = 14, policy: StaffingPolicy = DEFAULT_POLICY
+    days: DataFrame,
+    origins: Sequence[date],
+    test_days: int = 14,
+    policy: StaffingPolicy = DEFAULT_POLICY,
+    smooth: str = "cubic",
 ) -> DataFrame:
     """Refit the volume model on the days before each origin, and score it on the days that start there.
 
@@ -30,7 +34,7 @@ def rolling_backtest(
     series = ("origin", "hospital")
     folds = materialize(only_active(days)).withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
     days_in = F.datediff("date", "origin")
-    models = fit_volume(folds.where(days_in < 0), series)
+    models = fit_volume(folds.where(days_in < 0), series, smooth)
     miss = F.abs(F.col("n") - F.col("pred_mean"))
     return (
         score_cells(folds.where(days_in.between(0, test_days - 1)), models, series)
@@ -66,10 +70,9 @@ def fit_diagnostics(
     """
     level = F.aggregate("hour_mean", F.lit(0.0), lambda total, mean: total + mean) / len(HOURS)
     drift = F.col("daily_slope") * horizon
-    converged = F.col("volume_fit.converged") & F.col("occupancy_fit.converged")
     serious = {
         "not_fitted": F.col("status") != FITTED,
-        "not_converged": ~converged,
+        "not_converged": ~converged(),
         "short_history": F.col("dates") < _SHORT_HISTORY_DAYS,
         "stale": F.datediff(F.lit(as_of), "last_cell_date") > _STALE_AFTER_DAYS,
         "falls_below_zero": level + drift < 0,
@@ -78,7 +81,7 @@ def fit_diagnostics(
     minor = {"unseen_hours": F.col("hours") < len(HOURS), "collapsed_band": F.array_min("hour_sd") < 2 * SD_FLOOR}
     return models.select(
         *(*series, "status", "cells", "dates", "hours", "last_cell_date"),
-        converged.alias("converged"),
+        converged().alias("converged"),
         F.col("volume_fit.steps").alias("smoothing_steps"),
         *(F.col("volume_fit.smoothing")[at].alias(f"{term}_smoothing") for at, term in enumerate(_VOLUME_TERMS)),
         F.col("occupancy_fit.smoothing").alias("occupancy_smoothing"),

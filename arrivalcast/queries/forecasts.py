@@ -51,24 +51,24 @@ def forecast_by_admit_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.select(*series, "date", "shift", "shift_estimate", expected, "staff_needed_mean")
 
 
-def fit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_volume(spark: SparkSession, data_dir: str, smooth: str = "cubic") -> DataFrame:
     """Each hospital's volume model by the hour: the mean on the first forecast day, its slope and its spread."""
-    models = forecast.save_models(fitting.fit_volume(arrival_days(spark, data_dir)))
+    models = forecast.save_models(fitting.fit_volume(arrival_days(spark, data_dir), smooth=smooth))
     first_day = scoring.score_volume(with_hours(horizon_days(fitting.fitted(models), 1)))
     cells = at_hour("hour_cells").alias("cells")
     return first_day.select("hospital", "hour", cells, "pred_mean", "daily_slope", "pred_sd")
 
 
-def fit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_occupancy(spark: SparkSession, data_dir: str, smooth: str = "cubic") -> DataFrame:
     """Each hospital's smoothed chance of an arrival per hour, next to the counts that it was fitted on."""
-    models = forecast.save_models(fitting.fit_occupancy(arrival_days(spark, data_dir)))
+    models = forecast.save_models(fitting.fit_occupancy(arrival_days(spark, data_dir), smooth=smooth))
     return _occupancy_curves(fitting.fitted(models))
 
 
-def fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_history(spark: SparkSession, data_dir: str, smooth: str = "cubic") -> DataFrame:
     """Every observed cell with the mean and band that its hospital's volume model gives it."""
     days = materialize(arrival_days(spark, data_dir))
-    cells = scoring.score_cells(days, fitting.fit_volume(days)).select(*_FITTED_CELL)
+    cells = scoring.score_cells(days, fitting.fit_volume(days, smooth=smooth)).select(*_FITTED_CELL)
     return cells.withColumns(normal_band(F.col("pred_mean"), F.col("pred_sd"), DEFAULT_POLICY.z))
 
 
@@ -95,9 +95,11 @@ def score_saved_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF,
     return scoring.score_period(stored, as_of, as_of + timedelta(days=days - 1))
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:
+def rolling_backtest(
+    spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS, smooth: str = "cubic"
+) -> DataFrame:
     """The volume model's error and band coverage over the two weeks after each of several past dates."""
-    return validation.rolling_backtest(arrival_days(spark, data_dir), origins)
+    return validation.rolling_backtest(arrival_days(spark, data_dir), origins, smooth=smooth)
 
 
 def refit_changed_sites(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

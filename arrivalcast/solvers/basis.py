@@ -11,9 +11,6 @@ SIZE = 10
 INTERVALS = SIZE - 1
 WIGGLY = np.arange(SIZE) >= 2
 
-# Beyond this many distinct values, a thin-plate basis is built on evenly spread ones. All data is still fitted.
-MAX_THIN_PLATE_KNOTS = 2000
-
 
 def _natural_splines() -> tuple[np.ndarray, np.ndarray]:
     """Polynomial pieces and curvature penalty of the natural cubic splines (Wood 2017, section 5.3.1)."""
@@ -55,27 +52,33 @@ def cubic_smooth(x: np.ndarray, seen: np.ndarray) -> np.ndarray:
 
 def thin_plate_smooth(x: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """The thin-plate regression spline (Wood 2003) at ``x``, for the distinct, rising values ``seen``."""
-    chosen = np.linspace(0, len(seen) - 1, min(len(seen), MAX_THIN_PLATE_KNOTS)).round().astype(int)
-    x, knots = ((values - seen.mean()) / np.ptp(seen) for values in (x, seen[chosen]))
-    kernel = _radial(knots, knots)
-    leading = _leading_eigenvectors(kernel)
+    x, knots = ((values - seen.mean()) / np.ptp(seen) for values in (x, seen))
+    leading = _leading_eigenvectors(knots)
     # Weights that are orthogonal to straight lines make the curve straight beyond the outer knots.
     lines = leading.T @ np.vander(knots, 2)
     weights = leading @ np.linalg.qr(lines, mode="complete").Q[:, 2:]
-    weights = weights @ _unit_penalty(weights.T @ kernel @ weights)
-    return np.column_stack([np.ones(len(x)), x, _radial(x, knots) @ weights])
+    weights = weights @ _unit_penalty(weights.T @ _radial_sums(knots, knots, weights))
+    return np.column_stack([np.ones(len(x)), x, _radial_sums(x, knots, weights)])
+
 
+def _radial_sums(x: np.ndarray, knots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The kernel ``|x - knot|**3 / 12`` times ``weights``, in linear time.
 
-def _radial(x: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    distance = np.abs(x[:, None] - knots)
-    return distance * distance * distance / 12
+    On either side of ``x`` the kernel is a cubic in the knot, so four running sums replace the dense matrix.
+    """
+    to_the_left = np.searchsorted(knots, x)
+    total = np.zeros((len(x), weights.shape[1]))
+    for power, factor in enumerate((1, -3, 3, -1)):
+        running = np.pad(np.cumsum(weights * knots[:, None] ** power, axis=0), ((1, 0), (0, 0)))
+        total += factor * x[:, None] ** (3 - power) * (2 * running[to_the_left] - running[-1])
+    return total / 12
 
 
-def _leading_eigenvectors(kernel: np.ndarray, passes: int = 10) -> np.ndarray:
-    """The ten dominant eigenvectors. The spectrum falls so fast that a few power passes settle them."""
-    size = len(kernel)
+def _leading_eigenvectors(knots: np.ndarray, passes: int = 6) -> np.ndarray:
+    """The kernel's ten dominant eigenvectors. The spectrum falls so fast that a few power passes settle them."""
+    size = len(knots)
     subspace = np.cos(np.pi * np.outer((np.arange(size) + 0.5) / size, np.arange(min(size, 3 * SIZE))))
     for _ in range(passes):
-        subspace = np.linalg.qr(kernel @ subspace).Q
-    values, vectors = np.linalg.eigh(subspace.T @ kernel @ subspace)
+        subspace = np.linalg.qr(_radial_sums(knots, knots, subspace)).Q
+    values, vectors = np.linalg.eigh(subspace.T @ _radial_sums(knots, knots, subspace))
     return subspace @ vectors[:, np.argsort(-np.abs(values))[:SIZE]]

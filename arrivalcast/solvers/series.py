@@ -50,19 +50,31 @@ def cubic_models(statistics: np.ndarray, span: int, dates: int) -> dict:
     return model | cubic_occupancy(model["hour_cells"], span, dates)
 
 
-def thin_plate_models(statistics: np.ndarray, span: int, dates: int) -> dict:
+def thin_plate_volume(statistics: np.ndarray, span: int, dates: int) -> dict:
     rows = statistics.reshape(dates, -1)
-    days, counts = np.sort(rows[:, 0]), rows[rows[:, 0].argsort(), 1:]
-    trend_smooth = thin_plate_smooth(np.append(days, days[-1] + 1), days)
-    hourly = moments.from_counts(counts, trend_smooth[:-1])
-    model, _ = _learned_volume(hourly, thin_plate_smooth(_HOURS, hourly.hours), trend_smooth[-2:])
-    return model | _learned_occupancy(model["hour_cells"], dates, thin_plate_smooth, occupancy.FAINT_RIDGE)
+    rows = rows[rows[:, 0].argsort()]
+    days, counts = (rows[:, 0] - rows[0, 0]).astype(int), rows[:, 1:]
+    # One day more at each end gives the slopes of the straight extensions.
+    trend_smooth = thin_plate_smooth(np.arange(-1, days[-1] + 2), days)
+    hourly = moments.from_counts(counts, trend_smooth[days + 1])
+    model, trend = _learned_volume(hourly, thin_plate_smooth(_HOURS, hourly.hours), trend_smooth[-2:])
+    by_day = trend_smooth[:-1, 1:] @ trend
+    return model | {"trend_by_day": by_day - by_day[-1]}
+
+
+def thin_plate_occupancy(statistics: np.ndarray, span: int, dates: int) -> dict:
+    return _learned_occupancy(statistics, dates, thin_plate_smooth, occupancy.FAINT_RIDGE)
+
+
+def thin_plate_models(statistics: np.ndarray, span: int, dates: int) -> dict:
+    model = thin_plate_volume(statistics, span, dates)
+    return model | thin_plate_occupancy(model["hour_cells"], span, dates)
 
 
 def reweighted_volume(statistics: np.ndarray, span: int, dates: int, smoothing: float, passes: int) -> dict:
     hourly = moments.from_power_sums(statistics.reshape(-1, _POWER_SUM_WIDTH), span)
     hour_smooth = cubic_smooth(_HOURS, _HOURS)
-    mean, sd = volume.fit_reweighted(volume.Likelihood(hourly, hour_smooth[hourly.hours - 1]), smoothing, passes)
+    mean, sd = volume.fit_reweighted(volume.Likelihood(hourly, hour_smooth), smoothing, passes)
     curves = _mean_curves(mean, hour_smooth, _cubic_trend_end(span))
     return curves | _trend_pieces(mean[volume.TREND]) | {"hour_sd": _by_hour(hourly.hours, sd, np.nan)}
 
@@ -82,10 +94,9 @@ def _learned_volume(
     hourly: moments.HourMoments, hour_smooth: np.ndarray, trend_end: np.ndarray
 ) -> tuple[dict, np.ndarray]:
     """The model's columns, and the coefficients of its trend."""
-    likelihood = volume.Likelihood(hourly, hour_smooth[hourly.hours - 1])
-    fit = volume.fit(likelihood)
+    fit = volume.fit(volume.Likelihood(hourly, hour_smooth))
     model = _mean_curves(fit.coefficients, hour_smooth, trend_end) | {
-        "hour_sd": volume.hourly_sd(likelihood, fit.coefficients, hour_smooth),
+        "hour_sd": volume.SD_FLOOR + np.exp(hour_smooth @ fit.coefficients[volume.SPREAD]),
         "hour_cells": _by_hour(hourly.hours, hourly.cells, 0).astype(np.int64),
         "hour_average": _by_hour(hourly.hours, hourly.average, np.average(hourly.average, weights=hourly.cells)),
         "volume_fit": (fit.converged, fit.steps, fit.smoothing, fit.edf),

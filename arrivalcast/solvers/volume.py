@@ -22,9 +22,10 @@ MEAN = slice(TREND.start, CURVE.stop)
 _PENALISED = np.kron(np.eye(3), WIGGLY)[:, 1:]
 _RANK = WIGGLY.sum()
 
-# A faint pull on the log spread gives hours with a constant count a finite optimum.
-_SPREAD_RIDGE = 1e-4
-_MAX_SD_RATIO = 3.0
+# Every hour's log spread is pulled towards that of the pooled residuals, as strongly as half a cell would pull it.
+# Hours with few or no cells then cannot run away on the log scale, and hours with a constant count have an optimum.
+SPREAD_PULL = 1.0
+_LEAST_POOLED_SD = 1e-4
 
 # Limits of the two searches. Spread and smoothing move on the natural log scale.
 _MAX_SPREAD_STEP = 4.0
@@ -45,15 +46,16 @@ class VolumeFit(NamedTuple):
 
 
 class Likelihood:
-    """Minus the log likelihood of a series as a function of its coefficients."""
+    """Minus the log likelihood of a series, with the pull on its spread, as a function of its coefficients."""
 
-    def __init__(self, moments: HourMoments, hour_smooth: np.ndarray):
-        """``hour_smooth`` has one row for each hour of ``moments``."""
+    def __init__(self, moments: HourMoments, day_smooth: np.ndarray):
+        """``day_smooth`` has one row for each of the 24 hours, with or without cells."""
         self.cells = moments.cells
-        self.hour_smooth = hour_smooth
+        self.hour_smooth = day_smooth[moments.hours - 1]
+        self._day_smooth = day_smooth
         # design[h] turns the mean's coefficients into hour h's weights on the trend smooth, constant first.
         self._design = np.zeros((len(self.cells), SIZE, MEAN.stop))
-        self._design[:, 0, CURVE] = hour_smooth
+        self._design[:, 0, CURVE] = self.hour_smooth
         self._design[:, 1:, TREND] = np.eye(SIZE - 1)
         self._gram = moments.gram.copy()
         straight = self._design[:, :, ~_PENALISED.any(axis=0)[MEAN]]
@@ -65,6 +67,16 @@ class Likelihood:
         self._count = np.zeros((len(self.cells), SIZE + 1))
         self._count[:, 0], self._count[:, -1] = moments.level, 1
 
+        # Searches start from moderate smoothing for all terms, an unweighted mean and one spread for all hours.
+        ones = np.ones(len(self.cells))
+        information = np.append(np.diag(self.normal_matrix(ones)), 2 * self.cells @ self.hour_smooth**2)
+        smoothing = _PENALISED @ information / 1000
+        mean, sd = self.least_squares(ones, (smoothing @ _PENALISED)[MEAN])
+        pooled_sd = max(np.sqrt(np.average((sd - SD_FLOOR) ** 2, weights=self.cells)), _LEAST_POOLED_SD)
+        self.pooled_spread, variance = np.log(pooled_sd), (SD_FLOOR + pooled_sd) ** 2
+        coefficients = np.concatenate([mean, [self.pooled_spread], np.zeros(SIZE - 1)])
+        self.starting_point = np.log(smoothing / [variance, variance, 1]), coefficients
+
     def residuals(self, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per hour: the residual sum of squares, and the residuals' product with each column of the mean."""
         weights = self._count.copy()
@@ -94,15 +106,18 @@ class Likelihood:
         precision, share = 1 / (sd * sd), 1 - SD_FLOOR / sd
         misfit = squares * precision
 
-        value = self.cells @ np.log(sd) + (misfit.sum() + _SPREAD_RIDGE * log_spread @ log_spread) / 2
+        offset = self._day_smooth @ coefficients[SPREAD] - self.pooled_spread
+        value = self.cells @ np.log(sd) + (misfit.sum() + SPREAD_PULL * offset @ offset) / 2
         slope = share * (self.cells - misfit)
-        gradient = np.concatenate([-precision @ products, (slope + _SPREAD_RIDGE * log_spread) @ self.hour_smooth])
-        bend = (1 - share) * slope + 2 * share * share * misfit + _SPREAD_RIDGE
+        by_spread = slope @ self.hour_smooth + SPREAD_PULL * offset @ self._day_smooth
+        gradient = np.concatenate([-precision @ products, by_spread])
+        bend = (1 - share) * slope + 2 * share * share * misfit
         hessian = np.empty((SPREAD.stop, SPREAD.stop))
         hessian[MEAN, MEAN] = self.normal_matrix(precision)
         hessian[MEAN, SPREAD] = (products.T * (2 * precision * share)) @ self.hour_smooth
         hessian[SPREAD, MEAN] = hessian[MEAN, SPREAD].T
         hessian[SPREAD, SPREAD] = (self.hour_smooth.T * bend) @ self.hour_smooth
+        hessian[SPREAD, SPREAD] += SPREAD_PULL * self._day_smooth.T @ self._day_smooth
         return value, gradient, hessian
 
     def trace_gradient(self, coefficients: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -141,7 +156,7 @@ def fit_reweighted(likelihood: Likelihood, smoothing: float, passes: int) -> tup
 
 def fit(likelihood: Likelihood, tolerance: float = 1e-3) -> VolumeFit:
     """Fit the model, learning the smoothness until the criterion's slope is within ``tolerance`` of zero."""
-    mode = find_mode(likelihood, *_starting_point(likelihood))
+    mode = find_mode(likelihood, *likelihood.starting_point)
     lowest, highest = mode.log_smoothing - _SMOOTHING_RANGE, mode.log_smoothing + _SMOOTHING_RANGE
     for steps in range(_MAX_STEPS):
         slope, bend = _smoothing_derivatives(likelihood, mode)
@@ -167,16 +182,6 @@ def fit(likelihood: Likelihood, tolerance: float = 1e-3) -> VolumeFit:
     return VolumeFit(mode.coefficients, smoothing, edf, steps, mode.converged and not unsettled.any())
 
 
-def hourly_sd(likelihood: Likelihood, coefficients: np.ndarray, hour_smooth: np.ndarray) -> np.ndarray:
-    """The fitted deviation for each row of ``hour_smooth``.
-
-    In hours with few or no cells the curve, which is on the log scale, can overshoot by orders of magnitude and
-    would swamp the band of a whole shift. It is held to three times the widest residual deviation of any hour.
-    """
-    ceiling = _MAX_SD_RATIO * likelihood.residual_sd(coefficients[MEAN]).max()
-    return SD_FLOOR + np.exp(np.minimum(hour_smooth @ coefficients[SPREAD], np.log(ceiling)))
-
-
 def find_mode(likelihood: Likelihood, log_smoothing: np.ndarray, coefficients: np.ndarray) -> Mode:
     """Maximise the penalised likelihood by damped Newton steps from ``coefficients``."""
     penalty = np.exp(log_smoothing) @ _PENALISED
@@ -203,17 +208,6 @@ def find_mode(likelihood: Likelihood, log_smoothing: np.ndarray, coefficients: n
     return Mode(log_smoothing, coefficients, definite, criterion, bool(gain < 1e-6))
 
 
-def _starting_point(likelihood: Likelihood) -> tuple[np.ndarray, np.ndarray]:
-    """Moderate smoothing for all terms, an unweighted mean and one spread for all hours."""
-    ones = np.ones(len(likelihood.cells))
-    information = np.append(np.diag(likelihood.normal_matrix(ones)), 2 * likelihood.cells @ likelihood.hour_smooth**2)
-    smoothing = _PENALISED @ information / 1000
-    mean, sd = likelihood.least_squares(ones, (smoothing @ _PENALISED)[MEAN])
-    variance = np.average(sd**2, weights=likelihood.cells)
-    coefficients = np.concatenate([mean, [np.log(variance) / 2], np.zeros(SIZE - 1)])
-    return np.log(smoothing / [variance, variance, 1]), coefficients
-
-
 def _smoothing_derivatives(likelihood: Likelihood, mode: Mode) -> tuple[np.ndarray, np.ndarray]:
     """The criterion's exact gradient and approximate Hessian in the log smoothing parameters."""
     covariance = np.linalg.inv(mode.hessian)

@@ -40,7 +40,9 @@ def test_wiggly_coefficients_measure_curvature_and_the_ends_are_straight(smooth)
     np.testing.assert_allclose(bend[np.abs(x[1:-1] - 0.5) > 0.501], 0, atol=1e-4)
 
 
-@pytest.mark.parametrize("seen", [np.arange(10), np.arange(400), np.append(np.arange(60), np.arange(300, 420))])
+@pytest.mark.parametrize(
+    "seen", [np.arange(10), np.arange(400), np.append(np.arange(60), np.arange(300, 420)), np.arange(2100)]
+)
 def test_the_thin_plate_smooth_is_the_truncated_eigenbasis(seen):
     x = (seen - seen.mean()) / np.ptp(seen)
     values, vectors = np.linalg.eigh(np.abs(x[:, None] - x) ** 3)
@@ -60,7 +62,9 @@ def test_the_likelihood_from_moments_equals_the_sum_over_cells():
     mean = (basis.cubic_smooth(days, days)[:, 1:] @ at[volume.TREND])[:, None] + hour_smooth @ at[volume.CURVE]
     sd = 0.01 + np.exp(hour_smooth @ at[volume.SPREAD])
     expected = (np.log(sd) + ((counts - mean) / sd) ** 2 / 2)[counts > 0].sum()
-    assert likelihood_of(counts).derivatives(at)[0] == pytest.approx(expected, rel=1e-6)
+    likelihood = likelihood_of(counts)
+    pull = volume.SPREAD_PULL * ((np.log(sd - 0.01) - likelihood.pooled_spread) ** 2).sum() / 2
+    assert likelihood.derivatives(at)[0] == pytest.approx(expected + pull, rel=1e-9)
 
 
 def test_all_derivatives_agree_with_finite_differences():
@@ -117,7 +121,10 @@ def test_sparse_hours_get_no_runaway_deviation():
     for seed in range(30):
         counts = np.random.default_rng(seed).poisson(rate, (200, 24))
         rows = np.column_stack([np.arange(200), counts])[counts.any(axis=1)].astype(float)
-        assert series.thin_plate_models(rows.ravel(), 199, len(rows))["hour_sd"].max() < 2 * counts.max()
+        sd = series.thin_plate_models(rows.ravel(), 199, len(rows))["hour_sd"]
+        assert sd.max() < 2 * counts.max()
+        smooth, spread = basis.thin_plate_smooth(HOURS, HOURS[counts.any(axis=0)]), np.log(sd - 0.01)
+        np.testing.assert_allclose(smooth @ np.linalg.lstsq(smooth, spread)[0], spread, atol=1e-8)
 
 
 def test_a_faint_ridge_converges_when_every_hour_is_occupied():
