@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,10 @@ from arrivalcast.operators.counts import check_events, daily_counts, select_site
 from arrivalcast.operators.horizon import check_horizon
 from arrivalcast.operators.panel import observed_counts
 from arrivalcast.settings import BY_HOSPITAL, DEFAULT_POLICY, HORIZON_DAYS, StaffingPolicy
-from arrivalcast.storage.scratch import materialize, scratch_folder, write_table
+from arrivalcast.storage.scratch import materialize, scratch_folder, shared_folder, write_table
 
 log = logging.getLogger(__name__)
 
-_LOGGED_SERIES = 10
-
 
 @dataclass(frozen=True)
 class Forecast:
@@ -89,9 +88,17 @@ def forecast_site(hospital: str, events: DataFrame, **options) -> Forecast:
 
 
 def save_models(models: DataFrame, path: str | None = None, series: Sequence[str] = BY_HOSPITAL) -> DataFrame:
-    """Run a pending fit and keep its table, which records the unfitted series too, by default in scratch space."""
-    path = path or f"{scratch_folder(models.sparkSession, 'fit')}/models"
-    stored = write_table(models, path)
-    if examples := unfitted(stored).select(*series, "status").orderBy(*series).take(_LOGGED_SERIES):
-        log.warning("Some series were not fitted, such as %s. All are recorded in %s", list(map(tuple, examples)), path)
+    """Run a pending fit and keep its table, which records the unfitted series too, by default in scratch space.
+
+    Scratch space ends with the application, so without a ``path`` the unfitted series get a lasting table of their
+    own in the shared folder. A warning counts them and says where they are.
+    """
+    spark = models.sparkSession
+    stored = write_table(models, path or f"{scratch_folder(spark, 'fit')}/models")
+    skipped = unfitted(stored).select(*series, "status", "cells", "dates", "hours")
+    if count := skipped.count():
+        if not path:
+            path = f"{shared_folder(spark)}/arrivalcast-unfitted-{uuid4().hex}"
+            skipped.write.parquet(path)
+        log.warning("%d series were not fitted. They are recorded, with the reasons, in %s", count, path)
     return stored

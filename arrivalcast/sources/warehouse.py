@@ -1,6 +1,6 @@
 """The Parquet tables that the named queries read, each under a declared schema."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     # Configuration: the hospitals in order of priority, and the admission type of each feed.
@@ -23,9 +23,6 @@ SCHEMAS = {
     ),
 }
 
-# Sites and feeds are hand-kept lists that become part of the query plan. A longer one is surely another table.
-MAX_CONFIGURATION_ROWS = 10_000
-
 
 class Warehouse:
     """A folder that holds ``<table>.parquet`` for the tables of `SCHEMAS`."""
@@ -43,17 +40,11 @@ class Warehouse:
 
     def ranked_sites(self) -> dict[int, str]:
         """The site names by rank, in order of priority."""
-        return dict(sorted(self._configuration("sites")))
+        return dict(sorted(self.table("sites").collect()))
 
     def sites(self) -> list[str]:
         return list(self.ranked_sites().values())
 
     def admit_types(self) -> dict[str, str]:
         """The admission type of each feed."""
-        return dict(sorted(self._configuration("feeds")))
-
-    def _configuration(self, name: str) -> list[Row]:
-        rows = self.table(name).take(MAX_CONFIGURATION_ROWS + 1)
-        if len(rows) > MAX_CONFIGURATION_ROWS:
-            raise ValueError(f"{name} is configuration and may hold at most {MAX_CONFIGURATION_ROWS} rows")
-        return rows
+        return dict(sorted(self.table("feeds").collect()))

@@ -9,6 +9,7 @@ from arrivalcast.models.fitting import fit_volume
 from arrivalcast.models.scoring import score_period
 from arrivalcast.models.validation import fit_diagnostics, rolling_backtest, weekday_residuals
 from arrivalcast.operators.counts import daily_counts
+from arrivalcast.storage.scratch import shared_folder
 from tests.brute_force import HOURS
 from tests.support import arrivals_from, assert_same_rows, day, rows_of
 
@@ -144,3 +145,23 @@ def test_a_planted_monday_rush_shows_in_the_weekday_residuals(spark):
     days = daily_counts(arrivals_from(spark, {"Rush": np.tile(3 + 7 * is_monday[:, None], 24)}))
     shortfall = {row.weekday: row.staff_shortfall for row in weekday_residuals(days, fit_volume(days)).collect()}
     assert shortfall == pytest.approx({weekday: 1.5 if weekday == 1 else -0.25 for weekday in range(1, 8)}, abs=0.02)
+
+
+def test_past_dates_are_scored_and_the_trend_runs_straight_before_the_first(forecast):
+    planted = score_period(forecast.models, day(-3), day(DAYS - 1)).where("hospital = 'Planted'")
+    means = np.array(rows_of(planted.orderBy("date", "hour").select("pred_mean"))).reshape(-1, 24)
+    assert np.abs(means[3:] - true_mean(np.arange(DAYS))).max() < 0.4
+    np.testing.assert_allclose(np.diff(means[:5], 2, axis=0), 0, atol=1e-5)
+
+
+def test_thin_plate_models_can_be_backtested(arrivals):
+    days = daily_counts(arrivals.where("hospital = 'Planted'"))
+    fold = rolling_backtest(days, [day(DAYS - 14)], smooth="thin_plate").first()
+    assert fold.mae < 0.8 * fold.baseline_mae and 0.7 < fold.coverage < 0.9
+
+
+def test_the_record_of_unfitted_series_is_whole_and_not_scratch(spark, arrivals, caplog):
+    skipped = forecast_sites(arrivals).skipped
+    count, path = next(record.args for record in caplog.records if "not fitted" in record.msg)
+    assert count == skipped.count() == 4 and path.rpartition("/")[0] == shared_folder(spark)
+    assert_same_rows(spark.read.parquet(path), rows_of(skipped))
