@@ -1,6 +1,7 @@
-"""Splitting delimited lines that are held in a table, where each line has the layout of its own file."""
+"""Splitting delimited lines, each of which has the layout of its own file. Files, tables and streams all use this."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def is_row(line: Column) -> Column:
 
 
 def header_names(header: Column, delimiter: str = DELIMITER) -> Column:
-    return F.transform(F.split(header, re.escape(delimiter)), lambda name: F.trim(name))
+    return F.transform(split_fields(header, delimiter), _unquoted)
 
 
 def split_fields(line: Column, delimiter: str = DELIMITER) -> Column:
@@ -29,12 +30,18 @@ def split_fields(line: Column, delimiter: str = DELIMITER) -> Column:
     return F.when(line.contains(_QUOTE), around_quotes).otherwise(F.split(line, separator))
 
 
-def null_if_missing(value: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field without its padding and enclosing quotes, or null if it is empty or ``NA``."""
+    value = _unquoted(field)
     return F.when(~value.isin(*MISSING_VALUES), value)
 
 
-def field_value(field: Column) -> Column:
-    """A field without its padding and enclosing quotes, or null if it is empty or ``NA``."""
+def named_values(fields: Column, places: Column, names: Sequence[str]) -> list[Column]:
+    """One column per name, with the value of the field at its entry of ``places``, or null if that is -1."""
+    return [field_value(F.get(fields, places[index])).alias(name) for index, name in enumerate(names)]
+
+
+def _unquoted(field: Column) -> Column:
     text = F.trim(field)
     inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
-    return null_if_missing(F.when(text.startswith(_QUOTE) & text.endswith(_QUOTE), inside).otherwise(text))
+    return F.when(text.startswith(_QUOTE) & text.endswith(_QUOTE), inside).otherwise(text)

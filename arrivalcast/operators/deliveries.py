@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.functions.delimited import field_value, header_names, is_row, split_fields
+from arrivalcast.functions.delimited import field_value, header_names, is_row, named_values, split_fields
 from arrivalcast.functions.filenames import EXTENSION, admit_type, base_name, delivery_date, feed_group, is_extract
 from arrivalcast.operators.partitioning import join_lookup, with_columns_once
 from arrivalcast.schemas import EXTRACT_COLUMNS, REQUIRED_COLUMNS
@@ -164,16 +164,13 @@ def faulty_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(files: DataFrame, lines: DataFrame, admit_types: Mapping[str, str]) -> DataFrame:
-    """Raw rows with their ``line_id``, each read by its own file's header. ``lines`` may be a stream."""
+    """Raw rows with their ``line_id``, each read by its own file's header."""
     places = [F.array_position(_lower_case_header(), name).cast("int") - 1 for name in EXTRACT_COLUMNS]
     layouts = _with_header(files, admit_types).select(
         "file_id", F.col("file_path").alias("source_file"), "admit_type", F.array(*places).alias("places")
     )
     split = join_lookup(_rows(lines), layouts, "file_id").withColumn("fields", split_fields(F.col("line_text")))
-    values = (
-        field_value(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(EXTRACT_COLUMNS)
-    )
+    values = named_values(F.col("fields"), F.col("places"), EXTRACT_COLUMNS)
     return split.select("line_id", "source_file", "admit_type", *values)
 
 

@@ -1,12 +1,13 @@
 """File operations on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints a file's status.
+_STATUS = re.compile(r"\{path=(\S+:/.*); isDirectory=(true|false);.* modification_time=(-?\d+);", re.DOTALL)
+
 
 class Entry(NamedTuple):
     """A file or folder. ``path`` is fully qualified."""
@@ -14,6 +15,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    modified_millis: int
 
 
 def escape_glob(path: str) -> str:
@@ -27,11 +29,10 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         java = spark.sparkContext._jvm
         self._path = java.org.apache.hadoop.fs.Path
-        self._text = java.org.apache.hadoop.io.Text
-        self._line_reader = java.org.apache.hadoop.util.LineReader
-        self._instant = java.java.time.Instant
-        self._zone = java.java.time.ZoneId.of(spark.conf.get("spark.sql.session.timeZone"))
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._sequence = java.scala.collection.immutable.ArraySeq.unsafeWrapArray
+        self._file_util = java.org.apache.hadoop.fs.FileUtil
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -41,24 +42,24 @@ class FileSystem:
         location = self._path(folder)
         if not self._fs.exists(location):
             return []
-        found = ((status.getPath().toString(), status.isDirectory()) for status in self._fs.listStatus(location))
-        return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
+        statuses = self._fs.listStatus(location)
+        # The whole listing crosses from the JVM as one text. Asking for each field would cost calls per file.
+        printed = [_STATUS.search(status) for status in self._sequence(statuses).mkString("\0").split("\0")]
+        if all(printed):
+            found = ((match[1], match[2] == "true", int(match[3])) for match in printed)
+        else:
+            found = ((each.getPath().toString(), each.isDirectory(), each.getModificationTime()) for each in statuses)
+        return sorted(Entry(path.rpartition("/")[2], path, *rest) for path, *rest in found)
 
     def uri(self, path: str) -> str:
-        """A fully qualified path as Spark spells it in ``_metadata.file_path``."""
-        return self._path(path).toUri().toString()
-
-    def modified_at(self, path: str) -> datetime:
-        """The wall-clock time of the last change, in the session's time zone."""
-        moment = self._instant.ofEpochMilli(self._fs.getFileStatus(self._path(path)).getModificationTime())
-        return datetime.fromisoformat(moment.atZone(self._zone).toLocalDateTime().toString())
-
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file without any byte order mark; empty for an empty file."""
-        line = self._text()
-        with closing(self._line_reader(self._fs.open(self._path(path)))) as reader:
-            reader.readLine(line)
-        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+        """A path as Spark spells it in ``_metadata.file_path``."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to the new path ``target``, which may lie on another file system."""
+        destination = self._path(target)
+        other = destination.getFileSystem(self._settings)
+        self._file_util.copy(self._fs, self._path(source), other, destination, False, False, self._settings)
 
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))

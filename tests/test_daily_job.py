@@ -3,16 +3,20 @@
 import csv
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrivalcast import DailyJob, InboundFolder, cli
 from arrivalcast.operators.deliveries import parse_lines
+from arrivalcast.operators.partitioning import join_lookup
 from arrivalcast.queries import daily, deliveries
 from arrivalcast.queries.inputs import inbound_tables
 from arrivalcast.schemas import RAW_COLUMNS
-from arrivalcast.sources.landing import restore_inbound
+from arrivalcast.solvers import volume
+from arrivalcast.sources.landing import land_inbound, restore_inbound
 from arrivalcast.storage.snapshot import read_snapshot
 from tests.awkward_tables import FEEDS
 from tests.support import assert_same_rows, rows_of
@@ -87,10 +91,53 @@ def test_files_are_aligned_by_their_own_headers(spark, job):
     )
 
 
+def test_files_and_tables_agree_on_tabs_wide_lines_quoted_headers_and_underscore_names(spark, job):
+    lines = ["\t03/01/2019 10:00:00|\tNA", "\t", "   ", "t|wide" + "|x" * 300_000]
+    deliver(job, "ed_2019_03_04.dat", [HEADER, *lines])
+    deliver(job, "_x+y_2019_03_04.dat", ['"a|b"| "LOC_NAME" |"Patient_Registration_Time"', "1|l|t"])
+    expected = [
+        *(("ed_2019_03_04.dat", *pair) for pair in [("\t03/01/2019 10:00:00", "\tNA"), ("\t", None), ("t", "wide")]),
+        ("_x+y_2019_03_04.dat", "t", "l"),
+    ]
+    from_files = job.inbound.read(spark, job.inbound.extracts(spark), {})
+    for rows in (from_files, parse_lines(*land_inbound(spark, job.inbound), {})):
+        assert_same_rows(rows.select("source_file", "patient_registration_time", "loc_name"), expected)
+
+
+def test_more_files_take_no_more_calls_into_the_jvm(spark, job, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **more: calls.append(text[0]) or send(text, **more))
+    counts = []
+    for files in (2, 300):
+        for number in range(files):
+            deliver(job, f"feed{number}.dat", [HEADER, "t|l"])
+        calls.clear()
+        assert job.inbound.read(spark, job.inbound.extracts(spark), {}).count() == files
+        counts.append(calls.count("c"))
+    assert 0 < counts[1] < counts[0] + 100
+
+
+def test_a_large_file_stays_spread_over_tasks_when_the_files_are_too_many_to_broadcast(spark, job, monkeypatch):
+    monkeypatch.setattr("arrivalcast.sources.inbound.join_lookup", partial(join_lookup, max_bytes=600))
+    deliver(job, "large.dat", [HEADER, *["t|" + "l" * 1000] * 13_000])
+    for number in range(9):
+        deliver(job, f"small{number}.dat", [HEADER, "t|l"])
+    rows = job.inbound.read(spark, job.inbound.extracts(spark), {})
+    by_task = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 13_009 and max(by_task) < 9_000
+
+
+def test_a_fit_that_gives_up_is_reported(spark, stocked_job, monkeypatch, caplog):
+    monkeypatch.setattr(volume, "_MAX_STEPS", 2)
+    assert [site.converged for site in stocked_job.run(spark, MONDAY).coverage] == [False, False, None]
+    assert "North stopped before it converged" in caplog.text
+
+
 def test_an_extract_restored_in_many_parts_reads_like_one_file(spark, awkward_dir, tmp_path):
     inbound = restore_inbound(*inbound_tables(spark, awkward_dir), str(tmp_path / "in"), min_part_lines=10)
     extracts = inbound.extracts(spark)
-    assert max(len(extract.uris) for extract in extracts) == 8
+    assert max(len(list(folder.glob("part-*"))) for folder in Path(inbound.path).iterdir()) == 8
     rows = inbound.read(spark, extracts, dict(FEEDS)).select(*RAW_COLUMNS)
     assert_same_rows(rows, rows_of(daily.read_extracts(spark, awkward_dir)))
 
@@ -131,9 +178,9 @@ def test_a_failed_gate_says_why_and_writes_nothing(spark, job, caplog, files, st
 def test_a_run_publishes_four_reports_and_a_snapshot(spark, stocked_job):
     result = stocked_job.run(spark, MONDAY)
     assert [tuple(site) for site in result.coverage] == [
-        ("Lake, Old", date(2019, 2, 20), date(2019, 3, 3), "fitted"),
-        ("North", date(2019, 2, 12), date(2019, 3, 3), "fitted"),
-        ("Tiny", date(2019, 3, 2), date(2019, 3, 3), "too_few_dates"),
+        ("Lake, Old", date(2019, 2, 20), date(2019, 3, 3), "fitted", True),
+        ("North", date(2019, 2, 12), date(2019, 3, 3), "fitted", True),
+        ("Tiny", date(2019, 3, 2), date(2019, 3, 3), "too_few_dates", None),
     ]
     reports = published(stocked_job)
     assert {name.removeprefix("current/2019-03-04/"): len(rows) for name, rows in reports.items()} == {
