@@ -10,15 +10,16 @@ from arrivalcast.operators.counts import cells
 from arrivalcast.settings import BY_HOSPITAL
 from arrivalcast.solvers.series import READY
 from arrivalcast.storage.scratch import materialize
-from arrivalcast.storage.tables import BUCKETS, KeyedTable, by_bucket
+from arrivalcast.storage.tables import KeyedTable
 
 
 class ModelStore(KeyedTable):
-    """One model row per hospital, with a ``fingerprint`` of the cells it was fitted on."""
+    """One model row per hospital, with a ``fingerprint`` of the cells and the smooth that it was fitted on."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, smooth: str = "cubic"):
         schema = f"hospital string, {SUMMARY_SCHEMA}, {MODEL_SCHEMA}, fingerprint bigint"
-        super().__init__(spark, path, schema, BY_HOSPITAL, by_bucket(BY_HOSPITAL, buckets))
+        super().__init__(spark, path, schema, BY_HOSPITAL)
+        self._smooth = smooth
 
     def refresh(self, days: DataFrame) -> DataFrame:
         """Bring the models in line with the materialised daily counts ``days``.
@@ -26,7 +27,7 @@ class ModelStore(KeyedTable):
         Returns each hospital with cells and its ``action``: ``too_small``, ``new``, ``refit`` or ``kept``.
         When nothing changed, nothing is fitted or written.
         """
-        fingerprint = F.bit_xor(F.when(F.col("total_n") > 0, F.xxhash64("date", "hourly")))
+        fingerprint = F.bit_xor(F.when(F.col("total_n") > 0, F.xxhash64("date", "hourly", F.lit(self._smooth))))
         now = summarize(days, fingerprint=fingerprint).where(F.col("cells") > 0)
         before = self.read().select("hospital", F.struct("arrivals", "fingerprint").alias("before"))
         action = (
@@ -38,7 +39,8 @@ class ModelStore(KeyedTable):
         decisions = materialize(now.join(before, "hospital", "left").withColumn("action", action))
         outdated = decisions.where(F.col("action").isin("new", "refit")).select("hospital", "fingerprint")
         if not outdated.isEmpty():
-            self.upsert(fit_models(days.join(outdated, "hospital", "left_semi")).join(outdated, "hospital"))
+            models = fit_models(days.join(outdated, "hospital", "left_semi"), smooth=self._smooth)
+            self.upsert(models.join(outdated, "hospital"))
         return decisions.select("hospital", "action", "cells", F.col("arrivals").alias("total_n"))
 
 

@@ -7,10 +7,13 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivalcast.operators.cleaning import clean_registrations
+from arrivalcast.operators.cleaning import clean_registrations, within_history
 from arrivalcast.schemas import CELL_KEYS, CELL_SCHEMA
 from arrivalcast.settings import HistoryWindow
-from arrivalcast.storage.tables import KeyedTable, RunningTotals, by_month
+from arrivalcast.storage.tables import KeyedTable, RunningTotals
+
+# From the start of the Gregorian calendar, before which Parquet dates are ambiguous.
+_ALL_TIME = HistoryWindow(date.max, date(1582, 10, 15))
 
 
 class HourlyCountTable:
@@ -23,19 +26,18 @@ class HourlyCountTable:
             path,
             f"{CELL_SCHEMA}, n bigint, first_received timestamp_ntz, last_received timestamp_ntz",
             {"n": add, "first_received": F.least, "last_received": F.greatest},
-            by_month(),
         )
 
-    def read(self) -> DataFrame:
-        return self._totals.read().drop("last_batch")
+    def read(self, window: HistoryWindow) -> DataFrame:
+        return within_history(self._totals.read(), window)
 
-    def merge(self, delivered_on: date, registrations: DataFrame, window: HistoryWindow) -> bool:
-        """Add one day's delivery of raw rows, however old their dates. Returns false if it was added before.
+    def merge(self, batch: str, registrations: DataFrame) -> bool:
+        """Add a delivery of raw rows under a name of its own. Returns false if that name was added before.
 
-        A delivery is read only this once, so rows that ``window`` excludes now are not picked up later.
+        A delivery is read only this once, so its rows are kept whatever their dates, and `read` applies the window.
         """
         cells = (
-            clean_registrations(registrations, self._sites, window)
+            clean_registrations(registrations, self._sites, _ALL_TIME)
             .where(F.col("hour").isNotNull())
             .groupBy(*CELL_KEYS)
             .agg(
@@ -44,7 +46,7 @@ class HourlyCountTable:
                 F.max("received_at").alias("last_received"),
             )
         )
-        return self._totals.add(int(f"{delivered_on:%Y%m%d}"), cells)
+        return self._totals.add(batch, cells)
 
 
 class CurrentForecastTable:
@@ -52,11 +54,11 @@ class CurrentForecastTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{CELL_SCHEMA}, run_date date, pred_mean double, pred_sd double, probs_log double"
-        self._table = KeyedTable(spark, path, schema, CELL_KEYS, by_month())
+        self._table = KeyedTable(spark, path, schema, CELL_KEYS, rank=F.col("run_date"))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def offer(self, hours: DataFrame) -> None:
         """Take in the hours of one or more runs. A replayed or older run overwrites nothing."""
-        self._table.upsert(hours, version=F.unix_date("run_date"))
+        self._table.upsert(hours)

@@ -110,5 +110,5 @@ def incremental_count_merge(spark: SparkSession, data_dir: str, as_of: date = AS
     later_days = sorted(registrations.where(received > loaded_on).select(received).distinct().collect())
     batches = [(loaded_on, received <= loaded_on), *((day, received == day) for (day,) in later_days)]
     for day, in_batch in [*batches, batches[-1]]:
-        counts.merge(day, registrations.where(in_batch), HistoryWindow(as_of))
-    return counts.read()
+        counts.merge(str(day), registrations.where(in_batch))
+    return counts.read(HistoryWindow(as_of))

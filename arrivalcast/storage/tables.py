@@ -1,10 +1,15 @@
-"""Partitioned Parquet tables that are kept up to date by writing only the partitions a change touches.
+"""Parquet tables that are kept up to date by writing only the rows that changed.
 
-Spark's dynamic partition overwrite stages the new files and swaps them in when the job commits, so a lost
-executor or a failed job leaves the table as it was. Each table expects one writer at a time.
+A change is written out of sight and committed by one rename, as the folder ``<first>-<last>`` of the versions that
+it covers. No committed file is ever rewritten, so a stop at any moment leaves the table as it was before the change
+or after it. Reading merges the folders by key. Each table expects one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arrivalcast.storage.files import FileSystem
-from arrivalcast.storage.scratch import cached
+from arrivalcast.storage.files import FileSystem, escape_glob
 
-BUCKETS = 8
+# This many folders of equal span are merged into one, so a row is rewritten only a logarithmic number of times.
+MERGED_AT_ONCE = 8
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -32,129 +37,120 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def by_month(date_column: str = "date") -> tuple[str, Column]:
-    """Partitioning for tables that mostly change near their newest dates."""
-    return "month", F.year(date_column) * 100 + F.month(date_column)
-
-
-def by_bucket(columns: Sequence[str], buckets: int = BUCKETS) -> tuple[str, Column]:
-    """Partitioning for tables with a few rows per series. A table must always keep its number of buckets."""
-    return "bucket", F.pmod(F.hash(*columns), buckets)
+class _Segment(NamedTuple):
+    first: int
+    last: int
+    batch: str
+    path: str
 
 
 class KeyedTable:
     """A stored table with one row per key."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partitioning: tuple[str, Column],
-    ):
-        """``partitioning`` is a folder name and an integer expression of the keys, such as `by_month`."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], rank: Column | None = None):
+        """With a ``rank``, an expression of a row, that row replaces only one of a lower rank."""
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._partition, self._partition_value = partitioning
+        self._stored_schema = f"{schema}, _version bigint"
+        self._precedence = F.col("_version") if rank is None else F.struct(rank, -F.col("_version"))
         self._files = FileSystem(spark, path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; none before the first write. Read again after each change."""
-        return self._read(self._partition_folders().values())
-
-    def read_around(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``changes`` fall into."""
-        # One value per month or bucket, however many rows there are.
-        touched = {row[0] for row in changes.select(self._partition_value).distinct().collect()}
-        return self._read(folder for value, folder in self._partition_folders().items() if value in touched)
-
-    def upsert(self, changes: DataFrame, version: Column | None = None) -> None:
-        """Insert new keys and replace existing ones. Repeating an upsert changes nothing.
-
-        Args:
-            version: an integer expression. A row then replaces only one of a lower version, and ``changes``
-                may hold several versions of a key.
-        """
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, self.keys, "left_anti").unionByName(new)
-
-        def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # Half a version's head start lets the stored row win a tie.
-            ranked = stored.withColumn("rank", version + 0.5).unionByName(new.withColumn("rank", version))
-            values = (F.max_by(name, "rank").alias(name) for name in self.schema.names if name not in self.keys)
-            return ranked.groupBy(*self.keys).agg(*values)
-
-        self._merge(changes.select(*self.schema.names), replace if version is None else keep_newest)
-
-    def _merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``resolve(their stored rows, changes)``."""
-        if not self._partition_folders():
-            self._write(resolve(self._read([]), changes))
-            return
-        with cached(changes):
-            self._write(resolve(self.read_around(changes), changes))
-
-    def _partition_folders(self) -> dict[int, str]:
-        prefix = f"{self._partition}="
-        entries = self._files.children(self.path)
-        return {int(entry.name.removeprefix(prefix)): entry.path for entry in entries if entry.name.startswith(prefix)}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        if paths := list(folders):
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return local_table(self.spark, [], self.schema)
-
-    def _write(self, rows: DataFrame) -> None:
-        partitioned = rows.to(self.schema).withColumn(self._partition, self._partition_value)
-        # Rebalancing gathers each partition into few files and splits those that are too large for one task.
-        writer = partitioned.hint("rebalance", self._partition).write.partitionBy(self._partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows stored now, or those whose keys pass ``where``. Read again after each change."""
+        rows = self._scan(self._live())
+        return self._merged(rows if where is None else rows.where(where)).select(*self.schema.names)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert new keys and replace existing ones. Repeating an upsert changes nothing."""
+        self._append(changes)
+
+    def superseded(self) -> list[str]:
+        """The folders that were merged into larger ones. They can be expired once no reader is using them."""
+        return sorted(segment.path for segment in set(self._segments()) - set(self._live()))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        return rows.groupBy(*self.keys).agg(F.max_by(values, self._precedence).alias("row")).select(*self.keys, "row.*")
+
+    def _append(self, rows: DataFrame, batch: str = "") -> None:
+        version = max((segment.last for segment in self._segments()), default=0) + 1
+        self._commit(rows, version, version, batch)
+        while len(newest := self._live()[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
+            if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
+                break
+            self._compact(newest)
+
+    def _compact(self, segments: Sequence[_Segment]) -> None:
+        self._commit(self._merged(self._scan(segments)), segments[0].first, segments[-1].last)
+
+    def _commit(self, rows: DataFrame, first: int, last: int, batch: str = "") -> None:
+        staging = f"{self.path}/_staging/{uuid4().hex}"
+        stamped = rows.to(self.schema).withColumn("_version", F.lit(last).cast("bigint"))
+        # Dates lead the order, so that a read of a few dates skips most of a large file.
+        order = sorted(self.keys, key=lambda name: name != "date")
+        stamped.hint("rebalance").sortWithinPartitions(*order).write.parquet(staging)
+        self._files.move(staging, f"{self.path}/{first}-{last}{batch and '-' + quote(batch, safe='')}")
+
+    def _segments(self) -> list[_Segment]:
+        named = ((re.fullmatch(r"(\d+)-(\d+)-?(.*)", each.name), each.path) for each in self._files.children(self.path))
+        return [_Segment(int(name[1]), int(name[2]), unquote(name[3]), path) for name, path in named if name]
+
+    def _live(self) -> list[_Segment]:
+        """The fewest folders that cover every version, oldest first."""
+        live: list[_Segment] = []
+        for segment in sorted(self._segments(), key=lambda each: (each.first, -each.last)):
+            if not live or segment.first > live[-1].last:
+                live.append(segment)
+        return live
+
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+        if not segments:
+            return local_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*(escape_glob(each.path) for each in segments))
 
 
 class RunningTotals(KeyedTable):
-    """A keyed table whose values accumulate over numbered batches, each of which counts exactly once.
+    """A keyed table whose values accumulate over named batches, each of which counts exactly once.
 
-    A marker in ``_applied`` records every finished batch. Each row also names the last batch that changed it,
-    which protects it when a job stops after writing the rows but before writing the marker.
+    A batch's name is part of its folder's name, so the rename that commits its rows also records it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Mapping[str, Callable[[Column, Column], Column]],
-        partitioning: tuple[str, Column],
+        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, Callable[[Column, Column], Column]]
     ):
-        """``combine`` says how a stored and a new value merge. All other columns of ``schema`` are keys."""
+        """``combine`` says how two values of a column merge, in either order. All other columns are keys."""
         keys = [name for name in StructType.fromDDL(schema).names if name not in combine]
-        super().__init__(spark, path, f"{schema}, last_batch bigint", keys, partitioning)
-        is_pending = F.col("stored.last_batch") < F.col("new.last_batch")
-        self._merged_values = []
-        for name, rule in {**combine, "last_batch": F.greatest}.items():
-            stored, new = F.col(f"stored.{name}"), F.col(f"new.{name}")
-            self._merged_values.append(F.coalesce(F.when(is_pending, rule(stored, new)), stored, new).alias(name))
+        super().__init__(spark, path, schema, keys)
+        self._combine = combine
 
-    def applied_batches(self) -> list[int]:
-        return sorted(int(entry.name) for entry in self._files.children(f"{self.path}/_applied"))
+    def applied_batches(self) -> set[str]:
+        markers = self._files.children(f"{self.path}/_applied")
+        compacted = {unquote(marker.name.removeprefix("batch-")) for marker in markers}
+        return compacted | {segment.batch for segment in self._segments() if segment.batch}
 
-    def add(self, batch: int, totals: DataFrame) -> bool:
+    def add(self, batch: str | int, totals: DataFrame) -> bool:
         """Merge in ``totals``, which has one row per key. Returns false if this batch was applied before."""
-        applied = self.applied_batches()
-        if batch in applied:
+        if batch == "":
+            raise ValueError("a batch needs a name")
+        if str(batch) in self.applied_batches():
             return False
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batches must come in rising order, but {batch} follows {applied[-1]}")
-        self._merge(totals.withColumn("last_batch", F.lit(batch)), self._accumulate)
-        self._files.touch(f"{self.path}/_applied/{batch}")
+        self._append(totals, str(batch))
         return True
 
-    def _accumulate(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.alias("stored").join(new.alias("new"), self.keys, "full").select(*self.keys, *self._merged_values)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        def total(name: str) -> Column:
+            # One value per folder at most.
+            values, rule = F.collect_list(name), self._combine[name]
+            return F.reduce(F.slice(values, 2, F.size(values)), F.get(values, 0), lambda a, b: rule(a, b)).alias(name)
+
+        return rows.groupBy(*self.keys).agg(*map(total, self._combine))
+
+    def _compact(self, segments: Sequence[_Segment]) -> None:
+        for batch in (segment.batch for segment in segments if segment.batch):
+            self._files.touch(f"{self.path}/_applied/batch-{quote(batch, safe='')}")
+        super()._compact(segments)
 
 
 class BatchLog:
@@ -165,8 +161,10 @@ class BatchLog:
         self._path = path
         self._schema = StructType.fromDDL(schema)
 
-    def read(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, self._schema).select(*self._schema.names)
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        path = self._path if batch is None else f"{self._path}/batch={batch}"
+        return read_or_empty(self._spark, path, self._schema).select(*self._schema.names)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""

@@ -19,7 +19,7 @@ from arrivalcast.operators.runs import in_force
 from arrivalcast.schemas import CELL_KEYS, CELL_SCHEMA
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow, StaffingPolicy
 from arrivalcast.storage.scratch import cached, materialize
-from arrivalcast.storage.tables import KeyedTable, by_month
+from arrivalcast.storage.tables import KeyedTable
 from arrivalcast.streaming.runner import start_query
 
 
@@ -30,7 +30,7 @@ class HourlyCounts:
         self._folder = folder
         self._sites = sites
         self._window = window
-        self._table = KeyedTable(spark, f"{folder}/counts", f"{CELL_SCHEMA}, n bigint", CELL_KEYS, by_month())
+        self._table = KeyedTable(spark, f"{folder}/counts", f"{CELL_SCHEMA}, n bigint", CELL_KEYS)
 
     def start(self, registrations: DataFrame, **trigger) -> StreamingQuery:
         counts = hourly_counts(clean_registrations(registrations, self._sites, self._window))
@@ -56,7 +56,7 @@ class SurgeAlerts:
         limits = in_force(forecast_hours, "hour").withColumn("upper_bound", non_negative(upper))
         self._limits = materialize(limits.select(*CELL_KEYS, "run_date", "upper_bound"))
         schema = f"{CELL_SCHEMA}, n bigint, run_date date, upper_bound double"
-        self._table = KeyedTable(spark, f"{folder}/alerts", schema, CELL_KEYS, by_month())
+        self._table = KeyedTable(spark, f"{folder}/alerts", schema, CELL_KEYS)
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         # Dates before the first forecast can never alert, and one entry per day keeps the state 24 times smaller.

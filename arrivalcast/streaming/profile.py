@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.operators.counts import daily_counts, each_hour, only_active
-from arrivalcast.settings import BY_HOSPITAL
 from arrivalcast.storage.scratch import cached
-from arrivalcast.storage.tables import RunningTotals, by_bucket, by_month
+from arrivalcast.storage.tables import RunningTotals
 from arrivalcast.streaming.runner import start_query
 
 _DAY_KEYS = ["hospital", "date"]
@@ -27,15 +26,10 @@ class HourProfile:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._days = RunningTotals(spark, f"{folder}/days", _DAY_SCHEMA, {"hourly": _add_hours}, by_month())
+        self._days = RunningTotals(spark, f"{folder}/days", _DAY_SCHEMA, {"hourly": _add_hours})
         sums = ", ".join(f"{name} {kind}" for name, kind in _PROFILE_SUMS.items())
-        self._profile = RunningTotals(
-            spark,
-            f"{folder}/profile",
-            f"hospital string, hour int, {sums}",
-            dict.fromkeys(_PROFILE_SUMS, add),
-            by_bucket(BY_HOSPITAL),
-        )
+        schema = f"hospital string, hour int, {sums}"
+        self._profile = RunningTotals(spark, f"{folder}/profile", schema, dict.fromkeys(_PROFILE_SUMS, add))
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         writer = arrivals.writeStream.foreachBatch(self.store_batch)
@@ -43,8 +37,11 @@ class HourProfile:
 
     def store_batch(self, arrivals: DataFrame, batch: int) -> None:
         with cached(only_active(daily_counts(arrivals)).select(*_DAY_KEYS, "hourly")) as added:
+            # One value per calendar day, however many rows there are.
+            dates = [day for (day,) in added.select("date").distinct().collect()]
+            stored = self._days.read(F.col("date").isin(dates))
             # The profile goes first: its changes are right only while the days are still as they were.
-            self._profile.add(batch, _profile_changes(self._days.read_around(added), added))
+            self._profile.add(batch, _profile_changes(stored, added))
             self._days.add(batch, added)
 
     def read(self) -> DataFrame:
