@@ -53,8 +53,6 @@ def join_lookup(
     values = lookup.drop(row_counts) if row_counts else lookup
     if total_bytes <= max_bytes:
         return rows.join(F.broadcast(values), key)
-    if rows.isStreaming:
-        return rows.join(values, key)
 
     counted = lookup.withColumnRenamed(row_counts, "count") if row_counts else rows.groupBy(key).count()
     most_common = counted.orderBy(F.desc("count")).limit(min(_COMMON_KEYS, max_bytes // widest_row)).select(key)

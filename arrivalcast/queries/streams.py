@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a whole table in several batches and stopped and resumed on the way."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ _REGISTRATION = ("encounter_id", "patient_registration_time", "loc_name", "recei
 def stream_extract_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Ingest the extract lines into a raw and a clean table, and count what each file added to them."""
     tables = Warehouse(spark, data_dir)
-    files, folder = tables.table("inbound_files"), scratch_folder(spark, "ingest")
+    files, folder = partial(tables.table, "inbound_files"), scratch_folder(spark, "ingest")
     job = ExtractIngest(spark, folder, files, tables.sites(), tables.admit_types(), HistoryWindow(as_of))
     replay(tables.table("inbound_lines"), job.start)
     return job.summary()

@@ -1,6 +1,6 @@
 """Continuous ingestion of extract lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrivalcast.operators.cleaning import clean_registrations
 from arrivalcast.operators.deliveries import parse_lines
+from arrivalcast.operators.partitioning import join_lookup
 from arrivalcast.schemas import RAW_SCHEMA
 from arrivalcast.settings import HistoryWindow
+from arrivalcast.sources.warehouse import SCHEMAS
+from arrivalcast.storage.scratch import cached
 from arrivalcast.storage.tables import BatchLog
 from arrivalcast.streaming.runner import start_query
 
@@ -21,18 +24,21 @@ _CLEAN_SCHEMA = (
 
 
 class ExtractIngest:
-    """Appends each extract line to a ``raw`` table and, if it is usable, to a ``clean`` table, exactly once."""
+    """Appends each extract line to a ``raw`` table and, if it is usable, to a ``clean`` table, exactly once.
+
+    A line whose file is not listed yet goes to ``waiting``, and is offered again with every later batch.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        files: DataFrame,
+        files: Callable[[], DataFrame],
         sites: Sequence[str],
         admit_types: Mapping[str, str],
         window: HistoryWindow,
     ):
-        """``files`` holds the headers. It is read when the job starts, and must by then list every file."""
+        """``files`` reads the table of files and headers as it stands. It is called for every batch."""
         self._spark = spark
         self._folder = folder
         self._files = files
@@ -41,14 +47,19 @@ class ExtractIngest:
         self._window = window
         self.raw = BatchLog(spark, f"{folder}/raw", _RAW_SCHEMA)
         self.clean = BatchLog(spark, f"{folder}/clean", _CLEAN_SCHEMA)
+        self.waiting = BatchLog(spark, f"{folder}/waiting", SCHEMAS["inbound_lines"])
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
-        rows = parse_lines(self._files, lines, self._admit_types)
-        return start_query(self._spark, rows.writeStream.foreachBatch(self.store_batch), self._folder, **trigger)
+        return start_query(self._spark, lines.writeStream.foreachBatch(self.store_batch), self._folder, **trigger)
 
-    def store_batch(self, rows: DataFrame, batch: int) -> None:
+    def store_batch(self, lines: DataFrame, batch: int) -> None:
+        offered = lines.unionByName(self.waiting.read(batch - 1))
+        with cached(self._files()) as files:
+            raw = self.raw.write(batch, parse_lines(files, offered, self._admit_types))
+            # Lines are counted before they meet the files, so that no large file is shuffled to one task.
+            unlisted = offered.groupBy("file_id").count().join(files, "file_id", "left_anti")
+            self.waiting.write(batch, join_lookup(offered, unlisted, "file_id", row_counts="count"))
         # Cleaning reads the stored columns back, so the lines are split only once.
-        raw = self.raw.write(batch, rows)
         self.clean.write(batch, clean_registrations(raw, self._sites, self._window))
 
     def summary(self) -> DataFrame:
