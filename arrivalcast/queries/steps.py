@@ -167,9 +167,11 @@ def hurdle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored shift's pooled mean and deviation, before they are turned into staff."""
+    """Each stored shift's pooled mean, deviation and band, before they are turned into staff."""
     shifts = stored_forecasts(spark, data_dir).shifts()
-    return shifts.select(*BY_RUN, "date", "shift", "shift_estimate", F.sqrt("variance").alias("shift_sd"))
+    lower, upper = staffing.shift_bounds()
+    band = lower.alias("shift_lower_boundary"), upper.alias("shift_upper_boundary")
+    return shifts.select(*BY_RUN, "date", "shift", "shift_estimate", F.sqrt("variance").alias("shift_sd"), *band)
 
 
 def model_output(spark: SparkSession, data_dir: str) -> DataFrame:

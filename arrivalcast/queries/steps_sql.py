@@ -6,6 +6,7 @@ from arrivalcast.queries.inputs_sql import (
     EACH_HOUR,
     EXTRACTS,
     FORECASTS,
+    Z,
     counted,
     delivery_date,
     feed_group,
@@ -85,7 +86,10 @@ HURDLE_MIX = f"""
 WITH {FORECASTS} SELECT run_date, hospital, date, hour, mixed_n, upper_mixed, lower_mixed FROM stored"""
 
 SHIFT_ROLLUP = f"""
-WITH {FORECASTS} SELECT run_date, hospital, date, shift, estimate AS shift_estimate, sd AS shift_sd FROM pooled"""
+WITH {FORECASTS}
+SELECT run_date, hospital, date, shift, estimate AS shift_estimate, sd AS shift_sd,
+    estimate - {Z} * sd AS shift_lower_boundary, estimate + {Z} * sd AS shift_upper_boundary
+FROM pooled"""
 
 MODEL_OUTPUT = f"""
 WITH {FORECASTS}
