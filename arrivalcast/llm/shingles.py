@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.fingerprints import repeated_fingerprints
 from arrivalcast.llm.frames import as_table
 from arrivalcast.llm.text import bounds_of, chunks, doc_id, split_words, whole_text
+from arrivalcast.operators.partitioning import MAX_BROADCAST_BYTES
+
+# A row of `_screen` has a fixed width. While the rows fit a broadcast, fetching their texts shuffles no others.
+_SUSPECT_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,8 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> ShingleSets:
     classes = as_table(classes.withColumn("set_id", F.monotonically_increasing_id()), "classes")
 
     suspects = as_table(_screen(docs, classes, similarity), "suspects")
+    if suspects.count() * _SUSPECT_BYTES <= MAX_BROADCAST_BYTES:
+        suspects = F.broadcast(suspects)
     chosen = texts.join(suspects, "row").dropDuplicates(["row"]).select("set_id", "copies", "size", "text")
     candidates = chosen.mapInArrow(expand, "set_id long, copies long, size long, shingles array<long>")
     return ShingleSets(members, classes, as_table(candidates, "sets"))
