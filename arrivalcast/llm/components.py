@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _downward(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True))
     while not edges.where("changed").isEmpty():
-        hooks = edges.groupBy("node").agg(F.min("root").alias("hook"))
+        # Joined as a table, not as an aggregate, so that adaptive execution can split a huge component's root.
+        hooks = as_table(edges.groupBy("node").agg(F.min("root").alias("hook")), "hooks")
         around = edges.join(hooks, "node").join(hooks.toDF("root", "beyond"), "root", "left")
         is_hook = F.col("root") == F.col("hook")
         near_end = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))

@@ -6,6 +6,7 @@
 4. A task indexes one page in a count-vector R-tree, probes it with the other, and verifies the survivors (`rtree`).
 
 Each set lies on one page, so each pair is judged once, and a large group of near copies is spread over many tasks.
+Totals that are joined back to their rows are written first: only then can adaptive execution split a hot key.
 """
 
 from collections.abc import Callable, Iterator
@@ -109,7 +110,7 @@ def _prefixes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     a partner may lack. The family is the prefix's most common shingle, on which near copies tend to agree.
     """
     postings = candidates.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").count().where("count > 1")
+    shared = as_table(postings.groupBy("shingle").count().where("count > 1"), "frequencies")
     of_set = Window.partitionBy("set_id")
     own_shingles = F.col("size") - F.count("*").over(of_set)
     place = own_shingles + F.row_number().over(of_set.orderBy("level", "shingle"))
@@ -128,8 +129,9 @@ def _paginate(families: DataFrame, page_sets: int) -> DataFrame:
     """Add each set's ``page``, salting a family over as many ``pages`` as it needs."""
     places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
     needed = families.groupBy("family", "connected").agg(F.ceil(places / page_sets).alias("pages"))
+    placed = families.join(as_table(needed, "families"), ["family", "connected"])
     page = F.xxhash64("family", "connected", F.pmod(F.xxhash64("set_id"), "pages"))
-    return as_table(families.join(needed, ["family", "connected"]).withColumn("page", page), "pages")
+    return as_table(placed.withColumn("page", page), "pages")
 
 
 def _meeting_pages(prefixes: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,7 +156,8 @@ def _connect_crowds(candidates: DataFrame, prefixes: DataFrame, similarity: Simi
     hubs = crowded.groupBy(F.col("family").alias("shingle")).agg(F.min("page").alias("other_page"))
     meetings = as_table(postings.join(hubs, "shingle").select("page", "other_page").distinct(), "meetings")
     roots = connected_components(_forest(candidates, crowded, meetings, similarity).select("set_id", "other"))
-    large = roots.join(roots.groupBy("root").count().where(F.col("count") >= page_sets), "root", "left_semi")
+    crowds = as_table(roots.groupBy("root").count().where(F.col("count") >= page_sets), "crowds")
+    large = roots.join(crowds, "root", "left_semi")
     regrouped = homes.join(large.withColumnRenamed("node", "set_id"), "set_id", "left")
     family, connected = F.coalesce("root", "family").alias("family"), F.col("root").isNotNull().alias("connected")
     return _paginate(regrouped.select("set_id", "size", family, connected), page_sets)
@@ -211,5 +214,5 @@ def _with_root(sets: ShingleSets, forest: DataFrame) -> DataFrame:
 
 def _with_first_row(sets: ShingleSets, forest: DataFrame) -> DataFrame:
     classes = _with_root(sets, forest)
-    firsts = classes.groupBy("root").agg(F.min("row").alias("first_row"))
+    firsts = as_table(classes.groupBy("root").agg(F.min("row").alias("first_row")), "firsts")
     return classes.join(firsts, "root").select("set_id", "digest", "copies", "first_row")
