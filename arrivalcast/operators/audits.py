@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.functions.calendar import shift_of, year_month
-from arrivalcast.functions.filenames import admit_type, feed_group
+from arrivalcast.functions.filenames import admit_type, base_name, feed_group
 from arrivalcast.operators.partitioning import join_lookup
 from arrivalcast.schemas import LOCATION, REGISTRATION_TIME
 from arrivalcast.settings import DEFAULT_POLICY, HistoryWindow, StaffingPolicy
@@ -55,7 +55,7 @@ def monthly_shift_volumes(
         .groupBy("hospital", F.trunc("date", "month").alias("month_start"), "shift", "source_file")
         .agg(F.count("*").alias("rows"), F.count_if(moved).alias("moved"))
     )
-    admission = F.coalesce(admit_type(feed_group(F.col("source_file")), admit_types), F.lit("unknown"))
+    admission = F.coalesce(admit_type(feed_group(base_name(F.col("source_file"))), admit_types), F.lit("unknown"))
     return (
         per_file.withColumns({"yearmonth": year_month(F.col("month_start")), "admit_type": admission})
         .groupBy("hospital", "yearmonth", "admit_type", "shift")

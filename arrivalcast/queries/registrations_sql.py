@@ -78,7 +78,8 @@ MONTHLY_SHIFT_VOLUMES = f"""
 WITH {CLEAN}
 SELECT hospital, strftime(date, '%Y-%m') AS yearmonth, coalesce(feeds.admit_type, 'unknown') AS admit_type,
     {shift("hour - 1")} AS shift, count(*) AS row_count, count(*) FILTER (hour - 1 IN (6, 14, 22)) AS moved_rows
-FROM clean LEFT JOIN feeds ON feed_group = {feed_group("source_file")} WHERE hour IS NOT NULL GROUP BY ALL"""
+FROM clean LEFT JOIN feeds ON feed_group = {feed_group("string_split(source_file, '/')[-1]")}
+WHERE hour IS NOT NULL GROUP BY ALL"""
 
 OBSERVED_RESTATEMENTS = f"""
 WITH {CLEAN}
