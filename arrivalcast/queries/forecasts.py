@@ -13,8 +13,8 @@ from arrivalcast.models.store import ModelStore, next_day_mean
 from arrivalcast.operators import staffing
 from arrivalcast.operators.counts import daily_counts
 from arrivalcast.operators.horizon import horizon_days, with_hours
-from arrivalcast.plans import forecast
-from arrivalcast.queries.inputs import AS_OF, MAIN_HOSPITAL, arrival_days, clean_events
+from arrivalcast.plans import forecast, refits
+from arrivalcast.queries.inputs import AS_OF, MAIN_HOSPITAL, arrival_days, clean_events, stored_forecasts
 from arrivalcast.settings import DEFAULT_POLICY
 from arrivalcast.sources.warehouse import Warehouse
 from arrivalcast.storage.scratch import materialize, scratch_folder
@@ -102,6 +102,16 @@ def rolling_backtest(
     return validation.rolling_backtest(arrival_days(spark, data_dir), origins, smooth=smooth)
 
 
+def thin_plate_backtest(spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:
+    """Thin-plate models as of several past dates, scored on each cell of their history and of the next two weeks."""
+    return refits.backtest_cells(arrival_days(spark, data_dir), origins, "thin_plate")
+
+
+def replay_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a thin-plate refit lies from each stored forecast, hour by hour, to check a migration."""
+    return refits.replay_forecasts(arrival_days(spark, data_dir), stored_forecasts(spark, data_dir), "thin_plate")
+
+
 def refit_changed_sites(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store models for what had arrived before ``as_of``, then refit only the hospitals that later rows changed."""
     events = clean_events(spark, data_dir, as_of)

@@ -9,6 +9,9 @@ from arrivalcast.models.fitting import fit_volume
 from arrivalcast.models.scoring import score_period
 from arrivalcast.models.validation import fit_diagnostics, rolling_backtest, weekday_residuals
 from arrivalcast.operators.counts import daily_counts
+from arrivalcast.operators.runs import StoredForecasts
+from arrivalcast.plans import refits
+from arrivalcast.sources.warehouse import SCHEMAS
 from arrivalcast.storage.scratch import shared_folder
 from tests.brute_force import HOURS
 from tests.support import arrivals_from, assert_same_rows, day, rows_of
@@ -165,3 +168,28 @@ def test_the_record_of_unfitted_series_is_whole_and_not_scratch(spark, arrivals,
     count, path = next(record.args for record in caplog.records if "not fitted" in record.msg)
     assert count == skipped.count() == 4 and path.rpartition("/")[0] == shared_folder(spark)
     assert_same_rows(spark.read.parquet(path), rows_of(skipped))
+
+
+def test_refits_as_of_a_past_date_equal_the_forecast_that_was_made_then(spark, arrivals):
+    planted, origin, values = arrivals.where("hospital = 'Planted'"), day(400), ["pred_mean", "pred_sd", "probs_log"]
+    then = forecast_sites(planted.where(F.col("date") < origin), smooth="thin_plate", horizon=14)
+    expected = {row[:2]: row[2:] for row in rows_of(then.predictions.select("date", "hour", *values))}
+
+    scored = refits.backtest_cells(daily_counts(planted), [origin], "thin_plate")
+    tested = rows_of(scored.where("kind = 'test'").select("date", "hour", *values))
+    assert_same_rows(tested, [(*row[:2], *expected[row[:2]]) for row in tested])
+    assert tested and scored.where("kind = 'train'").dropna().count() == then.observed.count()
+
+    runs = [(1, origin, "Planted", day(0), day(399)), (2, origin, "Planted", day(-9), day(-1))]
+    hours = [(forecast_id, 400, 5, 1.0, 0.5, 0.25) for forecast_id in (1, 2, 3)]
+    stored = StoredForecasts(
+        spark.createDataFrame(runs, SCHEMAS["forecast_runs"]), spark.createDataFrame(hours, SCHEMAS["forecast_hours"])
+    )
+    mean, sd, chance = expected[origin, 5]
+    assert_same_rows(
+        refits.replay_forecasts(daily_counts(planted), stored, "thin_plate").drop("run_date", "hospital", "hour"),
+        [
+            (1, origin, then.observed.count(), mean, sd, chance, mean - 1, sd - 0.5, chance - 0.25),
+            (2, day(391), 0, *[None] * 6),
+        ],
+    )
