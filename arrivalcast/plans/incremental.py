@@ -1,7 +1,6 @@
 """Stored tables that take in each new delivery or run without rereading the history behind them."""
 
 from collections.abc import Sequence
-from datetime import date
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,9 @@ from pyspark.sql import functions as F
 
 from arrivalcast.operators.cleaning import clean_registrations, within_history
 from arrivalcast.schemas import CELL_KEYS, CELL_SCHEMA
-from arrivalcast.settings import HistoryWindow
+from arrivalcast.settings import ALL_TIME, HistoryWindow
 from arrivalcast.storage.tables import KeyedTable, RunningTotals
 
-# From the start of the Gregorian calendar, before which Parquet dates are ambiguous.
-_ALL_TIME = HistoryWindow(date.max, date(1582, 10, 15))
-
 
 class HourlyCountTable:
     """Arrivals per hospital, date and hour, with the first and last time that a row for the cell was received."""
@@ -37,7 +33,7 @@ class HourlyCountTable:
         A delivery is read only this once, so its rows are kept whatever their dates, and `read` applies the window.
         """
         cells = (
-            clean_registrations(registrations, self._sites, _ALL_TIME)
+            clean_registrations(registrations, self._sites, ALL_TIME)
             .where(F.col("hour").isNotNull())
             .groupBy(*CELL_KEYS)
             .agg(

@@ -26,6 +26,10 @@ class HistoryWindow:
         return self.as_of - timedelta(days=1)
 
 
+# For stores that apply their window on read. It starts with the Gregorian calendar, as unambiguous Parquet dates do.
+ALL_TIME = HistoryWindow(date.max, date(1582, 10, 15))
+
+
 @dataclass(frozen=True)
 class StaffingPolicy:
     """How a forecast of encounters becomes a number of people.

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 # How Hadoop prints a file's status.
-_STATUS = re.compile(r"\{path=(\S+:/.*); isDirectory=(true|false);.* modification_time=(-?\d+);", re.DOTALL)
+_STATUS = re.compile(r"(?s)\{path=(\S+:/.*); isDirectory=(\w+)(?:; length=(\d+))?;.* modification_time=(-?\d+);")
 
 
 class Entry(NamedTuple):
@@ -15,6 +15,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    size: int
     modified_millis: int
 
 
@@ -46,9 +47,12 @@ class FileSystem:
         # The whole listing crosses from the JVM as one text. Asking for each field would cost calls per file.
         printed = [_STATUS.search(status) for status in self._sequence(statuses).mkString("\0").split("\0")]
         if all(printed):
-            found = ((match[1], match[2] == "true", int(match[3])) for match in printed)
+            found = ((match[1], match[2] == "true", int(match[3] or 0), int(match[4])) for match in printed)
         else:
-            found = ((each.getPath().toString(), each.isDirectory(), each.getModificationTime()) for each in statuses)
+            found = (
+                (status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+                for status in statuses
+            )
         return sorted(Entry(path.rpartition("/")[2], path, *rest) for path, *rest in found)
 
     def uri(self, path: str) -> str:

@@ -3,14 +3,13 @@
 import math
 from collections.abc import Iterable
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalcast.sources.warehouse import SCHEMAS
-
 FIRST_DAY = date(2017, 1, 1)
 
 
@@ -20,8 +19,8 @@ def day(offset: int) -> date:
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.execute(sql)
 
 

@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from arrivalcast import DailyJob, InboundFolder, cli
+from arrivalcast import DailyJob, HistoryWindow, InboundFolder, cli
 from arrivalcast.operators.deliveries import parse_lines
 from arrivalcast.operators.partitioning import join_lookup
+from arrivalcast.plans.sync import FolderCounts
 from arrivalcast.queries import daily, deliveries
 from arrivalcast.queries.inputs import inbound_tables
 from arrivalcast.schemas import RAW_COLUMNS
@@ -128,6 +129,27 @@ def test_a_large_file_stays_spread_over_tasks_when_the_files_are_too_many_to_bro
     assert sum(by_task) == 13_009 and max(by_task) < 9_000
 
 
+def test_counts_follow_the_folder_and_a_stopped_sync_changes_nothing(spark, job, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise Stop
+
+    counts, window = FolderCounts(spark, job.inbound, str(tmp_path / "store"), job.sites), HistoryWindow(MONDAY)
+    visit = "03/01/2019 10:00:00|North"
+    for name, rows in {"kept.dat": 1, "corrected.dat": 10, "_withdrawn.dat": 100}.items():
+        deliver(job, name, [HEADER, *[visit] * rows])
+    assert counts.sync(window).first().n == 111
+
+    deliver(job, "corrected.dat", [HEADER, *[visit] * 20])
+    Path(job.inbound.path, "_withdrawn.dat").unlink()
+    # The same size and time, so this file is not read again.
+    deliver(job, "kept.dat", [HEADER, visit.replace("North", "South")])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(counts._in_force, "upsert", stop)
+        counts.sync(window)
+    assert counts.read(window).first().n == 111
+    assert [counts.sync(window).first().n for _ in range(2)] == [21, 21]
+
+
 def test_a_fit_that_gives_up_is_reported(spark, stocked_job, monkeypatch, caplog):
     monkeypatch.setattr(volume, "_MAX_STEPS", 2)
     assert [site.converged for site in stocked_job.run(spark, MONDAY).coverage] == [False, False, None]
