@@ -119,6 +119,16 @@ def test_more_files_take_no_more_calls_into_the_jvm(spark, job, monkeypatch):
     assert 0 < counts[1] < counts[0] + 100
 
 
+@pytest.mark.parametrize("header", ["Patient_Registration_Time|LOC_NAME", "When|LOC_NAME"])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_only_the_first_line_is_the_header_whatever_later_lines_look_like(spark, job, header, copies):
+    deliver(job, "odd.dat", [header, "patient_registration_time|North", *[header] * copies, "", "", "t|South"])
+    deliver(job, "plain.dat", ["LOC_NAME|PATIENT_REGISTRATION_TIME", "West|t", "West|t"])
+    rows = job.inbound.read(spark, job.inbound.extracts(spark), {})
+    locations = sorted(location for (location,) in rows_of(rows.select("loc_name")))
+    assert locations == [*["LOC_NAME"] * copies, "North", "South", "West", "West"]
+
+
 def test_a_large_file_stays_spread_over_tasks_when_the_files_are_too_many_to_broadcast(spark, job, monkeypatch):
     monkeypatch.setattr("arrivalcast.sources.inbound.join_lookup", partial(join_lookup, max_bytes=600))
     deliver(job, "large.dat", [HEADER, *["t|" + "l" * 1000] * 13_000])
