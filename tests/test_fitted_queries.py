@@ -161,6 +161,24 @@ def test_held_out_weeks_are_forecast_as_well_as_by_hourly_means(result, cells):
     assert 0.7 < np.average(large.coverage, weights=large.test_cells) < 0.95
 
 
+def test_stored_thin_plate_models_fit_their_history_and_the_two_weeks_after_it(result):
+    held_out = []
+    for _, fold in result("thin_plate_backtest").groupby(["origin", "hospital"]):
+        train, test = fold[fold.kind == "train"], fold[fold.kind == "test"]
+        assert (fold.groupby("hour")[["pred_sd", "probs_log"]].nunique() == 1).all(axis=None)
+        if len(train) >= 1000:
+            residual, hourly = train.n - train.pred_mean, train.groupby("hour").n
+            assert train.pred_mean.sum() == pytest.approx(train.n.sum(), rel=0.05)
+            assert np.sqrt((residual**2).mean()) <= 0.01 + 1.1 * (train.n - hourly.transform("mean")).std(ddof=0)
+            assert (residual.abs() <= Z * train.pred_sd).mean() >= 0.7
+            assert hourly.nunique().min() == 1 or 0.5 <= ((residual / train.pred_sd) ** 2).mean() <= 1.5
+            held_out.append(test.assign(baseline=test.hour.map(hourly.mean()).fillna(train.n.mean())))
+    test = pd.concat(held_out, ignore_index=True)
+    error = (test.n - test.pred_mean).abs()
+    assert error.mean() <= 1.2 * (test.n - test.baseline).abs().mean()
+    assert 0.65 <= (error <= Z * test.pred_sd).mean() <= 0.97
+
+
 def test_forecasts_by_admission_type_add_up_to_the_recent_daily_volume(result, sample_dir):
     sql = """
         WITH typed AS (
