@@ -41,6 +41,17 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def pick_rows(rows: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
+    """For each value in the one column of ``wanted``, one of the ``rows`` with that ``identity``.
+
+    Repeated rows collapse before the shuffle, and the join reuses it. For that the identity takes the exact type of
+    the column: the join would cast a struct that differs only in what may be null, and shuffle the rows again.
+    """
+    key = unused_name(rows, "row")
+    distinct = rows.withColumn(key, identity.cast(wanted.schema[0].dataType)).dropDuplicates([key])
+    return distinct.join(wanted.toDF(key), key).drop(key)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcast.llm.components import connected_components
-from arrivalcast.llm.frames import as_table, unused_name
+from arrivalcast.llm.frames import as_table, pick_rows
 from arrivalcast.llm.rtree import verified_links
 from arrivalcast.llm.shingles import ShingleSets, Similarity, most_unshared, row_identity, shingle_sets
 from arrivalcast.operators.partitioning import spread
@@ -98,9 +98,8 @@ def drop_near_duplicates(
     known = homes.where("connected").select("set_id", F.col("family").alias("other"))
     classes = _with_root(sets, forest.select("set_id", "other").union(known))
     firsts = classes.groupBy("root").agg(F.min("row").alias("row"))
-    row = unused_name(docs, "row")
-    kept = firsts.select("row").union(sets.members.where("size = 0").select("row")).toDF(row)
-    return docs.withColumn(row, row_identity()).join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
+    wordless = sets.members.where("size = 0").select("row").distinct()
+    return pick_rows(docs, row_identity(), firsts.select("row").union(wordless))
 
 
 def _prefixes(candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.llm.frames import as_table, columns_of, unused_name, with_prefix_sum
+from arrivalcast.llm.frames import as_table, columns_of, pick_rows, with_prefix_sum
 from arrivalcast.llm.text import WORD, doc_id, whole_text
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -46,10 +46,8 @@ def mix_sources(
     """The rows of ``docs``, each as often as `plan_mix` takes it. Texts are shuffled once, to meet the plan."""
     content = F.xxhash64(*(part for column in columns_of(docs) for part in (column.isNull(), column.cast("string"))))
     identity = F.struct(doc_id().alias("doc_id"), content.alias("content"))
-    row, copy = unused_name(docs, "row"), unused_name(docs, "copy")
     plan = _plan(docs, identity, weights, budget, max_copies, seed).where("copies > 0")
-    taken = plan.select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), "copies")).alias(copy))
-    return docs.withColumn(row, identity).dropDuplicates([row]).join(taken, row).drop(row, copy)
+    return pick_rows(docs, identity, plan.select(F.explode(F.array_repeat("row", F.col("copies").cast("int")))))
 
 
 def _plan(docs: DataFrame, identity: Column, weights: Weights, budget: float, max_copies: int, seed: int) -> DataFrame:
