@@ -3,11 +3,13 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words of a text, with A-Z in lower case, and then one end. Every word is counted and emitted on its
-own. Frequent words are also clustered on their own. A rarer word has too few contexts for that, so it is clustered
-together with the words that end like it, which gives unseen words a class too.
+own. Every word that occurs eight times or more is also clustered on its own, however many there are. A rarer word has
+too few contexts for that, so it is clustered together with the words that end like it, which gives unseen words a
+class too.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -17,9 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcast.llm.frames import as_table
-from arrivalcast.llm.text import CHUNK_BYTES, Words, bounds_of, chunks, ids_and_texts, split_words, whole_text
-from arrivalcast.llm.word_classes import END, cluster_units
+from arrivalcast.llm.frames import as_table, with_prefix_sum
+from arrivalcast.llm.text import (
+    CHUNK_BYTES,
+    Words,
+    binary_array,
+    bounds_of,
+    bytes_of,
+    chunks,
+    ids_and_texts,
+    split_words,
+    whole_text,
+)
+from arrivalcast.llm.word_classes import END, PACKED_SCHEMA, Shards, cluster_units
 
 _END_TOKEN = ""
 _ENDING_LETTERS = 3
@@ -27,6 +39,7 @@ _ENDING_GROUPS = 1024
 _FIRST_WORD_UNIT = 1 + _ENDING_GROUPS
 # Words are ranked by level, four to each doubling of their count. Level 12 is eight occurrences.
 _LEVEL_OF_OWN_UNIT = 12
+_RUN_TOKENS = 2**20
 
 
 class Lexicon(NamedTuple):
@@ -37,7 +50,7 @@ class Lexicon(NamedTuple):
     units: np.ndarray
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is held here, else 0."""
+        """The unit and count of each word that is held here. Any other gets the unit of its ending, and 0."""
         places = pc.index_in(vocabulary, value_set=self.words.cast(vocabulary.type)).fill_null(-1).to_numpy()
         held = places >= 0
         units, counts = np.zeros((2, len(places)), np.int64)
@@ -47,12 +60,13 @@ class Lexicon(NamedTuple):
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. Only ``word_counts`` grows with the corpus, and it stays in Spark.
+    """A fitted model. ``word_counts`` stays in Spark; besides it only ``unit_classes`` grows with the vocabulary.
 
     Attributes:
-        word_counts: ``word`` and ``n`` for every training token. The end is the empty word.
+        word_counts: ``word`` and ``n`` for every training token. The end is the empty word. ``unit`` is set for
+            the words that have one of their own but are not in the ``lexicon``.
         tokens, distinct: how many training tokens there were, and how many different ones.
-        unit_classes: the class of each unit of `Lexicon.look_up`.
+        unit_classes: the class of each unit.
         transitions: the probability of each class (column) after each class (row).
         emission_totals: a word's probability within its class is its count plus one over the class's entry here.
             Each class but that of the end keeps one such share for an unseen word.
@@ -67,19 +81,16 @@ class ClassModel(NamedTuple):
     emission_totals: np.ndarray
 
 
-def fit_class_model(
-    docs: DataFrame, classes: int = 64, clustered_words: int = 8192, held_words: int = 2**18, sweeps: int = 5
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, classes: int = 64, held_words: int = 2**18, sweeps: int = 5) -> ClassModel:
     """Count all tokens and bigrams of ``docs``, and cluster them. Repeated rows count each time, and ids not at all.
 
     Without training rows, the model gives every class the same probability.
 
     Args:
-        clustered_words: at most this many words are clustered on their own.
-        held_words: at most this many counts are sent to every task. The others are joined, with the same result.
+        held_words: at most this many words are sent to every task. The others are joined, with the same result.
     """
-    if classes < 2 or held_words < clustered_words:
-        raise ValueError("there must be two classes or more, and held_words must be at least clustered_words")
+    if classes < 2 or held_words < 0:
+        raise ValueError("there must be two classes or more, and held_words must not be negative")
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_words, "word string, ending int, n long")
     counts = counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
@@ -89,13 +100,22 @@ def fit_class_model(
     levels, endings, words, tokens = (column.to_numpy() for column in summary.columns)
     words_from_level = np.cumsum(np.bincount(levels, words)[::-1])[::-1]
     held_level = int(np.count_nonzero(words_from_level > held_words))
-    own_level = max(_LEVEL_OF_OWN_UNIT, np.count_nonzero(words_from_level > clustered_words))
-    lexicon = _lexicon(counts.where(F.col("level") >= held_level).toArrow(), own_level)
+    lexicon = _lexicon(counts.where(F.col("level") >= held_level).toArrow())
+
+    grouped = levels < _LEVEL_OF_OWN_UNIT
+    units = _FIRST_WORD_UNIT + int(words[~grouped & (endings != END)].sum())
+    held_units = max(_FIRST_WORD_UNIT, int(lexicon.units.max(initial=0)) + 1)
+    word_counts = counts.select("word", "n", F.lit(None).cast("int").alias("unit"))
+    shards = Shards.for_corpus(units, int(tokens.sum()))
+    if units > held_units:
+        unheld = F.col("level").between(_LEVEL_OF_OWN_UNIT, held_level - 1) & (F.col("ending") != END)
+        numbered = _with_units(counts.where(unheld), held_units)
+        word_counts = word_counts.where(~unheld).union(numbered)
+        contexts = _joined_contexts(texts, lexicon, numbered, shards)
+    else:
+        contexts = _held_contexts(texts, lexicon, shards)
+    unit_classes, class_bigrams = cluster_units(contexts, shards, classes, sweeps)
 
-    units = max(_FIRST_WORD_UNIT, int(lexicon.units.max(initial=0)) + 1)
-    unit_classes, class_bigrams = cluster_units(_unit_bigrams(texts, lexicon, units), units, classes, sweeps)
-
-    grouped = levels < own_level
     unit_words = np.bincount(endings[grouped], words[grouped], units) + (np.arange(units) >= _FIRST_WORD_UNIT)
     class_tokens = class_bigrams.sum(axis=0)
     emission_totals = class_tokens + np.bincount(unit_classes, unit_words, classes) + 1
@@ -104,7 +124,7 @@ def fit_class_model(
     smoothed = class_bigrams + classes * (class_tokens + 1) / (class_tokens + 1).sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
     totals = int(tokens.sum()), int(words.sum())
-    return ClassModel(counts.select("word", "n"), *totals, lexicon, unit_classes, transitions, emission_totals)
+    return ClassModel(word_counts, *totals, lexicon, unit_classes, transitions, emission_totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -114,36 +134,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10 probability of the
         text), ``perplexity`` per token, and for comparison ``base_score`` under an add-one unigram model.
     """
-    lexicon, unit_classes = model.lexicon, model.unit_classes
-    steps = np.log10(model.transitions / model.emission_totals)
+    unit_classes, steps = model.unit_classes, np.log10(model.transitions / model.emission_totals)
 
-    def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens = _tokens(chunk["text"])
-            units, counts = lexicon.look_up(tokens.vocabulary)
-            classes, rare, starts = unit_classes[units][tokens.ids], (counts == 0)[tokens.ids], tokens.bounds[:-1]
-            rare_words = tokens.vocabulary.take(tokens.ids[rare])
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": tokens.lengths(),
-                    "class_score": np.add.reduceat(steps[np.roll(classes, 1), classes], starts),
-                    "count_score": np.add.reduceat(np.log10(counts + 1.0)[tokens.ids], starts),
-                    "rare": pa.ListArray.from_arrays(bounds_of(rare)[tokens.bounds], rare_words),
-                }
-            )
+    def score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sequence, starts in _sequences(batches):
+            classes = unit_classes[sequence]
+            scores = np.add.reduceat(steps[np.roll(classes, 1), classes], starts)
+            yield rows.drop_columns(["units", "joined"]).append_column("class_score", pa.array(scores))
 
-    schema = "doc_id long, n_tokens long, class_score double, count_score double, rare array<string>"
-    partial = ids_and_texts(docs).mapInArrow(score_held_words, schema).withColumn("n_rare", F.size("rare"))
-    partial = as_table(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    found = partial.select("row", F.explode("rare").alias("word")).join(model.word_counts, "word")
-    rest = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
-    count_score = F.col("count_score") + F.zeroifnull("rare_score")
+    schema = "doc_id long, n_tokens long, n_known long, count_score double, class_score double"
+    scored = _encode(ids_and_texts(docs), model.lexicon, model.word_counts).mapInArrow(score_classes, schema)
+    count_score = F.col("count_score")
     score = count_score + F.col("class_score")
-    return partial.join(rest, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
+        "n_known",
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         (count_score - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.distinct + 1))).alias("base_score"),
@@ -170,21 +176,93 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": vocabulary, "ending": _ending_units(vocabulary), "n": np.bincount(ids)})
 
 
-def _lexicon(frequent: pa.Table, own_level: int) -> Lexicon:
+def _lexicon(frequent: pa.Table) -> Lexicon:
     frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
     units = frequent["ending"].to_numpy().astype(np.int64)
-    own = (frequent["level"].to_numpy() >= own_level) & (units != END)
+    own = (frequent["level"].to_numpy() >= _LEVEL_OF_OWN_UNIT) & (units != END)
     units[own] = _FIRST_WORD_UNIT + np.arange(np.count_nonzero(own))
     return Lexicon(frequent["word"].combine_chunks(), frequent["n"].to_numpy(), units)
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon, units: int) -> DataFrame:
+def _with_units(counts: DataFrame, first: int) -> DataFrame:
+    """Number words on in the order of `_lexicon`, so that a word's unit does not depend on how many are held."""
+    ranked = with_prefix_sum(counts.withColumn("rarity", -F.col("n")), "rank", F.lit(1), ["rarity", "word"])
+    return as_table(ranked.select("word", "n", (F.col("rank") + first).cast("int").alias("unit")), "word-units")
+
+
+def _encode(texts: DataFrame, lexicon: Lexicon, word_counts: DataFrame) -> DataFrame:
+    """Replace ``text`` by what the lexicon says of its tokens, and by what ``word_counts`` says of the others.
+
+    Besides ``n_tokens``, ``n_known`` and ``count_score``, that is the ``units`` of `Lexicon.look_up`, and the place and
+    unit of each ``joined`` word that has its own. `_sequences` puts those two together.
+    """
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            tokens = _tokens(chunk["text"])
+            units, counts = lexicon.look_up(tokens.vocabulary)
+            rare, starts = (counts == 0)[tokens.ids], tokens.bounds[:-1]
+            rare_bounds = bounds_of(rare)[tokens.bounds]
+            places = (np.flatnonzero(rare) - np.repeat(starts, np.diff(rare_bounds))).astype(np.int32)
+            placed = pa.StructArray.from_arrays([places, tokens.vocabulary.take(tokens.ids[rare])], ["place", "word"])
+            yield pa.record_batch(
+                {
+                    **{name: chunk[name] for name in kept},
+                    "n_tokens": tokens.lengths(),
+                    "units": binary_array(units.astype("<i4")[tokens.ids], tokens.bounds),
+                    "count_score": np.add.reduceat(np.log10(counts + 1.0)[tokens.ids], starts),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, placed),
+                }
+            )
+
+    kept = dict(texts.drop("text").dtypes)
+    schema = "".join(f"{name} {kind}, " for name, kind in kept.items())
+    schema += "n_tokens long, units binary, count_score double, rare array<struct<place int, word string>>"
+    partial = texts.mapInArrow(look_up, schema).withColumn("n_rare", F.size("rare"))
+    partial = as_table(partial.withColumn("row", F.monotonically_increasing_id()), "units")
+    found = partial.select("row", F.inline("rare")).join(word_counts, "word")
+    rest = found.groupBy("row").agg(
+        F.count("*").alias("n_found"),
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_score"),
+        F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("joined"),
+    )
+    return partial.join(rest, "row", "left").select(
+        *kept,
+        "n_tokens",
+        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
+        (F.col("count_score") + F.zeroifnull("rare_score")).alias("count_score"),
+        "units",
+        "joined",
+    )
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows of `_encode`, each with the units of all its tokens and the place where each row starts."""
+    for batch in batches:
+        runs = bounds_of(batch["n_tokens"].to_numpy())[:-1] // _RUN_TOKENS
+        for start, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(batch)]):
+            rows = batch.slice(start, end - start)
+            sequence = bytes_of(rows["units"])[0].view("<i4").copy()
+            starts = bounds_of(rows["n_tokens"].to_numpy())[:-1]
+            places, units = (field.to_numpy() for field in rows["joined"].flatten().flatten())
+            sequence[np.repeat(starts, rows["joined"].value_lengths().fill_null(0).to_numpy()) + places] = units
+            yield rows, sequence, starts
+
+
+def _joined_contexts(texts: DataFrame, lexicon: Lexicon, word_counts: DataFrame, shards: Shards) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sequence, _ in _sequences(batches):
+            yield shards.count_contexts(sequence)
+
+    return _encode(texts, lexicon, word_counts).select("n_tokens", "units", "joined").mapInArrow(count, PACKED_SCHEMA)
+
+
+def _held_contexts(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
+    """Like `_joined_contexts` without the join, for a lexicon that holds every word with a unit of its own."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 3 * CHUNK_BYTES):
+        for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
-            sequence = lexicon.look_up(tokens.vocabulary)[0][tokens.ids]
-            bigrams, counts = np.unique(np.roll(sequence, 1) * units + sequence, return_counts=True)
-            yield pa.record_batch({"bigram": bigrams, "n": counts})
+            yield shards.count_contexts(lexicon.look_up(tokens.vocabulary)[0][tokens.ids])
 
-    counts = texts.mapInArrow(count, "bigram long, n long").groupBy("bigram").agg(F.sum("n").alias("n"))
-    return counts.selectExpr(f"int(bigram div {units}) as previous", f"int(bigram % {units}) as unit", "n")
+    return texts.mapInArrow(count, PACKED_SCHEMA)

@@ -1,56 +1,94 @@
 """Exchange clustering for a class bigram model (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-The things clustered are numbered *units*. Their bigram counts stay in Spark. For each sweep, executors reduce them
-to a profile per unit: how often each class precedes and follows it. The profiles have a fixed size, whatever the
-corpus, and are all that an exchange needs.
+The things clustered are numbered *units*. Their bigram counts stay in Spark, in shards. For each sweep, executors
+reduce them to a profile per unit: how often each class precedes and follows it. A profile and the classes' totals are
+all that an exchange needs, and every unit takes part in every sweep.
+
+The leading units are so frequent that each move shifts the totals, so they move one after another. All others then
+move at once, on the executors. Of those, only the class leaves Spark: one byte per unit, for up to 256 classes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arrivalcast.llm.frames import as_table
 
 # The unit that ends a text and precedes the next. It has the class of the same number to itself.
 END = 0
+PACKED_SCHEMA = "shard int, packed binary"
+
+_LEADING_UNITS = 9216
+_SHARD_TOKENS = 2**20
+_MERGE_ENTRIES = 2**21
+_UNITS_AT_ONCE = 1024
+
+
+class Shards(NamedTuple):
+    """How the contexts of ``units`` units are dealt out: unit ``u`` is row ``u // size`` of shard ``u % size``.
+
+    A row has a cell for each unit that may come before it, then for each that may follow. Only filled cells are kept.
+    """
+
+    units: int
+    size: int
+
+    @classmethod
+    def for_corpus(cls, units: int, tokens: int) -> "Shards":
+        return cls(units, min(units, 1 + tokens // _SHARD_TOKENS))
 
+    def members(self, shard: int) -> np.ndarray:
+        return np.arange(shard, self.units, self.size)
 
-def cluster_units(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of all class bigrams, from the counts ``previous``, ``unit``, ``n``.
+    def count_contexts(self, sequence: np.ndarray) -> pa.RecordBatch:
+        """Rows of `PACKED_SCHEMA` for the units of some whole texts, each of which closes with `END`."""
+        width = 2 * self.units
+        shard_cells = (self.units // self.size + 1) * width
+        sequence = sequence.astype(np.int64)
+        starts = sequence % self.size * shard_cells + sequence // self.size * width
+        cells = np.concatenate([starts + np.roll(sequence, 1), starts + self.units + np.roll(sequence, -1)])
+        cells, counts = np.unique(cells, return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(self.size + 1) * shard_cells)
+        filled = np.flatnonzero(np.diff(bounds))
+        parts = (slice(bounds[shard], bounds[shard + 1]) for shard in filled)
+        packed = [_pack(cells[part] % shard_cells, counts[part]) for part in parts]
+        return pa.record_batch({"shard": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())})
+
+
+def cluster_units(counted: DataFrame, shards: Shards, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the counts of all class bigrams, from the rows of `Shards.count_contexts`.
 
     Sweeps go on while they raise the likelihood of the corpus, at most ``sweeps`` times.
     """
-    sides = F.array(
-        F.struct("unit", F.col("previous").alias("neighbour")),
-        F.struct(F.col("previous").alias("unit"), (F.col("unit") + units).alias("neighbour")),
-    )
-    by_unit = bigrams.select(F.inline(sides), "n").groupBy("unit")
-    contexts = as_table(by_unit.agg(F.collect_list(F.struct("neighbour", "n")).alias("context")), "contexts")
-
-    assigned = 1 + np.arange(units) % (classes - 1)
+    by_shard = counted.repartition("shard").sortWithinPartitions("shard")
+    contexts = as_table(by_shard.mapInArrow(_merge_shards, PACKED_SCHEMA), "contexts")
+
+    assigned = (1 + np.arange(shards.units) % (classes - 1)).astype(np.min_scalar_type(classes - 1))
     assigned[END] = END
-    profiles = _profiles(contexts, assigned, classes)
-    counts = _class_totals(profiles[:, classes:], assigned, classes)
+    leading, totals = _tally(contexts, shards, assigned, classes)
     for _ in range(sweeps):
-        moved = exchange(profiles, assigned, classes)
-        profiles = _profiles(contexts, moved, classes)
-        new_counts = _class_totals(profiles[:, classes:], moved, classes)
-        if likelihood(new_counts) <= likelihood(counts):
+        moved = assigned.copy()
+        moved[: len(leading)], shifted = exchange(leading, assigned[: len(leading)], totals)
+        if shards.units > len(leading):
+            moved[len(leading) :] = _exchange_from(len(leading), contexts, shards, assigned, shifted)
+        leading, new_totals = _tally(contexts, shards, moved, classes)
+        if likelihood(new_totals[:, classes:]) <= likelihood(totals[:, classes:]):
             break
-        assigned, counts = moved, new_counts
-    return assigned, counts
+        assigned, totals = moved, new_totals
+    return assigned, totals[:, classes:]
 
 
-def exchange(profiles: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
+def exchange(profiles: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Take each unit out of its class, most frequent first, and put it where the likelihood gains most.
 
-    Neighbours keep the classes that they had when the profiles were counted.
+    Neighbours keep the classes that they had when the profiles were counted. Returns the new classes and totals.
     """
-    assigned, weights = assigned.copy(), profiles.sum(axis=1)
-    totals = _class_totals(profiles, assigned, classes)
+    assigned, totals, weights = assigned.copy(), totals.copy(), profiles.sum(axis=1)
     sizes, terms = totals.sum(axis=1), _n_log_n(totals).sum(axis=1)
     for unit in np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]:
         if unit == END:
@@ -66,7 +104,21 @@ def exchange(profiles: np.ndarray, assigned: np.ndarray, classes: int) -> np.nda
         totals[new] += profile
         sizes[new] += weight
         terms[new] = joined[new]
-    return assigned
+    return assigned, totals
+
+
+def best_classes(profiles: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Where `exchange` would put each of these units if it were the only one to move."""
+    weights, sizes = profiles.sum(axis=1), totals.sum(axis=1)
+    gains = -_growth(sizes, weights[:, None])
+    for counts, class_counts in zip(profiles.T, totals.T):
+        # Most counts are small, so few of them differ.
+        distinct, places = np.unique(counts, return_inverse=True)
+        gains += _growth(class_counts, distinct[:, None])[places]
+    staying = _growth(totals[assigned] - profiles, profiles).sum(axis=1) - _growth(sizes[assigned] - weights, weights)
+    gains[np.arange(len(assigned)), assigned] = staying
+    gains[:, END] = -np.inf
+    return gains.argmax(axis=1)
 
 
 def likelihood(class_bigrams: np.ndarray) -> float:
@@ -74,21 +126,103 @@ def likelihood(class_bigrams: np.ndarray) -> float:
     return float(_n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(axis=1)).sum())
 
 
-def _profiles(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """For each unit, the counts of the classes before it, then of those after it."""
-    slots, width = np.concatenate([assigned, assigned + classes]), 2 * classes
+def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising cells and their counts. The gaps and counts are small, so they compress well byte place by byte place."""
+    planes = np.concatenate([np.diff(cells, prepend=0), counts]).astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return len(cells).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 16 * size, "zstd"), np.uint8).reshape(8, -1)
+    values = np.zeros(2 * size, "<i8")
+    for place in np.flatnonzero(planes.max(axis=1)):
+        values.view(np.uint8)[place::8] = planes[place]
+    return np.cumsum(values[:size]), values[size:]
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            neighbours, counts = (field.to_numpy() for field in batch["context"].flatten().flatten())
-            cells = batch["context"].value_parent_indices().to_numpy() * width + slots[neighbours]
-            sums = pa.FixedSizeListArray.from_arrays(np.bincount(cells, counts, len(batch) * width), width)
-            yield pa.record_batch({"unit": batch["unit"], "profile": sums.cast(pa.list_(pa.float64()))})
 
-    reduced = contexts.mapInArrow(reduce, "unit int, profile array<double>").toArrow()
-    profiles = np.zeros((len(assigned), width))
-    profiles[reduced["unit"].to_numpy()] = reduced["profile"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return profiles
+def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for shard, packed in zip(batch["shard"], batch["packed"]):
+            yield shard.as_py(), packed.as_py()
+
+
+def _packed_row(shard: int, packed: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "packed": pa.array([packed], pa.binary())})
+
+
+def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shard. Counts are added up as they come, so a very common unit takes no more than its cells."""
+    for shard, rows in groupby(_packed_rows(batches), itemgetter(0)):
+        parts, waiting = [], 0
+        for _, packed in rows:
+            parts.append(_unpack(packed))
+            waiting += len(parts[-1][0])
+            if waiting > max(_MERGE_ENTRIES, len(parts[0][0])):
+                parts, waiting = [_added(parts)], 0
+        yield _packed_row(shard, _pack(*_added(parts)))
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells, counts = cells[order], counts[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(counts, starts)
+
+
+def _profiles(
+    batches: Iterator[pa.RecordBatch], shards: Shards, assigned: np.ndarray, classes: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard with its units, and for each of those the counts of the classes before it, then of those after it."""
+    slots, width = np.concatenate([assigned, assigned.astype(np.int32) + classes]), 2 * classes
+    for shard, packed in _packed_rows(batches):
+        units, (cells, counts) = shards.members(shard), _unpack(packed)
+        rows = cells // len(slots)
+        sums = np.bincount(rows * width + slots[cells - rows * len(slots)], counts, len(units) * width)
+        yield shard, units, sums.reshape(-1, width)
+
+
+def _tally(contexts: DataFrame, shards: Shards, assigned: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles of the leading units, and for each class the sum of the profiles of all its units."""
+    leading, width = min(_LEADING_UNITS, shards.units), 2 * classes
+
+    def numbered(rows: np.ndarray, profiles: np.ndarray) -> pa.RecordBatch:
+        sums = pa.FixedSizeListArray.from_arrays(profiles.ravel(), width)
+        return pa.record_batch({"row": rows, "profile": sums.cast(pa.list_(pa.float64()))})
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((classes, width))
+        for shard, units, profiles in _profiles(batches, shards, assigned, classes):
+            totals += _class_totals(profiles, assigned[units], classes)
+            if shard < leading:
+                yield numbered(units[units < leading], profiles[units < leading])
+        if totals.any():
+            yield numbered(leading + np.arange(classes), totals)
+
+    reduced = contexts.mapInArrow(reduce, "row long, profile array<double>").toArrow()
+    profiles = reduced["profile"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    sums = _class_totals(profiles, reduced["row"].to_numpy(), leading + classes)
+    return sums[:leading], sums[leading:]
+
+
+def _exchange_from(
+    first: int, contexts: DataFrame, shards: Shards, assigned: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """The `best_classes` of all units from number ``first`` on, found where their contexts lie."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, units, profiles in _profiles(batches, shards, assigned, len(totals)):
+            chosen = assigned[units]
+            for start in range(np.searchsorted(units, first), len(units), _UNITS_AT_ONCE):
+                part = slice(start, start + _UNITS_AT_ONCE)
+                chosen[part] = best_classes(profiles[part], chosen[part], totals)
+            yield _packed_row(shard, chosen.tobytes())
+
+    moved = assigned.copy()
+    for shard, chosen in _packed_rows(contexts.mapInArrow(move, PACKED_SCHEMA).toArrow().to_batches()):
+        moved[shards.members(shard)] = np.frombuffer(chosen, moved.dtype)
+    return moved[first:]
 
 
 def _class_totals(profiles: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
@@ -97,5 +231,9 @@ def _class_totals(profiles: np.ndarray, assigned: np.ndarray, classes: int) -> n
     return totals
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arrivalcast.llm import queries
-from arrivalcast.llm.language_model import fit_class_model, score_texts
+from arrivalcast.llm import queries, word_classes
+from arrivalcast.llm.language_model import ClassModel, fit_class_model, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import assert_same_rows, rows_of
 
@@ -24,14 +24,19 @@ def tokens(text: str | None) -> list[str]:
     return [*words(text, lower=True), ""]
 
 
-@pytest.mark.parametrize("held_words", [8, 10_000])
+def units_of(model: ClassModel, vocabulary: list[str]) -> list[int]:
+    joined = dict(rows_of(model.word_counts.where("unit is not null").select("word", "unit")))
+    return [joined.get(word, unit) for word, unit in zip(vocabulary, model.lexicon.look_up(pa.array(vocabulary))[0])]
+
+
+@pytest.mark.parametrize("held_words", [0, 8, 10_000])
 def test_scores_equal_a_count_by_hand_wherever_the_word_counts_are_kept(spark, held_words):
     training = [*((n, sentences(n)) for n in range(20)), *ODD_ROWS]
     scored = [*training, (50, "the unseen Cat w17 w18")]
-    model = fit_class_model(documents(spark, training), classes=6, clustered_words=8, held_words=held_words, sweeps=2)
+    model = fit_class_model(documents(spark, training), classes=6, held_words=held_words, sweeps=2)
 
     vocabulary = sorted({token for _, text in scored for token in tokens(text)})
-    class_of = dict(zip(vocabulary, model.unit_classes[model.lexicon.look_up(pa.array(vocabulary))[0]]))
+    class_of = dict(zip(vocabulary, model.unit_classes[units_of(model, vocabulary)]))
     stream = [token for _, text in training for token in tokens(text)]
     counts, class_counts = Counter(stream), Counter(class_of[token] for token in stream)
     members = Counter(class_of[token] for token in counts)
@@ -63,6 +68,32 @@ def test_exchange_finds_planted_parts_of_speech(spark):
     assert scores[1] > scores[2] + 3
 
 
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_contexts(spark, monkeypatch):
+    # Made-up words that all end alike, so that only their contexts tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(6000)] for kind in "nv")
+    texts = [*(f"the {noun}" for noun in nouns), *(f"{verb} it" for verb in verbs)] * 8 + ["the scarceing"] * 7
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_class_model(docs, classes=8)
+    assert len(set(units_of(model, [*nouns, *verbs]))) == 12_000
+    assert len(set(units_of(model, ["scarceing", "unseening"]))) == 1
+    assert not set(model.unit_classes[units_of(model, nouns)]) & set(model.unit_classes[units_of(model, verbs)])
+
+    monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 50_000)
+    joined = fit_class_model(docs, classes=8, held_words=100)
+    assert units_of(joined, [*nouns, *verbs]) == units_of(model, [*nouns, *verbs])
+    assert np.array_equal(joined.unit_classes, model.unit_classes)
+    assert np.array_equal(joined.transitions, model.transitions)
+
+
+def test_units_that_move_at_once_go_where_each_would_go_alone():
+    draw = np.random.default_rng(0)
+    profiles, assigned = draw.poisson(draw.gamma(0.5, 8, (200, 12))).astype(float), draw.integers(1, 6, 200)
+    totals = np.array([profiles[assigned == each].sum(axis=0) for each in range(6)])
+    # The first unit is the end, which never moves.
+    alone = [word_classes.exchange(profiles[[0, n]], assigned[[0, n]], totals)[0][1] for n in range(200)]
+    assert word_classes.best_classes(profiles, assigned, totals).tolist() == alone
+
+
 def test_held_out_documents_are_likelier_than_under_unigrams(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toArrow().to_pandas()
     assert scores.held_out.tolist() == [crc32(str(doc_id).encode()) % 7 == 2 for doc_id in scores.doc_id]
