@@ -36,7 +36,13 @@ _PATTERNS = (
     r"(AKIA[A-Z0-9]{16,})",
     r"([0-9a-f]{24,})",
 )
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# In a shorter string, the tokens are too few to tell a rare word from a random one.
+_SHORTEST_RANDOM = 20
+# Shorter parts of a name have few characters per token, whatever they are.
+_SHORTEST_WORD = 4
+_SYMBOLS = "!@#$%^&*?~"
+_PLAIN_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{_SHORTEST_RANDOM},}}={{0,2}}"
+_CANDIDATE = rf"[A-Za-z0-9{_SYMBOLS}+/_-]{{{_SHORTEST_RANDOM},}}={{0,2}}"
 # Strings that may tokenize badly without being secret.
 _KNOWN_SHAPES = {
     "hexadecimal digest": r"([A-Za-z0-9]{1,12}[-_/])*(0x)?([0-9a-f]+|[0-9A-F]+)",
@@ -44,10 +50,14 @@ _KNOWN_SHAPES = {
     "content identifier": r"Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}",
     "UUID": r"([A-Za-z0-9]{0,12}[-_/])*[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
-    "word": r"[A-Z]?[a-z]+|[A-Z]+",
     "camel case name": r"[a-z]*+([A-Z][a-z]{2,}+[0-9]{0,4}+)+",
-    "path, date or name with separators": r"[-_/+]*+(([A-Z]?[a-z]++|[A-Z]++){0,2}+[0-9]*+([-_/+]++|$))+",
 }
+# A word, or a path, date or name with separators. Digits, separators and percent escapes tokenize badly in any text, so
+# such a string is judged by its letters.
+_ESCAPE = "%[0-9A-F]{2}"
+_SEPARATOR = rf"(?:{_ESCAPE}|[-_/+{_SYMBOLS}])"
+_LETTERS = r"[A-Z]?[a-z]++|[A-Z]++"
+_NAME = rf"{_SEPARATOR}*+(?:(?:{_LETTERS}){{0,2}}+[0-9]*+(?:{_SEPARATOR}++|$))+"
 # How byte-level vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes quadratic time, so a very long string is counted in parts of this many characters.
@@ -71,7 +81,8 @@ class Scanner:
     def __init__(self, ranks: str, max_ratio: float):
         self._ranks, self._max_ratio, self._encoding = ranks, max_ratio, None
         self._patterns = [re.compile(pattern, re.ASCII) for pattern in _PATTERNS]
-        self._candidate = re.compile(_CANDIDATE)
+        self._candidate, self._plain_candidate = re.compile(_CANDIDATE), re.compile(_PLAIN_CANDIDATE)
+        self._name, self._letters = re.compile(_NAME), re.compile(f"{_ESCAPE}|({_LETTERS})")
         self._known = re.compile("|".join(_KNOWN_SHAPES.values()))
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
@@ -94,19 +105,39 @@ class Scanner:
         for span in found:
             covered[span.start : span.end] = True
         for match in self._candidate.finditer(text):
-            if not covered[match.start() : match.end()].all() and self._is_random(match.group()):
-                found.append(Span(RANDOM, match.start(), match.end(), match.start()))
+            for start, end in self._random_places(match, covered):
+                found.append(Span(RANDOM, start, end, start))
         return sorted(found, key=lambda span: span.start)
 
+    def _random_places(self, candidate: re.Match, covered: np.ndarray) -> list[tuple[int, int]]:
+        """A candidate is one string across its symbols, unless a long run between them is something else."""
+        if covered[slice(*candidate.span())].all():
+            return []
+        runs = list(self._plain_candidate.finditer(candidate.string, *candidate.span()))
+        places = [run.span() for run in runs if not covered[slice(*run.span())].all() and self._is_random(run[0])]
+        inner = candidate[0].strip(_SYMBOLS)
+        broken = any(symbol in inner for symbol in _SYMBOLS) or not runs
+        return [candidate.span()] if broken and len(places) == len(runs) and self._is_random(candidate[0]) else places
+
     def _is_random(self, string: str) -> bool:
         if self._known.fullmatch(string):
             return False
+        if not self._name.fullmatch(string):
+            return self._tokenize_badly([string])
+        # Even real words tokenize badly in capitals.
+        words = [word.lower() for word in self._letters.findall(string) if len(word) >= _SHORTEST_WORD]
+        return self._tokenize_badly(words) or any(self._tokenize_badly([word]) for word in words)
+
+    def _tokenize_badly(self, strings: list[str]) -> bool:
+        length = sum(map(len, strings))
+        if length < _SHORTEST_RANDOM:
+            return False
         if self._encoding is None:
             pairs = (line.split() for line in self._ranks.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
             self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        parts = (string[at : at + _PART] for at in range(0, len(string), _PART))
-        return len(string) < self._max_ratio * sum(len(self._encoding.encode_ordinary(part)) for part in parts)
+        parts = (string[at : at + _PART] for string in strings for at in range(0, len(string), _PART))
+        return length < self._max_ratio * sum(len(self._encoding.encode_ordinary(part)) for part in parts)
 
 
 def find_secrets(docs: DataFrame, vocabulary_path: str | None = None, max_ratio: float = 2.0) -> DataFrame:

@@ -47,10 +47,32 @@ def test_random_strings_are_exposed_by_their_tokens(scanner):
     assert sum(found) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("prefix", "alphabet"),
+    [
+        ("", string.ascii_lowercase),
+        ("", string.ascii_uppercase),
+        ("service-20481-", string.ascii_lowercase),
+        ("", string.ascii_letters + string.digits + "!@#$%" * 3),
+    ],
+    ids=["lower case", "upper case", "separated", "symbols"],
+)
+def test_random_strings_of_one_case_or_with_symbols_are_exposed(scanner, prefix, alphabet):
+    draw = random.Random(0)
+    keys = [prefix + "".join(draw.choices(alphabet, k=24)) for _ in range(300)]
+    found = scanner.scan(pa.array([f"use {key}." for key in keys]))
+    assert sum(spans == [("random", 4, 4 + len(keys[at]), 4)] for at, _, spans in found) >= 0.9 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
         "Donaudampfschifffahrtsgesellschaft",
+        "INTERNATIONALIZATION",
+        "DEFAULT_CONNECTION_TIMEOUT_SECONDS",
+        "customer_service1984@example",
+        "wiki/%E4%B8%AD%E6%96%87%E7%BB%B4",
+        "items?123e4567-e89b-12d3-a456-426614174000",
         "AbstractSingletonProxyFactoryBean",
         "parseHTTPResponseHeadersV2",
         "usr/lib/x86_64-linux-gnu/libc",
