@@ -31,7 +31,6 @@ class FileSystem:
         java = spark.sparkContext._jvm
         self._path = java.org.apache.hadoop.fs.Path
         self._sequence = java.scala.collection.immutable.ArraySeq.unsafeWrapArray
-        self._file_util = java.org.apache.hadoop.fs.FileUtil
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._settings)
 
@@ -59,12 +58,6 @@ class FileSystem:
         """A path as Spark spells it in ``_metadata.file_path``."""
         return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file to the new path ``target``, which may lie on another file system."""
-        destination = self._path(target)
-        other = destination.getFileSystem(self._settings)
-        self._file_util.copy(self._fs, self._path(source), other, destination, False, False, self._settings)
-
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))
 

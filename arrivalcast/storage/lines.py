@@ -1,0 +1,50 @@
+"""Reading text files whatever their names.
+
+Every public reader of Spark and Hadoop drops a file whose name starts with ``_`` while it lists its input. Spark's scan
+has no such rule, so it is handed the byte ranges directly. That takes classes outside Spark's public interface.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arrivalcast.storage.files import Entry
+
+
+def read_lines(spark: SparkSession, files: Mapping[str, Entry]) -> DataFrame:
+    """Each ``line_text`` of ``files``, with its file's key as ``part`` and the start of its byte range as ``block``.
+
+    Executors read the files where they lie, split as by ``spark.read.text``.
+    """
+    java, session = spark.sparkContext._jvm, spark._jsparkSession
+    package, collections = java.org.apache.spark, java.scala.collection.immutable
+    sources, sequence = package.sql.execution.datasources, java.PythonUtils.toSeq
+    schema, row = package.sql.types.StructType.fromDDL, package.sql.catalyst.InternalRow.fromSeq
+    string, byte_range = package.unsafe.types.UTF8String.fromString, sources.PartitionedFile
+    path_of, no_hosts = package.paths.SparkPath.fromPathString, spark.sparkContext._gateway.new_array(java.String, 0)
+    text, nothing, no_options = sources.text.TextFileFormat(), sequence([]), collections.HashMap()
+
+    settings = session.sessionState().conf()
+    open_cost = settings.filesOpenCostInBytes()
+    per_core = sum(file.size + open_cost for file in files.values()) // spark.sparkContext.defaultParallelism
+    range_bytes = min(settings.filesMaxPartitionBytes(), max(open_cost, per_core, 1))
+    ranges = []
+    for part, file in files.items():
+        path, modified = path_of(file.path), file.modified_millis
+        whole = file.size > range_bytes and not text.isSplitable(session, no_options, path.toPath())
+        step = file.size if whole else range_bytes
+        for start in range(0, file.size, step):
+            values, length = row(sequence([string(part), string(str(start))])), min(step, file.size - start)
+            ranges.append(byte_range(values, path, start, length, no_hosts, modified, file.size, no_options))
+
+    line, place = "line_text string", "part string, block string"
+    columns, hadoop = schema(f"{line}, {place}"), session.sessionState().newHadoopConf()
+    reader = text.buildReaderWithPartitionValues(
+        session, schema(line), schema(place), schema(line), nothing, no_options, hadoop
+    )
+    tasks = sources.FilePartition.getFilePartitions(session, sequence(ranges), range_bytes)
+    options = package.sql.catalyst.FileSourceOptions(no_options)
+    scan = sources.FileScanRDD(session, reader, tasks, columns, nothing, no_options, options)
+    lines = DataFrame(session.internalCreateDataFrame(scan, columns, False), spark)
+    return lines.select("part", F.col("block").cast("bigint"), "line_text")
