@@ -105,14 +105,15 @@ def test_files_and_tables_agree_on_tabs_wide_lines_quoted_headers_and_underscore
         assert_same_rows(rows.select("source_file", "patient_registration_time", "loc_name"), expected)
 
 
-def test_more_files_take_no_more_calls_into_the_jvm(spark, job, monkeypatch):
+@pytest.mark.parametrize("feed", ["feed", "_feed"])
+def test_more_files_take_no_more_calls_into_the_jvm(spark, job, monkeypatch, feed):
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
     monkeypatch.setattr(client, "send_command", lambda text, **more: calls.append(text[0]) or send(text, **more))
     counts = []
     for files in (2, 300):
         for number in range(files):
-            deliver(job, f"feed{number}.dat", [HEADER, "t|l"])
+            deliver(job, f"{feed}{number}.dat", [HEADER, "t|l"])
         calls.clear()
         assert job.inbound.read(spark, job.inbound.extracts(spark), {}).count() == files
         counts.append(calls.count("c"))
