@@ -2,11 +2,15 @@
 
 import re
 from typing import NamedTuple
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # How Hadoop prints a file's status.
 _STATUS = re.compile(r"(?s)\{path=(\S+:/.*); isDirectory=(\w+)(?:; length=(\d+))?;.* modification_time=(-?\d+);")
+# A file of this name lies in each folder that this process has made, wherever the folder is moved afterwards.
+_OWN_MARK = f"_made_by_{uuid4().hex}"
 
 
 class Entry(NamedTuple):
@@ -39,10 +43,15 @@ class FileSystem:
 
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name and including empty files. A missing folder is empty."""
-        location = self._path(folder)
-        if not self._fs.exists(location):
+        try:
+            statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else None
+        except Py4JJavaError as error:
+            # A writer moved the folder away just after it was found.
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return []
+        if not statuses:
             return []
-        statuses = self._fs.listStatus(location)
         # The whole listing crosses from the JVM as one text. Asking for each field would cost calls per file.
         printed = [_STATUS.search(status) for status in self._sequence(statuses).mkString("\0").split("\0")]
         if all(printed):
@@ -75,3 +84,20 @@ class FileSystem:
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
+
+    def make_own_folder(self, path: str) -> None:
+        """Create the new folder ``path``, which `remove_own` may remove for as long as this process lives."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.touch(f"{path}/{_OWN_MARK}")
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if `make_own_folder` made it in this process, and say whether it did.
+
+        The library has no other way to remove data, so no argument or setting can make it remove anyone else's.
+        """
+        if not self.exists(f"{path}/{_OWN_MARK}"):
+            return False
+        if not self._fs.delete(self._path(path), True):
+            raise OSError(f"could not remove {path}")
+        return True

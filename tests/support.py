@@ -1,15 +1,20 @@
-"""Comparing Spark's results with DuckDB's, and building small inputs."""
+"""Comparing Spark's results with DuckDB's, building small inputs, and interrupting jobs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from arrivalcast.storage.files import FileSystem
+
 FIRST_DAY = date(2017, 1, 1)
 
 
@@ -51,6 +56,32 @@ def arrivals_from(spark: SparkSession, counts: dict[str, np.ndarray]) -> DataFra
     return spark.createDataFrame(pa.concat_tables(tables))
 
 
+@contextmanager
+def before_call(operation: str, number: int, interruption: Callable[[], None]) -> Iterator[None]:
+    """Run ``interruption`` just before the block's ``number``-th call of an operation of `FileSystem`."""
+    original, calls = getattr(FileSystem, operation), count(1)
+
+    def interrupted(*arguments):
+        if next(calls) == number:
+            interruption()
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FileSystem, operation, interrupted)
+        yield
+
+
+@contextmanager
+def stopping_at(operation: str, number: int) -> Iterator[None]:
+    """Expect the block to be stopped, as if by a crash, just before that call of an operation of `FileSystem`."""
+
+    def stop() -> None:
+        raise OSError("stopped")
+
+    with before_call(operation, number, stop), pytest.raises(OSError, match="stopped"):
+        yield
+
+
 def _exact_values_first(row: tuple) -> tuple:
     return (
         [repr(value) for value in row if not isinstance(value, float)],
