@@ -1,15 +1,20 @@
 """Forecast hourly hospital arrivals on Spark, and turn them into the staff needed."""
 
+from arrivalcast.plans.archive import ForecastArchive
 from arrivalcast.plans.daily import DailyJob, RunResult
 from arrivalcast.plans.forecast import Forecast, forecast_site, forecast_sites
+from arrivalcast.plans.intake import Intake, IntakeResult
 from arrivalcast.settings import HistoryWindow, StaffingPolicy
 from arrivalcast.sources.inbound import InboundFolder
 
 __all__ = [
     "DailyJob",
     "Forecast",
+    "ForecastArchive",
     "HistoryWindow",
     "InboundFolder",
+    "Intake",
+    "IntakeResult",
     "RunResult",
     "StaffingPolicy",
     "forecast_site",

@@ -12,15 +12,19 @@ from arrivalcast.functions.delimited import DELIMITER
 from arrivalcast.functions.filenames import EXTENSION
 from arrivalcast.models.fitting import SMOOTHS
 from arrivalcast.operators.deliveries import GATE_OPEN
+from arrivalcast.plans.archive import QUARANTINED, ForecastArchive
 from arrivalcast.plans.daily import DailyJob, RunResult
+from arrivalcast.plans.intake import Intake
 from arrivalcast.queries.catalog import named_queries
 from arrivalcast.settings import DEFAULT_POLICY, HISTORY_START, HORIZON_DAYS, StaffingPolicy
 from arrivalcast.sources.inbound import InboundFolder
 from arrivalcast.sources.landing import land_inbound
+from arrivalcast.storage.backstage import Backstage
+from arrivalcast.storage.reports import ReportStore
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the delivery of any requested day failed its gate."""
+    """Run one command. The exit status is 1 if a delivery failed its gate, or a report was quarantined."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("arrivalcast").setLevel(logging.INFO)
@@ -35,6 +39,30 @@ def _backfill(options: argparse.Namespace) -> int:
     return _summarize(_job(options).backfill(_session(), options.first, options.last))
 
 
+def _intake(options: argparse.Namespace) -> int:
+    inbound = InboundFolder(options.inbound, options.delimiter, options.extension)
+    result = Intake(inbound, options.snapshot, dict(options.feed)).run(_session(), options.as_of)
+    return _summarize([RunResult(result.as_of, result.status)])
+
+
+def _import(options: argparse.Namespace) -> int:
+    table = ForecastArchive(_session(), options.table)
+    if options.folder:
+        outcomes = table.import_folder(options.folder).collect()
+    else:
+        outcomes = table.import_published(ReportStore(_session(), options.outbound, options.archive)).collect()
+    for outcome in outcomes:
+        print(outcome.action, outcome.report)
+    return int(any(outcome.action == QUARANTINED for outcome in outcomes))
+
+
+def _leftovers(options: argparse.Namespace) -> int:
+    for folder in options.folders:
+        for path in Backstage(_session(), folder).leftovers():
+            print(path)
+    return 0
+
+
 def _land(options: argparse.Namespace) -> int:
     files, lines = land_inbound(_session(), InboundFolder(options.inbound))
     files.write.parquet(f"{options.data}/inbound_files.parquet")
@@ -96,15 +124,17 @@ def _feed(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--inbound", required=True, help="folder of extracts")
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--inbound", required=True, help="folder of extracts")
+    raw.add_argument("--snapshot", required=True, help="folder for the raw snapshot")
+    raw.add_argument("--feed", action="append", default=[], type=_feed, metavar="FEED=TYPE", help="an admission type")
+    raw.add_argument("--delimiter", default=DELIMITER)
+    raw.add_argument("--extension", default=EXTENSION)
+
+    job = argparse.ArgumentParser(add_help=False, parents=[raw])
     job.add_argument("--outbound", required=True, help="folder for the reports")
-    job.add_argument("--snapshot", required=True, help="folder for the raw snapshot")
     job.add_argument("--archive", help="folder for earlier days' reports, if not inside --outbound")
     job.add_argument("--site", action="append", required=True, help="a hospital; repeat in order of priority")
-    job.add_argument("--feed", action="append", default=[], type=_feed, metavar="FEED=TYPE", help="an admission type")
-    job.add_argument("--delimiter", default=DELIMITER)
-    job.add_argument("--extension", default=EXTENSION)
     job.add_argument("--history-start", default=HISTORY_START, **day)
     job.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days to forecast")
     job.add_argument("--rate", type=float, default=DEFAULT_POLICY.rate, help="encounters per person and shift")
@@ -123,6 +153,22 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", required=True, **day)
     backfill.set_defaults(command=_backfill)
 
+    intake = commands.add_parser("intake", parents=[raw], help="check one day's delivery and replace the raw snapshot")
+    intake.add_argument("--as-of", required=True, **day)
+    intake.set_defaults(command=_intake)
+
+    load = commands.add_parser("import", help="load new model output reports into a table of past forecasts")
+    load.add_argument("--table", required=True, help="folder of the table")
+    origin = load.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--folder", help="folder in which the reports lie side by side")
+    origin.add_argument("--outbound", help="folder in which the daily job publishes")
+    load.add_argument("--archive", help="folder of earlier days' reports, if not inside --outbound")
+    load.set_defaults(command=_import)
+
+    leftovers = commands.add_parser("leftovers", help="list the replaced and unfinished output that can be expired")
+    leftovers.add_argument("folders", nargs="+", metavar="FOLDER", help="a folder of snapshots, reports or a table")
+    leftovers.set_defaults(command=_leftovers)
+
     land = commands.add_parser("land", help="store a folder of extracts as tables, for the delivery queries")
     land.add_argument("--inbound", required=True, help="folder of pipe-delimited .dat extracts")
     land.add_argument("--data", required=True, help="folder for the two new tables")

@@ -16,7 +16,7 @@ from arrivalcast.functions.filenames import EXTENSION, admit_type, base_name, de
 from arrivalcast.operators.partitioning import join_lookup, with_columns_once
 from arrivalcast.schemas import EXTRACT_COLUMNS, REQUIRED_COLUMNS
 
-GATE_OPEN = "ok"
+GATE_OPEN, NO_ROWS = "ok", "no_rows"
 
 
 def tag_deliveries(
@@ -58,7 +58,7 @@ def file_manifest(files: DataFrame, admit_types: Mapping[str, str]) -> DataFrame
 def gate_status(files: Column, fresh_files: Column, has_rows: Column) -> Column:
     """The first reason why a day's run must not start, or ``ok``."""
     return (
-        F.when(files == 0, "no_files").when(fresh_files == 0, "stale").when(~has_rows, "no_rows")
+        F.when(files == 0, "no_files").when(fresh_files == 0, "stale").when(~has_rows, NO_ROWS)
     ).otherwise(GATE_OPEN)
 
 

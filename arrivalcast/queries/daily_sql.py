@@ -11,6 +11,15 @@ SELECT DATE '2018-03-04' AS snapshot_date, source_file, admit_type, count(*) AS
     coalesce(sum(length(desk_note)), 0)::BIGINT AS note_chars
 FROM raw WHERE received_at::DATE <= '2018-03-05' GROUP BY source_file, admit_type"""
 
+GUARDED_INTAKE = f"""
+WITH {EXTRACTS}
+SELECT as_of, status, status NOT IN ('no_files', 'stale') AS read_started,
+    max(as_of - 1) FILTER (status = 'ok') OVER so_far AS snapshot_date,
+    coalesce(arg_max(row_count, as_of) FILTER (status = 'ok') OVER so_far, 0) AS snapshot_rows,
+    snapshot_rows AS stored_rows
+FROM gate WHERE as_of = '2017-01-01' OR as_of >= '2018-03-02'
+WINDOW so_far AS (ORDER BY as_of)"""
+
 EXTRACTS_TO_OBSERVED_REPORT = f"WITH {EXTRACTS}, {cleaned('raw')}, {counted('clean')} SELECT * FROM panel"
 
 # The size of each report for the last four days that pass the gate, on what had been received by then.
