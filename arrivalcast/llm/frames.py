@@ -1,11 +1,14 @@
 """DataFrame building blocks that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrivalcast.storage.scratch import scratch_folder, write_table
+from arrivalcast.storage.files import FileSystem
+from arrivalcast.storage.scratch import scratch_folder, session_settings, write_table
 
 _STEP_SETTINGS = {
     # Nothing needs the shuffles behind a written table. A job then takes the local disk of its largest step only.
@@ -17,15 +20,19 @@ _STEP_SETTINGS = {
 
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now into a Parquet table in the shared folder, where it outlives any executor."""
-    spark = rows.sparkSession
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/table")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `as_table`, whose tables are removed again at the end of the block."""
+    folder = f"{scratch_folder(spark, purpose)}/working"
+    files = FileSystem(spark, folder)
+    files.make_own_folder(folder)
     try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
-        return write_table(rows, f"{scratch_folder(spark, purpose)}/table")
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        files.remove_own(folder)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -73,3 +80,8 @@ def with_prefix_sum(
     carried = totals.select(*part, F.zeroifnull(F.sum("_total").over(earlier_ranges)).alias("_carried"))
     before = F.col("_carried") + F.zeroifnull(F.sum(value).over(earlier_rows))
     return ranged.join(carried, part).withColumn(name, before).drop("_range", "_carried")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return write_table(rows, path)

@@ -6,10 +6,13 @@ Tokens are the words of a text, with A-Z in lower case, and then one end. Every
 own. Every word that occurs eight times or more is also clustered on its own, however many there are. A rarer word has
 too few contexts for that, so it is clustered together with the words that end like it, which gives unseen words a
 class too.
+
+Every task holds a lexicon of the frequent words, and settles all bigrams of two such words where it reads them. Only
+the other, *rare* words are sent on, each with its two neighbours, to be joined with the vocabulary in Spark. No text is
+ever shuffled or put together again, and the result does not depend on how many words are held.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -18,20 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from arrivalcast.llm.frames import as_table, with_prefix_sum
-from arrivalcast.llm.text import (
-    CHUNK_BYTES,
-    Words,
-    binary_array,
-    bounds_of,
-    bytes_of,
-    chunks,
-    ids_and_texts,
-    split_words,
-    whole_text,
-)
-from arrivalcast.llm.word_classes import END, PACKED_SCHEMA, Shards, cluster_units
+from arrivalcast.llm.frames import as_table, with_prefix_sum, working_tables
+from arrivalcast.llm.sparse import PACKED_SCHEMA, Counts, Sender
+from arrivalcast.llm.text import CHUNK_BYTES, Words, bounds_of, chunks, ids_and_texts, split_words, whole_text
+from arrivalcast.llm.word_classes import END, Shards, cluster_units
 
 _END_TOKEN = ""
 _ENDING_LETTERS = 3
@@ -39,7 +35,8 @@ _ENDING_GROUPS = 1024
 _FIRST_WORD_UNIT = 1 + _ENDING_GROUPS
 # Words are ranked by level, four to each doubling of their count. Level 12 is eight occurrences.
 _LEVEL_OF_OWN_UNIT = 12
-_RUN_TOKENS = 2**20
+# An occurrence of a rare word. A code is a unit in training and a class in scoring; see `_Bigrams`.
+_RARE = "struct<word string, code int, before int, after int, next_word string>"
 
 
 class Lexicon(NamedTuple):
@@ -60,13 +57,13 @@ class Lexicon(NamedTuple):
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. ``word_counts`` stays in Spark; besides it only ``unit_classes`` grows with the vocabulary.
+    """A fitted model. Only ``word_counts`` grows with the vocabulary, and it stays in Spark.
 
     Attributes:
-        word_counts: ``word`` and ``n`` for every training token. The end is the empty word. ``unit`` is set for
-            the words that have one of their own but are not in the ``lexicon``.
+        word_counts: ``word`` and ``n`` for every training token. The end is the empty word. ``unit`` and ``word_class``
+            are set for the words that have a unit of their own but are not in the ``lexicon``.
         tokens, distinct: how many training tokens there were, and how many different ones.
-        unit_classes: the class of each unit.
+        unit_classes: the class of each unit that the ``lexicon`` gives.
         transitions: the probability of each class (column) after each class (row).
         emission_totals: a word's probability within its class is its count plus one over the class's entry here.
             Each class but that of the end keeps one such share for an unseen word.
@@ -81,10 +78,40 @@ class ClassModel(NamedTuple):
     emission_totals: np.ndarray
 
 
+class _Bigrams(NamedTuple):
+    """The bigrams of some texts, each of which is either settled or belongs to exactly one rare occurrence.
+
+    Attributes:
+        codes: the code of each token. That of a rare word is its ending's, until `_with_own_codes` knows better.
+        settled: for each token, whether neither it nor the token before it is rare.
+        occurrences: a `_RARE` for each token that ``is_rare``. It has the bigram with the code ``after`` it, and the
+            one with the code ``before`` it unless that token is rare too. ``next_word`` is set if the next one is.
+    """
+
+    codes: np.ndarray
+    settled: np.ndarray
+    is_rare: np.ndarray
+    occurrences: pa.StructArray
+
+    @classmethod
+    def of(cls, tokens: Words, word_codes: np.ndarray, word_counts: np.ndarray) -> "_Bigrams":
+        codes, is_rare = word_codes.astype(np.int32)[tokens.ids], ((word_counts == 0) & (word_codes != END))[tokens.ids]
+        at = np.flatnonzero(is_rare)
+        occurrences = {
+            "word": tokens.vocabulary.take(tokens.ids[at]),
+            "code": codes[at],
+            "before": pa.array(codes[at - 1], mask=is_rare[at - 1]),
+            "after": codes[at + 1],
+            "next_word": tokens.vocabulary.take(pa.array(tokens.ids[at + 1], mask=~is_rare[at + 1])),
+        }
+        return cls(codes, ~(is_rare | np.roll(is_rare, 1)), is_rare, pa.record_batch(occurrences).to_struct_array())
+
+
 def fit_class_model(docs: DataFrame, classes: int = 64, held_words: int = 2**18, sweeps: int = 5) -> ClassModel:
     """Count all tokens and bigrams of ``docs``, and cluster them. Repeated rows count each time, and ids not at all.
 
-    Without training rows, the model gives every class the same probability.
+    Without training rows, the model gives every class the same probability. Ties never depend on the order of the
+    rows: words of equal count are taken in the order of their bytes, and go to the lowest of equally good classes.
 
     Args:
         held_words: at most this many words are sent to every task. The others are joined, with the same result.
@@ -99,32 +126,32 @@ def fit_class_model(docs: DataFrame, classes: int = 64, held_words: int = 2**18,
     summary = counts.groupBy("level", "ending").agg(F.count("*"), F.sum("n")).toArrow()
     levels, endings, words, tokens = (column.to_numpy() for column in summary.columns)
     words_from_level = np.cumsum(np.bincount(levels, words)[::-1])[::-1]
-    held_level = int(np.count_nonzero(words_from_level > held_words))
-    lexicon = _lexicon(counts.where(F.col("level") >= held_level).toArrow())
+    is_held = (F.col("level") >= int(np.count_nonzero(words_from_level > held_words))) | (F.col("ending") == END)
+    lexicon = _lexicon(counts.where(is_held).toArrow())
 
-    grouped = levels < _LEVEL_OF_OWN_UNIT
+    grouped, is_joined = levels < _LEVEL_OF_OWN_UNIT, ~is_held & (F.col("level") >= _LEVEL_OF_OWN_UNIT)
     units = _FIRST_WORD_UNIT + int(words[~grouped & (endings != END)].sum())
     held_units = max(_FIRST_WORD_UNIT, int(lexicon.units.max(initial=0)) + 1)
-    word_counts = counts.select("word", "n", F.lit(None).cast("int").alias("unit"))
-    shards = Shards.for_corpus(units, int(tokens.sum()))
-    if units > held_units:
-        unheld = F.col("level").between(_LEVEL_OF_OWN_UNIT, held_level - 1) & (F.col("ending") != END)
-        numbered = _with_units(counts.where(unheld), held_units)
-        word_counts = word_counts.where(~unheld).union(numbered)
-        contexts = _joined_contexts(texts, lexicon, numbered, shards)
-    else:
-        contexts = _held_contexts(texts, lexicon, shards)
-    unit_classes, class_bigrams = cluster_units(contexts, shards, classes, sweeps)
-
-    unit_words = np.bincount(endings[grouped], words[grouped], units) + (np.arange(units) >= _FIRST_WORD_UNIT)
+    joined_units = _with_units(counts.where(is_joined), held_units)
+    shards = Shards.for_corpus(units, int(tokens.sum()), held_units)
+    with working_tables(docs.sparkSession, "bigrams") as keep:
+        found = keep(_count_settled(texts, lexicon, shards))
+        packs = found.where("pack is not null").select("pack.*").union(_count_rare(found, joined_units, shards))
+        unit_classes, held_classes, class_bigrams = cluster_units(packs, shards, classes, sweeps)
+    joined = as_table(joined_units.join(unit_classes, "unit"), "word-classes")
+    word_counts = counts.where(~is_joined).select("word", "n").unionByName(joined, allowMissingColumns=True)
+
+    class_words = np.bincount(held_classes[endings[grouped]], words[grouped], classes)
+    for word_class, count in unit_classes.where(f"unit >= {_FIRST_WORD_UNIT}").groupBy("word_class").count().collect():
+        class_words[word_class] += count
     class_tokens = class_bigrams.sum(axis=0)
-    emission_totals = class_tokens + np.bincount(unit_classes, unit_words, classes) + 1
+    emission_totals = class_tokens + class_words + 1
     emission_totals[END] = class_tokens[END] + 1
     # Each row is smoothed towards the classes' overall shares, with the weight of one token per class.
     smoothed = class_bigrams + classes * (class_tokens + 1) / (class_tokens + 1).sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
     totals = int(tokens.sum()), int(words.sum())
-    return ClassModel(word_counts, *totals, lexicon, unit_classes, transitions, emission_totals)
+    return ClassModel(word_counts, *totals, lexicon, held_classes, transitions, emission_totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -134,16 +161,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10 probability of the
         text), ``perplexity`` per token, and for comparison ``base_score`` under an add-one unigram model.
     """
-    unit_classes, steps = model.unit_classes, np.log10(model.transitions / model.emission_totals)
-
-    def score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sequence, starts in _sequences(batches):
-            classes = unit_classes[sequence]
-            scores = np.add.reduceat(steps[np.roll(classes, 1), classes], starts)
-            yield rows.drop_columns(["units", "joined"]).append_column("class_score", pa.array(scores))
+    steps = np.log10(model.transitions / model.emission_totals)
+    settled = _score_settled(ids_and_texts(docs), model.lexicon, model.unit_classes, steps)
+    settled = as_table(settled.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rare = _score_rare(settled.select("row", F.inline("rare")), model.word_counts, steps)
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "count_score", "class_score"))
+    parts = settled.drop("rare").unionByName(rare, allowMissingColumns=True)
+    scored = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
 
-    schema = "doc_id long, n_tokens long, n_known long, count_score double, class_score double"
-    scored = _encode(ids_and_texts(docs), model.lexicon, model.word_counts).mapInArrow(score_classes, schema)
     count_score = F.col("count_score")
     score = count_score + F.col("class_score")
     return scored.select(
@@ -190,79 +215,86 @@ def _with_units(counts: DataFrame, first: int) -> DataFrame:
     return as_table(ranked.select("word", "n", (F.col("rank") + first).cast("int").alias("unit")), "word-units")
 
 
-def _encode(texts: DataFrame, lexicon: Lexicon, word_counts: DataFrame) -> DataFrame:
-    """Replace ``text`` by what the lexicon says of its tokens, and by what ``word_counts`` says of the others.
+def _with_own_codes(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Join occurrences with the ``vocabulary``, and put each word's ``own`` code, if it has one, in its ending's place.
 
-    Besides ``n_tokens``, ``n_known`` and ``count_score``, that is the ``units`` of `Lexicon.look_up`, and the place and
-    unit of each ``joined`` word that has its own. `_sequences` puts those two together.
+    A word that is not held has a small share of the training tokens. One that is very common only in the scored texts
+    is left to adaptive execution.
     """
+    owners = vocabulary.where("own is not null").select(F.col("word").alias("next_word"), "own")
+    followed = rare.where("next_word is not null").join(owners, "next_word", "left")
+    followed = followed.withColumn("after", F.coalesce("own", "after")).drop("own")
+    rare = rare.where("next_word is null").unionByName(followed).drop("next_word")
+    return rare.join(vocabulary, "word", "left").withColumn("code", F.coalesce("own", "code"))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_settled(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
+    """From one pass over the texts, rows that hold either a ``pack`` of settled bigrams or one ``rare`` occurrence."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = Sender(shards.contexts())
         for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
-            units, counts = lexicon.look_up(tokens.vocabulary)
-            rare, starts = (counts == 0)[tokens.ids], tokens.bounds[:-1]
-            rare_bounds = bounds_of(rare)[tokens.bounds]
-            places = (np.flatnonzero(rare) - np.repeat(starts, np.diff(rare_bounds))).astype(np.int32)
-            placed = pa.StructArray.from_arrays([places, tokens.vocabulary.take(tokens.ids[rare])], ["place", "word"])
-            yield pa.record_batch(
-                {
-                    **{name: chunk[name] for name in kept},
-                    "n_tokens": tokens.lengths(),
-                    "units": binary_array(units.astype("<i4")[tokens.ids], tokens.bounds),
-                    "count_score": np.add.reduceat(np.log10(counts + 1.0)[tokens.ids], starts),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, placed),
-                }
-            )
+            codes, settled, _, occurrences = _Bigrams.of(tokens, *lexicon.look_up(tokens.vocabulary))
+            yield either("rare", occurrences)
+            for packs in sender.add(shards.count_bigrams(np.roll(codes, 1)[settled], codes[settled])):
+                yield either("pack", packs.to_struct_array())
+        for packs in sender.finish():
+            yield either("pack", packs.to_struct_array())
 
-    kept = dict(texts.drop("text").dtypes)
-    schema = "".join(f"{name} {kind}, " for name, kind in kept.items())
-    schema += "n_tokens long, units binary, count_score double, rare array<struct<place int, word string>>"
-    partial = texts.mapInArrow(look_up, schema).withColumn("n_rare", F.size("rare"))
-    partial = as_table(partial.withColumn("row", F.monotonically_increasing_id()), "units")
-    found = partial.select("row", F.inline("rare")).join(word_counts, "word")
-    rest = found.groupBy("row").agg(
-        F.count("*").alias("n_found"),
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_score"),
-        F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("joined"),
-    )
-    return partial.join(rest, "row", "left").select(
-        *kept,
-        "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
-        (F.col("count_score") + F.zeroifnull("rare_score")).alias("count_score"),
-        "units",
-        "joined",
-    )
+    def either(name: str, values: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({field.name: pa.nulls(len(values), field.type) for field in columns} | {name: values})
 
+    schema = StructType.fromDDL(f"pack struct<{PACKED_SCHEMA}>, rare {_RARE}")
+    columns = to_arrow_schema(schema)
+    return texts.mapInArrow(count, schema)
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows of `_encode`, each with the units of all its tokens and the place where each row starts."""
-    for batch in batches:
-        runs = bounds_of(batch["n_tokens"].to_numpy())[:-1] // _RUN_TOKENS
-        for start, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(batch)]):
-            rows = batch.slice(start, end - start)
-            sequence = bytes_of(rows["units"])[0].view("<i4").copy()
-            starts = bounds_of(rows["n_tokens"].to_numpy())[:-1]
-            places, units = (field.to_numpy() for field in rows["joined"].flatten().flatten())
-            sequence[np.repeat(starts, rows["joined"].value_lengths().fill_null(0).to_numpy()) + places] = units
-            yield rows, sequence, starts
 
+def _count_rare(found: DataFrame, word_units: DataFrame, shards: Shards) -> DataFrame:
+    """Packs of the bigrams that `_count_settled` left to its rare occurrences."""
 
-def _joined_contexts(texts: DataFrame, lexicon: Lexicon, word_counts: DataFrame, shards: Shards) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sequence, _ in _sequences(batches):
-            yield shards.count_contexts(sequence)
+    def count(batch: pa.RecordBatch) -> Counts:
+        before, code, after = (column.fill_null(-1).to_numpy() for column in batch.columns)
+        return shards.count_bigrams(np.append(before[before >= 0], code), np.append(code[before >= 0], after))
 
-    return _encode(texts, lexicon, word_counts).select("n_tokens", "units", "joined").mapInArrow(count, PACKED_SCHEMA)
+    rare, vocabulary = found.where("rare is not null").select("rare.*"), word_units.withColumnRenamed("unit", "own")
+    units = _with_own_codes(rare, vocabulary).select("before", "code", "after")
+    return units.mapInArrow(lambda batches: Sender(shards.contexts()).send(map(count, batches)), PACKED_SCHEMA)
 
 
-def _held_contexts(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
-    """Like `_joined_contexts` without the join, for a lexicon that holds every word with a unit of its own."""
+def _score_settled(texts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray, steps: np.ndarray) -> DataFrame:
+    """For each text, the part of its sums that the lexicon settles, and its ``rare`` occurrences."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
-            yield shards.count_contexts(lexicon.look_up(tokens.vocabulary)[0][tokens.ids])
+            (units, counts), starts = lexicon.look_up(tokens.vocabulary), tokens.bounds[:-1]
+            classes, settled, is_rare, occurrences = _Bigrams.of(tokens, unit_classes[units], counts)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "n_tokens": tokens.lengths(),
+                    "n_known": np.add.reduceat((counts > 0)[tokens.ids], starts, dtype=np.int64),
+                    "count_score": np.add.reduceat(np.log10(counts + 1.0)[tokens.ids], starts),
+                    "class_score": np.add.reduceat(steps[np.roll(classes, 1), classes] * settled, starts),
+                    "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], occurrences),
+                }
+            )
 
-    return texts.mapInArrow(count, PACKED_SCHEMA)
+    sums = "n_tokens long, n_known long, count_score double, class_score double"
+    return texts.mapInArrow(score, f"doc_id long, {sums}, rare array<{_RARE}>")
+
+
+def _score_rare(rare: DataFrame, word_counts: DataFrame, steps: np.ndarray) -> DataFrame:
+    """What each rare occurrence adds to the sums of its ``row``."""
+    sources, targets = np.indices(steps.shape, np.int32).reshape(2, -1)
+    # One row for each two classes.
+    pairs = rare.sparkSession.createDataFrame(pa.table({"source": sources, "target": targets, "step": steps.ravel()}))
+    classed = _with_own_codes(rare, word_counts.select("word", "n", F.col("word_class").alias("own")))
+    entered = classed.join(F.broadcast(pairs.toDF("before", "code", "entering")), ["before", "code"], "left")
+    return entered.join(F.broadcast(pairs.toDF("code", "after", "leaving")), ["code", "after"], "left").select(
+        "row",
+        F.col("n").isNotNull().cast("long").alias("n_known"),
+        F.log10(F.col("n") + 1).alias("count_score"),
+        (F.zeroifnull("entering") + F.col("leaving")).alias("class_score"),
+    )

@@ -1,86 +1,104 @@
 """Exchange clustering for a class bigram model (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-The things clustered are numbered *units*. Their bigram counts stay in Spark, in shards. For each sweep, executors
-reduce them to a profile per unit: how often each class precedes and follows it. A profile and the classes' totals are
-all that an exchange needs, and every unit takes part in every sweep.
+The things clustered are numbered *units*. Their bigram counts and their classes stay in Spark, in shards. For each
+sweep, executors reduce the counts to a profile per unit: how often each class precedes and follows it. A profile and
+the classes' totals are all that an exchange needs, and every unit takes part in every sweep.
+
+Tasks are told only the classes of the first units, a bounded number, which are most of any unit's neighbours. Every
+other unit sends its class to its neighbours, so profiles are exact however large the vocabulary is.
 
 The leading units are so frequent that each move shifts the totals, so they move one after another. All others then
-move at once, on the executors. Of those, only the class leaves Spark: one byte per unit, for up to 256 classes.
+move at once, on the executors. Units of equal weight move in the order of their numbers, and among equally good
+classes a unit takes the lowest.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arrivalcast.llm.frames import as_table
+from arrivalcast.llm.frames import as_table, working_tables
+from arrivalcast.llm.sparse import PACKED_SCHEMA, Counts, Grid, Sender, shard_sums, unpacked_rows
 
 # The unit that ends a text and precedes the next. It has the class of the same number to itself.
 END = 0
-PACKED_SCHEMA = "shard int, packed binary"
 
 _LEADING_UNITS = 9216
 _SHARD_TOKENS = 2**20
-_MERGE_ENTRIES = 2**21
 _UNITS_AT_ONCE = 1024
 
 
 class Shards(NamedTuple):
-    """How the contexts of ``units`` units are dealt out: unit ``u`` is row ``u // size`` of shard ``u % size``.
-
-    A row has a cell for each unit that may come before it, then for each that may follow. Only filled cells are kept.
-    """
+    """How ``units`` units are dealt to ``size`` shards. Tasks are told the classes of the first ``told`` of them."""
 
     units: int
     size: int
+    leading: int
+    told: int
 
     @classmethod
-    def for_corpus(cls, units: int, tokens: int) -> "Shards":
-        return cls(units, min(units, 1 + tokens // _SHARD_TOKENS))
-
-    def members(self, shard: int) -> np.ndarray:
-        return np.arange(shard, self.units, self.size)
-
-    def count_contexts(self, sequence: np.ndarray) -> pa.RecordBatch:
-        """Rows of `PACKED_SCHEMA` for the units of some whole texts, each of which closes with `END`."""
-        width = 2 * self.units
-        shard_cells = (self.units // self.size + 1) * width
-        sequence = sequence.astype(np.int64)
-        starts = sequence % self.size * shard_cells + sequence // self.size * width
-        cells = np.concatenate([starts + np.roll(sequence, 1), starts + self.units + np.roll(sequence, -1)])
-        cells, counts = np.unique(cells, return_counts=True)
-        bounds = np.searchsorted(cells, np.arange(self.size + 1) * shard_cells)
-        filled = np.flatnonzero(np.diff(bounds))
-        parts = (slice(bounds[shard], bounds[shard + 1]) for shard in filled)
-        packed = [_pack(cells[part] % shard_cells, counts[part]) for part in parts]
-        return pa.record_batch({"shard": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())})
-
-
-def cluster_units(counted: DataFrame, shards: Shards, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of all class bigrams, from the rows of `Shards.count_contexts`.
+    def for_corpus(cls, units: int, tokens: int, held_units: int) -> "Shards":
+        leading = min(units, _LEADING_UNITS)
+        return cls(units, min(units, 1 + tokens // _SHARD_TOKENS), leading, max(leading, held_units))
+
+    def contexts(self) -> Grid:
+        """A row per unit, with a column for each unit that may come before it, then for each that may follow."""
+        return Grid(self.units, 2 * self.units, self.size)
+
+    def profiles(self, classes: int) -> Grid:
+        """Likewise with classes for columns. One more column holds the unit's own class."""
+        return Grid(self.units, 2 * classes + 1, self.size)
+
+    def count_bigrams(self, firsts: np.ndarray, seconds: np.ndarray) -> Counts:
+        """The cells of `contexts` that these bigrams fill."""
+        sides = []
+        for units, neighbours, offset in ((seconds, firsts, 0), (firsts, seconds, self.units)):
+            # A told unit hears from its untold neighbours, so it needn't list them.
+            listed = (units >= self.told) | (neighbours < self.told)
+            sides.append(self.contexts().cells(units[listed], neighbours[listed]) + offset)
+        return Counts(*np.unique(np.concatenate(sides), return_counts=True))
+
+
+class Clustering(NamedTuple):
+    """The outcome of `cluster_units`.
+
+    Attributes:
+        unit_classes: ``unit`` and ``word_class`` for every unit.
+        told_classes: the same for the told units, as an array.
+        class_bigrams: how often each class (column) follows each class (row).
+    """
+
+    unit_classes: DataFrame
+    told_classes: np.ndarray
+    class_bigrams: np.ndarray
+
+
+class _Sweep(NamedTuple):
+    """An assignment of classes, by shard and for the told units, with the profiles and class totals that it gives."""
+
+    assigned: DataFrame
+    told: np.ndarray
+    profiles: DataFrame
+    totals: np.ndarray
+
+
+def cluster_units(packs: DataFrame, shards: Shards, classes: int, sweeps: int) -> Clustering:
+    """Cluster the units whose `Shards.count_bigrams` were sent as ``packs``.
 
     Sweeps go on while they raise the likelihood of the corpus, at most ``sweeps`` times.
     """
-    by_shard = counted.repartition("shard").sortWithinPartitions("shard")
-    contexts = as_table(by_shard.mapInArrow(_merge_shards, PACKED_SCHEMA), "contexts")
-
-    assigned = (1 + np.arange(shards.units) % (classes - 1)).astype(np.min_scalar_type(classes - 1))
-    assigned[END] = END
-    leading, totals = _tally(contexts, shards, assigned, classes)
-    for _ in range(sweeps):
-        moved = assigned.copy()
-        moved[: len(leading)], shifted = exchange(leading, assigned[: len(leading)], totals)
-        if shards.units > len(leading):
-            moved[len(leading) :] = _exchange_from(len(leading), contexts, shards, assigned, shifted)
-        leading, new_totals = _tally(contexts, shards, moved, classes)
-        if likelihood(new_totals[:, classes:]) <= likelihood(totals[:, classes:]):
-            break
-        assigned, totals = moved, new_totals
-    return assigned, totals[:, classes:]
+    with working_tables(packs.sparkSession, "clustering") as keep:
+        contexts = keep(_contexts(packs, shards))
+        best = _measured(_dealt_in_turn(packs.sparkSession, shards, classes), contexts, shards, classes, keep)
+        for _ in range(sweeps):
+            tried = _measured(keep(_exchanged(best, shards)), contexts, shards, classes, keep)
+            if likelihood(tried.totals[:, classes:]) <= likelihood(best.totals[:, classes:]):
+                break
+            best = tried
+        return Clustering(as_table(_by_unit(best.assigned, shards), "classes"), best.told, best.totals[:, classes:])
 
 
 def exchange(profiles: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,109 +144,128 @@ def likelihood(class_bigrams: np.ndarray) -> float:
     return float(_n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(axis=1)).sum())
 
 
-def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
-    """Rising cells and their counts. The gaps and counts are small, so they compress well byte place by byte place."""
-    planes = np.concatenate([np.diff(cells, prepend=0), counts]).astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return len(cells).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _dealt_in_turn(spark: SparkSession, shards: Shards, classes: int) -> DataFrame:
+    """The ``classes`` that each shard's units start with."""
+    units = F.sequence("id", F.lit(shards.units - 1), F.lit(shards.size))
+    dealt = F.transform(units, lambda unit: F.when(unit == END, END).otherwise(1 + unit % (classes - 1)))
+    return spark.range(shards.size).select(F.col("id").cast("int").alias("shard"), dealt.alias("classes"))
+
 
+def _contexts(packs: DataFrame, shards: Shards) -> DataFrame:
+    """For each shard that has any: its counts ``beside_told`` units, and all its counts ``of_untold`` units."""
+    grid = shards.contexts()
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], 16 * size, "zstd"), np.uint8).reshape(8, -1)
-    values = np.zeros(2 * size, "<i8")
-    for place in np.flatnonzero(planes.max(axis=1)):
-        values.view(np.uint8)[place::8] = planes[place]
-    return np.cumsum(values[:size]), values[size:]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, counts in shard_sums(batches):
+            members, columns = grid.places(shard, counts.cells)
+            yield _shard_row(
+                shard,
+                beside_told=counts.part(columns % shards.units < shards.told).packed(),
+                of_untold=counts.part(grid.members(shard)[members] >= shards.told).packed(),
+            )
 
+    return grid.gather(packs).mapInArrow(split, "shard int, beside_told binary, of_untold binary")
 
-def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-    for batch in batches:
-        for shard, packed in zip(batch["shard"], batch["packed"]):
-            yield shard.as_py(), packed.as_py()
 
+def _measured(
+    assigned: DataFrame, contexts: DataFrame, shards: Shards, classes: int, keep: Callable[[DataFrame], DataFrame]
+) -> _Sweep:
+    told = _by_unit(assigned, shards).where(F.col("unit") < shards.told).toArrow().sort_by("unit")
+    told_classes = told["word_class"].to_numpy().astype(np.min_scalar_type(classes))
+    heard = _heard(contexts, told_classes, shards, classes).union(_sent(contexts, assigned, shards, classes))
+    profiles = keep(_summed_profiles(heard, shards, classes))
+    totals = profiles.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).toArrow()
+    return _Sweep(assigned, told_classes, profiles, totals.sort_by("pos")["n"].to_numpy().reshape(classes, -1))
 
-def _packed_row(shard: int, packed: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "packed": pa.array([packed], pa.binary())})
 
+def _heard(contexts: DataFrame, told: np.ndarray, shards: Shards, classes: int) -> DataFrame:
+    """What the told units add to the profiles of their neighbours. Each shard works that out for its own units."""
+    grid = shards.profiles(classes)
 
-def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shard. Counts are added up as they come, so a very common unit takes no more than its cells."""
-    for shard, rows in groupby(_packed_rows(batches), itemgetter(0)):
-        parts, waiting = [], 0
-        for _, packed in rows:
-            parts.append(_unpack(packed))
-            waiting += len(parts[-1][0])
-            if waiting > max(_MERGE_ENTRIES, len(parts[0][0])):
-                parts, waiting = [_added(parts)], 0
-        yield _packed_row(shard, _pack(*_added(parts)))
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+        for shard, counts in unpacked_rows(batches):
+            members, columns = shards.contexts().places(shard, counts.cells)
+            follows = columns >= shards.units
+            slots = told[columns - follows * shards.units] + follows * classes
+            sums = np.bincount(members * grid.columns + slots, counts.values)
+            filled = np.flatnonzero(sums)
+            yield Counts(filled + shard * grid.shard_cells, sums[filled].astype(np.int64))
 
+    rows = contexts.select("shard", "beside_told")
+    return rows.mapInArrow(lambda batches: Sender(grid).send(reduced(batches)), PACKED_SCHEMA)
 
-def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    cells, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(cells, kind="stable")
-    cells, counts = cells[order], counts[order]
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    return cells[starts], np.add.reduceat(counts, starts)
 
+def _sent(contexts: DataFrame, assigned: DataFrame, shards: Shards, classes: int) -> DataFrame:
+    """What the other units add to the profiles of their neighbours, and every unit's own class."""
+    grid = shards.profiles(classes)
 
-def _profiles(
-    batches: Iterator[pa.RecordBatch], shards: Shards, assigned: np.ndarray, classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard with its units, and for each of those the counts of the classes before it, then of those after it."""
-    slots, width = np.concatenate([assigned, assigned.astype(np.int32) + classes]), 2 * classes
-    for shard, packed in _packed_rows(batches):
-        units, (cells, counts) = shards.members(shard), _unpack(packed)
-        rows = cells // len(slots)
-        sums = np.bincount(rows * width + slots[cells - rows * len(slots)], counts, len(units) * width)
-        yield shard, units, sums.reshape(-1, width)
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+        for shard, counts, own_classes in unpacked_rows(batches):
+            members, columns = shards.contexts().places(shard, counts.cells)
+            # A unit follows the neighbours that come before it.
+            slots = own_classes[members] + (columns < shards.units) * classes
+            own = grid.cells(grid.members(shard), 2 * classes), own_classes
+            yield Counts.added([(grid.cells(columns % shards.units, slots), counts.values), own])
 
+    nothing = F.lit(Counts(*np.empty((2, 0), np.int64)).packed())
+    rows = assigned.join(contexts, "shard", "left").select("shard", F.coalesce("of_untold", nothing), "classes")
+    return rows.mapInArrow(lambda batches: Sender(grid).send(messages(batches)), PACKED_SCHEMA)
 
-def _tally(contexts: DataFrame, shards: Shards, assigned: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The profiles of the leading units, and for each class the sum of the profiles of all its units."""
-    leading, width = min(_LEADING_UNITS, shards.units), 2 * classes
 
-    def numbered(rows: np.ndarray, profiles: np.ndarray) -> pa.RecordBatch:
-        sums = pa.FixedSizeListArray.from_arrays(profiles.ravel(), width)
-        return pa.record_batch({"row": rows, "profile": sums.cast(pa.list_(pa.float64()))})
+def _summed_profiles(packs: DataFrame, shards: Shards, classes: int) -> DataFrame:
+    """For each shard: the profiles of its ``leading`` units and of the ``others``, and their ``totals`` by class."""
+    grid = shards.profiles(classes)
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((classes, width))
-        for shard, units, profiles in _profiles(batches, shards, assigned, classes):
-            totals += _class_totals(profiles, assigned[units], classes)
-            if shard < leading:
-                yield numbered(units[units < leading], profiles[units < leading])
-        if totals.any():
-            yield numbered(leading + np.arange(classes), totals)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, counts in shard_sums(batches):
+            leads = grid.members(shard)[grid.places(shard, counts.cells)[0]] < shards.leading
+            totals = _class_totals(*_dense(grid, shard, counts), classes)
+            leading, others = counts.part(leads).packed(), counts.part(~leads).packed()
+            yield _shard_row(shard, leading=leading, others=others, totals=totals.ravel())
 
-    reduced = contexts.mapInArrow(reduce, "row long, profile array<double>").toArrow()
-    profiles = reduced["profile"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    sums = _class_totals(profiles, reduced["row"].to_numpy(), leading + classes)
-    return sums[:leading], sums[leading:]
+    return grid.gather(packs).mapInArrow(summed, "shard int, leading binary, others binary, totals array<double>")
 
 
-def _exchange_from(
-    first: int, contexts: DataFrame, shards: Shards, assigned: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """The `best_classes` of all units from number ``first`` on, found where their contexts lie."""
+def _exchanged(sweep: _Sweep, shards: Shards) -> DataFrame:
+    """The ``classes`` of each shard's units after every unit has had its turn."""
+    grid = shards.profiles(len(sweep.totals))
+    profiles = np.zeros((shards.leading, sweep.totals.shape[1]))
+    collected = sweep.profiles.where(F.col("shard") < shards.leading).select("shard", "leading").toArrow()
+    for shard, counts in unpacked_rows(collected.to_batches()):
+        own = profiles[shard :: shards.size]
+        own[:] = _dense(grid, shard, counts)[0][: len(own)]
+    leading, totals = exchange(profiles, sweep.told[: shards.leading], sweep.totals)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, units, profiles in _profiles(batches, shards, assigned, len(totals)):
-            chosen = assigned[units]
-            for start in range(np.searchsorted(units, first), len(units), _UNITS_AT_ONCE):
+        for shard, counts in unpacked_rows(batches):
+            (others, chosen), moved = _dense(grid, shard, counts), leading[shard :: shards.size]
+            chosen[: len(moved)] = moved
+            for start in range(len(moved), len(chosen), _UNITS_AT_ONCE):
                 part = slice(start, start + _UNITS_AT_ONCE)
-                chosen[part] = best_classes(profiles[part], chosen[part], totals)
-            yield _packed_row(shard, chosen.tobytes())
+                chosen[part] = best_classes(others[part], chosen[part], totals)
+            yield _shard_row(shard, classes=chosen)
+
+    return sweep.profiles.select("shard", "others").mapInArrow(move, "shard int, classes array<long>")
+
+
+def _dense(grid: Grid, shard: int, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles and the classes of a shard's units."""
+    matrix = np.zeros((len(grid.members(shard)), grid.columns))
+    matrix.put(counts.cells - shard * grid.shard_cells, counts.values)
+    return matrix[:, :-1], matrix[:, -1].astype(np.int64)
+
+
+def _by_unit(assigned: DataFrame, shards: Shards) -> DataFrame:
+    each = assigned.select("shard", F.posexplode("classes").alias("member", "word_class"))
+    return each.select((F.col("member") * shards.size + F.col("shard")).alias("unit"), F.col("word_class").cast("int"))
+
 
-    moved = assigned.copy()
-    for shard, chosen in _packed_rows(contexts.mapInArrow(move, PACKED_SCHEMA).toArrow().to_batches()):
-        moved[shards.members(shard)] = np.frombuffer(chosen, moved.dtype)
-    return moved[first:]
+def _shard_row(shard: int, **values: bytes | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), **{name: [one] for name, one in values.items()}})
 
 
 def _class_totals(profiles: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    totals = np.zeros((classes, profiles.shape[1]))
-    np.add.at(totals, assigned, profiles)
-    return totals
+    return np.stack([profiles[assigned == each].sum(axis=0) for each in range(classes)])
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:

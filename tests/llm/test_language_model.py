@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arrivalcast.llm import queries, word_classes
+from arrivalcast.llm import queries, sparse, word_classes
 from arrivalcast.llm.language_model import ClassModel, fit_class_model, score_texts
-from tests.llm.corpus import ODD_ROWS, documents, words
+from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, rows_of
 
 PARTS_OF_SPEECH = (["the", "a", "each"], ["cat", "dog", "hen", "owl"], ["sees", "hears", "likes"])
@@ -29,6 +29,12 @@ def units_of(model: ClassModel, vocabulary: list[str]) -> list[int]:
     return [joined.get(word, unit) for word, unit in zip(vocabulary, model.lexicon.look_up(pa.array(vocabulary))[0])]
 
 
+def classes_of(model: ClassModel, vocabulary: list[str]) -> list[int]:
+    joined = dict(rows_of(model.word_counts.where("unit is not null").select("word", "word_class")))
+    held = model.unit_classes[model.lexicon.look_up(pa.array(vocabulary))[0]].tolist()
+    return [joined.get(word, word_class) for word, word_class in zip(vocabulary, held)]
+
+
 @pytest.mark.parametrize("held_words", [0, 8, 10_000])
 def test_scores_equal_a_count_by_hand_wherever_the_word_counts_are_kept(spark, held_words):
     training = [*((n, sentences(n)) for n in range(20)), *ODD_ROWS]
@@ -36,7 +42,7 @@ def test_scores_equal_a_count_by_hand_wherever_the_word_counts_are_kept(spark, h
     model = fit_class_model(documents(spark, training), classes=6, held_words=held_words, sweeps=2)
 
     vocabulary = sorted({token for _, text in scored for token in tokens(text)})
-    class_of = dict(zip(vocabulary, model.unit_classes[units_of(model, vocabulary)]))
+    class_of = dict(zip(vocabulary, classes_of(model, vocabulary)))
     stream = [token for _, text in training for token in tokens(text)]
     counts, class_counts = Counter(stream), Counter(class_of[token] for token in stream)
     members = Counter(class_of[token] for token in counts)
@@ -76,15 +82,39 @@ def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_contexts(spark,
     model = fit_class_model(docs, classes=8)
     assert len(set(units_of(model, [*nouns, *verbs]))) == 12_000
     assert len(set(units_of(model, ["scarceing", "unseening"]))) == 1
-    assert not set(model.unit_classes[units_of(model, nouns)]) & set(model.unit_classes[units_of(model, verbs)])
+    assert not set(classes_of(model, nouns)) & set(classes_of(model, verbs))
 
     monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 50_000)
     joined = fit_class_model(docs, classes=8, held_words=100)
     assert units_of(joined, [*nouns, *verbs]) == units_of(model, [*nouns, *verbs])
-    assert np.array_equal(joined.unit_classes, model.unit_classes)
+    assert np.array_equal(joined.unit_classes, model.unit_classes[: word_classes._LEADING_UNITS])
+    assert classes_of(joined, [*nouns, *verbs]) == classes_of(model, [*nouns, *verbs])
     assert np.array_equal(joined.transitions, model.transitions)
 
 
+def test_classes_that_are_sent_to_neighbours_in_hops_give_the_model_of_classes_told_to_all(spark, monkeypatch):
+    rows = [(n, f"{sentences(n)} {prose(n, 300, vocabulary=900)} {prose(-n, 50, vocabulary=30)}") for n in range(40)]
+    vocabulary = sorted({token for _, text in rows for token in tokens(text)})
+    monkeypatch.setattr(word_classes, "_LEADING_UNITS", 1030)
+    told = fit_class_model(documents(spark, rows), classes=5, sweeps=2)
+
+    monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 2000)
+    monkeypatch.setattr(sparse, "FAN_OUT", 3)
+    monkeypatch.setattr(sparse, "_MERGE_CELLS", 500)
+    sent = fit_class_model(documents(spark, rows[::-1]), classes=5, held_words=20, sweeps=2)
+    assert len(sent.unit_classes) <= 1045 < 1800 < len(told.unit_classes)
+    assert classes_of(sent, vocabulary) == classes_of(told, vocabulary)
+    assert_same_rows(score_texts(documents(spark, rows), sent), rows_of(score_texts(documents(spark, rows), told)))
+
+
+def test_a_unit_takes_the_lowest_of_equally_good_classes():
+    # Without the unit, classes 2 and 3 are equal, and suit it better than class 1 does.
+    profile, other = np.array([4.0, 0, 0, 4]), np.array([0.0, 8, 8, 0])
+    totals = np.array([other, other + profile, 2 * profile, 2 * profile])
+    assert word_classes.exchange(np.array([other, profile]), np.array([0, 1]), totals)[0].tolist() == [0, 2]
+    assert word_classes.best_classes(profile[None], np.array([1]), totals).tolist() == [2]
+
+
 def test_units_that_move_at_once_go_where_each_would_go_alone():
     draw = np.random.default_rng(0)
     profiles, assigned = draw.poisson(draw.gamma(0.5, 8, (200, 12))).astype(float), draw.integers(1, 6, 200)
