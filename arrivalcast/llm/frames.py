@@ -7,10 +7,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrivalcast.operators.partitioning import shuffle_width
 from arrivalcast.storage.files import FileSystem
 from arrivalcast.storage.scratch import scratch_folder, session_settings, write_table
 
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     # Nothing needs the shuffles behind a written table. A job then takes the local disk of its largest step only.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Several copies of each batch of text exist outside the heap on its way to Python.
@@ -59,6 +60,25 @@ def pick_rows(rows: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame
     return distinct.join(wanted.toDF(key), key).drop(key)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, counts: str, salt: Column, how: str) -> DataFrame:
+    """Join ``rows`` with the one row of the table ``lookup`` that has their ``key``, which is of fixed width.
+
+    A key with more than a task's share of the rows is spread over as many tasks as it has shares. Such keys are fewer
+    than the tasks, and only they are broadcast.
+
+    Args:
+        counts: the column of ``lookup`` that counts the rows of each key. It is not passed on.
+        salt: a number that differs between rows of one key, and is the same whenever a row is read again.
+    """
+    total = lookup.agg(F.zeroifnull(F.sum(counts))).first()[0]
+    shares, part = unused_name(rows, "shares"), unused_name(rows, "part")
+    shared = lookup.withColumn(shares, F.ceil(F.col(counts) / (1 + total // shuffle_width(rows.sparkSession))))
+    hot = F.broadcast(shared.where(F.col(shares) > 1).select(key, shares))
+    dealt = rows.join(hot, key, "left").withColumn(part, F.zeroifnull(F.pmod(salt, shares))).drop(shares)
+    copies = shared.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(shares) - 1))).drop(shares, counts)
+    return dealt.join(copies, [key, part], how).drop(part)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -83,5 +103,5 @@ def with_prefix_sum(
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+    with session_settings(rows.sparkSession, STEP_SETTINGS):
         return write_table(rows, path)
