@@ -1,9 +1,11 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id, quality) and
-``embeddings.parquet`` (vec_id, embedding). Bulky outputs, such as token ids and texts, are reported as digests.
+``embeddings.parquet`` (vec_id, embedding, label). Bulky outputs, such as token ids and texts, are reported as digests.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,20 @@ from arrivalcast.llm import (
     jaccard,
     language_model,
     licenses,
+    lines,
     mixing,
     neighbours,
     packing,
+    quantizer,
     rules,
     secret_scan,
     substrings,
+    whitening,
 )
 from arrivalcast.llm.boosting import Forest
-from arrivalcast.llm.frames import as_table
-from arrivalcast.llm.text import words_of
+from arrivalcast.llm.frames import as_table, join_salted
+from arrivalcast.llm.text import whole_text, words_of
+from arrivalcast.llm.vectors import finite_vector
 from arrivalcast.operators.partitioning import with_columns_once
 
 # Sources weigh 3, 1 and 2 in turn. They share one and a half times the corpus, and none is taken more than twice.
@@ -128,6 +134,53 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir)).withColumn("licenses", F.concat_ws(",", "licenses"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first 32 whitened coordinates, one per row, with the share of the variance that each explains.
+
+    Vectors are first rounded down to 64ths and moved a million such steps from the origin, where only centred
+    arithmetic keeps its digits. ``n`` counts them, and ``deviation`` is ``n`` squared times a vector's squared distance
+    from their mean: an exact integer, or null if that takes more than 64 bits.
+    """
+    steps = F.transform(finite_vector(), lambda value: F.floor(64 * value).cast("double") + 1_000_000)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", steps.alias("embedding"))
+    rows, model, identity_error = whitening.whiten(vectors, components=32)
+
+    n, sums = F.lit(model.moments.weight).cast("long"), F.lit(model.moments.sums).try_cast("array<long>")
+    integers = F.col("embedding").try_cast("array<long>")
+    gaps = F.zip_with(integers, sums, lambda value, total: F.try_subtract(F.try_multiply(n, value), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once long lines that three documents share stay only in the last of them."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes and its error, the total error of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = quantizer.fit_quantizer(vectors)
+    # Inside a struct, a null label equals another.
+    encoded = quantizer.encode_vectors(vectors, model).withColumn("kind", F.struct("label"))
+    encoded = as_table(encoded.select("vec_id", "code", "error", "kind"), "codes").where("code is not null")
+    kinds = encoded.groupBy("kind").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("rows"))
+    digest = sha256(",".join(map(str, model.codebooks.ravel())).encode()).hexdigest()
+    return join_salted(encoded, as_table(kinds, "labels"), "kind", "rows", F.xxhash64("vec_id"), "inner").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds depend on the id alone, so every table agrees on them. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

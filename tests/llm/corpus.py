@@ -47,6 +47,9 @@ ODD_ROWS = [
     (2**62, prose(910, 30_000)),
 ]
 
+VECTOR_SCHEMA = "vec_id long, embedding array<double>"
+UNUSABLE_VECTORS = [None, [], [9.0, None, 9.0], [9.0, float("nan"), 9.0], [9.0, -float("inf"), 9.0]]
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in a few partitions, with extra columns whose names invite clashes."""

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, rows_of
         (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
         (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
         (queries.quality_rules, queries_sql.QUALITY_RULES),
+        (queries.line_dedup, queries_sql.LINE_DEDUP),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
