@@ -1,41 +1,70 @@
-"""The wordings that the licence scan looks for, as pairs of an SPDX identifier and a text."""
+"""The wordings that the licence scan looks for, as pairs of an SPDX identifier and a text.
+
+Square brackets enclose the words that tell a licence from its siblings. A passage must have those exactly.
+"""
+
+from itertools import product
 
 # The ways in which a one-line notice leads up to the name of a licence.
 _LEAD_INS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
 
+# The licences that are cited by name and version, with the date in the title of each one's full text.
+_VERSIONED = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "Apache-2.0": ("Apache License", "2.0", "January 2004"),
+    "GFDL-1.1": ("GNU Free Documentation License", "1.1", "March 2000"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "MPL-1.1": ("Mozilla Public License", "1.1", ""),
+    "MPL-2.0": ("Mozilla Public License", "2.0", ""),
+}
+
 # The names under which notices cite each licence.
-_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 license"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "LicenseRef-GPL-Unversioned": ("the GNU General Public License",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+_NAMES = (
+    *((license_id, f"the [{name}], [version {version}]") for license_id, (name, version, _) in _VERSIONED.items()),
+    ("Apache-2.0", "the [Apache 2.0] license"),
+    ("BSD-2-Clause", "the [BSD 2-Clause] License"),
+    ("BSD-3-Clause", "the [BSD 3-Clause] License"),
+    ("ISC", "the [ISC License]"),
+    ("LicenseRef-AGPL-Unversioned", "the [GNU Affero General Public License]"),
+    ("LicenseRef-GFDL-Unversioned", "the [GNU Free Documentation License]"),
+    ("LicenseRef-GPL-Unversioned", "the [GNU General Public License]"),
+    ("LicenseRef-LGPL-Unversioned", "the [GNU Lesser General Public License]"),
+    ("MIT", "the [MIT License]"),
+)
+
+# The Creative Commons licences: their kinds, their versions, and the ways in which each condition is spelled out.
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_CC_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs"),
+    "SA": ("ShareAlike", "Share Alike"),
 }
+_CC_NAMES = [
+    (f"CC-{kind}-{version}", f"[Creative Commons {'-'.join(conditions)} {version}]")
+    for kind, version in product(_CC_KINDS, _CC_VERSIONS)
+    for conditions in product(*map(_CC_CONDITIONS.get, kind.split("-")))
+]
+
+# Identifiers that mean a licence wherever they stand, and those that do only in an SPDX tag.
+_PLAIN_IDS = sorted({*_VERSIONED, *dict(_CC_NAMES), "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"} - {"Apache-2.0"})
+_TAGGED_IDS = ("0BSD", "Apache-2.0", "Artistic-2.0", "BSL-1.0", "EPL-1.0", "EPL-2.0", "ISC", "MIT", "Unlicense", "Zlib")
+
+_SOFTWARE_HEADER = """
+    This program is free software: you can redistribute it and/or modify it under the terms of the [{}] as published by
+    the Free Software Foundation, either [version {}] of the License, or (at your option) any later version."""
 
-_GPL_HEADER = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-    License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
-    later version."""
+_DOCUMENT_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the [{}], [Version {}] or
+    any later version published by the Free Software Foundation."""
 
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -61,15 +90,15 @@ _BSD_DISCLAIMER = """
 # The full texts of the short licences, and the standard headers of the long ones.
 STANDARD_TEXTS = {
     "Apache-2.0": """
-        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
-        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Licensed under the [Apache License], [Version 2.0] (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is
         distributed on an "as is" basis, without warranties or conditions of any kind, either express or implied. See
         the License for the specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-2.0": _GPL_HEADER.format(2),
-    "GPL-3.0": _GPL_HEADER.format(3),
+    **{name: _DOCUMENT_HEADER.format(*parts) for name, parts in _VERSIONED.items() if "GFDL" in name},
+    **{name: _SOFTWARE_HEADER.format(*parts) for name, parts in _VERSIONED.items() if "GPL" in name},
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -87,12 +116,16 @@ STANDARD_TEXTS = {
         contract, tort or otherwise, arising from, out of or in connection with the Software or the use or other
         dealings in the Software.""",
     "MPL-2.0": """
-        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
-        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 TEMPLATES = (
-    *((license_id, f"{lead} {name}") for license_id, names in _NAMES.items() for name in names for lead in _LEAD_INS),
+    *((license_id, f"{lead} {name}") for license_id, name in _NAMES for lead in _LEAD_INS),
+    *_CC_NAMES,
+    *((license_id, f"[{license_id}]") for license_id in _PLAIN_IDS),
+    *((license_id, f"[SPDX-License-Identifier: {license_id}]") for license_id in _TAGGED_IDS),
+    *((license_id, "[{} Version {}, {}]".format(*title)) for license_id, title in _VERSIONED.items()),
     *STANDARD_TEXTS.items(),
 )

@@ -9,11 +9,15 @@ end and punctuation mark, before the opening words of any template, and after th
 A passage can only reach a threshold ``t`` if it shares ``t / (2 - t)`` of the template's bigrams and has at most
 ``(2 - t) / t`` times as many. The first bound rules out almost every template for a whole text at once, and the two
 together leave few passages to compare.
+
+Sibling licences differ by a word or two, which hardly moves the coefficient. A template can therefore mark its name
+and version as required, and only passages that have all bigrams of those are compared with it.
 """
 
 import json
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -26,7 +30,7 @@ from arrivalcast.operators.partitioning import with_columns_once
 
 _WORD = r"[\p{L}\p{N}]+"
 _BREAKS = "\n.,:;!?()"
-_TEMPLATE = "struct<license string, bigrams array<string>, least int, most int>"
+_TEMPLATE = "struct<license string, bigrams array<string>, required array<string>, least int, most int>"
 _ROUNDING = 1e-9
 
 
@@ -41,17 +45,16 @@ def scan_licenses(
     passed on. A text without a match, such as an empty one, has a null ``license``.
 
     Args:
-        templates: pairs of a licence's identifier and one of its wordings, of two words or more.
+        templates: pairs of a licence's identifier and one of its wordings, of two words or more. Words that
+            are required stand in square brackets.
 
     Returns:
         ``doc_id``, the ``license`` with the most evidence, its ``dice`` and normalised ``passage``, and all the
         ``licenses`` found, sorted.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not templates or not 0 < threshold <= 1:
+        raise ValueError("there must be a template, and threshold must be above 0 and at most 1")
     prepared = [_prepared(license_id, text, threshold) for license_id, text in templates]
-    if not prepared or not all(template["bigrams"] for template in prepared):
-        raise ValueError("there must be a template, and each needs two words or more")
 
     normalised = F.replace(F.lower(whole_text()), F.lit("licence"), F.lit("license"))
     rows = with_columns_once(docs.select(doc_id().alias("doc_id"), "text"), {"normal": normalised})
@@ -73,12 +76,26 @@ def scan_licenses(
 
 
 def _prepared(license_id: str, text: str, threshold: float) -> dict:
-    words = regex.findall(_WORD, text.lower().replace("licence", "license"))
-    bigrams = sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
-    ratio = threshold / (2 - threshold)
-    least, most = math.ceil(len(bigrams) * ratio - _ROUNDING), math.floor((len(words) - 1) / ratio + _ROUNDING)
-    ends = {"opening": " ".join(words[:2]), "closing": " ".join(words[-2:])}
-    return {"license": license_id, "bigrams": bigrams, "least": least, "most": most, **ends}
+    bigrams, ratio = _bigrams(text), threshold / (2 - threshold)
+    if not bigrams:
+        raise ValueError("each template needs two words or more")
+    return {
+        "license": license_id,
+        "bigrams": sorted(set(bigrams)),
+        "required": [bigram for marked in regex.findall(r"\[[^\]]*\]", text) for bigram in _bigrams(marked)],
+        "least": math.ceil(len(set(bigrams)) * ratio - _ROUNDING),
+        "most": math.floor(len(bigrams) / ratio + _ROUNDING),
+        "opening": bigrams[0],
+        "closing": bigrams[-1],
+    }
+
+
+def _bigrams(text: str) -> list[str]:
+    return list(map(" ".join, pairwise(regex.findall(_WORD, text.lower().replace("licence", "license")))))
+
+
+def _has_required(template: Column, bigrams: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 
 
 def _known_bigrams(prepared: list[dict]) -> Column:
@@ -96,8 +113,8 @@ def _candidates(prepared: list[dict]) -> Column:
     templates = F.from_json(F.lit(json.dumps(prepared)), f"array<{_TEMPLATE}>")
 
     def within_reach(held: Column) -> Column:
-        small_enough = F.filter(templates, lambda template: template["least"] <= F.size(held))
-        reached = F.filter(small_enough, lambda one: F.size(F.array_intersect(one["bigrams"], held)) >= one["least"])
+        possible = F.filter(templates, lambda one: (one["least"] <= F.size(held)) & _has_required(one, held))
+        reached = F.filter(possible, lambda one: F.size(F.array_intersect(one["bigrams"], held)) >= one["least"])
         return F.when(F.size(held) >= min(template["least"] for template in prepared), reached)
 
     return let(F.array_distinct(F.array_compact("known")), within_reach)
@@ -127,7 +144,8 @@ def _best_passage(template: Column, breaks: Column) -> Column:
         def measured(own: Column) -> Column:
             sizes = F.size(own) + F.size(template["bigrams"])
             dice = 2 * F.size(F.array_intersect(own, template["bigrams"])) / sizes
-            return F.struct((-dice).alias("order"), start.alias("start"), end.alias("end"), sizes.alias("sizes"))
+            passage = F.struct((-dice).alias("order"), start.alias("start"), end.alias("end"), sizes.alias("sizes"))
+            return F.when(_has_required(template, own), passage)
 
         return let(bigrams, measured)
 

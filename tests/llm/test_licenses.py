@@ -1,14 +1,100 @@
 import random
 import re
+from itertools import combinations, pairwise
 
 import pytest
 
 from arrivalcast.llm import queries
 from arrivalcast.llm.license_templates import STANDARD_TEXTS, TEMPLATES
 from arrivalcast.llm.licenses import scan_licenses
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, rows_of
 
+# Public licence wordings as files and pages carry them, none of which is a template's own text.
+IN_THE_WILD = [
+    (
+        "# Example is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero "
+        "General Public License as\n# published by the Free Software Foundation, either version 3 of the\n# License, "
+        "or (at your option) any later version.\n# See the GNU Affero General Public License for more details.",
+        ["AGPL-3.0"],
+    ),
+    (
+        " * This library is free software: you can redistribute it and/or modify it\n * under the terms of the GNU "
+        "Lesser General Public License as published by\n * the Free Software Foundation, version 3 of the License.",
+        ["LGPL-3.0"],
+    ),
+    (
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser "
+        "General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or "
+        "(at your option) any later version.",
+        ["LGPL-2.1"],
+    ),
+    (
+        "Example is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2, or (at your option) any later version",
+        ["GPL-2.0"],
+    ),
+    (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 9 of the License.",
+        ["LicenseRef-AGPL-Unversioned"],
+    ),
+    (
+        "    GNU LESSER GENERAL PUBLIC LICENSE\n       Version 2.1, February 1999\n\nYou may opt to apply the terms of "
+        "the ordinary GNU General Public\nLicense instead. It is licensed freely under the terms of this License.",
+        ["LGPL-2.1"],
+    ),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n  Statement of Purpose", ["CC0-1.0"]),
+    (
+        "Permission is granted to copy, distribute and/or modify this manual\nunder the terms of the GNU Free "
+        "Documentation License, Version 1.3 or any later version; with no Invariant Sections.",
+        ["GFDL-1.3"],
+    ),
+    ("All text is available under the terms of the GNU Free Documentation Licence.", ["LicenseRef-GFDL-Unversioned"]),
+    ("Text is available under the Creative Commons Attribution-Share Alike 3.0 Unported license.", ["CC-BY-SA-3.0"]),
+    ("Photo: A. Person (CC BY-NC 3.0); map: B. Person, cc-by-nc-sa-2.5", ["CC-BY-NC-3.0", "CC-BY-NC-SA-2.5"]),
+    ("// SPDX-License-Identifier: MIT\npragma once", ["MIT"]),
+    ("/* SPDX-License-Identifier: Apache-2.0 OR LGPL-2.1-or-later */", ["Apache-2.0", "LGPL-2.1"]),
+    ("They left MIT in 2.0 years, under the terms of the license to practise, and ran Apache 2.0.", []),
+]
+
+
+def by_brute_force(text: str) -> tuple:
+    """The licence, its Dice coefficient and all licences, from every template against every passage."""
+    clauses = [re.findall(r"[^\W_]+", part) for part in re.split(r"[\n.,:;!?()]", text.lower().replace("nce", "nse"))]
+    own, matches = list(pairwise(word for clause in clauses for word in clause)), []
+    wordings = [list(pairwise(re.findall(r"[^\W_]+", each.lower().replace("nce", "nse")))) for _, each in TEMPLATES]
+    breaks = {sum(map(len, clauses[:n])) for n in range(len(clauses) + 1)}
+    breaks |= {at for at, bigram in enumerate(own) if any(bigram == wording[0] for wording in wordings)}
+    breaks |= {at + 2 for at, bigram in enumerate(own) if any(bigram == wording[-1] for wording in wordings)}
+    for (name, template), wording in zip(TEMPLATES, wordings):
+        marked = re.findall(r"\[(.*?)\]", template.lower())
+        required = {bigram for words in marked for bigram in pairwise(re.findall(r"\w+", words))}
+        scored = [
+            (-2 * len(passage & set(wording)) / (len(passage) + len(set(wording))), start, end, passage & set(wording))
+            for start, end in combinations(sorted(breaks), 2)
+            if end - start - 1 <= 1.5 * len(wording) and required <= (passage := set(own[start : end - 1]))
+        ]
+        if scored and (best := min(scored))[0] <= -0.8:
+            matches.append((best[0] * len(best[3]), name, best[1], best[2], -best[0]))
+    matches.sort()
+    standing = [a for n, a in enumerate(matches) if not any(b[2] < a[3] and a[2] < b[3] for b in matches[:n])]
+    return (standing[0][1], standing[0][4], sorted({match[1] for match in standing})) if standing else (None, None, [])
+
+
+def test_siblings_are_told_apart_in_real_wordings_as_brute_force_tells_them(spark):
+    texts = [text for text, _ in IN_THE_WILD]
+    texts += [edited(text, seed, 2) for text in texts for seed in range(3)] + list(map("\n".join, pairwise(texts)))
+    found = sorted(rows_of(scan_licenses(documents(spark, enumerate(texts))).drop("passage")))
+    assert [row[3] for row in found[: len(IN_THE_WILD)]] == [names for _, names in IN_THE_WILD]
+    assert_same_rows(found, [(n, *by_brute_force(text)) for n, text in enumerate(texts)])
+
+
+def test_ties_go_to_the_first_passage_and_the_first_identifier(spark):
+    docs = documents(spark, [(1, "a b c d e x. a b c d e y.")])
+    found = scan_licenses(docs, [("Second", "a b c d e f"), ("First", "a b c d e g")])
+    assert rows_of(found) == [(1, "First", 0.8, "a b c d e x", ["First"])]
+
 
 def test_every_template_is_recognised_among_other_text(spark):
     rows = [(n, f"{prose(n, 30)}. {text.upper()}\n{prose(n, 9)}") for n, (_, text) in enumerate(TEMPLATES)]
