@@ -50,12 +50,16 @@ _KNOWN_SHAPES = {
     "content identifier": r"Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}",
     "UUID": r"([A-Za-z0-9]{0,12}[-_/])*[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
+    "number with an exponent": r"[-+]?[0-9]+[Ee][-+]?[0-9]+",
+    "international domain label": r"xn--[a-z0-9-]{1,59}",
     "camel case name": r"[a-z]*+([A-Z][a-z]{2,}+[0-9]{0,4}+)+",
 }
 # A word, or a path, date or name with separators. Digits, separators and percent escapes tokenize badly in any text, so
 # such a string is judged by its letters.
 _ESCAPE = "%[0-9A-F]{2}"
 _SEPARATOR = rf"(?:{_ESCAPE}|[-_/+{_SYMBOLS}])"
+_TIMESTAMP = r"[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2}(?:-?[0-9]{2}){0,2}Z?"
+_DIGEST_IN_PATH = r"(?<=/)[0-9a-f]{24,}(?=/)"
 _LETTERS = r"[A-Z]?[a-z]++|[A-Z]++"
 _NAME = rf"{_SEPARATOR}*+(?:(?:{_LETTERS}){{0,2}}+[0-9]*+(?:{_SEPARATOR}++|$))+"
 # How byte-level vocabularies split a text before merging.
@@ -84,6 +88,7 @@ class Scanner:
         self._candidate, self._plain_candidate = re.compile(_CANDIDATE), re.compile(_PLAIN_CANDIDATE)
         self._name, self._letters = re.compile(_NAME), re.compile(f"{_ESCAPE}|({_LETTERS})")
         self._known = re.compile("|".join(_KNOWN_SHAPES.values()))
+        self._stamp = re.compile(f"{_TIMESTAMP}|{_DIGEST_IN_PATH}")
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The place, text and spans of each text that has any. One pass in Arrow skips those that cannot."""
@@ -120,12 +125,14 @@ class Scanner:
         return [candidate.span()] if broken and len(places) == len(runs) and self._is_random(candidate[0]) else places
 
     def _is_random(self, string: str) -> bool:
-        if self._known.fullmatch(string):
+        # A final equals sign may assign to a name as well as pad a key. In a name, a time or digest is one number.
+        shape = self._stamp.sub("0", string.rstrip("="))
+        if self._known.fullmatch(shape):
             return False
-        if not self._name.fullmatch(string):
+        if not self._name.fullmatch(shape):
             return self._tokenize_badly([string])
         # Even real words tokenize badly in capitals.
-        words = [word.lower() for word in self._letters.findall(string) if len(word) >= _SHORTEST_WORD]
+        words = [word.lower() for word in self._letters.findall(shape) if len(word) >= _SHORTEST_WORD]
         return self._tokenize_badly(words) or any(self._tokenize_badly([word]) for word in words)
 
     def _tokenize_badly(self, strings: list[str]) -> bool:

@@ -81,6 +81,12 @@ def test_random_strings_of_one_case_or_with_symbols_are_exposed(scanner, prefix,
         "E3B0C44298FC1C149AFBF4C8996FB92427AE41E4",
         "sha256-" + base64.b64encode(sha256().digest()).decode(),
         "12345678901234567890123",
+        "85192780976896427E+58",
+        "2018-03-05T10-15-30Z_run7",
+        "xn--knigsgchen-b4a3dun",
+        "backup_20180305T101530Z",
+        "-DCMAKE_INSTALL_PREFIX=",
+        "GIT_SSL_NO_VERIFY_X509==",
         "-" * 5000 + "x",
         "ab_" * 5000 + "aB",
     ],
@@ -90,6 +96,10 @@ def test_words_identifiers_and_digests_are_left_alone(scanner, harmless):
     assert scanner.spans(harmless) == []
 
 
+def test_a_digest_does_not_make_the_path_around_it_random(scanner):
+    assert scanner.spans(f"project/blob/{sha256().hexdigest()}/readme") == [("hex", 13, 77, 13)]
+
+
 def test_secrets_are_located_in_code_points_and_redacted(spark):
     long = prose(0, 30_000)
     rows = [(1, f"😀 Token = '{'ab12' * 6}' and {KEY}"), (2, f"{long} AKIA{'Z9' * 8}"), (3, f"secret:{KEY}")]
