@@ -6,7 +6,9 @@ those of the same length. Equal rows count once. Different vectors under one id
 share one ranking.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,20 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.frames import as_table
 from arrivalcast.llm.hnsw import Graph, build_graph
 from arrivalcast.llm.text import bounds_of
-from arrivalcast.operators.partitioning import spread
+from arrivalcast.operators.partitioning import shuffle_width, spread
 from arrivalcast.storage.scratch import write_table
 
 _INDEX = "dimensions int, shard int, node int, vec_ids array<long>, vector array<double>, neighbours array<array<int>>"
 # Even a small table is built by a few tasks at once.
 _LEAST_SHARDS = 4
 _SCORED_QUERIES = 1024
+# So many of them are also searched exactly, to measure the graph's recall.
+_PROBES = 64
+_MOST_DOUBLINGS = 4
+# What a search task may hold of the index, and what a node takes besides its vector.
+_LANE_BYTES, _NODE_BYTES = 128 * 2**20, 160
+# In place of a shard's number, this sorts the queries behind all nodes.
+_QUERIES = 2**31 - 1
 
 
 def build_index(
@@ -65,39 +74,86 @@ def build_index(
     return write_table(index, path) if path else as_table(index, "graphs")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 160, block_rows: int = 16_384) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 160, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest vectors found for each query, leaving out those with the query's own id.
 
-    Every block of about ``block_rows`` queries searches every shard, so a task holds one of each. A wider ``beam``
-    finds more of the true neighbours, and takes longer.
+    The index is shuffled once, into lanes of as many shards as a task can hold. The queries stream past each lane in
+    blocks, and only their ``k`` best leave it.
+
+    Args:
+        beam: how wide a search starts. A wider one finds more of the true neighbours, and takes longer.
+        recall: the share of its true neighbours that each shard must yield. That is measured on some queries of every
+            block, and the beam doubles until it is reached. A graph that no beam can mend is scanned instead.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as ``score``. Ties go to the smaller id.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and block_rows must be positive")
-
-    def search(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-        if len(nodes):
-            nodes = nodes.sort_by("node")
-            graph, vec_ids = _graph(nodes), pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
-            for start in range(0, len(asked), _SCORED_QUERIES):
-                found.append(_nearest(graph, vec_ids, asked.slice(start, _SCORED_QUERIES), k + 1, max(beam, k + 1)))
-        return pa.concat_tables(found)
-
-    usable = _usable(queries)
-    shards = dict(index.groupBy("dimensions").agg(F.max("shard") + 1).collect())
-    blocks = {size: -(-rows // block_rows) for size, rows in _row_counts(usable).items()}
-    cell = ["dimensions", "shard", "block"]
-    nodes = spread(index.withColumn("block", _each(blocks)), cell)
-    asked = spread(usable.withColumn("block", _dealt(blocks)).withColumn("shard", _each(shards)), cell)
-    found = nodes.groupBy(*cell).cogroup(asked.groupBy(*cell))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double").where("vec_id != query_id")
+    if k < 1 or not 0 <= recall <= 1:
+        raise ValueError("k must be positive, and recall from 0 to 1")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, comparable in groupby(_by_shard(batches), itemgetter(0)):
+            held = []
+            for shard, runs in groupby(comparable, itemgetter(1)):
+                parts = map(itemgetter(2), runs)
+                if shard != _QUERIES:
+                    held.append(_Shard(pa.Table.from_batches(list(parts)), k + 1, beam, recall))
+                    continue
+                for asked in parts:
+                    for start in range(0, len(asked), _SCORED_QUERIES):
+                        yield _nearest(held, asked.slice(start, _SCORED_QUERIES), k)
+
+    width, sizes = shuffle_width(index.sparkSession), index.groupBy("dimensions").agg(F.max("shard") + 1, F.count("*"))
+    lanes = {
+        size: min(shards, max(width, -(-nodes * (8 * size + _NODE_BYTES) // _LANE_BYTES)))
+        for size, shards, nodes in sizes.collect()
+    }
+    asked = _usable(queries).withColumns({"shard": F.lit(_QUERIES), "node": F.hash("vec_id", "vector")})
+    rows = index.withColumn("lane", F.col("shard") % _parts(lanes))
+    rows = rows.unionByName(asked.withColumn("lane", _each(lanes)), allowMissingColumns=True)
+    rows = rows.repartitionById(max(lanes.values(), default=1), "lane")
+    ordered = rows.sortWithinPartitions("dimensions", "shard", "node", "vec_id")
+    found = ordered.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class _Shard:
+    """One graph inside a search task, with the beam that has so far given the ``recall`` for ``count`` nodes."""
+
+    def __init__(self, nodes: pa.Table, count: int, beam: int, recall: float):
+        self._graph = _graph(nodes)
+        self._vec_ids = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, count)
+        self._count = min(count, len(nodes))
+        self._beams = [max(beam, count) << doublings for doublings in range(_MOST_DOUBLINGS + 1)]
+        self._recall = recall
+
+    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, ids and scores of the best nodes. Products are summed in order, so equal vectors tie."""
+        nodes = self._candidates(queries)
+        scores = np.zeros(nodes.shape)
+        for of_nodes, of_queries in zip(self._graph.vectors.T, queries.T):
+            scores += of_nodes[nodes] * of_queries[:, None]
+        smallest_ids = pc.list_element(self._vec_ids, 0).to_numpy()
+        best = np.lexsort([smallest_ids[nodes], -scores, nodes < 0])[:, : self._count]
+        nodes, scores = np.take_along_axis(nodes, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        holders = self._vec_ids.take(nodes[nodes >= 0])
+        hit = holders.value_parent_indices().to_numpy()
+        return np.nonzero(nodes >= 0)[0][hit], holders.flatten().to_numpy(), scores[nodes >= 0][hit]
+
+    def _candidates(self, queries: np.ndarray) -> np.ndarray:
+        exact = queries[:_PROBES] @ self._graph.vectors.T
+        is_true = exact >= np.partition(exact, -self._count, axis=1)[:, -self._count, None]
+        while self._beams:
+            nodes = self._graph.search(queries, self._beams[0])
+            hits = np.take_along_axis(is_true, nodes[:_PROBES], axis=1) & (nodes[:_PROBES] >= 0)
+            if np.minimum(hits.sum(axis=1), self._count).mean() >= self._recall * self._count:
+                return nodes
+            del self._beams[0]
+        groups = np.array_split(queries, -(-len(queries) // _PROBES))
+        return np.vstack([np.argsort(-group @ self._graph.vectors.T)[:, : 2 * self._count].copy() for group in groups])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
@@ -133,17 +189,23 @@ def _graph(nodes: pa.Table) -> Graph:
     return Graph(_matrix(nodes["vector"]), layers)
 
 
-def _nearest(graph: Graph, vec_ids: pa.Array, asked: pa.Table, count: int, beam: int) -> pa.Table:
-    """The ids of each query's ``count`` best nodes. Products are summed in order, so equal vectors tie exactly."""
-    queries = _matrix(asked["vector"])
-    nodes = graph.search(queries, beam)
-    scores = np.zeros(nodes.shape)
-    for of_nodes, of_queries in zip(graph.vectors.T, queries.T):
-        scores += of_nodes[nodes] * of_queries[:, None]
-    smallest_ids = pc.list_element(vec_ids, 0).to_numpy()
-    best = np.lexsort([smallest_ids[nodes], -scores, nodes < 0])[:, :count]
-    nodes, scores = np.take_along_axis(nodes, best, axis=1), np.take_along_axis(scores, best, axis=1)
-    holders = vec_ids.take(nodes[nodes >= 0])
-    hit = holders.value_parent_indices().to_numpy()
-    query_ids = asked["vec_id"].to_numpy()[np.nonzero(nodes >= 0)[0]]
-    return pa.table({"query_id": query_ids[hit], "vec_id": holders.flatten(), "score": scores[nodes >= 0][hit]})
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The runs of rows with equal ``dimensions`` and ``shard``, each behind those two."""
+    for batch in batches:
+        keys = np.column_stack([batch["dimensions"], batch["shard"]])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield *keys[start], batch.slice(start, end - start)
+
+
+def _nearest(shards: Sequence[_Shard], asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` best in all ``shards``, kept up as one shard after another is searched."""
+    queries, query_ids = _matrix(pa.chunked_array([asked["vector"]])), asked["vec_id"].to_numpy()
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for shard in shards:
+        askers, vec_ids, scores = map(np.concatenate, zip(best, shard.nearest(queries)))
+        order = np.lexsort([vec_ids, -scores, askers])
+        order = order[vec_ids[order] != query_ids[askers[order]]]
+        kept = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
+        best = askers[kept], vec_ids[kept], scores[kept]
+    return pa.record_batch({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})

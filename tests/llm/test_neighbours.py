@@ -48,11 +48,27 @@ def test_odd_vectors_ties_and_copies_in_a_stored_index(spark, tmp_path):
     ]
     unusable = [None, [], [0.0, -0.0, 0.0], [9.0, None, 9.0], [9.0, float("nan"), 9.0], [9.0, -float("inf"), 9.0]]
     rows = documents(spark, [*usable, usable[0], (None, [9.0, 9.0, 9.0]), *enumerate(unusable, 300)], SCHEMA)
-    build_index(rows, str(tmp_path / "index"), shard_rows=20)
-    found = search_index(spark.read.parquet(str(tmp_path / "index")), rows, k=5, block_rows=40)
+    # More shards than there are tasks, so that some lanes hold two.
+    build_index(rows, str(tmp_path / "index"), shard_rows=10)
+    found = search_index(spark.read.parquet(str(tmp_path / "index")), rows, k=5)
     assert_same_rows(found, by_brute_force(usable, usable, 5))
 
 
+@pytest.mark.parametrize("degree", [2, 8], ids=["a graph beyond mending", "a beam too narrow"])
+def test_recall_is_measured_and_made_good_with_one_shuffle_of_the_index(spark, capsys, degree):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(6000, 128))))
+    vectors = documents(spark, [(vec_id, vector.tolist()) for vec_id, vector in rows], SCHEMA)
+    index, asked = build_index(vectors, degree=degree, beam=16), vectors.where("vec_id < 100")
+    true = {row[::2] for row in by_brute_force(rows, rows[:100], 5)}
+    unguarded, guarded = (search_index(index, asked, k=5, beam=6, recall=recall) for recall in (0, 0.95))
+    found = [len(true & set(rows_of(each.select("query_id", "vec_id")))) / len(true) for each in (unguarded, guarded)]
+    assert found[0] < 0.6 and found[1] >= 0.9
+
+    guarded.explain()
+    # Only the queries are multiplied.
+    assert capsys.readouterr().out.count("Generate explode") == 1
+
+
 def test_recall_on_the_sample(spark, data_root):
     rows = rows_of(queries.read_table(spark, str(data_root / "sf0.1"), "embeddings").select("vec_id", "embedding"))
     rows = [(vec_id, np.array(vector)) for vec_id, vector in rows]
