@@ -31,7 +31,10 @@ class Forest(NamedTuple):
 
 
 def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2) -> Forest:
-    """Boost on the logistic loss, by Newton steps. Without rows, the forest predicts one half."""
+    """Boost on the logistic loss, by Newton steps. Without rows, the forest predicts one half.
+
+    Among splits of equal gain, a node takes the first feature, and then the lowest threshold.
+    """
     edges = np.array([_bin_edges(column) for column in rows.T])
     binned = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))

@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -6,26 +8,89 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivalcast.llm import classifier, queries
-from arrivalcast.llm.boosting import fit_forest
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from arrivalcast.llm.boosting import Forest, fit_forest
+from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id long, quality int"
 
 
+def tree_by_brute_force(rows: np.ndarray, labels: np.ndarray, predicted: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's Newton step under the tree that tries every cut of every feature at every node."""
+
+    def step(chosen: np.ndarray) -> float:
+        return (labels - predicted)[chosen].sum() / ((predicted * (1 - predicted))[chosen].sum() + 1)
+
+    def fit(chosen: np.ndarray) -> float:
+        return step(chosen) * (labels - predicted)[chosen].sum()
+
+    whole = np.ones(len(rows), bool)
+    cuts = [values <= cut for values in rows.T for cut in np.unique(values)]
+    cuts = [left for left in cuts if 3 <= left.sum() <= len(rows) - 3]
+    left, steps = max(cuts, key=lambda left: fit(left) + fit(~left), default=whole), np.full(len(rows), step(whole))
+    if depth and fit(left) + fit(~left) > fit(whole) + 1e-9:
+        for side in (left, ~left):
+            steps[side] = tree_by_brute_force(rows[side], labels[side], predicted[side], depth - 1)
+    return steps
+
+
+def statistics_by_hand(text: str) -> list[float]:
+    def repetition(items: list[str], width: int) -> list[float]:
+        runs = Counter(tuple(items[at : at + width]) for at in range(len(items) - width + 1))
+        repeats = runs.total() - len(runs), max(runs.values(), default=1) - 1
+        return [count / max(len(items), 1) for count in repeats]
+
+    own, lines, data = words(text), text.split("\n"), text.encode()
+    kinds = [rb"a-z", rb"A-Z", rb"0-9", rb".,;:", rb"!?", rb"#*$%&|<>", rb" \t", rb"\n"]
+    shapes = (len, lambda word: len(word) <= 3, lambda word: len(word) >= 15, str.isalpha, str.isupper, str.istitle)
+    return [
+        len(own),
+        len(own) / len(lines),
+        *(len(re.findall(b"[%s]" % kind, data)) / max(len(data), 1) for kind in [*kinds, b"^" + b"".join(kinds)]),
+        *(sum(map(shape, own)) / max(len(own), 1) for shape in shapes),
+        *repetition(lines, 1),
+        *(share for width in (1, 2, 5) for share in repetition(own, width)),
+    ]
+
+
+def score_by_hand(forest: Forest, row: list[float]) -> float:
+    margin = forest.prior
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        margin += leaves[node - len(features)]
+    return float(1 / (1 + np.exp(-margin)))
+
+
+def test_histograms_choose_the_splits_of_an_exhaustive_search():
+    draw = np.random.default_rng(1)
+    rows = draw.integers(0, 12, (600, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + 8 * draw.normal(size=600) > 30).astype(float)
+    margins = np.full(600, np.log((labels.sum() + 1) / (601 - labels.sum())))
+    for _ in range(8):
+        margins += 0.2 * tree_by_brute_force(rows, labels, 1 / (1 + np.exp(-margins)), 3)
+    assert np.allclose(fit_forest(rows, labels, trees=8, depth=3).predict(rows), 1 / (1 + np.exp(-margins)))
+
+
+def test_of_equal_splits_the_first_feature_and_the_lowest_threshold_win():
+    values = np.repeat([0.0, 1.0, 2.0, 3.0], 4)
+    forest = fit_forest(np.column_stack([0 * values, values, values]), np.isin(values, [1, 2]) * 1.0, trees=1, depth=1)
+    assert (forest.features.item(), forest.thresholds.item()) == (1, 0.5)
+
+
+def test_statistics_equal_a_count_by_hand(spark, sample_dir):
+    sample = rows_of(queries.read_table(spark, sample_dir).select("doc_id", "text"))
+    texts = [text or "" for _, text in [*ODD_ROWS, *sample]]
+    assert np.allclose(classifier.text_statistics(pa.array(texts)), list(map(statistics_by_hand, texts)))
+
+
 def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
     rows = np.random.default_rng(0).uniform(-1, 1, (3000, 4))
     labels = (rows[:, 0] > 0.2) ^ (rows[:, 2] > -0.3)
     forest = fit_forest(rows[:2000], labels[:2000].astype(float))
     assert np.mean((forest.predict(rows[2000:]) > 0.5) == labels[2000:]) > 0.97
-    for row, predicted in zip(rows[:20], forest.predict(rows[:20])):
-        margin = forest.prior
-        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
-            node = 0
-            while node < len(features):
-                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
-            margin += leaves[node - len(features)]
-        assert predicted == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert np.allclose(forest.predict(rows[:20]), [score_by_hand(forest, row) for row in rows[:20]], rtol=1e-9, atol=0)
 
 
 def test_statistics_depend_on_the_whole_text_and_on_no_other():
@@ -44,7 +109,7 @@ def test_odd_rows_and_labels_are_scored_and_filtered(spark):
     model = classifier.fit_quality_model(docs, documents(spark, marks, LABELS), max_examples=50)
 
     scores = rows_of(classifier.score_quality(docs, model))
-    expected = model.predict(classifier.text_statistics(pa.array([text or "" for _, text in rows]))).tolist()
+    expected = [score_by_hand(model, statistics_by_hand(text or "")) for _, text in rows]
     assert_same_rows(scores, [(row[0], score, int(score >= 0.3)) for row, score in zip(rows, expected)])
     assert [score >= 0.3 for score in expected[60:80]] == [True, False] * 10
     kept = classifier.keep_quality(docs, model)

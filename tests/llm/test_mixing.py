@@ -1,6 +1,8 @@
 import random
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrivalcast.llm import mixing, queries
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
@@ -44,6 +46,22 @@ def test_every_source_comes_within_one_document_of_its_target(plan):
         assert abs(sum(taken for _, taken, _ in own) - target) <= max(size for size, _, _ in own)
 
 
+def test_copies_equal_those_of_a_sampler_that_walks_each_source(spark, plan):
+    # Spark supplies only the random numbers: one to break ties for each row, and one offset for each source.
+    tie = F.xxhash64(F.lit(0), "doc_id", F.coalesce("text", F.lit("")))
+    offset = F.xxhash64(F.lit(0), F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")))
+    rows = rows_of(documents(spark, ROWS, SCHEMA).select("doc_id", "text", "source", tie, offset))
+    sizes = {source: sum(len(words(text)) for _, text, own in ROWS if own == source) for source in SOURCES}
+    targets = targets_by_hand(sizes, dict(zip(SOURCES, [3, 1, 2] * 3)), Fraction(3, 2) * sum(sizes.values()))
+
+    reached, expected = {}, []
+    for doc_id, text, source, _, offset in sorted(rows, key=lambda row: (len(words(row[1])), row[3])):
+        before = reached.get(source, Fraction(offset % 10**12, 10**12))
+        reached[source] = before + Fraction(targets[source], max(sizes[source], 1))
+        expected.append((doc_id, len(words(text)), int(reached[source]) - int(before)))
+    assert_same_rows([(doc_id, size, copies) for doc_id, size, *_, copies in plan], expected)
+
+
 def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark, plan):
     docs = documents(spark, ROWS[::-1], SCHEMA).repartition(7)
     mixed = mixing.mix_sources(docs, **queries.MIX)
