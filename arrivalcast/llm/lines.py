@@ -133,7 +133,9 @@ class LineIndex:
         merged = [run for run in runs if run.first >= batches - batches % capacity]
         if capacity > self.ratio and len(merged) > 1:
             with self._new_run(merged[0].first, merged[-1].last) as folder:
-                self._write_hashes(reduce(DataFrame.union, (self._hashes(run.path) for run in merged)), folder)
+                # Spark unites filtered scans bucket by bucket, but puts bare ones end to end.
+                hashes = (self._hashes(run.path).where("hash is not null") for run in merged)
+                self._write_hashes(reduce(DataFrame.union, hashes), folder)
                 self._repeats(merged).write.parquet(f"{folder}/repeats")
         for run in set(self._stored()) - set(self.runs()):
             self._backstage.retire(run.path)
