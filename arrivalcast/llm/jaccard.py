@@ -32,28 +32,34 @@ _CROWDED_PAGES = 4
 _Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), page_sets: int = PAGE_SETS) -> DataFrame:
-    """Each document's group of near duplicates. Links are counted where they are found, and never listed.
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), page_sets: int = PAGE_SETS, count_links: bool = False
+) -> DataFrame:
+    """Each document's group of near duplicates. A huge group of near copies costs in proportion to its size.
 
     A text without words has an empty set and links with nothing. Every row is a document: repeated rows link with
     each other, and rows that share an id link only if their texts do. Null ids count as the largest.
 
+    Args:
+        count_links: add ``n_links``, the other rows that each links with directly. Links are never listed, but every
+            one must then be verified, so a group of near copies costs the square of its size.
+
     Returns:
-        For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links, its own
-        included) and ``n_links`` (the other rows that it links with directly).
+        For each row: ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links, its own
+        included).
     """
     sets = shingle_sets(docs, similarity)
-    prefixes = _prefixes(sets.candidates, similarity)
-    homes = _paginate(_families(prefixes), page_sets)
-    forest = _forest(sets.candidates, homes, _meeting_pages(prefixes, homes, similarity), similarity)
-    linked = forest.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows"))
-    classes = _with_first_row(sets, forest).join(linked, "set_id", "left")
-    return sets.members.join(classes, "digest", "left").select(
-        "row.doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("first_row", "row")["doc_id"].alias("component_id"),
-        F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("linked_rows")).alias("n_links"),
-    )
+    columns = [F.col("size").alias("n_shingles"), F.coalesce("first_row", "row")["doc_id"].alias("component_id")]
+    if count_links:
+        prefixes = _prefixes(sets.candidates, similarity)
+        homes = _paginate(_families(prefixes), page_sets)
+        forest = _forest(sets.candidates, homes, _meeting_pages(prefixes, homes, similarity), similarity)
+        linked = forest.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows"))
+        classes = _with_first_row(sets, forest).join(linked, "set_id", "left")
+        columns.append(F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("linked_rows")).alias("n_links"))
+    else:
+        classes = _with_first_row(sets, _spanning_links(sets.candidates, similarity, page_sets))
+    return sets.members.join(classes, "digest", "left").select("row.doc_id", *columns)
 
 
 def jaccard_pairs(
@@ -88,20 +94,22 @@ def drop_near_duplicates(
     """Of each group of `jaccard_components`, keep the row with the smallest id, with all its columns.
 
     Ties go to the smaller hash of the text. Texts without words all stay, but rows equal in id and text stay once.
-    Only the groups matter here, so sets already known to be connected are not compared again: a huge group of near
-    copies costs in proportion to its size.
     """
     sets = shingle_sets(docs, similarity)
-    prefixes = _prefixes(sets.candidates, similarity)
-    homes = _connect_crowds(sets.candidates, prefixes, similarity, page_sets)
-    forest = _forest(sets.candidates, homes, _meeting_pages(prefixes, homes, similarity), similarity)
-    known = homes.where("connected").select("set_id", F.col("family").alias("other"))
-    classes = _with_root(sets, forest.select("set_id", "other").union(known))
+    classes = _with_root(sets, _spanning_links(sets.candidates, similarity, page_sets))
     firsts = classes.groupBy("root").agg(F.min("row").alias("row"))
     wordless = sets.members.where("size = 0").select("row").distinct()
     return pick_rows(docs, row_identity(), firsts.select("row").union(wordless))
 
 
+def _spanning_links(candidates: DataFrame, similarity: Similarity, page_sets: int) -> DataFrame:
+    """Enough pairs ``set_id``, ``other`` to connect every group. Sets known to be connected are not compared again."""
+    prefixes = _prefixes(candidates, similarity)
+    homes = _connect_crowds(candidates, prefixes, similarity, page_sets)
+    forest = _forest(candidates, homes, _meeting_pages(prefixes, homes, similarity), similarity)
+    return forest.select("set_id", "other").union(homes.where("connected").select("set_id", "family"))
+
+
 def _prefixes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each set's prefix that another set has too, and the set's ``family``.
 

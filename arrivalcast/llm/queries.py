@@ -44,9 +44,19 @@ def quality_model(spark: SparkSession, data_dir: str) -> Forest:
     return classifier.fit_quality_model(read_table(spark, data_dir), labels)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in its sequence, with a checksum in place of its ids."""
-    return packing.pack_pieces(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_layout(docs: DataFrame, output: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in its sequence, with a checksum in place of its ids.
+
+    Args:
+        output: a new folder for the sequences themselves, as `packing.assemble_sequences` gives them. Without it the
+            ids are not shuffled at all.
+    """
+    pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    if output is None:
+        return packing.pack_pieces(pieces.drop("ids"))
+    placed = as_table(packing.pack_pieces(pieces), "placed")
+    packing.assemble_sequences(placed).write.parquet(output)
+    return placed.drop("ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +81,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and number of links, at a Jaccard similarity of 0.75 over five-word shingles."""
+    """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
     return jaccard.jaccard_components(read_table(spark, data_dir))
 
 

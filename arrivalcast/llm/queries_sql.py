@@ -25,8 +25,7 @@ WITH RECURSIVE lowered AS (
     SELECT reachable.doc_id, links.other_id FROM reachable JOIN links ON reachable.other_id = links.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(other_id) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(other_id) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 
