@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``: the session, everything that the stage before it kept, and the
 folder that holds ``documents.parquet`` and ``labels.parquet``. All but the last return the columns that they were
-given, extra ones included. A null text counts as an empty one, and no rows in give no rows out.
+given, extra ones included. A null text counts as an empty one, a text of any length is processed whole, and no rows
+in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,18 @@ from arrivalcast.llm.frames import as_table, unused_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labelled documents, and judges texts alone."""
+    """Drop what the classifier rejects, which it learns from the folder's labelled documents.
+
+    It judges texts alone, so repeated rows all stay or all go, whatever their ids. A score at the threshold stays.
+    """
     return classifier.keep_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the smallest id. Null ids come last."""
+    """Of exact copies, near copies and repeated rows, keep the one with the smallest id.
+
+    Null ids come last, and equal ids go by a hash of the text. Texts without words resemble nothing.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -38,9 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, **queries.MIX)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated or without an id as it may be, in sequences of 2,048."""
-    return queries.packing_layout(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Place the tokens of every row, repeated or without an id as it may be, in sequences of 2,048.
+
+    A longer text is cut into pieces. The result says where each piece lies, and ``output`` receives the sequences.
+    """
+    return queries.packing_layout(docs, output)
 
 
 STAGES = [
@@ -52,9 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    Args:
+        output: a new folder in which to keep the training data: one row per sequence, with its token ids.
+    """
     docs = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir), name)
+        options = {"output": output} if stage is pack_sequences else {}
+        docs = as_table(stage(spark, docs, sf_dir, **options), name)
     return docs
