@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from arrivalcast.operators.runs import BY_RUN
 from arrivalcast.storage.backstage import Backstage
 from arrivalcast.storage.files import FileSystem, escape_glob
 from arrivalcast.storage.reports import CSV_OPTIONS, MODEL_OUTPUT, ReportStore
@@ -68,6 +69,14 @@ class ForecastArchive:
         """The rows loaded so far: ``run_date``, and the columns of the model output. Read again after each import."""
         return self._stored("rows")
 
+    def hours(self) -> DataFrame:
+        """The rows of `read` as the staffing and evaluation operators take them, with each forecast's ``last_date``.
+
+        A report starts on the day after the last one that its run knew of that hospital.
+        """
+        rows = self.read()
+        return rows.join(rows.groupBy(*BY_RUN).agg(F.date_sub(F.min("date"), 1).alias("last_date")), list(BY_RUN))
+
     def history(self) -> DataFrame:
         """For each ``import_no`` and each report that it read: ``report``, ``run_date`` and ``action``."""
         return self._stored("reports")
