@@ -7,7 +7,8 @@
     <table>/000001/quarantine   the faulty lines of the reports that it did not load
 
 One rename commits all three, so a stopped import leaves no report half loaded, and none is loaded twice. A report is a
-single CSV file or a folder of parts, each with a header. All new reports are parsed together, in one scan.
+single CSV file or a folder of parts, each with a header. All new reports are parsed together, in one scan. Reports are
+known by name alone: a day that is published again is not loaded again, unless its report's name has changed.
 """
 
 import logging

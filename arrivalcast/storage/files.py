@@ -1,6 +1,7 @@
 """File operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 _STATUS = re.compile(r"(?s)\{path=(\S+:/.*); isDirectory=(\w+)(?:; length=(\d+))?;.* modification_time=(-?\d+);")
 # A file of this name lies in each folder that this process has made, wherever the folder is moved afterwards.
 _OWN_MARK = f"_made_by_{uuid4().hex}"
+# How the names of all files begin that the library and Spark's writers put into such a folder.
+_OWN_FILES = (_OWN_MARK, "part-", "_SUCCESS")
 
 
 class Entry(NamedTuple):
@@ -63,6 +66,11 @@ class FileSystem:
             )
         return sorted(Entry(path.rpartition("/")[2], path, *rest) for path, *rest in found)
 
+    def files_under(self, folder: str) -> Iterator[Entry]:
+        """Every file in ``folder`` and below it, whatever its name."""
+        for entry in self.children(folder):
+            yield from self.files_under(entry.path) if entry.is_folder else [entry]
+
     def uri(self, path: str) -> str:
         """A path as Spark spells it in ``_metadata.file_path``."""
         return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
@@ -92,12 +100,14 @@ class FileSystem:
         self.touch(f"{path}/{_OWN_MARK}")
 
     def remove_own(self, path: str) -> bool:
-        """Remove a folder if `make_own_folder` made it in this process, and say whether it did.
+        """Remove a folder that `make_own_folder` made in this process, unless someone has added files to it.
 
-        The library has no other way to remove data, so no argument or setting can make it remove anyone else's.
+        Returns whether it did. Nothing else is ever removed this way, whatever an argument or a setting names.
         """
         if not self.exists(f"{path}/{_OWN_MARK}"):
             return False
+        if not all(file.name.startswith(_OWN_FILES) for file in self.files_under(path)):
+            return False
         if not self._fs.delete(self._path(path), True):
             raise OSError(f"could not remove {path}")
         return True
