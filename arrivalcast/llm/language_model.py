@@ -35,6 +35,7 @@ _ENDING_GROUPS = 1024
 _FIRST_WORD_UNIT = 1 + _ENDING_GROUPS
 # Words are ranked by level, four to each doubling of their count. Level 12 is eight occurrences.
 _LEVEL_OF_OWN_UNIT = 12
+_SIEVE_BITS_PER_WORD, _MOST_SIEVE_BITS = 32, 2**26
 # An occurrence of a rare word. A code is a unit in training and a class in scoring; see `_Bigrams`.
 _RARE = "struct<word string, code int, before int, after int, next_word string>"
 
@@ -78,6 +79,25 @@ class ClassModel(NamedTuple):
     emission_totals: np.ndarray
 
 
+class _Sieve(NamedTuple):
+    """A bitmap of bounded size that passes every word of a set, and few others unless the set is huge."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame, count: int) -> "_Sieve":
+        bits = np.zeros(1 + min(_SIEVE_BITS_PER_WORD * count, _MOST_SIEVE_BITS) // 64, np.int64)
+        slots = words.select((F.crc32(F.col("word").cast("binary")) % (64 * len(bits))).alias("slot"))
+        filled = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        bits[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(bits)
+
+    def passes(self, words: pa.Array) -> np.ndarray:
+        encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(crc32, encoded), np.int64, len(encoded)) % (64 * len(self.bits))
+        return ((self.bits[slots // 64] >> (slots % 64)) & 1) == 1
+
+
 class _Bigrams(NamedTuple):
     """The bigrams of some texts, each of which is either settled or belongs to exactly one rare occurrence.
 
@@ -94,8 +114,8 @@ class _Bigrams(NamedTuple):
     occurrences: pa.StructArray
 
     @classmethod
-    def of(cls, tokens: Words, word_codes: np.ndarray, word_counts: np.ndarray) -> "_Bigrams":
-        codes, is_rare = word_codes.astype(np.int32)[tokens.ids], ((word_counts == 0) & (word_codes != END))[tokens.ids]
+    def of(cls, tokens: Words, word_codes: np.ndarray, rare_words: np.ndarray) -> "_Bigrams":
+        codes, is_rare = word_codes.astype(np.int32)[tokens.ids], (rare_words & (word_codes != END))[tokens.ids]
         at = np.flatnonzero(is_rare)
         occurrences = {
             "word": tokens.vocabulary.take(tokens.ids[at]),
@@ -135,8 +155,8 @@ def fit_class_model(docs: DataFrame, classes: int = 64, held_words: int = 2**18,
     joined_units = _with_units(counts.where(is_joined), held_units)
     shards = Shards.for_corpus(units, int(tokens.sum()), held_units)
     with working_tables(docs.sparkSession, "bigrams") as keep:
-        found = keep(_count_settled(texts, lexicon, shards))
-        packs = found.where("pack is not null").select("pack.*").union(_count_rare(found, joined_units, shards))
+        found = keep(_count_settled(texts, lexicon, _Sieve.of(joined_units, units - held_units), shards))
+        packs = found.where("pack is not null").select("pack.*").union(keep(_count_rare(found, joined_units, shards)))
         unit_classes, held_classes, class_bigrams = cluster_units(packs, shards, classes, sweeps)
     joined = as_table(joined_units.join(unit_classes, "unit"), "word-classes")
     word_counts = counts.where(~is_joined).select("word", "n").unionByName(joined, allowMissingColumns=True)
@@ -228,14 +248,20 @@ def _with_own_codes(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rare.join(vocabulary, "word", "left").withColumn("code", F.coalesce("own", "code"))
 
 
-def _count_settled(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
-    """From one pass over the texts, rows that hold either a ``pack`` of settled bigrams or one ``rare`` occurrence."""
+def _count_settled(texts: DataFrame, lexicon: Lexicon, joined: _Sieve, shards: Shards) -> DataFrame:
+    """From one pass over the texts, rows that hold either a ``pack`` of settled bigrams or one ``rare`` occurrence.
+
+    A word that is certainly not among the ``joined`` ones has the unit of its ending, so it is settled here too.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(shards.contexts())
         for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
-            codes, settled, _, occurrences = _Bigrams.of(tokens, *lexicon.look_up(tokens.vocabulary))
+            units, counts = lexicon.look_up(tokens.vocabulary)
+            rare_words = counts == 0
+            rare_words[counts == 0] = joined.passes(tokens.vocabulary.filter(counts == 0))
+            codes, settled, _, occurrences = _Bigrams.of(tokens, units, rare_words)
             yield either("rare", occurrences)
             for packs in sender.add(shards.count_bigrams(np.roll(codes, 1)[settled], codes[settled])):
                 yield either("pack", packs.to_struct_array())
@@ -269,7 +295,7 @@ def _score_settled(texts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray,
         for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
             (units, counts), starts = lexicon.look_up(tokens.vocabulary), tokens.bounds[:-1]
-            classes, settled, is_rare, occurrences = _Bigrams.of(tokens, unit_classes[units], counts)
+            classes, settled, is_rare, occurrences = _Bigrams.of(tokens, unit_classes[units], counts == 0)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],

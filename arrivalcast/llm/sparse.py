@@ -21,7 +21,7 @@ PACKED_SCHEMA = "shard int, packed binary"
 FAN_OUT = 512
 
 # How many filled cells a task gathers before it adds them up.
-_MERGE_CELLS = 2**21
+_MERGE_CELLS = 3 * 2**20
 
 
 class Counts(NamedTuple):
