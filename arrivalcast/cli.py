@@ -106,6 +106,7 @@ def _job(options: argparse.Namespace) -> DailyJob:
         horizon=options.horizon,
         policy=StaffingPolicy(options.rate, shift_starts=tuple(options.shift_starts)),
         smooth=options.smooth,
+        incremental=True,
     )
 
 

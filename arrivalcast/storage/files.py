@@ -2,18 +2,21 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+MANIFEST = "_manifest.json"
+
 # How Hadoop prints a file's status.
 _STATUS = re.compile(r"(?s)\{path=(\S+:/.*); isDirectory=(\w+)(?:; length=(\d+))?;.* modification_time=(-?\d+);")
 # A file of this name lies in each folder that this process has made, wherever the folder is moved afterwards.
 _OWN_MARK = f"_made_by_{uuid4().hex}"
 # How the names of all files begin that the library and Spark's writers put into such a folder.
-_OWN_FILES = (_OWN_MARK, "part-", "_SUCCESS")
+_OWN_FILES = (_OWN_MARK, "part-", "_SUCCESS", MANIFEST)
 
 
 class Entry(NamedTuple):
@@ -78,6 +81,15 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         if self.exists(target):
@@ -99,14 +111,15 @@ class FileSystem:
             raise FileExistsError(path)
         self.touch(f"{path}/{_OWN_MARK}")
 
+    def is_own(self, path: str) -> bool:
+        return self.exists(f"{path}/{_OWN_MARK}")
+
     def remove_own(self, path: str) -> bool:
         """Remove a folder that `make_own_folder` made in this process, unless someone has added files to it.
 
         Returns whether it did. Nothing else is ever removed this way, whatever an argument or a setting names.
         """
-        if not self.exists(f"{path}/{_OWN_MARK}"):
-            return False
-        if not all(file.name.startswith(_OWN_FILES) for file in self.files_under(path)):
+        if not self.is_own(path) or not all(file.name.startswith(_OWN_FILES) for file in self.files_under(path)):
             return False
         if not self._fs.delete(self._path(path), True):
             raise OSError(f"could not remove {path}")
