@@ -104,27 +104,27 @@ class _Bigrams(NamedTuple):
     Attributes:
         codes: the code of each token. That of a rare word is its ending's, until `_with_own_codes` knows better.
         settled: for each token, whether neither it nor the token before it is rare.
-        occurrences: a `_RARE` for each token that ``is_rare``. It has the bigram with the code ``after`` it, and the
+        occurrences: for each text, a `_RARE` for each rare token. It has the bigram with the code ``after`` it, and the
             one with the code ``before`` it unless that token is rare too. ``next_word`` is set if the next one is.
     """
 
     codes: np.ndarray
     settled: np.ndarray
-    is_rare: np.ndarray
-    occurrences: pa.StructArray
+    occurrences: pa.ListArray
 
     @classmethod
     def of(cls, tokens: Words, word_codes: np.ndarray, rare_words: np.ndarray) -> "_Bigrams":
         codes, is_rare = word_codes.astype(np.int32)[tokens.ids], (rare_words & (word_codes != END))[tokens.ids]
         at = np.flatnonzero(is_rare)
-        occurrences = {
+        fields = {
             "word": tokens.vocabulary.take(tokens.ids[at]),
             "code": codes[at],
             "before": pa.array(codes[at - 1], mask=is_rare[at - 1]),
             "after": codes[at + 1],
             "next_word": tokens.vocabulary.take(pa.array(tokens.ids[at + 1], mask=~is_rare[at + 1])),
         }
-        return cls(codes, ~(is_rare | np.roll(is_rare, 1)), is_rare, pa.record_batch(occurrences).to_struct_array())
+        by_text = pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], pa.record_batch(fields).to_struct_array())
+        return cls(codes, ~(is_rare | np.roll(is_rare, 1)), by_text)
 
 
 def fit_class_model(docs: DataFrame, classes: int = 64, held_words: int = 2**18, sweeps: int = 5) -> ClassModel:
@@ -249,7 +249,7 @@ def _with_own_codes(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _count_settled(texts: DataFrame, lexicon: Lexicon, joined: _Sieve, shards: Shards) -> DataFrame:
-    """From one pass over the texts, rows that hold either a ``pack`` of settled bigrams or one ``rare`` occurrence.
+    """From one pass over the texts, rows that hold either a ``pack`` of settled bigrams or a text's ``rare`` words.
 
     A word that is certainly not among the ``joined`` ones has the unit of its ending, so it is settled here too.
     """
@@ -261,7 +261,7 @@ def _count_settled(texts: DataFrame, lexicon: Lexicon, joined: _Sieve, shards: S
             units, counts = lexicon.look_up(tokens.vocabulary)
             rare_words = counts == 0
             rare_words[counts == 0] = joined.passes(tokens.vocabulary.filter(counts == 0))
-            codes, settled, _, occurrences = _Bigrams.of(tokens, units, rare_words)
+            codes, settled, occurrences = _Bigrams.of(tokens, units, rare_words)
             yield either("rare", occurrences)
             for packs in sender.add(shards.count_bigrams(np.roll(codes, 1)[settled], codes[settled])):
                 yield either("pack", packs.to_struct_array())
@@ -271,7 +271,7 @@ def _count_settled(texts: DataFrame, lexicon: Lexicon, joined: _Sieve, shards: S
     def either(name: str, values: pa.Array) -> pa.RecordBatch:
         return pa.record_batch({field.name: pa.nulls(len(values), field.type) for field in columns} | {name: values})
 
-    schema = StructType.fromDDL(f"pack struct<{PACKED_SCHEMA}>, rare {_RARE}")
+    schema = StructType.fromDDL(f"pack struct<{PACKED_SCHEMA}>, rare array<{_RARE}>")
     columns = to_arrow_schema(schema)
     return texts.mapInArrow(count, schema)
 
@@ -283,7 +283,7 @@ def _count_rare(found: DataFrame, word_units: DataFrame, shards: Shards) -> Data
         before, code, after = (column.fill_null(-1).to_numpy() for column in batch.columns)
         return shards.count_bigrams(np.append(before[before >= 0], code), np.append(code[before >= 0], after))
 
-    rare, vocabulary = found.where("rare is not null").select("rare.*"), word_units.withColumnRenamed("unit", "own")
+    rare, vocabulary = found.select(F.inline("rare")), word_units.withColumnRenamed("unit", "own")
     units = _with_own_codes(rare, vocabulary).select("before", "code", "after")
     return units.mapInArrow(lambda batches: Sender(shards.contexts()).send(map(count, batches)), PACKED_SCHEMA)
 
@@ -295,7 +295,7 @@ def _score_settled(texts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray,
         for chunk in chunks(batches):
             tokens = _tokens(chunk["text"])
             (units, counts), starts = lexicon.look_up(tokens.vocabulary), tokens.bounds[:-1]
-            classes, settled, is_rare, occurrences = _Bigrams.of(tokens, unit_classes[units], counts == 0)
+            classes, settled, occurrences = _Bigrams.of(tokens, unit_classes[units], counts == 0)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -303,7 +303,7 @@ def _score_settled(texts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray,
                     "n_known": np.add.reduceat((counts > 0)[tokens.ids], starts, dtype=np.int64),
                     "count_score": np.add.reduceat(np.log10(counts + 1.0)[tokens.ids], starts),
                     "class_score": np.add.reduceat(steps[np.roll(classes, 1), classes] * settled, starts),
-                    "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], occurrences),
+                    "rare": occurrences,
                 }
             )
 
