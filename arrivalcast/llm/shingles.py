@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from arrivalcast.llm.fingerprints import repeated_fingerprints
 from arrivalcast.llm.frames import as_table
 from arrivalcast.llm.text import bounds_of, chunks, doc_id, split_words, whole_text
-from arrivalcast.operators.partitioning import MAX_BROADCAST_BYTES
 
-# A row of `_screen` has a fixed width. While the rows fit a broadcast, fetching their texts shuffles no others.
-_SUSPECT_BYTES = 128
+# The size of the bitmap in `_sifted`, in rows of 64 bits.
+_BITMAP_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -103,9 +102,8 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> ShingleSets:
     classes = as_table(classes.withColumn("set_id", F.monotonically_increasing_id()), "classes")
 
     suspects = as_table(_screen(docs, classes, similarity), "suspects")
-    if suspects.count() * _SUSPECT_BYTES <= MAX_BROADCAST_BYTES:
-        suspects = F.broadcast(suspects)
-    chosen = texts.join(suspects, "row").dropDuplicates(["row"]).select("set_id", "copies", "size", "text")
+    chosen = _sifted(texts, suspects).dropDuplicates(["row"]).join(suspects, "row")
+    chosen = chosen.select("set_id", "copies", "size", "text")
     candidates = chosen.mapInArrow(expand, "set_id long, copies long, size long, shingles array<long>")
     return ShingleSets(members, classes, as_table(candidates, "sets"))
 
@@ -132,6 +130,18 @@ def _screen(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> Data
     return suspects.select("row", "set_id", "copies", "size")
 
 
+def _sifted(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The texts of all ``suspects``, and of other rows only as far as a bitmap of fixed size fills up.
+
+    Most texts are no suspects, and are thus left out before the shuffle. ``row`` takes the exact type that it has in
+    ``suspects``, so that the join needs no shuffle of its own.
+    """
+    place, bit = F.pmod(F.xxhash64("row"), F.lit(_BITMAP_ROWS)), F.expr("shiftleft(1L, pmod(hash(row), 64))")
+    bitmap = F.broadcast(suspects.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")))
+    sifted = texts.join(bitmap, (place == F.col("place")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    return sifted.withColumn("row", F.col("row").cast(suspects.schema["row"].dataType))
+
+
 def _owners(sets: list[np.ndarray]) -> np.ndarray:
     """A short name for each set, so that copies of a text do not count as sharing their shingles."""
     return np.array([xxhash.xxh3_64_intdigest(shingles.tobytes()) for shingles in sets], np.uint64).view(np.int64)
