@@ -1,4 +1,4 @@
-"""What the exact corpus queries return, in DuckDB's SQL over a view ``documents`` with distinct ids."""
+"""What the exact corpus queries return, in DuckDB's SQL over ``documents`` and ``embeddings`` with distinct ids."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -110,3 +110,41 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_drop
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (coalesce(doc_id = keeper, true)), ''))
         AS kept_sha256
 FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id"""
+
+_NEAREST = """
+    SELECT vec_id, part, entry, sum((cells.step - book.step) * (cells.step - book.step)) AS error
+    FROM cells JOIN {book} AS book USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1"""
+
+_REFINED = f"""
+    SELECT part, entry, place, coalesce(mean, step) AS step
+    FROM {{book}} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(step) / count(*))::BIGINT AS mean
+        FROM cells JOIN ({_NEAREST}) USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)"""
+
+VECTOR_CODES = f"""
+WITH kept AS (
+    SELECT * FROM embeddings WHERE list_bool_and([coalesce(isfinite(number), false) FOR number IN embedding])
+), numbered AS (
+    SELECT vec_id, unnest(embedding) AS number, generate_subscripts(embedding, 1) - 1 AS dimension,
+        len(embedding) // 16 AS width
+    FROM kept
+), cells AS (
+    SELECT vec_id, dimension // width AS part, dimension % width AS place, floor(256 * number::DOUBLE)::BIGINT AS step
+    FROM numbered
+), seeds AS (
+    SELECT vec_id, row_number() OVER (ORDER BY vec_id) - 1 AS entry FROM kept QUALIFY entry < 64
+), seeded AS MATERIALIZED (
+    SELECT part, entry, place, step FROM cells JOIN seeds USING (vec_id)
+), once AS MATERIALIZED ({_REFINED.format(book="seeded")}
+), twice AS MATERIALIZED ({_REFINED.format(book="once")}
+), codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error)::BIGINT AS error
+    FROM ({_NEAREST.format(book="twice")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(step::VARCHAR, ',' ORDER BY part, entry, place)) FROM twice) AS codebooks_sha256
+FROM codes JOIN kept USING (vec_id)
+"""

@@ -15,12 +15,14 @@ from tests.support import assert_same_rows, rows_of
         (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
         (queries.quality_rules, queries_sql.QUALITY_RULES),
         (queries.line_dedup, queries_sql.LINE_DEDUP),
+        (queries.vector_codes, queries_sql.VECTOR_CODES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_equals_its_sql(spark, sample_dir, query, sql):
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", "embeddings"):
+        connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     expected, result = connection.execute(sql), query(spark, sample_dir)
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(result, expected.fetchall())
