@@ -12,6 +12,8 @@ together leave few passages to compare.
 
 Sibling licences differ by a word or two, which hardly moves the coefficient. A template can therefore mark its name
 and version as required, and only passages that have all bigrams of those are compared with it.
+
+An SPDX tag that joins licences with ``OR`` or ``AND`` is normalised to one tag for each of them.
 """
 
 import json
@@ -32,6 +34,9 @@ _WORD = r"[\p{L}\p{N}]+"
 _BREAKS = "\n.,:;!?()"
 _TEMPLATE = "struct<license string, bigrams array<string>, required array<string>, least int, most int>"
 _ROUNDING = 1e-9
+_SPDX_TAG = "spdx-license-identifier:"
+# An identifier, with any exception and brackets, that follows the tag or the previous match and precedes an operator.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[\h(]*+[\w.+:-]++(?:\h++with\h++[\w.+:-]++)?)[\h)]++(?:or|and)(?=[\h(])"
 
 
 def scan_licenses(
@@ -56,8 +61,8 @@ def scan_licenses(
         raise ValueError("there must be a template, and threshold must be above 0 and at most 1")
     prepared = [_prepared(license_id, text, threshold) for license_id, text in templates]
 
-    normalised = F.replace(F.lower(whole_text()), F.lit("licence"), F.lit("license"))
-    rows = with_columns_once(docs.select(doc_id().alias("doc_id"), "text"), {"normal": normalised})
+    lowered = F.replace(F.lower(whole_text()), F.lit("licence"), F.lit("license"))
+    rows = with_columns_once(docs.select(doc_id().alias("doc_id"), "text"), {"normal": let(lowered, _one_tag_each)})
     rows = with_columns_once(rows, {"words": F.regexp_extract_all("normal", F.lit(_WORD), 0)})
     rows = with_columns_once(rows, {"known": _known_bigrams(prepared)})
     rows = with_columns_once(rows, {"candidates": _candidates(prepared)})
@@ -94,6 +99,10 @@ def _bigrams(text: str) -> list[str]:
     return list(map(" ".join, pairwise(regex.findall(_WORD, text.lower().replace("licence", "license")))))
 
 
+def _one_tag_each(text: Column) -> Column:
+    return F.when(text.contains(_SPDX_TAG), F.regexp_replace(text, _SPDX_OPERAND, f"$1\n{_SPDX_TAG}")).otherwise(text)
+
+
 def _has_required(template: Column, bigrams: Column) -> Column:
     return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 

@@ -90,6 +90,22 @@ def test_siblings_are_told_apart_in_real_wordings_as_brute_force_tells_them(spar
     assert_same_rows(found, [(n, *by_brute_force(text)) for n, text in enumerate(texts)])
 
 
+def test_every_licence_of_an_spdx_expression_is_found_and_nothing_beside_it(spark):
+    tag = "SPDX-License-Identifier:"
+    cases = [
+        (f"// {tag} MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        (f"/* {tag} ((GPL-2.0+ WITH Linux-syscall-note) OR MIT) */", ["GPL-2.0", "MIT"]),
+        (f"# {tag} LGPL-2.1-or-later AND(ISC or Zlib)\tAND 0BSD\r\n", ["0BSD", "ISC", "LGPL-2.1", "Zlib"]),
+        (f"{tag} LicenseRef-Example OR EPL-2.0\n{prose(0, 50)}\n{tag} Zlib OR ISC", ["EPL-2.0", "ISC", "Zlib"]),
+        (f"Caltech or MIT\n{tag} Zlib\nor ISC, said those at Caltech and MIT", ["Zlib"]),
+        (f"{tag} Zlib (written at Caltech and MIT)", ["Zlib"]),
+        (f"{tag} {'(' * 5_000} {'LicenseRef-Example OR ' * 2_000} MIT", ["MIT"]),
+        ("Study at Caltech OR MIT", []),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(found.select("doc_id", "licenses"), enumerate(names for _, names in cases))
+
+
 def test_ties_go_to_the_first_passage_and_the_first_identifier(spark):
     docs = documents(spark, [(1, "a b c d e x. a b c d e y.")])
     found = scan_licenses(docs, [("Second", "a b c d e f"), ("First", "a b c d e g")])
