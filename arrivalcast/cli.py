@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from arrivalcast.functions.delimited import DELIMITER
 from arrivalcast.functions.filenames import EXTENSION
@@ -15,8 +15,9 @@ from arrivalcast.operators.deliveries import GATE_OPEN
 from arrivalcast.plans.archive import QUARANTINED, ForecastArchive
 from arrivalcast.plans.daily import DailyJob, RunResult
 from arrivalcast.plans.intake import Intake
+from arrivalcast.plans.sync import FolderCounts
 from arrivalcast.queries.catalog import named_queries
-from arrivalcast.settings import DEFAULT_POLICY, HISTORY_START, HORIZON_DAYS, StaffingPolicy
+from arrivalcast.settings import DEFAULT_POLICY, HISTORY_START, HORIZON_DAYS, HistoryWindow, StaffingPolicy
 from arrivalcast.sources.inbound import InboundFolder
 from arrivalcast.sources.landing import land_inbound
 from arrivalcast.storage.backstage import Backstage
@@ -40,11 +41,15 @@ def _backfill(options: argparse.Namespace) -> int:
 
 
 def _intake(options: argparse.Namespace) -> int:
-    inbound = InboundFolder(options.inbound, options.delimiter, options.extension)
-    result = Intake(inbound, options.snapshot, dict(options.feed)).run(_session(), options.as_of)
+    result = Intake(_inbound(options), options.snapshot, dict(options.feed)).run(_session(), options.as_of)
     return _summarize([RunResult(result.as_of, result.status)])
 
 
+def _sync(options: argparse.Namespace) -> int:
+    counts = FolderCounts(_session(), _inbound(options), options.store, options.site)
+    return _write_or_show(counts.sync(HistoryWindow(options.as_of, options.history_start)), options.output)
+
+
 def _import(options: argparse.Namespace) -> int:
     table = ForecastArchive(_session(), options.table)
     if options.folder:
@@ -75,11 +80,7 @@ def _query(options: argparse.Namespace) -> int:
     if options.as_of and "as_of" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} does not depend on a day, so it takes no --as-of")
     result = query(_session(), options.data, **({"as_of": options.as_of} if options.as_of else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return 0
+    return _write_or_show(result, options.output)
 
 
 def _list(options: argparse.Namespace) -> int:
@@ -94,9 +95,13 @@ def _session() -> SparkSession:
     return builder.appName("arrivalcast").getOrCreate()
 
 
+def _inbound(options: argparse.Namespace) -> InboundFolder:
+    return InboundFolder(options.inbound, options.delimiter, options.extension)
+
+
 def _job(options: argparse.Namespace) -> DailyJob:
     return DailyJob(
-        inbound=InboundFolder(options.inbound, options.delimiter, options.extension),
+        inbound=_inbound(options),
         outbound=options.outbound,
         snapshot=options.snapshot,
         archive=options.archive,
@@ -116,6 +121,14 @@ def _summarize(results: Sequence[RunResult]) -> int:
     return int(any(result.status != GATE_OPEN for result in results))
 
 
+def _write_or_show(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+    return 0
+
+
 def _feed(text: str) -> tuple[str, str]:
     feed, separator, admit_type = text.partition("=")
     if not separator:
@@ -125,18 +138,22 @@ def _feed(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    raw = argparse.ArgumentParser(add_help=False)
-    raw.add_argument("--inbound", required=True, help="folder of extracts")
+    inbound = argparse.ArgumentParser(add_help=False)
+    inbound.add_argument("--inbound", required=True, help="folder of extracts")
+    inbound.add_argument("--delimiter", default=DELIMITER)
+    inbound.add_argument("--extension", default=EXTENSION)
+
+    raw = argparse.ArgumentParser(add_help=False, parents=[inbound])
     raw.add_argument("--snapshot", required=True, help="folder for the raw snapshot")
     raw.add_argument("--feed", action="append", default=[], type=_feed, metavar="FEED=TYPE", help="an admission type")
-    raw.add_argument("--delimiter", default=DELIMITER)
-    raw.add_argument("--extension", default=EXTENSION)
 
-    job = argparse.ArgumentParser(add_help=False, parents=[raw])
+    cleaning = argparse.ArgumentParser(add_help=False)
+    cleaning.add_argument("--site", action="append", required=True, help="a hospital; repeat in order of priority")
+    cleaning.add_argument("--history-start", default=HISTORY_START, **day)
+
+    job = argparse.ArgumentParser(add_help=False, parents=[raw, cleaning])
     job.add_argument("--outbound", required=True, help="folder for the reports")
     job.add_argument("--archive", help="folder for earlier days' reports, if not inside --outbound")
-    job.add_argument("--site", action="append", required=True, help="a hospital; repeat in order of priority")
-    job.add_argument("--history-start", default=HISTORY_START, **day)
     job.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days to forecast")
     job.add_argument("--rate", type=float, default=DEFAULT_POLICY.rate, help="encounters per person and shift")
     job.add_argument("--shift-starts", type=int, nargs=3, default=DEFAULT_POLICY.shift_starts, metavar="HOUR")
@@ -158,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--as-of", required=True, **day)
     intake.set_defaults(command=_intake)
 
+    sync = commands.add_parser("sync", parents=[inbound, cleaning], help="bring stored hourly counts up to date")
+    sync.add_argument("--store", required=True, help="folder of the stored counts")
+    sync.add_argument("--as-of", required=True, help="counts are given up to the day before", **day)
+    sync.add_argument("--output", help="new folder for the counts as Parquet; otherwise a preview is shown")
+    sync.set_defaults(command=_sync)
+
     load = commands.add_parser("import", help="load new model output reports into a table of past forecasts")
     load.add_argument("--table", required=True, help="folder of the table")
     origin = load.add_mutually_exclusive_group(required=True)

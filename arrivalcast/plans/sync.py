@@ -34,10 +34,11 @@ class FolderCounts:
     def sync(self, window: HistoryWindow) -> DataFrame:
         """Read the extracts whose size or modification time is new, forget those that are gone, and `read` back.
 
-        A change to the list of sites makes every extract new.
+        A change to the delimiter or the list of sites makes every extract new.
         """
-        extracts, sites = self._inbound.extracts(self._spark), crc32("\n".join(self._sites).encode())
-        present = {each.name: f"{each.version}-{sites}" for each in extracts}
+        extracts = self._inbound.extracts(self._spark)
+        settings = crc32("\n".join([self._inbound.delimiter, *self._sites]).encode())
+        present = {each.name: f"{each.version}-{settings}" for each in extracts}
         # One entry per file, like the listing itself.
         applied = dict(self._in_force.read().where("version is not null").collect())
         changed = {name for name in present | applied if present.get(name) != applied.get(name)}
