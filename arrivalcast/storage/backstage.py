@@ -9,14 +9,20 @@ A process removes what it wrote itself as soon as that is of no more use. It nev
 those folders stay hidden as `Backstage.leftovers`, for the deployment to expire.
 """
 
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from arrivalcast.storage.files import FileSystem
 
 _STAGING, _REPLACED = "_staging", "_replaced"
 
+_Seen, _Result = TypeVar("_Seen"), TypeVar("_Result")
+
 
 class Backstage:
     """The unfinished and the replaced content of ``folder``, which has one writer at a time."""
@@ -35,6 +41,12 @@ class Backstage:
         """Take a folder out of sight with one rename, so that no reader ever finds it half removed."""
         self._files.move(path, f"{self._folder}/{_REPLACED}/{uuid4().hex}")
 
+    def set_aside(self, paths: Iterable[str]) -> None:
+        """Take files that no reader opens any more out of sight, as one of the `leftovers` that no process removes."""
+        aside = f"{self._folder}/{_REPLACED}/{uuid4().hex}"
+        for path in paths:
+            self._files.move(path, f"{aside}/{path.rpartition('/')[2]}")
+
     def sweep(self) -> None:
         """Remove everything here that this process wrote. Call it only when nothing is being written."""
         for path in self.leftovers():
@@ -44,3 +56,18 @@ class Backstage:
         """The folders here. While no writer is at work, nothing needs any of them."""
         areas = (self._files.children(f"{self._folder}/{area}") for area in (_REPLACED, _STAGING))
         return [entry.path for entries in areas for entry in entries if entry.is_folder]
+
+
+def undisturbed(look: Callable[[], _Seen], act: Callable[[_Seen], _Result]) -> _Result:
+    """``act`` on what ``look`` sees, and again for as long as a writer has changed that in the meantime."""
+    after = look()
+    while True:
+        before = after
+        try:
+            result = act(before)
+        except (PySparkException, Py4JJavaError, FileNotFoundError):
+            if (after := look()) == before:
+                raise
+        else:
+            if (after := look()) == before:
+                return result
