@@ -1,11 +1,12 @@
 """File operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_collections import JavaArray
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``. Paths are plain strings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        java = spark.sparkContext._jvm
+        self._java = java = spark.sparkContext._jvm
         self._path = java.org.apache.hadoop.fs.Path
         self._sequence = java.scala.collection.immutable.ArraySeq.unsafeWrapArray
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -56,18 +57,17 @@ class FileSystem:
             if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
                 raise
             return []
-        if not statuses:
-            return []
-        # The whole listing crosses from the JVM as one text. Asking for each field would cost calls per file.
-        printed = [_STATUS.search(status) for status in self._sequence(statuses).mkString("\0").split("\0")]
-        if all(printed):
-            found = ((match[1], match[2] == "true", int(match[3] or 0), int(match[4])) for match in printed)
-        else:
-            found = (
-                (status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-                for status in statuses
-            )
-        return sorted(Entry(path.rpartition("/")[2], path, *rest) for path, *rest in found)
+        return self._entries(statuses)
+
+    def children_of_each(self, folders: Sequence[Entry]) -> dict[str, list[Entry]]:
+        """The `children` of ``folders`` by their path, in a fixed number of calls. A missing folder is an error."""
+        listing = {folder.path: [] for folder in folders}
+        if listing:
+            paths = self._java.java.util.regex.Pattern.compile("\0").split("\0".join(listing))
+            statuses = self._fs.listStatus(self._java.org.apache.hadoop.util.StringUtils.stringToPath(paths))
+            for entry in self._entries(statuses):
+                listing[entry.path.rpartition("/")[0]].append(entry)
+        return listing
 
     def files_under(self, folder: str) -> Iterator[Entry]:
         """Every file in ``folder`` and below it, whatever its name."""
@@ -124,3 +124,17 @@ class FileSystem:
         if not self._fs.delete(self._path(path), True):
             raise OSError(f"could not remove {path}")
         return True
+
+    def _entries(self, statuses: JavaArray | None) -> list[Entry]:
+        if not statuses:
+            return []
+        # The whole listing crosses from the JVM as one text. Asking for each field would cost calls per file.
+        printed = [_STATUS.search(status) for status in self._sequence(statuses).mkString("\0").split("\0")]
+        if all(printed):
+            found = ((match[1], match[2] == "true", int(match[3] or 0), int(match[4])) for match in printed)
+        else:
+            found = (
+                (status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+                for status in statuses
+            )
+        return sorted(Entry(path.rpartition("/")[2], path, *rest) for path, *rest in found)
