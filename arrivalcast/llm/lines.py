@@ -2,8 +2,9 @@
 
 The hashes of all lines seen so far lie in sorted runs. A new batch merge-anti-joins the runs, and what is left is its
 own run: the lines that it is the first to hold, each with the document that keeps it. Every other occurrence is stored
-as a *repeat*, and a line is common once it has repeats in enough documents. Runs are bucketed tables, so a batch reads
-them where they lie and only its own hashes are shuffled.
+as a *repeat*, and the run *tallies* the documents that repeat each line. A line is common once its tallies reach a bar.
+Hashes and tallies are bucketed tables, so a batch reads them where they lie: both to add it and to clean it, only its
+own rows are shuffled.
 
 Runs are levelled. Level 0 has a run for each recent batch. Each deeper level is one run, `LineIndex.ratio` times as
 large as the one above may grow, and a level that fills is compacted into the next.
@@ -14,9 +15,9 @@ repeated rows are one document and fare alike, and different texts under one id
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase, whitespace
 from typing import NamedTuple
 from uuid import uuid4
@@ -32,8 +33,11 @@ from arrivalcast.storage.files import FileSystem, escape_glob
 from arrivalcast.storage.scratch import scratch_folder, session_settings
 from arrivalcast.storage.tables import local_table
 
-_RUN = "hash binary, document struct<doc_id long, text_hash long>"
-_LINES = f"{_RUN}, line int"
+_SORTED_TABLES = {
+    "hashes": "hash binary, document struct<doc_id long, text_hash long>",
+    "tallies": "hash binary, others long",
+}
+_REPEATS = f"{_SORTED_TABLES['hashes']}, line int, batch long"
 # Runs are always read bucket by bucket, and a merge relies on their order instead of sorting them again.
 _MERGE_SETTINGS = STEP_SETTINGS | {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
@@ -42,7 +46,7 @@ _MERGE_SETTINGS = STEP_SETTINGS | {
 
 
 class Run(NamedTuple):
-    """The folder that holds the new ``hashes`` and the ``repeats`` of the batches ``first`` to ``last``."""
+    """The folder that holds the new ``hashes``, ``repeats`` and ``tallies`` of the batches ``first`` to ``last``."""
 
     first: int
     last: int
@@ -81,32 +85,78 @@ class LineIndex:
             raise ValueError(f"batch {expected} must be added before batch {batch}")
         self._compact()
         if batch == expected:
-            with self._new_run(batch, batch) as folder:
-                run = self._write_hashes(self.unseen(lines), folder)
-                lines.join(run, ["hash", "document"], "left_anti").write.parquet(f"{folder}/repeats")
+            with self._new_run(batch, batch) as run:
+                self._write_sorted(self.unseen(lines), run, "hashes")
+                repeats = lines.join(self._sorted(run, "hashes"), ["hash", "document"], "left_anti")
+                repeats.withColumn("batch", F.lit(batch).cast("long")).write.parquet(f"{run.path}/repeats")
+                tallies = self._repeats([run]).groupBy("hash").agg(F.count_distinct("document"))
+                self._write_sorted(tallies, run, "tallies")
             self._compact()
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Each ``hash`` of ``lines`` that no run has, with the ``document`` that would keep it."""
         firsts = lines.groupBy("hash").agg(F.max("document").alias("document")).repartition(self.buckets, "hash")
-        runs = (self._hashes(run.path).hint("merge") for run in self.runs())
+        runs = (self._sorted(run, "hashes").hint("merge") for run in self.runs())
         return reduce(lambda left, run: left.join(run, "hash", "left_anti"), runs, firsts)
 
-    def clean(self, docs: DataFrame, min_documents: int = 3) -> DataFrame:
+    def clean(self, docs: DataFrame, min_documents: int = 3, batch: int | None = None) -> DataFrame:
         """``docs`` without the lines that ``min_documents`` or more added documents hold, except where those stay.
 
+        Args:
+            batch: the one batch in which ``docs`` were added. The repeats of the others are then left where they lie,
+                but their documents still count.
+
         Returns:
             Every row and column, with ``n_lines`` (before) and ``n_dropped`` added or replaced. A text that loses
-            nothing is unchanged, null included, as is that of a document that was never added.
+            nothing is unchanged, null included, as is that of a document that was never added, or not in ``batch``.
+        """
+        return self._cleaned(docs, min_documents, batch, partial(as_table, purpose="lost-lines"))
+
+    def ingest(self, batch: int, docs: DataFrame, output: str, min_length: int = 20, min_documents: int = 3) -> None:
+        """`add` a batch of documents, and write them as `clean` leaves them to the folder ``output/batch=<batch>``.
+
+        That folder appears whole and is never written twice, so this is an exactly-once sink for ``foreachBatch``.
+        What has been written is final: a line that becomes common later stays in the earlier batches. A column
+        ``batch`` of ``docs`` gives way to the folder's. No scratch table outlives the call.
         """
-        repeats = self._repeats(self.runs())
-        tallies = repeats.groupBy("hash").agg(F.count_distinct("document").alias("others"), F.count("*").alias("rows"))
-        common = as_table(tallies.where(F.col("others") + 1 >= min_documents).drop("others"), "common-lines")
+        files, backstage = FileSystem(self._spark, output), Backstage(self._spark, output)
+        if not files.exists(target := f"{output}/batch={batch}"):
+            with working_tables(self._spark, "lines") as keep:
+                self.add(batch, keep(hash_lines(docs, min_length)))
+                cleaned, staging = self._cleaned(docs, min_documents, batch, keep), backstage.stage()
+                cleaned.drop("batch").write.parquet(staging, mode="append")
+            files.move(staging, target)
+        backstage.sweep()
+
+    def common(self, lines: DataFrame, min_documents: int = 3) -> DataFrame:
+        """Each ``hash`` of the added ``lines`` that at least ``min_documents`` hold, with its ``rows`` in ``lines``."""
+        counted = lines.groupBy("hash").agg(F.count("*").alias("rows")).repartition(self.buckets, "hash")
+        counted = counted.withColumn("holders", F.lit(1))
+        for run in self.runs():
+            tallied = counted.join(self._sorted(run, "tallies").hint("merge"), "hash", "left")
+            counted = tallied.withColumn("holders", F.col("holders") + F.zeroifnull("others")).drop("others")
+        return counted.where(F.col("holders") >= min_documents).drop("holders")
+
+    def runs(self) -> list[Run]:
+        """The fewest stored runs that cover every batch, oldest first."""
+        live: list[Run] = []
+        for run in sorted(self._stored(), key=lambda each: (each.first, -each.last)):
+            if not live or run.first > live[-1].last:
+                live.append(run)
+        return live
+
+    def _cleaned(
+        self, docs: DataFrame, min_documents: int, batch: int | None, keep: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        repeats = self._repeats([run for run in self.runs() if batch is None or run.first <= batch <= run.last])
+        repeats = repeats if batch is None else repeats.where(F.col("batch") == batch)
+        with session_settings(self._spark, _MERGE_SETTINGS):
+            common = keep(self.common(repeats, min_documents))
         dropped = join_salted(repeats, common, "hash", "rows", F.xxhash64("document", "line"), "inner")
         key, lost, lines = (unused_name(docs, name) for name in ("document", "lost", "lines"))
         losses = dropped.groupBy(F.col("document").alias(key)).agg(F.collect_set("line").alias(lost))
 
-        joined = docs.withColumn(key, _document()).join(as_table(losses, "lost-lines"), key, "left")
+        joined = docs.withColumn(key, _document()).join(keep(losses), key, "left")
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
         rest = F.array_join(F.transform(kept, lambda line: F.get(lines, line)), "\n")
         outcome = {
@@ -116,14 +166,6 @@ class LineIndex:
         }
         return joined.withColumn(lines, _lines()).withColumns(outcome).drop(key, lost, lines)
 
-    def runs(self) -> list[Run]:
-        """The fewest stored runs that cover every batch, oldest first."""
-        live: list[Run] = []
-        for run in sorted(self._stored(), key=lambda each: (each.first, -each.last)):
-            if not live or run.first > live[-1].last:
-                live.append(run)
-        return live
-
     def _compact(self) -> None:
         """Merge the levels that the latest batch has filled into the next, and expire the runs that were merged."""
         runs, capacity = self.runs(), self.ratio
@@ -132,20 +174,19 @@ class LineIndex:
             capacity *= self.ratio
         merged = [run for run in runs if run.first >= batches - batches % capacity]
         if capacity > self.ratio and len(merged) > 1:
-            with self._new_run(merged[0].first, merged[-1].last) as folder:
-                # Spark unites filtered scans bucket by bucket, but puts bare ones end to end.
-                hashes = (self._hashes(run.path).where("hash is not null") for run in merged)
-                self._write_hashes(reduce(DataFrame.union, hashes), folder)
-                self._repeats(merged).write.parquet(f"{folder}/repeats")
+            with self._new_run(merged[0].first, merged[-1].last) as run:
+                self._write_sorted(self._united(merged, "hashes"), run, "hashes")
+                self._write_sorted(self._united(merged, "tallies").groupBy("hash").sum("others"), run, "tallies")
+                self._repeats(merged).write.parquet(f"{run.path}/repeats")
         for run in set(self._stored()) - set(self.runs()):
             self._backstage.retire(run.path)
         self._backstage.sweep()
 
     @contextmanager
-    def _new_run(self, first: int, last: int) -> Iterator[str]:
+    def _new_run(self, first: int, last: int) -> Iterator[Run]:
         staging = self._backstage.stage()
         with session_settings(self._spark, _MERGE_SETTINGS):
-            yield staging
+            yield Run(first, last, self.buckets, staging)
         self._files.move(staging, f"{self._path}/batches-{first}-{last}-in-{self.buckets}")
 
     def _stored(self) -> list[Run]:
@@ -153,21 +194,24 @@ class LineIndex:
         named = ((re.fullmatch(r"batches-(\d+)-(\d+)-in-(\d+)", entry.name), entry.path) for entry in entries)
         return [Run(*map(int, name.groups()), path) for name, path in named if name]
 
-    def _write_hashes(self, hashes: DataFrame, folder: str) -> DataFrame:
-        with self._bucketed_table(folder) as table:
-            hashes.repartition(self.buckets, "hash").write.insertInto(table)
-        return self._hashes(folder)
+    def _write_sorted(self, rows: DataFrame, run: Run, table: str) -> None:
+        with self._bucketed_table(run, table) as name:
+            rows.repartition(self.buckets, "hash").write.insertInto(name)
+
+    def _sorted(self, run: Run, table: str) -> DataFrame:
+        with self._bucketed_table(run, table) as name:
+            return self._spark.table(name)
 
-    def _hashes(self, folder: str) -> DataFrame:
-        with self._bucketed_table(folder) as table:
-            return self._spark.table(table)
+    def _united(self, runs: list[Run], table: str) -> DataFrame:
+        """Spark unites filtered scans bucket by bucket, but puts bare ones end to end."""
+        return reduce(DataFrame.union, (self._sorted(run, table).where("hash is not null") for run in runs))
 
     @contextmanager
-    def _bucketed_table(self, folder: str) -> Iterator[str]:
+    def _bucketed_table(self, run: Run, table: str) -> Iterator[str]:
         """Only a catalog can tell Spark that files are bucketed. The entry is external: dropping it keeps the files."""
-        name = f"line_hashes_{uuid4().hex}"
+        name, columns = f"line_{table}_{uuid4().hex}", _SORTED_TABLES[table]
         layout = f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS"
-        self._spark.sql(f"CREATE TABLE {name} ({_RUN}) USING parquet {layout} LOCATION ?", [f"{folder}/hashes"])
+        self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION ?", [f"{run.path}/{table}"])
         try:
             yield name
         finally:
@@ -175,8 +219,8 @@ class LineIndex:
 
     def _repeats(self, runs: list[Run]) -> DataFrame:
         if not runs:
-            return local_table(self._spark, [], _LINES)
-        return self._spark.read.schema(_LINES).parquet(*(f"{escape_glob(run.path)}/repeats" for run in runs))
+            return local_table(self._spark, [], _REPEATS)
+        return self._spark.read.schema(_REPEATS).parquet(*(f"{escape_glob(run.path)}/repeats" for run in runs))
 
 
 def hash_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:

@@ -86,13 +86,35 @@ def test_a_stored_index_levels_its_runs_and_survives_stops_and_replays(spark, tm
 
     rows = [row for batch in batches for row in falling_ids(batch)]
     assert_same_rows(index.clean(documents(spark, rows), min_documents=2).select(*RESULT), by_brute_force(rows, 2))
+    # Batch 4 has been compacted with five others, which count but are not cleaned.
+    expected = [row for row in by_brute_force(rows) if row[0] // 10 == 4]
+    expected += by_brute_force([row for row in rows if row[0] // 10 != 4], min_documents=100)
+    assert_same_rows(index.clean(documents(spark, rows), batch=4).select(*RESULT), expected)
+    assert len(list(tmp_path.glob("*/batches-0-5-*/tallies/*.parquet"))) == index.buckets
     with pytest.raises(ValueError, match="batch 7 must be added"):
         index.add(8, lines)
 
-    index.unseen(lines).explain()
-    plan = capsys.readouterr().out
-    assert len(re.findall("SortMergeJoin.*LeftAnti", plan)) == plan.count("Bucketed: true") == 2
-    assert "Exchange" not in plan.partition("Scan ExistingRDD")[2]
+    for lookup, join in ((index.unseen, "LeftAnti"), (index.common, "LeftOuter")):
+        lookup(lines).explain()
+        plan = capsys.readouterr().out
+        assert len(re.findall(f"SortMergeJoin.*{join}", plan)) == plan.count("Bucketed: true") == 2
+        assert "Exchange" not in plan.partition("Scan ExistingRDD")[2]
+
+
+def test_each_ingested_batch_is_written_once_and_judged_by_all_that_came_up_to_it(spark, tmp_path):
+    index, output = LineIndex(spark, str(tmp_path / "index"), buckets=2), str(tmp_path / "clean")
+    first, second = [(2, f"a\n{FOOTER}"), (1, FOOTER), (None, None)], [(3, f"{FOOTER}\nb\n{FOOTER}")] * 2
+    index.ingest(0, documents(spark, first).withColumn("batch", F.lit("clash")), output)
+    # The batch is in the index by then, and its documents are not yet in sight.
+    with stopping_at("move", 2):
+        index.ingest(1, documents(spark, second), output)
+    assert not (tmp_path / "clean/batch=1").exists()
+    for _ in range(2):
+        index.ingest(1, documents(spark, second), output)
+
+    expected = [*((0, *row) for row in by_brute_force(first)), *[(1, 3, "b", 3, 2)] * 2]
+    assert_same_rows(spark.read.parquet(output).select("batch", *RESULT), expected)
+    assert not list(tmp_path.glob("clean/_*/*"))
 
 
 def test_no_rows_give_no_rows_and_an_empty_index_drops_nothing(spark, tmp_path):
