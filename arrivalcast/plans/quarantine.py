@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivalcast.operators.cleaning import with_reject_reason
 from arrivalcast.settings import HistoryWindow
+from arrivalcast.storage.files import FileSystem
+from arrivalcast.storage.scratch import write_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -20,18 +23,17 @@ class Triage(NamedTuple):
 def triage_registrations(registrations: DataFrame, sites: Sequence[str], window: HistoryWindow, path: str) -> Triage:
     """Write the accepted and the rejected rows, with all their columns, to two tables in the new folder ``path``.
 
-    One pass writes both, as ``outcome=accepted`` and ``outcome=quarantined``. Rejected rows carry a ``reason``.
+    They lie in ``outcome=accepted`` and ``outcome=quarantined``. Rejected rows carry a ``reason``.
     Raises if the two tables together do not have exactly as many rows as the input.
     """
-    outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    sorted_out = with_reject_reason(registrations, sites, window).withColumn("outcome", outcome)
-    sorted_out.write.partitionBy("outcome").parquet(path)
-
-    stored = registrations.sparkSession.read.schema(sorted_out.schema).parquet(path)
-    counts = dict(stored.groupBy("outcome").count().collect())
+    if FileSystem(registrations.sparkSession, path).exists(path):
+        raise AnalysisException(f"Path {path} already exists.")
+    judged, rejected = with_reject_reason(registrations, sites, window), F.col("reason").isNotNull()
+    # One pass per table lets the rows stream through. A write partitioned by outcome would sort all rows of a task.
+    accepted = write_table(judged.where(~rejected), f"{path}/outcome={ACCEPTED}")
+    quarantined = write_table(judged.where(rejected), f"{path}/outcome={QUARANTINED}")
+
+    counts = {ACCEPTED: accepted.count(), QUARANTINED: quarantined.count()}
     if sum(counts.values()) != (expected := registrations.count()):
         raise RuntimeError(f"{expected} registrations went in, but {counts} were stored in {path}")
-    return Triage(
-        accepted=stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason"),
-        quarantined=stored.where(F.col("outcome") == QUARANTINED).drop("outcome"),
-    )
+    return Triage(accepted.drop("reason"), quarantined)
