@@ -2,6 +2,7 @@
 
 import csv
 import os
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -18,7 +19,7 @@ from arrivalcast.queries.inputs import inbound_tables
 from arrivalcast.schemas import RAW_COLUMNS
 from arrivalcast.solvers import volume
 from arrivalcast.sources.landing import land_inbound, restore_inbound
-from arrivalcast.storage.snapshot import read_snapshot
+from arrivalcast.storage.snapshot import count_stored_rows, read_snapshot
 from tests.awkward_tables import FEEDS
 from tests.support import assert_same_rows, rows_of
 
@@ -251,6 +252,35 @@ def test_a_stopped_run_leaves_yesterday_whole_and_a_rerun_doubles_nothing(spark,
     assert bystander.exists()
 
 
+def test_later_runs_read_only_new_extracts_and_store_what_a_full_read_does(spark, job, tmp_path, monkeypatch):
+    def stop(report):
+        raise Stop(report)
+
+    def recording(inbound, spark, extracts, *options):
+        opened.append([each.name for each in extracts])
+        return read(inbound, spark, extracts, *options)
+
+    odd = ["NA|North", "03/01/2019 10:00:00|", "03/02/2019|North", "", "soon|North", "|"]
+    deliver(job, "ed_2019_03_04.dat", [HEADER, *visits("North", 2), *odd, *odd])
+    deliver(job, "empty.dat", [])
+    deliver(job, "ward_2019_03_05.dat", [f"{HEADER}|Bed", "03/04/2019 10:00:00|North|7", *odd], received=TUESDAY)
+    whole = replace(job, outbound=str(tmp_path / "whole"), snapshot=str(tmp_path / "all rows"), incremental=False)
+    whole.run(spark, TUESDAY)
+
+    read, opened = InboundFolder.read, []
+    monkeypatch.setattr(InboundFolder, "read", recording)
+    job.run(spark, MONDAY, received_by=MONDAY)
+    with pytest.raises(Stop):
+        job.run(spark, TUESDAY, on_written=stop)
+    job.run(spark, TUESDAY)
+    assert opened == [["ed_2019_03_04.dat", "empty.dat"], ["ward_2019_03_05.dat"]]
+
+    stored, expected = (read_snapshot(spark, each.snapshot) for each in (job, whole))
+    assert stored.dtypes == expected.dtypes and count_stored_rows(spark, job.snapshot) == expected.count()
+    assert_same_rows(stored, rows_of(expected))
+    assert published(whole) and published(whole).items() <= published(job).items()
+
+
 def test_a_backfill_sees_only_what_had_arrived_and_goes_on_past_a_failed_day(spark, stocked_job):
     deliver(stocked_job, "ed_2019_03_05.dat", [HEADER, "03/01/2019 10:00:00|North"], received=WEDNESDAY)
     assert [run.status for run in stocked_job.backfill(spark, MONDAY, WEDNESDAY)] == ["ok", "stale", "ok"]
