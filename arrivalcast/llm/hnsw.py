nearest_neighbours: build and search the same graphs with less copying

Symptom: Building and searching the small-world graphs took 2,878 CPU seconds per GB, 2,549 of them in Python.
Evidence: In a profile of one shard, most time went to copying the vectors of all compared pairs at once, to two-dimensional indexing and to the hash table of np.unique; the inner products took about an eighth.
Fix: Vectors are gathered in cache-sized slices, flags and beams are read through one flat index, and links are made distinct by sorting. The arithmetic, the graphs and the results are unchanged.
Effect: at 0.6 GB of input CPU 307 -> 253 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 7890 -> 4558 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 175 -> 97 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 217 -> 232 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -12,6 +12,8 @@ import numpy as np
 _BATCH = 256
 _EXPANDED_PER_STEP = 4
 _DESCENT_BEAM = 4
+# Vectors are gathered so many numbers at a time, which keeps the copies in the processor's cache.
+_GATHERED = 2**15
 
 
 class Graph(NamedTuple):
@@ -62,20 +64,22 @@ def _search_layer(
     """Best-first search: expand the best nodes of each beam until all of it has been expanded."""
     nodes = np.full((len(queries), beam), -1, np.int32)
     scores, waiting = np.full(nodes.shape, -np.inf), np.zeros(nodes.shape, bool)
-    # The extra column stands for the padding, which thus counts as seen.
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[:, -1] = True
+    # Each query has a flag for the padding, which counts as seen, and then one for every node.
+    seen = np.zeros(len(queries) * (len(links) + 1), bool)
+    node_zero = np.arange(1, len(seen), len(links) + 1)
+    seen[node_zero - 1] = True
     active, reached = np.arange(len(queries)), [entries]
     while len(active):
         fresh = []
         for group in reached:
-            fresh.append(~seen[active[:, None], group])
-            seen[active[:, None], group] = True
+            flags = node_zero[active, None] + group
+            fresh.append(~seen.take(flags))
+            seen[flags] = True
         fresh = np.hstack(fresh)
         offered = np.where(fresh, np.hstack(reached), -1)
         offered_scores = np.full(offered.shape, -np.inf)
-        askers = queries.take(np.repeat(active, fresh.sum(axis=1)), axis=0)
-        offered_scores[fresh] = np.einsum("ij,ij->i", vectors.take(offered[fresh], axis=0), askers)
+        pairs = np.flatnonzero(fresh)
+        offered_scores.put(pairs, _products(vectors, offered.take(pairs), queries, active[pairs // fresh.shape[1]]))
         nodes[active], waiting[active], scores[active] = _best(
             beam,
             np.hstack([scores[active], offered_scores]),
@@ -91,10 +95,25 @@ def _search_layer(
     return nodes, scores
 
 
+def _products(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """The inner product of each of the ``nodes`` with the query that ``askers`` has in the same place."""
+    products, step = np.empty(len(nodes)), max(1, _GATHERED // vectors.shape[1])
+    for start in range(0, len(nodes), step):
+        part = slice(start, start + step)
+        products[part] = np.einsum("ij,ij->i", vectors.take(nodes[part], axis=0), queries.take(askers[part], axis=0))
+    return products
+
+
 def _best(count: int, scores: np.ndarray, *aligned: np.ndarray) -> list[np.ndarray]:
     """In each row, the entries of ``aligned``, and then of ``scores``, at the ``count`` highest scores."""
     places = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
-    return [np.take_along_axis(values, places, axis=1) for values in (*aligned, scores)]
+    return _picked(places, *aligned, scores)
+
+
+def _picked(places: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
+    """``take_along_axis`` on the rows of several tables of one shape, which share one index."""
+    index = places + np.arange(len(places))[:, None] * tables[0].shape[1]
+    return [table.take(index) for table in tables]
 
 
 def _link(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, near: np.ndarray) -> None:
@@ -105,7 +124,9 @@ def _link(vectors: np.ndarray, links: np.ndarray, new: np.ndarray, near: np.ndar
     touched = np.union1d(new, targets)
     owners = np.concatenate([sources, targets, np.repeat(touched, slots)]).astype(np.int64)
     others = np.concatenate([targets, sources, links[touched].ravel()])
-    owners, others = np.divmod(np.unique((owners * len(links) + others)[others >= 0]), len(links))
+    # Sorting finds the distinct pairs many times faster than the hash table of ``np.unique``.
+    pairs = np.sort((owners * len(links) + others)[others >= 0])
+    owners, others = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(links))
 
     rows = np.searchsorted(touched, owners)
     counts = np.bincount(rows, minlength=len(touched))
@@ -123,12 +144,17 @@ def _choose(vectors: np.ndarray, owners: np.ndarray, candidates: np.ndarray, cou
 
     Links then lead in different directions, which keeps tight clusters connected to the rest.
     """
-    scores = np.where(candidates < 0, -np.inf, np.einsum("ijk,ik->ij", vectors[candidates], vectors[owners]))
-    order = np.argsort(-scores, axis=1, kind="stable")
-    candidates, scores = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(scores, order, axis=1)
-    points = vectors[candidates]
-    shadows = points @ points.transpose(0, 2, 1) > scores[:, None, :]
-    passed_over = candidates < 0
-    for place in range(candidates.shape[1] - 1):
-        passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
-    return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :count], axis=1)
+    width = candidates.shape[1]
+    scores = _products(vectors, candidates.ravel(), vectors, np.repeat(owners, width)).reshape(-1, width)
+    scores[candidates < 0] = -np.inf
+    candidates, scores = _picked(np.argsort(-scores, axis=1, kind="stable"), candidates, scores)
+    # The owners are the last axis, so that each step of the second loop runs over adjacent flags.
+    shadows, step = np.empty((width, width, len(owners)), bool), max(1, _GATHERED // (width * vectors.shape[1]))
+    for start in range(0, len(owners), step):
+        part = slice(start, start + step)
+        points = vectors.take(candidates[part], axis=0)
+        shadows[..., part] = (points @ points.transpose(0, 2, 1) > scores[part, None, :]).transpose(1, 2, 0)
+    passed_over = np.ascontiguousarray(candidates.T < 0)
+    for place in range(width - 1):
+        passed_over[place + 1 :] |= shadows[place, place + 1 :] & ~passed_over[place]
+    return np.take_along_axis(candidates, np.argsort(passed_over.T, axis=1, kind="stable")[:, :count], axis=1)

@@ -133,7 +133,7 @@ class _Shard:
         nodes = self._candidates(queries)
         scores = np.zeros(nodes.shape)
         for of_nodes, of_queries in zip(self._graph.vectors.T, queries.T):
-            scores += of_nodes[nodes] * of_queries[:, None]
+            scores += of_nodes.take(nodes) * of_queries[:, None]
         smallest_ids = pc.list_element(self._vec_ids, 0).to_numpy()
         best = np.lexsort([smallest_ids[nodes], -scores, nodes < 0])[:, : self._count]
         nodes, scores = np.take_along_axis(nodes, best, axis=1), np.take_along_axis(scores, best, axis=1)

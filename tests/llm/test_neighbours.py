@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -36,6 +38,28 @@ def test_a_beam_far_narrower_than_the_graph_finds_nine_in_ten(shape):
     assert np.mean([np.isin(true, found) for true, found in zip(nearest, graph.search(asked, 80))]) >= 0.9
 
 
+def test_a_search_step_does_not_copy_the_vectors_of_all_its_pairs_at_once():
+    vectors = np.random.default_rng(3).normal(size=(400, 512))
+    graph = build_graph(vectors, degree=16, beam=16)
+    tracemalloc.start()
+    try:
+        graph.search(vectors[:256], 16)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * vectors.nbytes
+
+
+@pytest.mark.parametrize("nodes", [1, 2, 200])
+def test_ties_copies_and_padding_give_one_graph_however_the_vectors_are_gathered(monkeypatch, nodes):
+    vectors, outcomes = np.random.default_rng(4).integers(-2, 3, size=(nodes, 3)).astype(float), []
+    for gathered in (1, 100, 2**30):
+        monkeypatch.setattr("arrivalcast.llm.hnsw._GATHERED", gathered)
+        graph = build_graph(vectors, degree=4, beam=8)
+        outcomes.append([table.tolist() for table in (*graph.layers, graph.search(vectors, 8))])
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+
+
 def test_odd_vectors_ties_and_copies_in_a_stored_index(spark, tmp_path):
     draw = np.random.default_rng(1)
     usable = [
