@@ -293,6 +293,28 @@ def test_a_backfill_sees_only_what_had_arrived_and_goes_on_past_a_failed_day(spa
     assert totals["current/2019-03-06"] == totals["archive/2019-03-04"] + 2
 
 
+def test_a_backfill_reads_each_extract_once_and_publishes_what_single_runs_do(spark, job, tmp_path, monkeypatch):
+    def recording(inbound, spark, extracts, *options):
+        opened.append([each.name for each in extracts])
+        return read(inbound, spark, extracts, *options)
+
+    odd = ["NA|North", "03/01/2019 10:00:00|", "01/02/2019|North", "soon|North", "|", "03/02/2019 03:00:00|Tiny"] * 2
+    too_recent = ["03/04/2019 10:00:00|North", "03/05/2019 23:00:00|Tiny", "03/06/2019 10:00:00|North"]
+    first, late = [*visits("North", 12), *odd, *too_recent], ["03/03/2019 22:00:00|North", *visits("North", 1), *odd]
+    deliver(job, "ed_2019_03_04.dat", [HEADER, *first])
+    deliver(job, "late.dat", [HEADER, *late], received=TUESDAY)
+    deliver(job, "ed_2019_03_06.dat", [], received=WEDNESDAY)
+    singly = replace(job, outbound=str(tmp_path / "singly"), snapshot=str(tmp_path / "all rows"), incremental=False)
+    expected = [singly.run(spark, day, received_by=day) for day in (MONDAY, TUESDAY, WEDNESDAY)]
+
+    read, opened = InboundFolder.read, []
+    monkeypatch.setattr(InboundFolder, "read", recording)
+    assert job.backfill(spark, MONDAY, WEDNESDAY) == expected
+    assert opened == [["ed_2019_03_04.dat"], ["ed_2019_03_06.dat", "late.dat"]]
+    assert len(published(job)) == 8 and published(job) == published(singly)
+    assert count_stored_rows(spark, job.snapshot) == len(first) + len(late)
+
+
 def test_the_command_line_runs_the_job_from_an_options_file(spark, job, tmp_path, capsys):
     deliver(job, "ed_2019_03_04.tsv", [line.replace("|", "\t") for line in [HEADER, *visits("North", 12)]])
     options = tmp_path / "job.args"
